@@ -1,0 +1 @@
+SELECT * FROM window_figures(student_vle)

@@ -1,0 +1 @@
+SELECT * FROM fairness_by_batch(holdout_outcomes)

@@ -1,0 +1 @@
+SELECT * FROM performance_by_batch(holdout_outcomes)

@@ -1,0 +1 @@
+SELECT * FROM equal_recall_thresholds(training_scores)

@@ -1,0 +1 @@
+SELECT * EXCLUDE (part, caught) FROM holdout_group_rates

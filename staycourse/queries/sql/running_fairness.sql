@@ -1,0 +1 @@
+SELECT * FROM fairness_to_date(holdout_outcomes)

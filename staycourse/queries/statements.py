@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries compute, in DuckDB's dialect, against which they are tested.
 
-Each file in ``sql`` defines one result under its file name, and may select from the others by theirs. They are
-written to be obviously right and not to be fast.
+Each file in ``sql`` defines one result under its file name, and may select from the others by theirs. A file
+that mentions ``$rows`` is a template, used as ``FROM name(table)``. They are written to be plainly right, not fast.
 """
 
 import re
@@ -19,18 +19,27 @@ def names() -> list[str]:
     return sorted(_definitions())
 
 
+def _with_templates(sql: str) -> str:
+    def fill(use: re.Match) -> str:
+        template = _definitions().get(use["name"])
+        return f"FROM (\n{_with_templates(template.replace('$rows', use['rows']))}\n)" if template else use[0]
+
+    return re.sub(r"\bFROM (?P<name>\w+)\((?P<rows>\w+)\)", fill, sql)
+
+
 def with_dependencies(sql: str) -> str:
     """``sql`` as one statement over the delivered tables, preceded by the definitions that it selects from."""
     needed: dict[str, str] = {}
 
-    def add(text: str) -> None:
+    def resolve(text: str) -> str:
+        text = _with_templates(text)
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in _definitions() and name not in needed:
-                add(_definitions()[name])
-                needed[name] = f"{name} AS MATERIALIZED (\n{_definitions()[name]}\n)"
+                needed[name] = f"{name} AS MATERIALIZED (\n{resolve(_definitions()[name])}\n)"
+        return text
 
-    add(sql)
-    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{sql}\n)" if needed else sql
+    body = resolve(sql)
+    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{body}\n)" if needed else body
 
 
 def statement(name: str) -> str:
