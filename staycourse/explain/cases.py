@@ -42,12 +42,16 @@ def example_cases(scored: DataFrame, threshold: float) -> DataFrame:
 
 def describe_cases(explained: DataFrame, population: DataFrame, model: RiskModel, threshold: float) -> list[dict]:
     """The example cases for a report: pseudonym, inputs and both kinds of reasons, but no protected attribute."""
-    jobs = {"cases": lambda: snapshot(example_cases(explained, threshold)), "others": lambda: Background.measure(population)}
+    jobs = {
+        "cases": lambda: snapshot(example_cases(explained, threshold)),
+        "others": lambda: Background.measure(population),
+    }
     ready = concurrently(explained.sparkSession, jobs)
     cases, key = ready["cases"], ["case_name"]
     reasons = nest(records(top_reasons(cases, key, 6), "reason_rank"), "case_name")
     rules = nest(records(surrogate_rules(cases, key, model, ready["others"]), "rule_rank"), "case_name")
-    shown = [name for name in ("pool_size", "learner_key", "risk_score", "side", "segment", TARGET) if name in cases.columns]
+    wanted = ("pool_size", "learner_key", "risk_score", "side", "segment", TARGET)
+    shown = [name for name in wanted if name in cases.columns]
     return [
         {**case, "reasons": reasons[case["case_name"]], "surrogate_rules": rules[case["case_name"]]}
         for case in records(cases.selectExpr(*key, *shown, f"struct({', '.join(MODEL_INPUTS)}) AS inputs"), *key)

@@ -49,7 +49,8 @@ def strongest(count: int) -> str:
 
 def per_input(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per explained row and input."""
-    return stack(explained, keep, "feature", ["contribution"], {name: [f"contributions.{name}"] for name in MODEL_INPUTS})
+    parts = {name: [f"contributions.{name}"] for name in MODEL_INPUTS}
+    return stack(explained, keep, "feature", ["contribution"], parts)
 
 
 def top_reasons(explained: DataFrame, keep: Sequence[str], count: int = 5) -> DataFrame:
@@ -77,7 +78,11 @@ def importance(explained: DataFrame, by: Sequence[str] = (), top: int = 10) -> D
         ranked.selectExpr(*by, "posexplode(ranking) AS (place, entry)")
         .where("entry.n_records > 0")
         .selectExpr(
-            *by, "entry.feature", "entry.n_records", "-entry.weakness AS mean_abs_effect", "place + 1 AS importance_rank"
+            *by,
+            "entry.feature",
+            "entry.n_records",
+            "-entry.weakness AS mean_abs_effect",
+            "place + 1 AS importance_rank",
         )
     )
 
@@ -90,7 +95,8 @@ def course_effects(explained: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _band_of_value(values: DataFrame, bands: int) -> str:
     """SQL for a value's band under its feature's edges: -1 for null, and null outside fixed edges."""
-    counted = running_totals(values.where("value IS NOT NULL").select("feature", "value", "n"), ["feature"], ["value"], ["n"])
+    known = values.where("value IS NOT NULL").select("feature", "value", "n")
+    counted = running_totals(known, ["feature"], ["value"], ["n"])
     edges: dict[str, set[float]] = {}
     for row in quantile_grid(counted, ["feature"], "value", range(bands + 1), bands).collect():
         edges.setdefault(row.feature, set()).add(row.quantile)
@@ -109,7 +115,8 @@ def effect_curves(explained: DataFrame, top: int = 4, bands: int = 8, min_cell:
     """
     pairs = {name: [f"double({name})", f"contributions.{name}"] for name in FEATURES}
     effects = stack(explained, [], "feature", ["value", "effect"], pairs).where("effect IS NOT NULL")
-    sums = materialize(summarise(effects, ["feature", "value"], n="count(*)", effect="sum(effect)", size="sum(abs(effect))"))
+    measures = {"n": "count(*)", "effect": "sum(effect)", "size": "sum(abs(effect))"}
+    sums = materialize(summarise(effects, ["feature", "value"], **measures))
     ranking = summarise(sums, ["feature"], weakness="-sum(size) / sum(n)").orderBy("weakness", "feature")
     values = sums.where(one_of("feature", [row.feature for row in ranking.take(top)]))
 

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 
 from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, WEEKS, WINDOW_DAYS
 from staycourse.explain.scenarios import ACTIVE_WEEKS, WEEK_LENGTHS
-from staycourse.functions.sql import literal, literals, over
+from staycourse.functions.sql import literal, over
 from staycourse.modelling.scoring import RiskModel, with_scores
 from staycourse.operators.frames import derive, stack
 from staycourse.operators.quantiles import distribution, quantile
@@ -37,48 +36,49 @@ def realistic_ceilings(population: DataFrame, level: float = 0.95) -> dict[str,
     """For the counts that have no natural limit, the most that a learner is asked to reach."""
     counts = {name: [name] for name in ("distinct_sites_0_29", *_OPEN_WEEKS)}
     values = distribution(stack(population, [], "feature", ["value"], counts), ["feature"], "value")
-    found = {row.feature: math.floor(row.quantile + 1e-9) for row in quantile(values, ["feature"], "value", level).collect()}
+    levels = quantile(values, ["feature"], "value", level).collect()
+    # The allowance keeps a whole number whole that interpolation has left a hair short.
+    found = {row.feature: math.floor(row.quantile + 1e-9) for row in levels}
     return {**dict.fromkeys(counts, 0), **found}
 
 
-def _candidates(cases: DataFrame, key: Sequence[str], ceilings: Mapping[str, int]) -> DataFrame:
-    """Each case under every combination of efforts. Clicks come first, since they limit days and sites."""
-    grid = ", ".join(f"struct({literals(efforts)})" for efforts in product(*EFFORT_STEPS.values()) if any(efforts))
-    tried = cases.selectExpr(
-        *dict.fromkeys([*key, *MODEL_INPUTS]),
-        *(f"{name} AS old_{name}" for name in ACTIONABLE),
-        f"inline(array({grid})) AS ({', '.join(f'effort_{name}' for name in ACTIONABLE)})",
-    )
+def _vary(candidates: DataFrame, name: str, limit: str) -> DataFrame:
+    """One candidate for each distinct value that an input's efforts give between its own and ``limit``."""
+    values = ", ".join(f"old_{name} + ceil({literal(effort)} * room)" for effort in EFFORT_STEPS[name])
+    roomy = derive(candidates, room=f"greatest({limit} - {name}, 0)").withColumnRenamed(name, f"old_{name}")
+    varied = derive(roomy, **{name: f"explode(array_distinct(array({values})))"})
+    return derive(varied, effort=f"effort + ({name} - old_{name}) / greatest(room, 1)")
 
-    def raised(name: str, limit: str) -> dict[str, str]:
-        return {name: f"{name} + ceil(effort_{name} * greatest({limit} - {name}, 0))"}
 
-    more_work = raised("n_submitted_by_30", "n_due_by_30")
+def _candidates(cases: DataFrame, ceilings: Mapping[str, int]) -> DataFrame:
+    """Each case under every combination of efforts. Clicks come first, since they limit days and sites."""
+    tried = _vary(derive(cases, effort="0D"), "n_submitted_by_30", "n_due_by_30")
     for week in _OPEN_WEEKS:
         # A week that ended before the learner's first day online can't gain clicks.
-        more_work |= raised(week, f"if(first_active_day > {WEEKS[week][1]}, 0, {ceilings[week]})")
-    worked = derive(derive(tried, **more_work), clicks_0_29=" + ".join(WEEKS))
-    return derive(
-        worked,
-        **raised("active_days_0_29", f"least({WINDOW_DAYS}, clicks_0_29, active_days_0_29 + {_ADDED_DAYS})"),
-        **raised("distinct_sites_0_29", f"least(clicks_0_29, {ceilings['distinct_sites_0_29']})"),
-        submit_rate_by_30=DERIVED_INPUTS["submit_rate_by_30"],
-        effort=" + ".join(f"effort_{name}" for name in ACTIONABLE),
-    )
+        tried = _vary(tried, week, f"if(first_active_day > {WEEKS[week][1]}, 0, {ceilings[week]})")
+    tried = derive(tried, clicks_0_29=" + ".join(WEEKS), submit_rate_by_30=DERIVED_INPUTS["submit_rate_by_30"])
+    tried = _vary(tried, "active_days_0_29", f"least({WINDOW_DAYS}, clicks_0_29, active_days_0_29 + {_ADDED_DAYS})")
+    return _vary(tried, "distinct_sites_0_29", f"least(clicks_0_29, {ceilings['distinct_sites_0_29']})")
 
 
 def counterfactuals(
-    cases: DataFrame, key: Sequence[str], model: RiskModel, threshold: float, ceilings: Mapping[str, int], options: int = 3
+    cases: DataFrame,
+    key: Sequence[str],
+    model: RiskModel,
+    threshold: float,
+    ceilings: Mapping[str, int],
+    options: int = 3,
 ) -> DataFrame:
-    """For each case, the distinct options of least effort that work, numbered by rising ``new_risk``."""
-    # Effort spent on an input that has no room gives the same candidate as none, so it isn't scored again.
-    useful = " AND ".join(f"(effort_{name} = 0 OR {name} > old_{name})" for name in ACTIONABLE)
-    scored = with_scores(_candidates(cases, key, ceilings).where(f"{FEASIBLE} AND {useful}"), model)
-    working = scored.where(f"risk_score < {literal(threshold)}").selectExpr(
-        *key, *(f"bigint({name}) AS {name}" for name in ACTIONABLE), "risk_score AS new_risk", "effort"
-    )
-    easiest = derive(working, place=f"row_number() {over(key, ['effort', 'new_risk', *ACTIONABLE])}")
-    chosen = easiest.where(f"place <= {options}").select(*key, *ACTIONABLE, "new_risk").distinct()
-    return chosen.selectExpr(
-        *key, f"row_number() {over(key, ['new_risk', *ACTIONABLE])} AS option_no", *ACTIONABLE, "new_risk"
+    """For each case, the options of least effort that work, numbered by rising ``new_risk``.
+
+    Candidates are made, scored and cut down to the best in the case's own task; only those are shuffled.
+    """
+    candidates = _candidates(cases.select(*dict.fromkeys([*key, *MODEL_INPUTS])), ceilings).where(FEASIBLE)
+    working = with_scores(candidates, model).where(f"risk_score < {literal(threshold)}")
+    easiest = derive(working, place=f"row_number() {over(key, ['effort', 'risk_score', *ACTIONABLE])}")
+    return easiest.where(f"place <= {options}").selectExpr(
+        *key,
+        f"row_number() {over(key, ['risk_score', 'place'])} AS option_no",
+        *(f"bigint({name}) AS {name}" for name in ACTIONABLE),
+        "risk_score AS new_risk",
     )

@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from staycourse.columns import FEATURES, MODEL_INPUTS, MODULE_PREFIX
-from staycourse.explain.contributions import PLAIN_LABELS
+from staycourse.explain.contributions import PLAIN_LABELS, strongest
 from staycourse.modelling.preprocessing import input_distributions
 from staycourse.modelling.scoring import RiskModel, risk_of
+from staycourse.operators.frames import derive, summarise
 from staycourse.operators.quantiles import quantile_grid
 from staycourse.runtime import collect_bounded
 
@@ -136,5 +137,27 @@ def surrogate_rules(
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (explainer.explain(batch, list(key), rules) for batch in batches if len(batch))
 
-    schema = f"{cases.select(*key).schema.toDDL()}, rule_rank int, feature string, rule string, weight double, fidelity double"
+    added = "rule_rank int, feature string, rule string, weight double, fidelity double"
+    schema = f"{cases.select(*key).schema.toDDL()}, {added}"
     return cases.select(*dict.fromkeys([*key, *MODEL_INPUTS])).mapInPandas(explain, schema)
+
+
+def agreement(
+    explained: DataFrame, key: Sequence[str], model: RiskModel, background: Background, top: int = 3
+) -> DataFrame:
+    """Per case, how far the surrogate bears out the contributions. Little agreement is a warning.
+
+    ``shared`` counts the inputs that both methods put among their ``top``, and ``same_direction`` those of
+    them that both see on the same side.
+    """
+    reasons = derive(explained, reasons=f"{strongest(top)}.feature", effects=f"{strongest(top)}.effect")
+    rules = surrogate_rules(reasons, [*key, "reasons", "effects"], model, background, rules=top)
+    return summarise(
+        derive(rules, effect="get(effects, array_position(reasons, feature) - 1)"),
+        key,
+        main_reason="max(reasons[0])",
+        main_rule="min_by(rule, rule_rank)",
+        shared="int(count(effect))",
+        same_direction="int(count_if((effect > 0) = (weight > 0)))",
+        fidelity="max(fidelity)",
+    )

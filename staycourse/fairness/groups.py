@@ -11,7 +11,8 @@ from staycourse.columns import MISSING, PROTECTED
 from staycourse.functions.sql import literal, over, share
 from staycourse.functions.statistics import chi_square_tail
 from staycourse.operators.frames import derive, stack, summarise
-from staycourse.policy import MAX_RECALL_GAP, MIN_POSITIVES, SIGNIFICANCE
+from staycourse.policy import MAX_RECALL_GAP, MIN_POSITIVES, SIGNIFICANCE, Thresholds
+from staycourse.runtime import local_frame
 
 COUNTS = ("learners", "positives", "flagged", "flagged_positives")
 
@@ -54,13 +55,18 @@ def group_rates(counts: DataFrame, min_positives: int = MIN_POSITIVES, eligible:
     )
 
 
+def pooled_recall(keys: Sequence[str]) -> str:
+    """SQL for the recall of all gated groups together that share the row's ``keys``."""
+    return f"sum(if(gated, flagged_positives, NULL)) {over(keys)} / sum(if(gated, positives, NULL)) {over(keys)}"
+
+
 def attribute_summary(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Differences between the gated groups of each attribute, and Pearson's test of equal recall."""
     keys = [*by, "decision_rule", "attribute"]
     pooled = derive(
         rates,
         n_gated=f"count_if(gated) {over(keys)}",
-        pooled=f"try_divide(sum(if(gated, flagged_positives, 0)) {over(keys)}, sum(if(gated, positives, 0)) {over(keys)})",
+        pooled=pooled_recall(keys),
     )
 
     def compared(sql: str) -> str:
@@ -100,3 +106,11 @@ def gate(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         passed=f"if(gated_groups > 2, coalesce(p_value >= {literal(SIGNIFICANCE)}, false), within_gap)",
     )
     return derive(judged, released=f"bool_and(passed) {over([*by, 'decision_rule'])}")
+
+
+def release_verdict(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The gate under the mitigated rule. Every protected attribute has a row, even if there are no learners."""
+    counts = group_counts(scored, {"mitigated": thresholds.mitigated_flag()})
+    nobody = local_frame(scored.sparkSession, [(name,) for name in PROTECTED], "attribute string")
+    padding = derive(nobody, decision_rule="'mitigated'", group_name="string(NULL)", **dict.fromkeys(COUNTS, "0L"))
+    return gate(attribute_summary(group_rates(counts.unionByName(padding))))

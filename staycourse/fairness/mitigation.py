@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from staycourse.columns import MISSING
 from staycourse.evaluation.curves import capacity_threshold, score_curve
+from staycourse.functions.hashing import uniform
 from staycourse.functions.sql import literal, lookup, over, share
 from staycourse.operators.frames import derive, stack, summarise
 from staycourse.operators.quantiles import quantile_grid
-from staycourse.policy import CAPACITY, MIN_POSITIVES, Thresholds
+from staycourse.policy import CAPACITY, MIN_POSITIVES, SEED, Thresholds
 from staycourse.runtime import collect_bounded, concurrently, snapshot
 
 RECALL_STEPS = 1_000
@@ -125,7 +126,9 @@ def recall_parity(curves: DataFrame) -> DataFrame:
     ).where("first <= last")
     candidates = derive(
         derive(covering, step="explode(sequence(first, last))"),
-        loose_weight=share(f"step * total_positives - caught * {RECALL_STEPS}", f"(next_caught - caught) * {RECALL_STEPS}"),
+        loose_weight=share(
+            f"step * total_positives - caught * {RECALL_STEPS}", f"(next_caught - caught) * {RECALL_STEPS}"
+        ),
         false_positive_rate=(
             "(false_alarms + loose_weight * coalesce(next_false_alarms - false_alarms, 0))"
             " / (total_learners - total_positives)"
@@ -165,6 +168,11 @@ class Mitigations:
             ),
         }
 
+    def decide(self, scored: DataFrame, key: Sequence[str], group: str = "gender", seed: int = SEED) -> DataFrame:
+        """Each row's flag under every mitigation. A seeded draw on the key settles the randomised rule."""
+        flags = (f"{uniform(*key, seed=seed)} < {chance} AS flagged_{name}" for name, chance in self.chances().items())
+        return _with_group(scored, group).selectExpr(*key, "group_name", "risk_score", *flags)
+
 
 def fit_mitigations(
     training: DataFrame, capacity: float = CAPACITY, group: str = "gender", parity: bool = True
@@ -177,7 +185,9 @@ def fit_mitigations(
 
     def fit_group_rules() -> dict[str, list[Row]]:
         curves = group_curves(training, group)
-        rules = {"equal": partial(equal_opportunity, capacity=capacity), **({"parity": recall_parity} if parity else {})}
+        rules = {"equal": partial(equal_opportunity, capacity=capacity)}
+        if parity:
+            rules["parity"] = recall_parity
         return concurrently(spark, {name: partial(fit_rule, rule, curves) for name, rule in rules.items()})
 
     fitted = concurrently(

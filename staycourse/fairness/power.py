@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from staycourse.fairness.groups import pooled_recall
 from staycourse.functions.sql import literal, over
 from staycourse.operators.frames import derive, summarise
 from staycourse.policy import MAX_RECALL_GAP
@@ -17,12 +18,11 @@ def power_check(rates: DataFrame, trials: int = 5_000, seed: int = 1) -> DataFra
 
     Each group draws its own trials from a stream seeded by its name, so the split into tasks doesn't matter.
     """
-    within = over(_KEYS)
     groups = snapshot(
         derive(
             rates,
-            gated_groups=f"int(count_if(gated) {within})",
-            pooled_recall=f"sum(if(gated, flagged_positives, NULL)) {within} / sum(if(gated, positives, NULL)) {within}",
+            gated_groups=f"int(count_if(gated) {over(_KEYS)})",
+            pooled_recall=pooled_recall(_KEYS),
             stream="shiftrightunsigned(xxhash64(decision_rule, attribute, group_name), 1)",
         )
     )

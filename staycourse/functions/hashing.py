@@ -1,6 +1,7 @@
-"""Keyed hashes, and random numbers that a retried task draws again identically."""
+"""Hashes, and random numbers that a retried task draws again identically."""
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def hmac_sha256(spark: SparkSession, message: str, key: bytes) -> Column:
     return F.sha2(F.concat(pads[1], F.unhex(inner)), 256)
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Null marks are hashed too, because the hash itself skips nulls."""
+    return "xxhash64(" + ", ".join(["0", *(f"`{column}` IS NULL, `{column}`" for column in columns)]) + ")"
+
+
 def uniform(*identity: str, seed: int) -> str:
     """A number in [0, 1) that depends only on the seed and the given expressions."""
     return f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(identity)}), 11) / {2**53}D)"

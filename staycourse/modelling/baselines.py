@@ -47,7 +47,8 @@ def baseline_scores(split: DataFrame, capacity: float = CAPACITY, seed: int = SE
             *(model.score(split, [*keep, f"{literal(name)} AS baseline"]) for name, model in fitted.items()),
         ]
     )
-    return materialize(flag_exact_share(scored, f"{HOLDOUT_ROWS} AND baseline != 'majority'", ["baseline"], capacity, seed))
+    flaggable = f"{HOLDOUT_ROWS} AND baseline != 'majority'"
+    return materialize(flag_exact_share(scored, flaggable, ["baseline"], capacity, seed))
 
 
 def flag_quality(flagged: DataFrame, by: str) -> DataFrame:

@@ -83,7 +83,8 @@ def reweighted_scores(
     """Each row's ``fair_score``, the chance that the mix predicts non-completion, with flags on the hold-out."""
     training = split.where(TRAINING_ROWS)
     statistics = fit_preprocessing(split, [TRAINING_ROWS])[TRAINING_ROWS]
-    of_positives = training.where(f"{TARGET} = 1").selectExpr(*(f"avg(int({attribute} = {literal(g)}))" for g in groups))
+    memberships = (f"avg(int({attribute} = {literal(group)}))" for group in groups)
+    of_positives = training.where(f"{TARGET} = 1").selectExpr(*memberships)
     fit_at = partial(_fit_tilted, training, statistics, attribute, dict(zip(groups, of_positives.first())))
 
     tried: dict[float, _Classifier] = {}

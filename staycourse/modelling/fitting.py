@@ -25,7 +25,7 @@ from staycourse.policy import SEED
 from staycourse.runtime import collect_bounded, concurrently, scratch_path
 
 ESTIMATORS = {
-    "logistic_regression": partial(LogisticRegression, tol=1e-4),
+    "logistic_regression": partial(LogisticRegression, tol=1e-3),
     "random_forest": RandomForestClassifier,
     "boosted_trees": GBTClassifier,
 }
@@ -91,7 +91,8 @@ class Fitted:
         for name, known in self.preprocessing.features.items():
             if name in weights:
                 slope, extra = weights[name], weights.get(MISSING_PREFIX + name, 0.0)
-                terms[name] = Term(slope, slope * known.median + extra, slope * known.mean + extra * known.missing_share)
+                mean = slope * known.mean + extra * known.missing_share
+                terms[name] = Term(slope, slope * known.median + extra, mean)
         shares = self.preprocessing.module_shares
         modules = {code: weights.get(MODULE_PREFIX + code, 0.0) for code in shares}
         return LinearModel(self.model.intercept, terms, modules, sum(modules[code] * shares[code] for code in shares))
@@ -106,7 +107,8 @@ class Fitted:
     def _trees(self, spark: SparkSession) -> TreeEnsemble:
         path = scratch_path(spark, "model")
         self.model.save(path)
-        saved = collect_bounded(spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*"), "the model", MAX_NODES)
+        node_table = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        saved = collect_bounded(node_table, "the model", MAX_NODES)
         names, tree_weights = list(self.columns), self.model.treeWeights
         nodes = []
         for row in saved:

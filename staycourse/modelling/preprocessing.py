@@ -30,7 +30,7 @@ class FeatureStatistics(NamedTuple):
 
 def require_safe_inputs(inputs: Iterable[str]) -> None:
     if forbidden := sorted(FORBIDDEN_INPUTS.intersection(inputs)):
-        raise PrivacyViolation(f"outcomes, identifiers and protected attributes can't be inputs: {', '.join(forbidden)}")
+        raise PrivacyViolation(f"outcomes, identifiers and demographics can't be inputs: {', '.join(forbidden)}")
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,8 @@ def input_distributions(frame: DataFrame, subsets: Sequence[str]) -> DataFrame:
         *members,
         f"stack({len(FEATURES) + 1}, {cells}, concat({literal(MODULE_PREFIX)}, code_module), 1D) AS (feature, value)",
     )
-    counts = summarise(values.where("value IS NOT NULL"), ["feature", "value"], **{m: f"count_if({m})" for m in members})
+    tallies = {member: f"count_if({member})" for member in members}
+    counts = summarise(values.where("value IS NOT NULL"), ["feature", "value"], **tallies)
     per_subset = stack(counts, ["feature", "value"], "subset", ["n"], dict(enumerate([name] for name in members)))
     return running_totals(per_subset.where("n > 0"), ["subset", "feature"], ["value"], ["n"])
 

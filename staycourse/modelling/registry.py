@@ -71,7 +71,8 @@ class ModelRegistry:
 
     def stage_history(self, version: int) -> list[dict]:
         folder = self._path(version, "stages")
-        return [self._files.read_json(f"{folder}/{name}/{_STAGE}") for name in self._files.subfolders_with(folder, _STAGE)]
+        changes = self._files.subfolders_with(folder, _STAGE)
+        return [self._files.read_json(f"{folder}/{change}/{_STAGE}") for change in changes]
 
     def register(self, model: RiskModel, thresholds: Thresholds, **metadata: object) -> ModelVersion:
         """Save a model as a new version, always in Staging."""
@@ -86,7 +87,8 @@ class ModelRegistry:
     def load(self, version: int) -> ModelVersion:
         parameters = self._files.read_json(self._path(version, "model.json"))
         algorithm = parameters.pop("algorithm")
-        model = LinearModel(**parameters) if algorithm == LinearModel.algorithm else TreeEnsemble(parameters["nodes"], algorithm)
+        linear = algorithm == LinearModel.algorithm
+        model = LinearModel(**parameters) if linear else TreeEnsemble(parameters["nodes"], algorithm)
         metadata = self._files.read_json(self._path(version, _METADATA))
         stage = self.stage_history(version)[-1]["stage"]
         return ModelVersion(model, Thresholds(**metadata.pop("thresholds")), version, stage, metadata)

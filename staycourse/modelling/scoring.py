@@ -41,7 +41,8 @@ def _with_risk(df: DataFrame, model: RiskModel) -> DataFrame:
 
 def with_scores(df: DataFrame, model: RiskModel) -> DataFrame:
     """Add the model's ``margin`` and ``risk_score``."""
-    return _with_risk(df.withColumn("margin", _apply(model, lambda batch: pa.array(model.margins(batch)), "double")), model)
+    margin = _apply(model, lambda batch: pa.array(model.margins(batch)), "double")
+    return _with_risk(df.withColumn("margin", margin), model)
 
 
 def with_contributions(df: DataFrame, model: RiskModel) -> DataFrame:

@@ -13,7 +13,13 @@ from staycourse.modelling.fitting import Recipe, fit, fit_many, out_of_fold
 from staycourse.modelling.preprocessing import fit_preprocessing
 from staycourse.modelling.scoring import with_outcome
 from staycourse.modelling.search import fold_statistics
-from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS, before_last_presentation, with_folds, with_time_roles
+from staycourse.modelling.splits import (
+    HOLDOUT_ROWS,
+    TRAINING_ROWS,
+    before_last_presentation,
+    with_folds,
+    with_time_roles,
+)
 from staycourse.operators.frames import derive, union_all
 from staycourse.policy import CAPACITY
 from staycourse.runtime import concurrently, materialize
@@ -36,7 +42,9 @@ def out_of_fold_flags(split: DataFrame, recipe: Recipe = PLAIN_REGRESSION, capac
     return derive(scores, threshold=literal(threshold), flagged="risk_score >= threshold")
 
 
-def out_of_time(frame: DataFrame, recipe: Recipe = PLAIN_REGRESSION, capacity: float = CAPACITY) -> tuple[DataFrame, dict]:
+def out_of_time(
+    frame: DataFrame, recipe: Recipe = PLAIN_REGRESSION, capacity: float = CAPACITY
+) -> tuple[DataFrame, dict]:
     """Train on earlier presentations and flag the latest one's new learners. Returns them and their metrics."""
     earlier = before_last_presentation(frame)
     statistics = fit_preprocessing(frame, [earlier])[earlier]
@@ -55,7 +63,8 @@ def out_of_time(frame: DataFrame, recipe: Recipe = PLAIN_REGRESSION, capacity: f
 def seed_stability(split: DataFrame, recipe: Recipe = PLAIN_FOREST, seeds: Sequence[int] = (1, 7, 2024)) -> list[dict]:
     """Hold-out quality of the same recipe under several seeds."""
     fitted = fit_many(split, {seed: (replace(recipe, seed=seed), TRAINING_ROWS) for seed in seeds})
-    scored = union_all(model.score(split.where(HOLDOUT_ROWS), [f"{seed} AS seed", TARGET]) for seed, model in fitted.items())
+    holdout = split.where(HOLDOUT_ROWS)
+    scored = union_all(model.score(holdout, [f"{seed} AS seed", TARGET]) for seed, model in fitted.items())
     runs = records(ranking_quality(with_outcome(scored), ["seed"]), "seed")
     areas = [run["roc_auc"] for run in runs if run["roc_auc"] is not None]
     return [{**run, "auc_spread": max(areas) - min(areas) if areas else None} for run in runs]

@@ -118,5 +118,6 @@ def breach_streaks(performance: DataFrame, running: DataFrame, limits: Limits =
             f" WHEN figure IS NULL THEN 0 ELSE if(figure > lag(figure) {in_time}, NULL, 1) END"
         ),
     )
-    streaks = marked.selectExpr(*signals.columns, f"batch_no - coalesce(max(batch_no - restart) {in_time}, 0) AS streak")
+    streak = f"batch_no - coalesce(max(batch_no - restart) {in_time}, 0)"
+    streaks = marked.selectExpr(*signals.columns, f"{streak} AS streak")
     return derive(streaks, escalate="streak >= if(signal_name = 'auc', 2, 3)")

@@ -38,7 +38,8 @@ def _curves_to_date(outcomes: DataFrame) -> DataFrame:
     scores = {"champion": ["risk_score"], "challenger": ["challenger_score"]}
     counts = score_counts(stack(outcomes, [BATCH, "positive"], "role", ["risk_score"], scores), ["role", BATCH])
     batches = f"array({literals(batches_of(outcomes) or [''])})"
-    carried = derive(counts, **{BATCH: f"explode(slice({batches}, array_position({batches}, {BATCH}), size({batches})))"})
+    from_own_on = f"slice({batches}, array_position({batches}, {BATCH}), size({batches}))"
+    carried = derive(counts, **{BATCH: f"explode({from_own_on})"})
     to_date = summarise(carried, ["role", BATCH, "risk_score"], learners="sum(learners)", positives="sum(positives)")
     return curve_of_counts(to_date, ["role", BATCH])
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import FEATURES
+from staycourse.columns import FEATURES, MODEL_INPUTS
 from staycourse.functions.sql import bin_number, literal, literals, over
 from staycourse.operators.cumulative import running_totals
-from staycourse.operators.frames import derive, stack, summarise
+from staycourse.operators.frames import derive, stack, summarise, union_all
 from staycourse.operators.quantiles import distribution, quantile_grid
 from staycourse.runtime import collect_bounded, materialize
 
@@ -70,8 +70,10 @@ def batches_of(df: DataFrame) -> list[str]:
     return sorted(row[0] for row in collect_bounded(df.select(BATCH).distinct(), "the list of batches", MAX_BATCHES))
 
 
-def _paired_counts(frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """Per batch, input and value: its count ``now`` and in the earliest batch, ``base``. Nulls count nothing."""
+def _paired_counts(
+    frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], baseline: str | None
+) -> DataFrame:
+    """Per batch, input and value: its count ``now`` and in the baseline batch, ``base``. Nulls count nothing."""
     cells = {name: [f"double({name})", "string(NULL)"] for name in numeric}
     cells |= {name: ["double(NULL)", name] for name in categorical}
     cell = ["feature", "number", "category"]
@@ -79,17 +81,21 @@ def _paired_counts(frame: DataFrame, numeric: Sequence[str], categorical: Sequen
         summarise(stack(frame, [BATCH], cell[0], cell[1:], cells), [BATCH, *cell], n="count(number) + count(category)")
     )
     batches = batches_of(counts) or [None]
-    earliest = f"{BATCH} = {literal(batches[0])}"
-    copies = derive(counts, batch=f"explode(if({earliest}, array({literals(batches)}), array({BATCH})))")
-    return summarise(copies, ["batch", *cell], now=f"sum(if(batch = {BATCH}, n, 0))", base=f"sum(if({earliest}, n, 0))")
+    is_base = f"{BATCH} = {literal(baseline or batches[0])}"
+    copies = derive(counts, batch=f"explode(if({is_base}, array({literals(batches)}), array({BATCH})))")
+    return summarise(copies, ["batch", *cell], now=f"sum(if(batch = {BATCH}, n, 0))", base=f"sum(if({is_base}, n, 0))")
 
 
 def input_drift(
-    frame: DataFrame, numeric: Sequence[str] = FEATURES, categorical: Sequence[str] = ("code_module",)
+    frame: DataFrame,
+    numeric: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = ("code_module",),
+    baseline: str | None = None,
 ) -> DataFrame:
-    """Each input's distance, in each batch, from its distribution in the earliest batch."""
+    """Each input's distance, in each batch, from its distribution in the baseline batch, by default the earliest."""
     keys = ["batch", "feature"]
-    cumulated = running_totals(_paired_counts(frame, numeric, categorical), keys, ["number", "category"], ["now", "base"])
+    paired = _paired_counts(frame, numeric, categorical, baseline)
+    cumulated = running_totals(paired, keys, ["number", "category"], ["now", "base"])
     shares = derive(
         cumulated,
         p="try_divide(now, total_now)",
@@ -116,3 +122,10 @@ def input_drift(
         f"coalesce(drift_score >= {literal(DRIFT_LIMIT)}, false) AS drifted",
     )
     return derive(scores, share_drifted=f"avg(int(drifted)) {over([BATCH])}")
+
+
+def drift_between(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """`input_drift` of one table of model inputs against another."""
+    sides = {"baseline": baseline, "current": current}
+    both = union_all(side.selectExpr(f"{literal(name)} AS {BATCH}", *MODEL_INPUTS) for name, side in sides.items())
+    return input_drift(both, baseline="baseline").where(f"{BATCH} = 'current'").drop(BATCH)

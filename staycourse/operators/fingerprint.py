@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from staycourse.functions.hashing import row_hash
 from staycourse.functions.sql import literal
 from staycourse.operators.frames import summarise, union_all
 
@@ -14,11 +15,10 @@ def fingerprint_sql(columns: Sequence[str]) -> str:
     """An aggregate that gives 64 hex digits for a bag of rows.
 
     Row hashes are added and not XORed, so pairs of equal rows don't cancel. They are added in 16-bit lanes,
-    which overflow only past 10^14 rows. Null marks are hashed too, because the hash itself skips nulls.
+    which overflow only past 10^14 rows.
     """
-    cells = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
     lanes = ", ".join(
-        f"string(sum(shiftrightunsigned(xxhash64({cells}), {shift}) & {2**_LANE_BITS - 1}))"
+        f"string(sum(shiftrightunsigned({row_hash(columns)}, {shift}) & {2**_LANE_BITS - 1}))"
         for shift in range(0, 64, _LANE_BITS)
     )
     return f"sha2(concat_ws(':', {literal(','.join(columns))}, string(count(1)), {lanes}), 256)"

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from staycourse.functions.hashing import row_hash
 from staycourse.functions.sql import literal, over
 from staycourse.operators.frames import derive, stack, summarise, union_all
 
@@ -11,11 +12,12 @@ from staycourse.operators.frames import derive, stack, summarise, union_all
 def collapse_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key. ``consistent`` says whether all its rows are equal; only then are the values theirs.
 
-    Every aggregate has a fixed size and combines before the shuffle, however many copies a key has.
+    Rows are compared by their hash. Every aggregate then has a fixed size and combines before the shuffle,
+    however many rows a key has, and columns that nobody reads afterwards stay out of it.
     """
     values = [column for column in df.columns if column not in key]
-    alike = [f"min({c}) <=> max({c}) AND count({c}) IN (0, count(*))" for c in values]
-    return summarise(df, key, consistent=" AND ".join(alike) or "true", **{c: f"min({c})" for c in values})
+    hashed = derive(df, _content=row_hash(values))
+    return summarise(hashed, key, consistent="min(_content) = max(_content)", **{c: f"first({c})" for c in values})
 
 
 def with_group_size(df: DataFrame, key: str, row_id: str, name: str) -> DataFrame:

@@ -69,7 +69,8 @@ def build_dashboard(
         "headline": {item: metrics[metric] for item, metric in _HEADLINE.items()},
         "importance": {row["feature"]: row["mean_abs_effect"] for row in found["importance"]},
         "course_effect": {row["code_module"]: row["mean_effect"] for row in found["course_effects"]},
-        "segment_share": dict.fromkeys(SEGMENTS, 0.0) | {row["segment"]: row["learner_share"] for row in found["segments"]},
+        "segment_share": dict.fromkeys(SEGMENTS, 0.0)
+        | {row["segment"]: row["learner_share"] for row in found["segments"]},
     }
     files = {
         "summary": {

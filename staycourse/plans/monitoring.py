@@ -26,7 +26,9 @@ _OVERVIEW = (
 )
 
 
-def measure_batches(outcomes: DataFrame, scores: DataFrame, baseline: DataFrame, thresholds: Thresholds) -> dict[str, DataFrame]:
+def measure_batches(
+    outcomes: DataFrame, scores: DataFrame, baseline: DataFrame, thresholds: Thresholds
+) -> dict[str, DataFrame]:
     """The summaries that `raise_alerts` takes. ``scores`` may hold rows whose outcome isn't known yet."""
     spark = outcomes.sparkSession
 
@@ -53,18 +55,19 @@ def run_monitoring(
     spark = workspace.spark
 
     def measure_scores() -> dict[str, DataFrame]:
-        scored = with_outcome(with_scores(data.frame, deployed.model)).select(BATCH, "risk_score", "positive", *PROTECTED)
-        earliest = data.frame.selectExpr(f"min({BATCH})").first()[0]
-        scored = materialize(scored)
+        scored = with_outcome(with_scores(data.frame, deployed.model))
+        scored = materialize(scored.select(BATCH, "risk_score", "positive", *PROTECTED))
+        earliest = scored.selectExpr(f"min({BATCH})").first()[0]
         return measure_batches(scored, scored, scored.where(f"{BATCH} = {literal(earliest)}"), deployed.thresholds)
 
     measured = concurrently(spark, {"scores": measure_scores, "drift": lambda: snapshot(input_drift(data.frame))})
     tables = measured.pop("scores") | measured
+    streaks = breach_streaks(tables["performance"], tables["running"], limits)
     found = concurrently(
         spark,
         {
             "alerts": lambda: records(raise_alerts(**tables, limits=limits), "rule_name"),
-            "trends": lambda: records(breach_streaks(tables["performance"], tables["running"], limits), BATCH, "signal_name"),
+            "trends": lambda: records(streaks, BATCH, "signal_name"),
         },
     )
 
@@ -103,6 +106,7 @@ def run_monitoring(
     }
     workspace.write_report("monitoring", report)
     overview = (
-        {**batch, "alerts": [alert["rule_name"] for alert in batch["alerts"]], "overall_status": overall} for batch in batches
+        {**batch, "alerts": [alert["rule_name"] for alert in batch["alerts"]], "overall_status": overall}
+        for batch in batches
     )
     return frame_of_records(spark, overview, _OVERVIEW)

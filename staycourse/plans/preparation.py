@@ -112,10 +112,12 @@ def clean(stage: Stage, typed: Mapping[str, DataFrame], strict: bool = False) ->
         return stage.write("quarantine/unusable_rows", rows, tallies)
 
     def count() -> dict[str, int]:
-        return dict(union_all(t.selectExpr(f"{literal(name)} AS name", "count(*)") for name, t in typed.items()).collect())
+        sizes = union_all(table.selectExpr(f"{literal(name)} AS name", "count(*)") for name, table in typed.items())
+        return dict(sizes.collect())
 
     def write(source: Source) -> Part:
-        return stage.workspace.table(f"interim/cleaned/{source.name}").write(cleaning.clean_rows(typed[source.name], source))
+        cleaned = cleaning.clean_rows(typed[source.name], source)
+        return stage.workspace.table(f"interim/cleaned/{source.name}").write(cleaned)
 
     jobs = {"typed_rows": count, **{source.name: partial(write, source) for source in EXTRACTS}}
     unusable, done = _with_quarantine(stage, quarantine, jobs, strict)
@@ -125,7 +127,8 @@ def clean(stage: Stage, typed: Mapping[str, DataFrame], strict: bool = False) ->
         removed = {"exact_repeats": rows - done[name].rows - sum(set_aside.values()), **set_aside}
         stage.record_part("write", name, done[name], **removed)
         accounts.append({"table_name": name, "rows_typed": rows, **removed, "rows_clean": done[name].rows})
-    quarantine_conflicts(stage, integration.enrolments(*(done[s.name].read(spark) for s in (REGISTRATIONS, STUDENT_INFO))))
+    registrations, info = (done[source.name].read(spark) for source in (REGISTRATIONS, STUDENT_INFO))
+    quarantine_conflicts(stage, integration.enrolments(registrations, info))
     return accounts
 
 
@@ -150,13 +153,20 @@ def aggregate_clicks(stage: Stage, data_dir: str) -> Part:
 
 
 def integrate(
-    stage: Stage, registrations: DataFrame, info: DataFrame, assessments: DataFrame, submissions: DataFrame, window: DataFrame
+    stage: Stage,
+    registrations: DataFrame,
+    info: DataFrame,
+    assessments: DataFrame,
+    submissions: DataFrame,
+    window: DataFrame,
 ) -> Part:
     """Write the integrated table from cleaned ones, failing on a repeated key or a changed row count."""
     enrolled = integration.enrolments(
-        unique_by(registrations, REGISTRATION_JOIN, REGISTRATIONS.name), unique_by(info, REGISTRATION_JOIN, STUDENT_INFO.name)
+        unique_by(registrations, REGISTRATION_JOIN, REGISTRATIONS.name),
+        unique_by(info, REGISTRATION_JOIN, STUDENT_INFO.name),
     )
-    integrated = integration.integrate(enrolled, assessments, submissions, unique_by(window, REGISTRATION_JOIN, "early_window"))
+    checked_window = unique_by(window, REGISTRATION_JOIN, "early_window")
+    integrated = integration.integrate(enrolled, assessments, submissions, checked_window)
     tallies = {"population": "in_population = 1", "leavers": "left_by_day_30 = 1", "conflicts": "label_conflict = 1"}
     jobs = {"written": partial(stage.write, "interim/integrated", integrated, tallies), "expected": registrations.count}
     done = concurrently(stage.workspace.spark, jobs)
@@ -165,7 +175,9 @@ def integrate(
     return done["written"]
 
 
-def validate(stage: Stage, suites: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> tuple[dict[str, DataFrame], dict]:
+def validate(
+    stage: Stage, suites: Mapping[str, tuple[DataFrame, Sequence[Check]]]
+) -> tuple[dict[str, DataFrame], dict]:
     """Run every check of every suite and write the summary. Returns the results and that summary."""
     runs = {name: partial(snapshot, run_checks(table, checks)) for name, (table, checks) in suites.items()}
     results = concurrently(stage.workspace.spark, runs)
@@ -232,7 +244,8 @@ class PreparationRun:
 
     def integrate(self) -> None:
         with self.workspace.stage("integrate") as stage:
-            cleaned = (stage.read(f"interim/cleaned/{s.name}") for s in (REGISTRATIONS, STUDENT_INFO, ASSESSMENTS, SUBMISSIONS))
+            sources = (REGISTRATIONS, STUDENT_INFO, ASSESSMENTS, SUBMISSIONS)
+            cleaned = (stage.read(f"interim/cleaned/{source.name}") for source in sources)
             integrate(stage, *cleaned, stage.read("interim/early_window"))
 
     def publish(self) -> Publication:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.evaluation.curves import curve_metrics, score_curve
-from staycourse.fairness.groups import attribute_summary, gate, group_counts, group_rates
+from staycourse.fairness.groups import release_verdict
 from staycourse.fairness.mitigation import fit_thresholds
 from staycourse.modelling.fitting import Recipe, fit_many, fold_fits, held_out_scores
 from staycourse.modelling.registry import ModelRegistry, ModelVersion, failing_attributes
@@ -21,7 +21,9 @@ from staycourse.sources.reports import records
 from staycourse.sources.workspace import Workspace
 
 _VERDICT = ("gate_pass", "registered", "eligible")
-_COMPARISON = "champion_auc double, challenger_auc double, champion_recall double, challenger_recall double, gate_pass boolean"
+_COMPARISON = (
+    "champion_auc double, challenger_auc double, champion_recall double, challenger_recall double, gate_pass boolean"
+)
 _OUTCOME = (
     "model_role string, frame_rows bigint, holdout_rows bigint, threshold double, roc_auc double, recall double,"
     " flag_rate double, gate_pass boolean, registered boolean, eligible boolean"
@@ -53,7 +55,8 @@ def run_retraining(
         training = held_out_scores(split, fitted, "inner_fold", ["gender", TARGET])
         return fit_thresholds(with_outcome(materialize(training)), capacity)
 
-    challenger = ModelVersion(**concurrently(spark, {"thresholds": set_thresholds, "model": lambda: whole.portable(spark)}))
+    parts = concurrently(spark, {"thresholds": set_thresholds, "model": lambda: whole.portable(spark)})
+    challenger = ModelVersion(**parts)
 
     holdout = with_outcome(split.where(HOLDOUT_ROWS))
     rivals = dict(zip(ROLES, (champion, challenger)))
@@ -66,8 +69,7 @@ def run_retraining(
         return records(curve_metrics(score_curve(scored[role]), rivals[role].thresholds.single))[0]
 
     def judge_fairness() -> list[dict]:
-        counts = group_counts(scored["challenger"], {"mitigated": challenger.thresholds.mitigated_flag()})
-        return records(gate(attribute_summary(group_rates(counts))), "attribute")
+        return records(release_verdict(scored["challenger"], challenger.thresholds), "attribute")
 
     with workspace.stage("retrain") as stage:
         kept = holdout.select(*LEARNER_RUN, TARGET, *(f"{role}_score" for role in ROLES))
@@ -90,7 +92,9 @@ def run_retraining(
 
     verdicts = {"champion": dict.fromkeys(_VERDICT), "challenger": {name: decision[name] for name in _VERDICT}}
     outcome = (
-        {"model_role": role, "frame_rows": data.rows, "holdout_rows": found[role]["learners"], **found[role], **verdicts[role]}
+        {"model_role": role, "frame_rows": data.rows, "holdout_rows": found[role]["learners"]}
+        | found[role]
+        | verdicts[role]
         for role in ROLES
     )
     return frame_of_records(spark, outcome, _OUTCOME)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import COURSE_RUN, LEVELS, REGISTRATION
 from staycourse.functions.sql import literal, literals, lookup, one_of
 from staycourse.functions.text import DECIMAL, LONG_INTEGER, SHORT_INTEGER, cell_text, matches
-from staycourse.operators.frames import derive
+from staycourse.operators.frames import derive, stack, summarise
 from staycourse.operators.keys import collapse_keys
 from staycourse.sources.schemas import Source
 
@@ -62,11 +62,14 @@ def junk_rows(raw: DataFrame, source: Source) -> DataFrame:
     return derive(raw.where(_is_junk(raw, source)), reason=literal(JUNK))
 
 
+def _repaired(rows: DataFrame) -> DataFrame:
+    """The record system drops the percent sign of one deprivation band."""
+    return derive(rows, imd_band="if(imd_band = '10-20', '10-20%', imd_band)") if "imd_band" in rows.columns else rows
+
+
 def _judged_keys(typed: DataFrame, source: Source) -> DataFrame:
     """One row per key with its repaired values, and the ``reason`` why it can't be used, if any."""
-    keys = collapse_keys(typed, source.key)
-    if "imd_band" in typed.columns:
-        keys = derive(keys, imd_band="if(imd_band = '10-20', '10-20%', imd_band)")
+    keys = _repaired(collapse_keys(typed, source.key))
     unknown = [f"NOT {one_of(column, levels)}" for column, levels in LEVELS.items() if column in typed.columns]
     reason = (
         f"CASE WHEN NOT consistent THEN {literal(CONFLICT)}"
@@ -82,8 +85,10 @@ def clean_rows(typed: DataFrame, source: Source) -> DataFrame:
 
 def unusable_rows(typed: DataFrame, source: Source) -> DataFrame:
     """The distinct rows that `clean_rows` leaves out, with their ``reason``."""
-    faults = _judged_keys(typed, source).where("reason IS NOT NULL").select(*source.key, "reason")
-    return typed.join(faults, list(source.key)).select(*typed.columns, "reason").distinct()
+    # Joining on the packed key shuffles both sides afresh, which lets adaptive execution split a hot key.
+    packed = f"struct({', '.join(source.key)}) AS packed_key"
+    faults = _judged_keys(typed, source).where("reason IS NOT NULL").selectExpr(packed, "reason")
+    return typed.selectExpr("*", packed).join(faults, "packed_key").drop("packed_key").distinct()
 
 
 def quarantine_records(rows: DataFrame, source: Source) -> DataFrame:
@@ -99,3 +104,10 @@ def with_level_ranks(info: DataFrame) -> DataFrame:
         places = {level: place for place, level in enumerate(LEVELS[column], start=1)}
         labelled += [column, f"{lookup(column, places)} AS {rank}"]
     return info.selectExpr(*REGISTRATION, *labelled)
+
+
+def unknown_labels(typed: DataFrame) -> DataFrame:
+    """The labels that aren't among their column's levels even after repair, and how many rows carry each."""
+    labels = {column: [column, f"NOT {one_of(column, levels)}"] for column, levels in LEVELS.items()}
+    unknown = stack(_repaired(typed), [], "column_name", ["label", "unknown"], labels).where("unknown")
+    return summarise(unknown, ["column_name", "label"], n_rows="count(*)")

@@ -1,4 +1,4 @@
-"""Every prepared table as a lazy plan over a folder of raw sources, with no layer written in between."""
+"""Every prepared table as one plan over a folder of raw sources, with no layer written in between."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,7 @@ from staycourse.preparation.cleaning import clean_rows, typed_rows
 from staycourse.preparation.clicks import early_window
 from staycourse.preparation.privacy import pseudonymise
 from staycourse.preparation.publication import as_modelling_frame
+from staycourse.runtime import snapshot
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import ASSESSMENTS, CLICKS, REGISTRATIONS, STUDENT_INFO, SUBMISSIONS, Source
 
@@ -42,7 +43,7 @@ class Lineage:
 
         The assessment is part of a submission's key, so the later ones can go before cleaning shuffles them.
         """
-        assessments = self.cleaned(ASSESSMENTS)
+        assessments = snapshot(self.cleaned(ASSESSMENTS))
         early = self.typed(SUBMISSIONS).join(early_tasks(assessments), "id_assessment", "left_semi")
         return assessments, clean_rows(early, SUBMISSIONS)
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from staycourse.columns import LEVELS
 from staycourse.errors import BadData
 from staycourse.fairness.groups import totals_by_attribute
 from staycourse.functions.sql import flag, literal, over
@@ -62,6 +63,17 @@ def representation_flags(
     )
 
 
+def extreme_group_gaps(integrated: DataFrame, attribute: str) -> DataFrame:
+    """Retention, outcomes and signal at the first and the last level of an ordered attribute, side by side."""
+    ends = (LEVELS[attribute][0], LEVELS[attribute][-1])
+    rates = {
+        rate: [f"max(if(group_name = {literal(level)}, {rate}, NULL))" for level in ends]
+        for rate in ("retained_to_day_30", *_POPULATION_RATES)
+    }
+    compared = stack(representation(integrated, [attribute]), [], "measure", ["first_level", "last_level"], rates)
+    return derive(compared, gap="first_level - last_level")
+
+
 def require_no_flags(flags: Iterable[Mapping]) -> None:
     if flagged := sorted(row["attribute"] for row in flags if row["flag_count"]):
         raise BadData(f"representation flags were raised for {', '.join(flagged)}")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.columns import LEARNER_RUN, WEEKS
 from staycourse.modelling.registry import ModelVersion
 from staycourse.operators.frames import derive
 from staycourse.preparation.lineage import Lineage
+from staycourse.runtime import materialize
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import MODEL_NODES, SCORE_HISTORY
 
@@ -19,10 +21,15 @@ def salt(spark: SparkSession) -> str:
 
 
 def frame(spark: SparkSession, data_dir: str, **parts: bool) -> DataFrame:
-    """The modelling frame as a lazy plan; see `Lineage.modelling_frame` for ``parts``."""
+    """The modelling frame straight from the sources; see `Lineage.modelling_frame` for ``parts``."""
     return Lineage(spark, data_dir).modelling_frame(salt(spark), **parts)
 
 
+def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population's four weekly click counts, stored for repeated use."""
+    return materialize(frame(spark, data_dir, assessments=False).select(*LEARNER_RUN, *WEEKS))
+
+
 def deployed_model(spark: SparkSession, data_dir: str) -> ModelVersion:
     return ModelVersion.from_nodes(read_source(spark, data_dir, MODEL_NODES))
 

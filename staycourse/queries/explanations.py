@@ -6,7 +6,7 @@ from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, TARGET
 from staycourse.explain import cases, contributions
 from staycourse.explain.counterfactuals import counterfactuals, realistic_ceilings
 from staycourse.explain.scenarios import what_if
-from staycourse.explain.surrogate import Background, surrogate_rules
+from staycourse.explain.surrogate import Background, agreement, surrogate_rules
 from staycourse.functions.sql import literal
 from staycourse.modelling.scoring import with_contributions, with_scores
 from staycourse.operators.frames import derive
@@ -55,7 +55,8 @@ def example_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     deployed = deployed_model(spark, data_dir)
     shown = [*LEARNER_RUN, "risk_score", TARGET]
     scored = with_scores(frame(spark, data_dir), deployed.model).select(*shown, "n_due_by_30", "clicks_0_29")
-    return cases.example_cases(materialize(scored), deployed.thresholds.single).select("case_name", "pool_size", *shown, "side")
+    picked = cases.example_cases(materialize(scored), deployed.thresholds.single)
+    return picked.select("case_name", "pool_size", *shown, "side")
 
 
 def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def counterfactual_search(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = valid_requests(check_requests(read_source(spark, data_dir, UPLOADS))).select("request_id", *MODEL_INPUTS)
     scored = materialize(with_scores(requests, deployed.model))
     flagged = spread(scored.where(f"clicks_0_29 > 0 AND {deployed.thresholds.single_flag()}"))
-    return counterfactuals(flagged, ["request_id"], deployed.model, deployed.thresholds.single, realistic_ceilings(scored))
+    ceilings = realistic_ceilings(scored)
+    return counterfactuals(flagged, ["request_id"], deployed.model, deployed.thresholds.single, ceilings)
 
 
 def local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,14 @@ def local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogate_rules(flagged, LEARNER_RUN, deployed.model, Background.measure(scored))
 
 
+def explanation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged learner, whether the two ways of explaining the score name the same reasons."""
+    deployed = deployed_model(spark, data_dir)
+    explained = materialize(with_contributions(frame(spark, data_dir), deployed.model))
+    flagged = spread(explained.where(deployed.thresholds.single_flag()))
+    return agreement(flagged, LEARNER_RUN, deployed.model, Background.measure(explained))
+
+
 def illustrative_case_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typical rightly flagged learner with a feasible counterfactual, and how many were tried to find one."""
     deployed = deployed_model(spark, data_dir)

@@ -7,7 +7,7 @@ from staycourse.fairness.power import power_check
 from staycourse.modelling.registry import ModelRegistry
 from staycourse.operators.frames import derive
 from staycourse.policy import DEPLOYED_THRESHOLDS
-from staycourse.queries.common import holdout_outcomes, training_scores
+from staycourse.queries.common import holdout_outcomes, score_history, training_scores
 from staycourse.runtime import materialize, snapshot
 from staycourse.sources.workspace import Workspace
 
@@ -36,9 +36,8 @@ def fairness_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int = 1) -> DataFrame:
     """Judge equal recall under the mitigated rule, and record the stage that the model version has earned."""
-    rates = _group_rates(spark, data_dir).where("decision_rule = 'mitigated'")
     verdict = snapshot(
-        groups.gate(groups.attribute_summary(rates)).select(
+        groups.release_verdict(holdout_outcomes(spark, data_dir), DEPLOYED_THRESHOLDS).select(
             "attribute", "gated_groups", "recall_gap", "p_value", "gate_rule", "passed", "released"
         )
     )
@@ -71,3 +70,9 @@ def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     chances = mitigation.fit_mitigations(training_scores(spark, data_dir)).chances()
     compared = mitigation.compare_mitigations(holdout_outcomes(spark, data_dir), chances)
     return derive(compared, uses_gender="mitigation != 'none'")
+
+
+def mitigated_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out learner's flag under each threshold rule, to show who gains or loses by the choice."""
+    fitted = mitigation.fit_mitigations(training_scores(spark, data_dir))
+    return fitted.decide(score_history(spark, data_dir).where("is_holdout"), ["score_id"])

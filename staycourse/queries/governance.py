@@ -72,6 +72,12 @@ def representation_flags(spark: SparkSession, data_dir: str, fail_on_flag: bool
     return flags
 
 
+def deprivation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much earlier the most deprived tenth leave than the least, and how much less signal they give."""
+    gaps = representation.extreme_group_gaps(Lineage(spark, data_dir).integrated(), "imd_band")
+    return gaps.withColumnsRenamed({"first_level": "most_deprived", "last_level": "least_deprived"})
+
+
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content fingerprint of each raw table, so that a run can state exactly which data it used."""
     return fingerprints({source.name: read_source(spark, data_dir, source) for source in RAW_TABLES})

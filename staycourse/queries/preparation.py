@@ -9,7 +9,7 @@ from staycourse.operators.profiling import profile_columns
 from staycourse.plans import preparation as steps
 from staycourse.preparation import deliveries, integration, publication
 from staycourse.preparation.assessments import with_assessment_features
-from staycourse.preparation.cleaning import with_level_ranks
+from staycourse.preparation.cleaning import unknown_labels, with_level_ranks
 from staycourse.preparation.click_store import LOADED_LATE, EarlyWindowStore
 from staycourse.preparation.clicks import click_profile
 from staycourse.preparation.lineage import Lineage
@@ -54,6 +54,11 @@ def clean_source_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return frame_of_records(spark, accounts, ", ".join(["table_name string", *(f"{count} bigint" for count in counts)]))
 
 
+def unknown_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demographic labels that cleaning doesn't know, so that they can be corrected at the source."""
+    return unknown_labels(Lineage(spark, data_dir).typed(STUDENT_INFO))
+
+
 def ordered_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned demographic labels with their ranks, so that bands sort by meaning and not by spelling."""
     return with_level_ranks(Lineage(spark, data_dir).cleaned(STUDENT_INFO))

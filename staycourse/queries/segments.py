@@ -1,26 +1,19 @@
 """Engagement segments of the population."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.columns import LEARNER_RUN, WEEKS
+from staycourse.columns import WEEKS
 from staycourse.modelling.scoring import with_scores
 from staycourse.modelling.splits import before_last_presentation
-from staycourse.queries.common import deployed_model, frame
+from staycourse.queries.common import deployed_model, frame, weekly_activity
 from staycourse.runtime import frame_of_records, local_frame, materialize
 from staycourse.segments import clustering, model
-from staycourse.segments.model import SEGMENTS, Z_COLUMNS, SegmentModel
+from staycourse.segments.model import Z_COLUMNS, SegmentModel
 from staycourse.sources.workspace import Workspace
 
 _CENTRE = "cluster_no int, n_points bigint, " + ", ".join(f"{z} double" for z in Z_COLUMNS)
 
 
-def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population's four weekly click counts, stored for repeated use."""
-    return materialize(frame(spark, data_dir, assessments=False).select(*LEARNER_RUN, *WEEKS))
-
-
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = weekly_activity(spark, data_dir)
     return activity.where(before_last_presentation(activity))
@@ -33,16 +26,9 @@ def segment_reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster learners into four engagement shapes. The model is saved only if all four could be named."""
-    training = _training_rows(spark, data_dir)
-    norms = SegmentModel.from_training(training)
-    points = clustering.activity_points(training, norms)
-    centres = clustering.find_centres(points, [len(SEGMENTS)])[len(SEGMENTS)]
-    clusters = clustering.describe_clusters(points, centres)
-    if clusters and clusters[0]["accepted"]:
-        workspace = Workspace(spark, output_dir)
-        fitted = replace(norms, centres=dict(zip(clustering.name_centres(centres), centres)))
-        fitted.save(workspace.files, workspace.path(model.SAVED_MODEL))
-    return frame_of_records(spark, clusters, f"{_CENTRE}, learners bigint, inertia double, segment string, accepted boolean")
+    clusters = clustering.fit_segments(Workspace(spark, output_dir), _training_rows(spark, data_dir))
+    schema = f"{_CENTRE}, learners bigint, inertia double, segment string, accepted boolean"
+    return frame_of_records(spark, clusters, schema)
 
 
 def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import MODEL_INPUTS
 from staycourse.explain.contributions import strongest
+from staycourse.monitoring.drift import drift_between
 from staycourse.operators.keys import with_group_size
-from staycourse.queries.common import deployed_model
-from staycourse.queries.segments import weekly_activity
+from staycourse.queries.common import deployed_model, frame, weekly_activity
 from staycourse.runtime import concurrently, materialize
 from staycourse.segments.model import SegmentModel
 from staycourse.serving import requests
 from staycourse.serving.caseload import prepare_caseloads
-from staycourse.serving.store import STORE_FOLDER, ExplanationStore
+from staycourse.serving.store import STORE_FOLDER, ExplanationStore, store_integrity
 from staycourse.sources.readers import read_source
-from staycourse.sources.schemas import UPLOADS
+from staycourse.sources.schemas import EXPLANATION_LOG, UPLOADS
 from staycourse.sources.workspace import Workspace
 
 
@@ -23,7 +23,8 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first problem of every uploaded line that can't be scored."""
-    return requests.rejected_requests(_checked(spark, data_dir))
+    verdicts = _checked(spark, data_dir).select("request_id", "upload_id", "field_name", "problem")
+    return requests.rejected_requests(materialize(verdicts))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,16 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def explanation_store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored predictions can be relied on: repeats, and hashes or flags that don't fit."""
+    return store_integrity(read_source(spark, data_dir, EXPLANATION_LOG))
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs of the uploaded requests are distributed differently from those of the population."""
+    return drift_between(frame(spark, data_dir), request_features(spark, data_dir))
+
+
 def rank_caseload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each upload as a list ranked by risk, with segment, reasons and the share that fits a coach's capacity."""
     jobs = {

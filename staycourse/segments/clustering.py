@@ -1,6 +1,7 @@
 """Finding engagement shapes by k-means, naming them, and judging how well they separate."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from statistics import fmean
 
@@ -11,16 +12,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.functions.sql import literal
 from staycourse.operators.frames import derive, summarise, union_all
 from staycourse.policy import SEED
-from staycourse.runtime import collect_bounded, concurrently, materialize, spread
-from staycourse.segments.model import SEGMENTS, Z_COLUMNS, SegmentModel, with_nearest
+from staycourse.runtime import collect_bounded, concurrently, materialize
+from staycourse.segments.model import SAVED_MODEL, SEGMENTS, Z_COLUMNS, SegmentModel, with_nearest
+from staycourse.sources.workspace import Workspace
 
 Centres = list[list[float]]
 
-_CELL_WIDTH = 0.5
-_CELLS_PER_SIDE = 8
+# The grids span this many standard deviations on either side, with so many cells to each.
+_GRID_REACH = 4
+_COARSE_CELLS = 2
+_FINE_CELLS = 4
 
 
 def activity_points(training: DataFrame, model: SegmentModel) -> DataFrame:
@@ -74,35 +77,45 @@ def describe_clusters(points: DataFrame, centres: Centres) -> list[dict]:
     ]
 
 
-def _cells(members: DataFrame) -> pd.DataFrame:
+def fit_segments(workspace: Workspace, training: DataFrame) -> list[dict]:
+    """Cluster the training rows, and save the model if it is accepted. Returns `describe_clusters`."""
+    norms = SegmentModel.from_training(training)
+    points = activity_points(training, norms)
+    centres = find_centres(points, [len(SEGMENTS)])[len(SEGMENTS)]
+    clusters = describe_clusters(points, centres)
+    if clusters and clusters[0]["accepted"]:
+        fitted = replace(norms, centres=dict(zip(name_centres(centres), centres)))
+        fitted.save(workspace.files, workspace.path(SAVED_MODEL))
+    return clusters
+
+
+def _cells(members: DataFrame, per_unit: int) -> DataFrame:
     """Each cluster condensed to the cells of a fixed grid, with their weight, mean point and variance."""
-    grid = {
-        f"cell_{z}": f"greatest(-{_CELLS_PER_SIDE}, least({_CELLS_PER_SIDE - 1}, floor({z} / {literal(_CELL_WIDTH)})))"
-        for z in Z_COLUMNS
-    }
+    side = _GRID_REACH * per_unit
+    grid = {f"cell_{z}": f"greatest(-{side}, least({side - 1}, floor({z} * {per_unit})))" for z in Z_COLUMNS}
     means = {z: f"sum(learners * {z}) / sum(learners)" for z in Z_COLUMNS}
     variance = " + ".join(f"sum(learners * {z} * {z}) / sum(learners) - pow({mean}, 2)" for z, mean in means.items())
-    cells = summarise(
+    return summarise(
         derive(members, **grid), ["n_clusters", "nearest", *grid], weight="sum(learners)", variance=variance, **means
     ).drop(*grid)
-    return pd.DataFrame(collect_bounded(cells, "the grid of cluster cells"), columns=cells.columns)
 
 
-def _point_silhouettes(points: np.ndarray, own: np.ndarray, cells: pd.DataFrame) -> np.ndarray:
-    middles = cells[list(Z_COLUMNS)].to_numpy()
-    weights = pd.get_dummies(cells["nearest"]).mul(cells["weight"], axis=0)
-    sizes, own = weights.sum().to_numpy(), weights.columns.get_indexer(own)
+def _cell_silhouettes(cells: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+    weights = pd.get_dummies(others["nearest"], dtype=float).mul(others["weight"], axis=0)
+    sizes, own = weights.sum().to_numpy(), weights.columns.get_indexer(cells["nearest"])
     if len(sizes) < 2:
-        return np.zeros(len(points))
+        return np.zeros(len(cells))
+    here, there = (side[list(Z_COLUMNS)].to_numpy() for side in (cells, others))
     # Scatter along the line of sight cancels to first order; the other three quarters of it add distance.
-    offsets = (middles**2).sum(axis=1) + 0.75 * cells["variance"].to_numpy()
+    near = (here**2).sum(axis=1) + 0.75 * cells["variance"].to_numpy()
+    far = (there**2).sum(axis=1) + 0.75 * others["variance"].to_numpy()
+    rows = np.arange(len(cells))
     sums = np.concatenate(
         [
-            np.sqrt(np.abs((chunk**2).sum(axis=1)[:, None] - 2 * chunk @ middles.T + offsets)) @ weights.to_numpy(float)
-            for chunk in np.array_split(points, 1 + len(points) * len(cells) // 500_000)
+            np.sqrt(np.abs(near[chunk, None] - 2 * here[chunk] @ there.T + far)) @ weights.to_numpy()
+            for chunk in np.array_split(rows, 1 + len(cells) * len(others) // 500_000)
         ]
     )
-    rows = np.arange(len(points))
     within = sums[rows, own] / np.maximum(sizes[own] - 1, 1)
     sums[rows, own] = np.inf
     between = (sums / sizes).min(axis=1)
@@ -112,22 +125,21 @@ def _point_silhouettes(points: np.ndarray, own: np.ndarray, cells: pd.DataFrame)
 def silhouettes(points: DataFrame, clusterings: Mapping[int, Centres]) -> dict[int, float]:
     """The mean silhouette of each clustering, with plain Euclidean distances.
 
-    Every point is measured, but against grid cells that stand for all other points and not against each of
-    them. The grid is fixed, so the work is linear in the points, and the error is about 0.002.
+    Every point counts, but through its cell in a fine grid, whose distances are taken to the cells of a
+    coarser one. Both grids are fixed, so after one pass over the points the work is bounded.
     """
     found = {size: centres for size, centres in clusterings.items() if centres}
     if not found:
         return {}
-    shared = spread(points)
-    members = union_all(derive(with_nearest(shared, centres), n_clusters=str(size)) for size, centres in found.items())
-    cells = _cells(members)
+    members = union_all(derive(with_nearest(points, centres), n_clusters=str(size)) for size, centres in found.items())
+    coarse, bound = _cells(members, _COARSE_CELLS), sum(found) * (2 * _GRID_REACH * _COARSE_CELLS) ** len(Z_COLUMNS)
+    others = pd.DataFrame(collect_bounded(coarse, "the grid of cluster cells", bound), columns=coarse.columns)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, rows in batch.groupby("n_clusters"):
-                own_cells = cells[cells["n_clusters"] == size]
-                values = _point_silhouettes(rows[list(Z_COLUMNS)].to_numpy(), rows["nearest"].to_numpy(), own_cells)
-                yield pd.DataFrame({"n_clusters": [size], "n": rows["learners"].sum(), "total": rows["learners"] @ values})
+            for size, cells in batch.groupby("n_clusters"):
+                values = _cell_silhouettes(cells, others[others["n_clusters"] == size])
+                yield cells[["n_clusters", "weight"]].assign(value=values)
 
-    sums = members.mapInPandas(measure, "n_clusters int, n bigint, total double")
-    return dict(summarise(sums, ["n_clusters"], silhouette="sum(total) / sum(n)").collect())
+    measured = _cells(members, _FINE_CELLS).mapInPandas(measure, "n_clusters int, weight bigint, value double")
+    return dict(summarise(measured, ["n_clusters"], silhouette="sum(weight * value) / sum(weight)").collect())

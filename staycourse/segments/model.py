@@ -36,9 +36,11 @@ def module_norms(training: DataFrame) -> DataFrame:
     for week in WEEKS:
         # Equal values must give exactly 0, which merging partial variances doesn't guarantee.
         varies = f"int(min({_activity(week)}) < max({_activity(week)}))"
-        measures |= {f"mean_{week}": f"avg({_activity(week)})", f"std_{week}": f"stddev_samp({_activity(week)}) * {varies}"}
+        measures[f"mean_{week}"] = f"avg({_activity(week)})"
+        measures[f"std_{week}"] = f"stddev_samp({_activity(week)}) * {varies}"
     weeks = {number: [f"mean_{week}", f"std_{week}"] for number, week in enumerate(WEEKS, start=1)}
-    norms = stack(summarise(training, ["code_module"], **measures), ["code_module", "learners"], "week_no", ["log_mean", "log_std"], weeks)
+    modules = summarise(training, ["code_module"], **measures)
+    norms = stack(modules, ["code_module", "learners"], "week_no", ["log_mean", "log_std"], weeks)
     return norms.select("code_module", "week_no", "learners", "log_mean", "log_std")
 
 
@@ -113,7 +115,8 @@ def segment_summary(segmented: DataFrame, threshold: float) -> DataFrame:
     )
     counts = {"median_clicks": ["clicks_0_29"], **{week.replace("clicks", "median"): [week] for week in WEEKS}}
     keys = ["segment", "figure"]
-    middles = quantile(distribution(stack(members, ["segment"], "figure", ["value"], counts), keys, "value"), keys, "value", 0.5)
+    values = distribution(stack(members, ["segment"], "figure", ["value"], counts), keys, "value")
+    middles = quantile(values, keys, "value", 0.5)
     medians = middles.groupBy("segment").pivot("figure", list(counts)).max("quantile")
     order = {segment: place for place, segment in enumerate(SEGMENTS, start=1)}
     return (

@@ -25,7 +25,11 @@ def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
     if absent := [name for name in REQUEST_FIELDS if name not in (*lines.columns, *OPTIONAL_FIELDS)]:
         raise SchemaMismatch(f"the cohort lacks the columns {', '.join(absent)}")
     fields = ["learner_ref", *REQUEST_FIELDS, "sex"]
-    order = {"file": "_metadata.file_path", "split": "_metadata.file_block_start", "row": "monotonically_increasing_id()"}
+    order = {
+        "file": "_metadata.file_path",
+        "split": "_metadata.file_block_start",
+        "row": "monotonically_increasing_id()",
+    }
     blanks = {name: "string(NULL)" for name in fields if name not in lines.columns}
     placed = derive(lines, **order, **blanks).select(*order, *fields)
     return with_position(materialize(placed), [], list(order)).selectExpr(
@@ -61,7 +65,8 @@ def check_requests(uploads: DataFrame) -> DataFrame:
     # One pattern per field decides nearly every line; only a field that fails it is looked at again.
     patterns = {name: DECIMAL if name in FRACTIONAL_FIELDS else _WHOLE_NUMBER for name in NUMERIC_FIELDS}
     parsed = derive(
-        texts, **{name: f"double(if({matches(f'text_{name}', form)}, text_{name}, NULL))" for name, form in patterns.items()}
+        texts,
+        **{name: f"double(if({matches(f'text_{name}', form)}, text_{name}, NULL))" for name, form in patterns.items()},
     )
     fields, problems, conditions = zip(*_rules())
     first_fault = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions))
@@ -82,7 +87,8 @@ def valid_requests(checked: DataFrame) -> DataFrame:
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The other requests, with the line of the coach's file on which each stands; the header is line 1."""
-    lines = with_position(checked.select("request_id", "upload_id", "field_name", "problem"), ["upload_id"], ["request_id"])
+    verdicts = checked.select("request_id", "upload_id", "field_name", "problem")
+    lines = with_position(verdicts, ["upload_id"], ["request_id"])
     return lines.where("problem IS NOT NULL").selectExpr(
         "request_id", "upload_id", "position + 1 AS line_no", "field_name", "problem"
     )
@@ -94,7 +100,7 @@ def request_hash() -> str:
     def value(name: str) -> str:
         if name == "code_module":
             return """concat('"', code_module, '"')"""
-        return f"coalesce({plain_decimal(name)}, 'null')" if name in FRACTIONAL_FIELDS else f"string(bigint({name}))"
+        return plain_decimal(name) if name in FRACTIONAL_FIELDS else f"string(bigint({name}))"
 
-    members = ", ".join(f"""concat('"{name}": ', {value(name)})""" for name in sorted(REQUEST_FIELDS))
+    members = ", ".join(f"""concat('"{name}": ', coalesce({value(name)}, 'null'))""" for name in sorted(REQUEST_FIELDS))
     return f"sha2(concat('{{', concat_ws(', ', {members}), '}}'), 256)"

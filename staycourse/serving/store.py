@@ -11,7 +11,7 @@ from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, REQUEST_FIELDS
 from staycourse.functions.sql import literal, lookup, one_of
 from staycourse.modelling.registry import ModelVersion
 from staycourse.modelling.scoring import with_contributions
-from staycourse.operators.frames import derive
+from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import concurrently, local_frame
 from staycourse.serving.requests import check_requests, request_hash, valid_requests
 from staycourse.sources.schemas import EXPLANATION_LOG, REQUEST_TYPES
@@ -111,6 +111,21 @@ def look_up(records: DataFrame, ids: Iterable[str]) -> DataFrame:
     return answers.withColumn("store_records", records.select(F.count("*")).scalar())
 
 
+def store_integrity(records: DataFrame) -> DataFrame:
+    """Per model version, the records that were appended twice or whose hash or flag doesn't fit their content."""
+    flat = records.selectExpr("*", "inputs.*", "model_info.version AS model_version")
+    # A score that was stored rounded can sit on the wrong side of a threshold that it all but equals.
+    faults = {
+        "wrong_hashes": f"NOT request_sha256 <=> {request_hash()}",
+        "wrong_flags": "flagged != (risk_score >= threshold) AND abs(risk_score - threshold) > 5e-7",
+        "unexplained": "contributions IS NULL",
+    }
+    found = {name: f"bool_or({fault})" for name, fault in faults.items()}
+    per_id = summarise(flat, ["model_version", "explanation_id"], copies="count(*)", **found)
+    counts = {name: f"count_if({name})" for name in faults}
+    return summarise(per_id, ["model_version"], n_records="count(*)", surplus_copies="sum(copies - 1)", **counts)
+
+
 def as_explained(records: DataFrame) -> DataFrame:
     """Each stored record once, as an explained row with its ``model_version`` and all 20 inputs."""
     effects = {name: f"effect_{name}" for name in MODEL_INPUTS}
@@ -122,5 +137,7 @@ def as_explained(records: DataFrame) -> DataFrame:
         *(f"contributions.{name} AS {effect}" for name, effect in effects.items()),
     ).dropDuplicates(["explanation_id", "code_module"])
     contributions = ", ".join(f"{effect} AS {name}" for name, effect in effects.items())
-    once = flat.selectExpr("explanation_id", "model_version", *REQUEST_FIELDS, f"struct({contributions}) AS contributions")
+    once = flat.selectExpr(
+        "explanation_id", "model_version", *REQUEST_FIELDS, f"struct({contributions}) AS contributions"
+    )
     return derive(once, **DERIVED_INPUTS)

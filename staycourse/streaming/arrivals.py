@@ -27,7 +27,8 @@ class Arrivals:
     interval: str | None = None
 
     def read(self, source: Source) -> DataFrame:
-        return self.spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = self.spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
     def drive(
         self, stream: DataFrame, output_folder: str, apply: Callable[[DataFrame, str], None], mode: str = "append"

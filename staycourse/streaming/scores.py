@@ -28,7 +28,9 @@ def current_figures(spark: SparkSession, folder: str) -> DataFrame:
     return _figures(spark, folder).read()
 
 
-def _publish(arrivals: Arrivals, totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+def _publish(
+    arrivals: Arrivals, totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
     table = _figures(arrivals.spark, folder)
     return arrivals.drive(totals, folder, lambda state, load: table.write(finish(state), load), mode="complete")
 
@@ -62,7 +64,10 @@ def _with_recall_gap(groups: DataFrame) -> DataFrame:
 
 
 def monitor_fairness(
-    arrivals: Arrivals, folder: str, thresholds: Thresholds, attributes: Sequence[str] = ("gender", "age_band", "disability")
+    arrivals: Arrivals,
+    folder: str,
+    thresholds: Thresholds,
+    attributes: Sequence[str] = ("gender", "age_band", "disability"),
 ) -> StreamingQuery:
     """Running recall per protected group under the mitigated rule, and whether its gap is breached."""
     outcomes = arrivals.read(SCORE_HISTORY).where("is_holdout AND non_completion IS NOT NULL")
