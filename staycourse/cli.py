@@ -63,8 +63,7 @@ def prepare(workspace: Workspace, options: Options) -> None:
     run = PreparationRun(workspace, options.data, salt, options.strict, options.fail_on_flag)
     publication = getattr(run, options.stage or "run")()
     if publication and not publication.promoted:
-        failed = [check for suite in publication.validation["suites"].values() for check in suite["failed"]]
-        raise ReleaseBlocked(f"nothing was published, because these checks failed: {', '.join(failed)}")
+        raise ReleaseBlocked(f"nothing was published, because these checks failed: {', '.join(publication.objections)}")
 
 
 def train(workspace: Workspace, options: Options) -> None:

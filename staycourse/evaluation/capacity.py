@@ -35,7 +35,7 @@ def capacity_curve(scored: DataFrame, tie_break: Sequence[str], percents: range
     ends = derive(candidates, capacity_percent="explode(sequence(int(first), int(last)))").where(
         "bround(0.01 * capacity_percent * total_learners) = cum_learners"
     )
-    # At most one row per whole percentage is left. A percentage that rounds to an empty list has none.
+    # At most one row per whole percentage is left. A percentage whose list is empty has none.
     known = summarise(
         ends,
         [],

@@ -7,7 +7,7 @@ from staycourse.evaluation.capacity import with_caseload
 from staycourse.evaluation.curves import ranking_quality
 from staycourse.functions.hashing import uniform
 from staycourse.functions.sql import literal, share
-from staycourse.modelling.fitting import Recipe, fit_many
+from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.scoring import with_outcome
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS
 from staycourse.operators.frames import derive, stack, summarise, union_all
@@ -31,14 +31,14 @@ def flag_exact_share(scored: DataFrame, among: str, by: list[str], capacity: flo
     return ranked.selectExpr(*scored.columns, "in_caseload AS flagged").unionByName(others)
 
 
-def baseline_scores(split: DataFrame, capacity: float = CAPACITY, seed: int = SEED) -> DataFrame:
+def baseline_scores(trainer: Trainer, capacity: float = CAPACITY, seed: int = SEED) -> DataFrame:
     """Every row scored by each baseline, fitted on the training rows, with flags on the hold-out."""
     keep = [*LEARNER_RUN, TARGET, "is_holdout"]
     regressions = {
         name: (Recipe("logistic_regression", {"regParam": 1e-4}, inputs, balance_classes=True), TRAINING_ROWS)
         for name, inputs in REGRESSION_INPUTS.items()
     }
-    fitted = fit_many(split, regressions)
+    split, fitted = trainer.frame, trainer.fit_many(regressions)
     majority = split.where(TRAINING_ROWS).selectExpr(f"double(2 * sum({TARGET}) > count(*))").first()[0]
     unfitted = {"majority": [literal(majority)], "random": [uniform(*LEARNER_RUN, seed=seed)]}
     scored = union_all(

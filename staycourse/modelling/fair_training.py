@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.functions.sql import literal, lookup
 from staycourse.modelling.baselines import flag_exact_share
-from staycourse.modelling.fitting import Recipe, fit
-from staycourse.modelling.preprocessing import Preprocessing, fit_preprocessing
+from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS
 from staycourse.operators.frames import derive
 from staycourse.policy import CAPACITY, SEED
@@ -35,15 +34,13 @@ class _Classifier(NamedTuple):
     gap: float
 
 
-def _fit_tilted(
-    training: DataFrame, statistics: Preprocessing, attribute: str, shares: dict[str, float], tilt: float
-) -> _Classifier:
+def _fit_tilted(trainer: Trainer, attribute: str, shares: dict[str, float], tilt: float) -> _Classifier:
     prices = {group: 1 + sign * tilt / share for sign, (group, share) in zip((1, -1), shares.items()) if share}
     price = f"if({TARGET} = 1, {lookup(attribute, prices, 1.0)}, -1D)"
     recipe = Recipe("logistic_regression", {"regParam": 0.001}, label=f"int({price} > 0)", weight=f"abs({price})")
-    predicts = f"int({fit(training, recipe, statistics).log_odds()} > 0)"
+    predicts = f"int({trainer.fit(recipe, TRAINING_ROWS).log_odds()} > 0)"
     first, second = (f"avg(if({TARGET} = 1 AND {attribute} = {literal(group)}, predicted, NULL))" for group in shares)
-    judged = derive(training, predicted=predicts).selectExpr(
+    judged = derive(trainer.frame.where(TRAINING_ROWS), predicted=predicts).selectExpr(
         f"avg(int(predicted != {TARGET}))", f"coalesce({first} - {second}, 0D)"
     )
     return _Classifier(predicts, *judged.first())
@@ -74,18 +71,17 @@ def _mixture(classifiers: list[_Classifier]) -> np.ndarray:
 
 
 def reweighted_scores(
-    split: DataFrame,
+    trainer: Trainer,
     attribute: str = "gender",
     groups: tuple[str, str] = ("F", "M"),
     capacity: float = CAPACITY,
     seed: int = SEED,
 ) -> DataFrame:
     """Each row's ``fair_score``, the chance that the mix predicts non-completion, with flags on the hold-out."""
-    training = split.where(TRAINING_ROWS)
-    statistics = fit_preprocessing(split, [TRAINING_ROWS])[TRAINING_ROWS]
+    split = trainer.frame
     memberships = (f"avg(int({attribute} = {literal(group)}))" for group in groups)
-    of_positives = training.where(f"{TARGET} = 1").selectExpr(*memberships)
-    fit_at = partial(_fit_tilted, training, statistics, attribute, dict(zip(groups, of_positives.first())))
+    of_positives = split.where(f"{TRAINING_ROWS} AND {TARGET} = 1").selectExpr(*memberships)
+    fit_at = partial(_fit_tilted, trainer, attribute, dict(zip(groups, of_positives.first())))
 
     tried: dict[float, _Classifier] = {}
     tilts = list(_FIRST_TILTS)

@@ -1,7 +1,8 @@
 """Fitting with Spark ML. Fits that don't depend on each other share their statistics pass and run side by side."""
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+import threading
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,7 +19,7 @@ from staycourse.modelling.linear import LinearModel, Term
 from staycourse.modelling.preprocessing import MISSING_PREFIX, Preprocessing, fit_preprocessing, require_safe_inputs
 from staycourse.modelling.registry import MAX_NODES
 from staycourse.modelling.scoring import RiskModel
-from staycourse.modelling.splits import FOLDS
+from staycourse.modelling.splits import FOLDS, TRAINING_ROWS
 from staycourse.modelling.trees import Node, TreeEnsemble
 from staycourse.operators.frames import union_all
 from staycourse.policy import SEED
@@ -124,7 +125,7 @@ class Fitted:
         return TreeEnsemble(nodes, self.recipe.algorithm)
 
 
-def fit(training: DataFrame, recipe: Recipe, preprocessing: Preprocessing) -> Fitted:
+def _fit(training: DataFrame, recipe: Recipe, preprocessing: Preprocessing) -> Fitted:
     """Fit on imputed inputs. Trees don't need them standardised, and the regression does it itself."""
     if not preprocessing.rows:
         raise BadData("there are no rows to fit a model on")
@@ -143,26 +144,49 @@ def fit(training: DataFrame, recipe: Recipe, preprocessing: Preprocessing) -> Fi
     return Fitted(recipe, preprocessing, estimator.fit(examples))
 
 
-def fit_many(frame: DataFrame, fits: Mapping[Hashable, tuple[Recipe, str]]) -> dict[Hashable, Fitted]:
-    """Fit each recipe on the rows of a stored frame that its SQL condition selects."""
-    statistics = fit_preprocessing(frame, list(dict.fromkeys(rows for _, rows in fits.values())))
-    jobs = {name: partial(fit, frame.where(rows), recipe, statistics[rows]) for name, (recipe, rows) in fits.items()}
-    return concurrently(frame.sparkSession, jobs)
-
-
 def fold_fits(recipes: Mapping[str | int, Recipe], fold: str) -> dict[tuple, tuple[Recipe, str]]:
-    """For `fit_many`: each recipe once without each value of the ``fold`` column."""
+    """For `Trainer.fit_many`: each recipe once without each value of the ``fold`` column."""
     return {(name, held): (recipe, f"{fold} != {held}") for name, recipe in recipes.items() for held in range(FOLDS)}
 
 
-def held_out_scores(frame: DataFrame, fitted: Mapping[tuple, Fitted], fold: str, keep: Sequence[str]) -> DataFrame:
-    """Each model of `fold_fits` applied to the fold that it was fitted without."""
-    return union_all(
-        model.score(frame.where(f"{fold} = {held}"), [*keep, f"{literal(name)} AS recipe"])
-        for (name, held), model in fitted.items()
-    )
-
-
-def out_of_fold(frame: DataFrame, recipes: Mapping[str | int, Recipe], fold: str, keep: Sequence[str]) -> DataFrame:
-    """Score every row, once per ``recipe``, with a model whose fit and statistics never saw the row's fold."""
-    return held_out_scores(frame, fit_many(frame, fold_fits(recipes, fold)), fold, keep)
+class Trainer:
+    """Fits models on subsets of one stored frame, each given as a SQL condition.
+
+    The statistics of a subset are measured once, however many models are fitted on it. The subsets in
+    ``expected`` are measured in the same scan as the first one that is needed.
+    """
+
+    def __init__(self, frame: DataFrame, expected: Iterable[str] = ()):
+        self.frame = frame
+        self._expected = tuple(expected)
+        self._statistics: dict[str, Preprocessing] = {}
+        self._measuring = threading.Lock()
+
+    @classmethod
+    def for_tuning(cls, split: DataFrame) -> "Trainer":
+        """For cross-validation inside the training rows, followed by a refit on all of them."""
+        return cls(split, [TRAINING_ROWS, *(f"inner_fold != {held}" for held in range(FOLDS))])
+
+    def fit_many(self, fits: Mapping[Hashable, tuple[Recipe, str]]) -> dict[Hashable, Fitted]:
+        with self._measuring:
+            if new := sorted({*self._expected, *(rows for _, rows in fits.values())} - set(self._statistics)):
+                self._statistics |= fit_preprocessing(self.frame, new)
+        jobs = {
+            name: partial(_fit, self.frame.where(rows), recipe, self._statistics[rows])
+            for name, (recipe, rows) in fits.items()
+        }
+        return concurrently(self.frame.sparkSession, jobs)
+
+    def fit(self, recipe: Recipe, rows: str) -> Fitted:
+        return self.fit_many({rows: (recipe, rows)})[rows]
+
+    def held_out_scores(self, fitted: Mapping[tuple, Fitted], fold: str, keep: Sequence[str]) -> DataFrame:
+        """Each model of `fold_fits` applied to the fold that it was fitted without."""
+        return union_all(
+            model.score(self.frame.where(f"{fold} = {held}"), [*keep, f"{literal(name)} AS recipe"])
+            for (name, held), model in fitted.items()
+        )
+
+    def out_of_fold(self, recipes: Mapping[str | int, Recipe], fold: str, keep: Sequence[str]) -> DataFrame:
+        """Score every row, once per ``recipe``, with a model whose fit and statistics never saw the row's fold."""
+        return self.held_out_scores(self.fit_many(fold_fits(recipes, fold)), fold, keep)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.evaluation.curves import ranking_quality
 from staycourse.functions.sql import literal
-from staycourse.modelling.fitting import Recipe, fit_many, out_of_fold
+from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.scoring import RiskModel, with_outcome
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS
 from staycourse.operators.frames import union_all
@@ -104,11 +104,11 @@ def fold_statistics(folds: Sequence[Mapping], figure: str) -> tuple[float | None
 
 
 def search(
-    workspace: Workspace, split: DataFrame, spaces: Mapping[str, Space] = QUICK_SEARCH, seed: int = SEED
+    workspace: Workspace, trainer: Trainer, spaces: Mapping[str, Space] = QUICK_SEARCH, seed: int = SEED
 ) -> SearchResult:
     """Tune each family by average precision and pick the best. The hold-out is only reported on."""
     spark, recipes = workspace.spark, dict(enumerate(draw_recipes(spaces, seed)))
-    scores = materialize(out_of_fold(split, recipes, "inner_fold", [*LEARNER_RUN, "gender", TARGET, "inner_fold"]))
+    scores = materialize(trainer.out_of_fold(recipes, "inner_fold", [*LEARNER_RUN, "gender", TARGET, "inner_fold"]))
     per_fold = records(ranking_quality(with_outcome(scores), ["recipe", "inner_fold"]), "recipe", "inner_fold")
     described = {number: {"algorithm": r.algorithm, "settings": r.describe()} for number, r in recipes.items()}
     workspace.write_csv_report("search_folds", [{**described[row["recipe"]], **row} for row in per_fold])
@@ -117,7 +117,7 @@ def search(
     precision = {number: fold_statistics(folds[number], "average_precision") for number in recipes}
     ranking = sorted(recipes, key=lambda number: (-(precision[number][0] or 0), recipes[number].algorithm, number))
     best = {family: next(number for number in ranking if recipes[number].algorithm == family) for family in spaces}
-    refitted = fit_many(split, {family: (recipes[number], TRAINING_ROWS) for family, number in best.items()})
+    refitted = trainer.fit_many({family: (recipes[number], TRAINING_ROWS) for family, number in best.items()})
 
     def save(family: str) -> RiskModel:
         model = refitted[family].portable(spark)
@@ -126,7 +126,7 @@ def search(
         return model
 
     def judge() -> dict[str, float]:
-        holdout = split.where(HOLDOUT_ROWS)
+        holdout = trainer.frame.where(HOLDOUT_ROWS)
         scored = union_all(f.score(holdout, [f"{literal(name)} AS family", TARGET]) for name, f in refitted.items())
         return {row.family: row.roc_auc for row in ranking_quality(with_outcome(scored), ["family"]).collect()}
 

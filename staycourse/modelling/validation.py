@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import LABELS, LEARNER_RUN, TARGET, WITHDRAWAL
 from staycourse.evaluation.curves import capacity_threshold, curve_metrics, ranking_quality, score_curve
 from staycourse.functions.sql import literal
-from staycourse.modelling.fitting import Recipe, fit, fit_many, out_of_fold
-from staycourse.modelling.preprocessing import fit_preprocessing
+from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.scoring import with_outcome
 from staycourse.modelling.search import fold_statistics
 from staycourse.modelling.splits import (
@@ -37,7 +36,8 @@ MIN_AUC_GAIN = 0.03
 
 def out_of_fold_flags(split: DataFrame, recipe: Recipe = PLAIN_REGRESSION, capacity: float = CAPACITY) -> DataFrame:
     """Every row scored by a model that never saw its learner, and flagged at the capacity threshold."""
-    scores = materialize(out_of_fold(split, {0: recipe}, "fold", [*LEARNER_RUN, TARGET, "fold"]).drop("recipe"))
+    held_out = Trainer(split).out_of_fold({0: recipe}, "fold", [*LEARNER_RUN, TARGET, "fold"])
+    scores = materialize(held_out.drop("recipe"))
     threshold = capacity_threshold(score_curve(with_outcome(scores)), capacity)
     return derive(scores, threshold=literal(threshold), flagged="risk_score >= threshold")
 
@@ -47,23 +47,23 @@ def out_of_time(
 ) -> tuple[DataFrame, dict]:
     """Train on earlier presentations and flag the latest one's new learners. Returns them and their metrics."""
     earlier = before_last_presentation(frame)
-    statistics = fit_preprocessing(frame, [earlier])[earlier]
+    train_rows = frame.where(earlier).count()
     test = with_time_roles(frame).where("split_role = 'test'")
-    keep = [*LEARNER_RUN, TARGET, f"{statistics.rows}L AS train_rows"]
-    if statistics.rows:
-        scores = materialize(fit(frame.where(earlier), recipe, statistics).score(test, keep))
+    keep = [*LEARNER_RUN, TARGET, f"{train_rows}L AS train_rows"]
+    if train_rows:
+        scores = materialize(Trainer(frame).fit(recipe, earlier).score(test, keep))
     else:
         scores = test.selectExpr(*keep, "double(NULL) AS risk_score").where("false")
     curve = score_curve(with_outcome(scores))
     threshold = capacity_threshold(curve, capacity)
-    metrics = {"train_rows": statistics.rows, **records(curve_metrics(curve, threshold))[0]}
+    metrics = {"train_rows": train_rows, **records(curve_metrics(curve, threshold))[0]}
     return derive(scores, flagged=f"risk_score >= {literal(threshold)}"), metrics
 
 
-def seed_stability(split: DataFrame, recipe: Recipe = PLAIN_FOREST, seeds: Sequence[int] = (1, 7, 2024)) -> list[dict]:
+def seed_stability(trainer: Trainer, recipe: Recipe = PLAIN_FOREST, seeds: Sequence[int] = (1, 7, 2024)) -> list[dict]:
     """Hold-out quality of the same recipe under several seeds."""
-    fitted = fit_many(split, {seed: (replace(recipe, seed=seed), TRAINING_ROWS) for seed in seeds})
-    holdout = split.where(HOLDOUT_ROWS)
+    fitted = trainer.fit_many({seed: (replace(recipe, seed=seed), TRAINING_ROWS) for seed in seeds})
+    holdout = trainer.frame.where(HOLDOUT_ROWS)
     scored = union_all(model.score(holdout, [f"{seed} AS seed", TARGET]) for seed, model in fitted.items())
     runs = records(ranking_quality(with_outcome(scored), ["seed"]), "seed")
     areas = [run["roc_auc"] for run in runs if run["roc_auc"] is not None]
@@ -75,7 +75,7 @@ def choose_target(frame: DataFrame, recipe: Recipe = PLAIN_BOOSTING) -> list[dic
 
     def evidence(label: str) -> dict:
         split = with_folds(frame, label, recipe.seed)
-        scores = out_of_fold(split, {label: replace(recipe, label=label)}, "fold", ["fold", label])
+        scores = Trainer(split).out_of_fold({label: replace(recipe, label=label)}, "fold", ["fold", label])
         folds = records(ranking_quality(with_outcome(scores, label), ["fold"]), "fold")
         rows = sum(fold["learners"] for fold in folds)
         mean, spread = fold_statistics(folds, "roc_auc")

@@ -31,6 +31,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], measu
 
     inner = {f"cum_{m}": f"sum({m}) {over(part, order, running=True)}" for m in measures}
     inner |= {f"total_{m}": f"sum({m}) {over(part)}" for m in measures}
+    summed = derive(sliced, **inner)
+    if len(sliced.inputFiles()) <= 1:
+        return summed.drop("_slice", "_everything")
 
     lifts = summarise(sliced, part, **{m: f"sum({m})" for m in measures}).selectExpr(
         *(f"{column} AS _of_{column}" for column in part),
@@ -42,14 +45,10 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], measu
     spanning = F.broadcast(lifts.where("_slices > 1"))
 
     same_part = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in part))
-    return (
-        derive(sliced, **inner)
-        .join(spanning, same_part, "left")
-        .selectExpr(
-            *df.columns,
-            *(f"cum_{m} + coalesce(_before_{m}, 0) AS cum_{m}" for m in measures),
-            *(f"coalesce(_all_{m}, total_{m}) AS total_{m}" for m in measures),
-        )
+    return summed.join(spanning, same_part, "left").selectExpr(
+        *df.columns,
+        *(f"cum_{m} + coalesce(_before_{m}, 0) AS cum_{m}" for m in measures),
+        *(f"coalesce(_all_{m}, total_{m}) AS total_{m}" for m in measures),
     )
 
 

@@ -4,13 +4,13 @@ Each step is a function from tables to stored tables. `PreparationRun` chains th
 any stage can be run again alone from the layer before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import REGISTRATION, REGISTRATION_JOIN
+from staycourse.columns import REGISTRATION, REGISTRATION_JOIN, WINDOW_DAYS
 from staycourse.errors import BadData
 from staycourse.functions.sql import literal
 from staycourse.operators.checks import Check, run_checks
@@ -19,7 +19,7 @@ from staycourse.operators.frames import union_all
 from staycourse.operators.keys import unique_by
 from staycourse.preparation import cleaning, integration
 from staycourse.preparation.clicks import early_window
-from staycourse.preparation.privacy import MIN_CLASS_SIZE, k_anonymity, require_no_identifiers, require_salt
+from staycourse.preparation.privacy import MIN_CLASS_SIZE, identifying_columns, k_anonymity, require_salt
 from staycourse.preparation.publication import published_tables
 from staycourse.preparation.representation import report_representation
 from staycourse.preparation.validation import integrated_suite, model_ready_suite, validation_summary
@@ -45,9 +45,13 @@ from staycourse.sources.workspace import Stage, Workspace
 class Publication:
     """The outcome of a release attempt. ``tables`` are the staged ones, wherever they have been moved."""
 
-    promoted: bool
     tables: Mapping[str, Part]
     validation: Mapping
+    objections: Sequence[str]
+
+    @property
+    def promoted(self) -> bool:
+        return not self.objections
 
 
 def record_sources(stage: Stage, data_dir: str, sources: Sequence[Source]) -> None:
@@ -85,7 +89,7 @@ def ingest(stage: Stage, data_dir: str, strict: bool = False) -> tuple[dict[str,
     return typed, junk.tallies
 
 
-def _with_quarantine(stage: Stage, quarantine, jobs: dict, strict: bool) -> tuple[Part, dict]:
+def _with_quarantine(stage: Stage, quarantine: Callable[[], Part], jobs: dict, strict: bool) -> tuple[Part, dict]:
     """Run a quarantine write beside the other jobs; a strict run does it first and stops if it caught a row."""
     spark = stage.workspace.spark
     if not strict:
@@ -137,7 +141,7 @@ def quarantine_conflicts(stage: Stage, enrolled: DataFrame) -> Part:
     return stage.write("quarantine/label_conflicts", integration.label_conflicts(enrolled), tallies)
 
 
-def aggregate_clicks(stage: Stage, data_dir: str) -> Part:
+def aggregate_clicks(stage: Stage, data_dir: str, window_days: int = WINDOW_DAYS) -> Part:
     """Write the early-window table in key order, from the click log or else from a pre-aggregated file."""
     spark = stage.workspace.spark
     try:
@@ -145,7 +149,7 @@ def aggregate_clicks(stage: Stage, data_dir: str) -> Part:
     except FileNotFoundError:
         source, path = EARLY_WINDOW, locate(spark, data_dir, EARLY_WINDOW)
     delivered = read_source(spark, data_dir, source, verify=True)
-    window = early_window(delivered) if source is CLICKS else delivered
+    window = early_window(delivered, window_days) if source is CLICKS else delivered
     write = partial(stage.write, "interim/early_window", window.orderBy(*REGISTRATION))
     done = concurrently(spark, {"written": write, "scanned": delivered.count})
     stage.record("read", source.name, columns=delivered.columns, rows=done["scanned"], path=path)
@@ -159,14 +163,16 @@ def integrate(
     assessments: DataFrame,
     submissions: DataFrame,
     window: DataFrame,
+    window_days: int = WINDOW_DAYS,
 ) -> Part:
     """Write the integrated table from cleaned ones, failing on a repeated key or a changed row count."""
     enrolled = integration.enrolments(
         unique_by(registrations, REGISTRATION_JOIN, REGISTRATIONS.name),
         unique_by(info, REGISTRATION_JOIN, STUDENT_INFO.name),
+        window_days,
     )
     checked_window = unique_by(window, REGISTRATION_JOIN, "early_window")
-    integrated = integration.integrate(enrolled, assessments, submissions, checked_window)
+    integrated = integration.integrate(enrolled, assessments, submissions, checked_window, window_days)
     tallies = {"population": "in_population = 1", "leavers": "left_by_day_30 = 1", "conflicts": "label_conflict = 1"}
     jobs = {"written": partial(stage.write, "interim/integrated", integrated, tallies), "expected": registrations.count}
     done = concurrently(stage.workspace.spark, jobs)
@@ -189,8 +195,10 @@ def validate(
     return results, summary
 
 
-def publish(stage: Stage, tables: Mapping[str, DataFrame], integrated: Part, registrations: int) -> Publication:
-    """Stage the tables, check the staged copy, and promote all of them or none."""
+def publish(
+    stage: Stage, tables: Mapping[str, DataFrame], integrated: Part, registrations: int, objections: Sequence[str] = ()
+) -> Publication:
+    """Stage the tables and check the staged copy. All are promoted, or none if there is any objection."""
     spark, releases = stage.workspace.spark, Releases(stage)
     candidate = releases.stage(tables)
     ready = candidate.parts["model_ready"].read(spark)
@@ -199,8 +207,9 @@ def publish(stage: Stage, tables: Mapping[str, DataFrame], integrated: Part, reg
         "model_ready": (ready, model_ready_suite(ready.columns, integrated.rows - integrated.tallies["leavers"])),
     }
     _, summary = validate(stage, suites)
-    parts = releases.promote(candidate) if summary["success"] else releases.set_aside(candidate, "refused")
-    return Publication(summary["success"], parts, summary)
+    objections = [*objections, *(check for suite in summary["suites"].values() for check in suite["failed"])]
+    parts = releases.set_aside(candidate, "refused", objections) if objections else releases.promote(candidate)
+    return Publication(parts, summary, objections)
 
 
 def report_privacy(stage: Stage, enrolled: DataFrame) -> DataFrame:
@@ -215,8 +224,8 @@ def report_privacy(stage: Stage, enrolled: DataFrame) -> DataFrame:
 class PreparationRun:
     """From a folder of raw sources to a published release.
 
-    ``strict`` stops at the first unusable row and doesn't go on without it. ``fail_on_flag`` makes a
-    representation flag fail the run.
+    ``strict`` stops at unusable rows and doesn't go on without them. ``fail_on_flag`` makes a representation
+    flag fail the run. ``window_days`` moves the day of the prediction; the columns keep their names.
     """
 
     workspace: Workspace
@@ -224,6 +233,7 @@ class PreparationRun:
     salt: str | None = field(repr=False)
     strict: bool = False
     fail_on_flag: bool = False
+    window_days: int = WINDOW_DAYS
 
     STAGES = ("ingest", "clean", "aggregate_clicks", "integrate", "publish", "report")
 
@@ -240,21 +250,21 @@ class PreparationRun:
 
     def aggregate_clicks(self) -> None:
         with self.workspace.stage("aggregate_clicks") as stage:
-            aggregate_clicks(stage, self.data_dir)
+            aggregate_clicks(stage, self.data_dir, self.window_days)
 
     def integrate(self) -> None:
         with self.workspace.stage("integrate") as stage:
             sources = (REGISTRATIONS, STUDENT_INFO, ASSESSMENTS, SUBMISSIONS)
             cleaned = (stage.read(f"interim/cleaned/{source.name}") for source in sources)
-            integrate(stage, *cleaned, stage.read("interim/early_window"))
+            integrate(stage, *cleaned, stage.read("interim/early_window"), self.window_days)
 
     def publish(self) -> Publication:
         with self.workspace.stage("publish") as stage:
             part = stage.open("interim/integrated")
             integrated = part.read(self.workspace.spark)
-            require_no_identifiers("integrated", integrated)
+            exposed = [f"direct_identifier({column})" for column in identifying_columns(integrated)]
             registrations = self.workspace.table(f"interim/cleaned/{REGISTRATIONS.name}").latest().rows
-            return publish(stage, published_tables(integrated, self.salt), part, registrations)
+            return publish(stage, published_tables(integrated, self.salt), part, registrations, exposed)
 
     def report(self) -> None:
         with self.workspace.stage("report") as stage:

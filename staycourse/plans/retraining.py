@@ -9,13 +9,13 @@ from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.evaluation.curves import curve_metrics, score_curve
 from staycourse.fairness.groups import release_verdict
 from staycourse.fairness.mitigation import fit_thresholds
-from staycourse.modelling.fitting import Recipe, fit_many, fold_fits, held_out_scores
+from staycourse.modelling.fitting import Recipe, Trainer, fold_fits
 from staycourse.modelling.registry import ModelRegistry, ModelVersion, failing_attributes
 from staycourse.modelling.scoring import with_outcome, with_scores
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS, with_folds
 from staycourse.monitoring.challenger import ROLES, decide
 from staycourse.plans.inputs import ModellingData
-from staycourse.policy import CAPACITY, SEED
+from staycourse.policy import CAPACITY, SEED, Thresholds
 from staycourse.runtime import concurrently, frame_of_records, materialize
 from staycourse.sources.reports import records
 from staycourse.sources.workspace import Workspace
@@ -48,11 +48,12 @@ def run_retraining(
 ) -> DataFrame:
     """One row per model. A challenger that holds up is saved in Staging; the champion is never touched."""
     spark, recipe, split = workspace.spark, recipe_of(champion, seed), with_folds(data.frame, seed=seed)
-    fitted = fit_many(split, {**fold_fits({"challenger": recipe}, "inner_fold"), "whole": (recipe, TRAINING_ROWS)})
+    trainer = Trainer(split)
+    fitted = trainer.fit_many({**fold_fits({"challenger": recipe}, "inner_fold"), "whole": (recipe, TRAINING_ROWS)})
     whole = fitted.pop("whole")
 
-    def set_thresholds():
-        training = held_out_scores(split, fitted, "inner_fold", ["gender", TARGET])
+    def set_thresholds() -> Thresholds:
+        training = trainer.held_out_scores(fitted, "inner_fold", ["gender", TARGET])
         return fit_thresholds(with_outcome(materialize(training)), capacity)
 
     parts = concurrently(spark, {"thresholds": set_thresholds, "model": lambda: whole.portable(spark)})

@@ -15,6 +15,7 @@ from staycourse.fairness.power import power_check
 from staycourse.functions.sql import literal
 from staycourse.modelling.baselines import baseline_scores, flag_quality
 from staycourse.modelling.fair_training import reweighted_scores
+from staycourse.modelling.fitting import Trainer
 from staycourse.modelling.registry import ModelRegistry, ModelVersion, failing_attributes
 from staycourse.modelling.scoring import with_contributions, with_outcome
 from staycourse.modelling.search import QUICK_SEARCH, Space, search
@@ -49,8 +50,8 @@ def fairness_audit(holdout: DataFrame, thresholds: Thresholds) -> dict:
     return {"before": before, "after": after, "gate_passed": not failing, "failing_attributes": failing}
 
 
-def _reweighted_comparison(split: DataFrame, capacity: float, seed: int) -> list[dict]:
-    holdout = with_outcome(reweighted_scores(split, capacity=capacity, seed=seed).where(HOLDOUT_ROWS))
+def _reweighted_comparison(trainer: Trainer, capacity: float, seed: int) -> list[dict]:
+    holdout = with_outcome(reweighted_scores(trainer, capacity=capacity, seed=seed).where(HOLDOUT_ROWS))
     return records(compare_mitigations(holdout, {"reweighted_training": "double(flagged)"}))
 
 
@@ -63,15 +64,16 @@ def run_training(
 ) -> Training:
     """Hold-out rows influence no fit, choice or threshold; they are only reported on."""
     spark, split = workspace.spark, with_folds(data.frame, seed=seed)
+    trainer = Trainer.for_tuning(split)
     fitted = concurrently(
         spark,
         {
-            "search": lambda: search(workspace, split, spaces, seed),
+            "search": lambda: search(workspace, trainer, spaces, seed),
             "disjoint": lambda: require_disjoint(split),
             "baselines": lambda: records(
-                flag_quality(baseline_scores(split, capacity, seed).where(HOLDOUT_ROWS), "baseline"), "baseline"
+                flag_quality(baseline_scores(trainer, capacity, seed).where(HOLDOUT_ROWS), "baseline"), "baseline"
             ),
-            "reweighted": lambda: _reweighted_comparison(split, capacity, seed),
+            "reweighted": lambda: _reweighted_comparison(trainer, capacity, seed),
         },
     )
     found = fitted["search"]
@@ -89,7 +91,7 @@ def run_training(
         spark,
         {
             "out_of_time": lambda: out_of_time(data.frame, found.recipe, capacity)[1],
-            "seed_stability": lambda: seed_stability(split, found.recipe),
+            "seed_stability": lambda: seed_stability(trainer, found.recipe),
             "input_noise": lambda: records(noise_sensitivity(holdout, model, cut), "noise_percent"),
             "missing_evidence": lambda: records(missing_evidence(holdout, model, cut), "scenario"),
             "holdout": lambda: records(curve_metrics(score_curve(holdout), cut))[0],

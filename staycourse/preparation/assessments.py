@@ -6,19 +6,21 @@ from staycourse.columns import COURSE_RUN, REGISTRATION_JOIN, WINDOW_DAYS
 from staycourse.operators.frames import summarise
 
 
-def early_tasks(assessments: DataFrame) -> DataFrame:
+def early_tasks(assessments: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Assessments other than exams whose deadline falls inside the window."""
-    early = assessments.where(f"date_due <= {WINDOW_DAYS} AND NOT assessment_type <=> 'Exam'")
+    early = assessments.where(f"date_due <= {window_days} AND NOT assessment_type <=> 'Exam'")
     return early.select("id_assessment", *COURSE_RUN)
 
 
-def with_assessment_features(registrations: DataFrame, assessments: DataFrame, submissions: DataFrame) -> DataFrame:
+def with_assessment_features(
+    registrations: DataFrame, assessments: DataFrame, submissions: DataFrame, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Add the five assessment features to each registration. All three tables must be cleaned."""
-    tasks = early_tasks(assessments)
+    tasks = early_tasks(assessments, window_days)
     due = summarise(tasks, COURSE_RUN, due="count(*)")
     # Cleaning leaves one row per assessment and learner, so a plain count is the distinct count.
     work = summarise(
-        submissions.where(f"date_submitted <= {WINDOW_DAYS}").join(tasks, "id_assessment"),
+        submissions.where(f"date_submitted <= {window_days}").join(tasks, "id_assessment"),
         REGISTRATION_JOIN,
         submitted="count(*)",
         banked="sum(is_banked)",

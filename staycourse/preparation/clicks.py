@@ -8,15 +8,18 @@ from staycourse.operators.frames import derive, summarise
 _SKETCH_LOG2_SIZE = 14
 
 
-def click_partials(clicks: DataFrame) -> DataFrame:
-    """Mergeable summaries of the clicks before day 30, per registration and block of 64 site ids.
+def click_partials(clicks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Mergeable summaries of the clicks before the window ends, per registration and block of 64 site ids.
 
     Days and sites are kept as bits of two numbers. That makes their distinct counts exact with a state of
     fixed size, so even an account with a third of the log shrinks to a few rows before any shuffle.
     """
-    early = derive(clicks.where(f"date_click < {WINDOW_DAYS}"), site_block="shiftright(id_site, 6)")
+    if not 0 < window_days < 64:
+        raise ValueError(f"the window must be from 1 to 63 days long, not {window_days}")
+    early = derive(clicks.where(f"date_click < {window_days}"), site_block="shiftright(id_site, 6)")
     periods = {"clicks_pre_start": "date_click < 0"}
-    periods |= {week: f"date_click >= {first} AND date_click <= {last}" for week, (first, last) in WEEKS.items()}
+    for week, (first, last) in WEEKS.items():
+        periods[week] = f"date_click >= {first}" + ("" if last == WINDOW_DAYS - 1 else f" AND date_click <= {last}")
     return summarise(
         early,
         [*REGISTRATION_JOIN, "site_block"],
@@ -54,9 +57,9 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def early_window(clicks: DataFrame) -> DataFrame:
+def early_window(clicks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """What each registration did online before day 30. Later activity doesn't even decide which rows exist."""
-    return window_figures(click_partials(clicks))
+    return window_figures(click_partials(clicks, window_days))
 
 
 def click_profile(clicks: DataFrame) -> DataFrame:

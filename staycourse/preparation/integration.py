@@ -37,7 +37,7 @@ INTEGRATED_COLUMNS = (
 )
 
 
-def enrolments(registrations: DataFrame, info: DataFrame) -> DataFrame:
+def enrolments(registrations: DataFrame, info: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Cleaned registrations with their demographics, labels and population flags."""
     joined = registrations.join(derive(info, has_info="true"), list(REGISTRATION_JOIN), "left")
     reasons = " ".join(f"WHEN has_info AND {rule} THEN {literal(name)}" for name, rule in CONFLICT_REASONS.items())
@@ -45,8 +45,8 @@ def enrolments(registrations: DataFrame, info: DataFrame) -> DataFrame:
         joined,
         conflict_reason=f"CASE {reasons} END",
         date_registration_missing=flag("date_registration IS NULL"),
-        left_by_day_30=flag(f"date_unregistration <= {WINDOW_DAYS}"),
-        label_withdrew_after_30=flag(f"date_unregistration > {WINDOW_DAYS}"),
+        left_by_day_30=flag(f"date_unregistration <= {window_days}"),
+        label_withdrew_after_30=flag(f"date_unregistration > {window_days}"),
         label_non_completion=flag("final_result IN ('Withdrawn', 'Fail')"),
         label_conflict=flag("conflict_reason IS NOT NULL"),
         in_population=flag("left_by_day_30 = 0 AND label_conflict = 0"),
@@ -73,7 +73,13 @@ def with_click_features(registrations: DataFrame, window: DataFrame) -> DataFram
     )
 
 
-def integrate(enrolled: DataFrame, assessments: DataFrame, submissions: DataFrame, window: DataFrame) -> DataFrame:
+def integrate(
+    enrolled: DataFrame,
+    assessments: DataFrame,
+    submissions: DataFrame,
+    window: DataFrame,
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
     """The integrated table: exactly one row per row of ``enrolled``."""
-    featured = with_assessment_features(with_click_features(enrolled, window), assessments, submissions)
+    featured = with_assessment_features(with_click_features(enrolled, window), assessments, submissions, window_days)
     return featured.select(*INTEGRATED_COLUMNS)

@@ -66,9 +66,9 @@ def scan_identifiers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return derive(union_all(scans), flagged="name_hit OR email_cells > 0 OR phone_cells > 0")
 
 
-def require_no_identifiers(name: str, table: DataFrame) -> None:
-    if flagged := sorted(row.column_name for row in scan_identifiers({name: table}).collect() if row.flagged):
-        raise PrivacyViolation(f"{name} has columns that look like direct identifiers: {', '.join(flagged)}")
+def identifying_columns(table: DataFrame) -> list[str]:
+    """The columns that `scan_identifiers` flags."""
+    return sorted(row.column_name for row in scan_identifiers({"table": table}).collect() if row.flagged)
 
 
 def k_anonymity(

@@ -8,6 +8,7 @@ from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, TARGET
 from staycourse.modelling import sensitivity, splits, validation
 from staycourse.modelling.baselines import baseline_scores, flag_quality
 from staycourse.modelling.fair_training import reweighted_scores
+from staycourse.modelling.fitting import Trainer
 from staycourse.modelling.preprocessing import fit_preprocessing, require_safe_inputs
 from staycourse.modelling.scoring import with_scores
 from staycourse.modelling.search import QUICK_SEARCH, Space, search
@@ -71,7 +72,7 @@ def preprocess_features(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores of four baselines that any real model must beat; their hold-out quality goes to a report."""
-    scores = baseline_scores(_split(spark, data_dir))
+    scores = baseline_scores(Trainer(_split(spark, data_dir)))
     quality = records(flag_quality(scores.where(splits.HOLDOUT_ROWS), "baseline"), "baseline")
     Workspace(spark, output_dir).write_report("baselines", quality)
     return scores.select(*LEARNER_RUN, "baseline", TARGET, "is_holdout", "risk_score", "flagged")
@@ -82,7 +83,7 @@ def candidate_search(
 ) -> DataFrame:
     """Tune three model families by random search, and select the best by average precision."""
     split = _split(spark, data_dir)
-    families, rows = search(Workspace(spark, output_dir), split, spaces).families, split.count()
+    families, rows = search(Workspace(spark, output_dir), Trainer.for_tuning(split), spaces).families, split.count()
     return frame_of_records(
         spark,
         ({**family, "frame_rows": rows} for family in families),
@@ -106,10 +107,10 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, output_dir: str |
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forest under three seeds, to show that its quality doesn't hang on chance."""
     split = _split(spark, data_dir)
-    rows = split.count()
+    runs, rows = validation.seed_stability(Trainer(split)), split.count()
     return frame_of_records(
         spark,
-        ({**run, "frame_rows": rows, "holdout_rows": run["learners"]} for run in validation.seed_stability(split)),
+        ({**run, "frame_rows": rows, "holdout_rows": run["learners"]} for run in runs),
         "seed int, frame_rows bigint, holdout_rows bigint, roc_auc double, auc_spread double",
     )
 
@@ -126,7 +127,7 @@ def target_choice(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def reweighted_fair_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a mix of classifiers trained for equal recall between genders, without gender as an input."""
-    return reweighted_scores(_split(spark, data_dir))
+    return reweighted_scores(Trainer(_split(spark, data_dir)))
 
 
 def noise_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

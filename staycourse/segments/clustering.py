@@ -34,12 +34,13 @@ def activity_points(training: DataFrame, model: SegmentModel) -> DataFrame:
 
 def find_centres(points: DataFrame, sizes: Sequence[int], restarts: int = 6, seed: int = SEED) -> dict[int, Centres]:
     """For each number of clusters, the best of several k-means runs, its centres ordered by their mean."""
-    if points.isEmpty():
-        return {size: [] for size in sizes}
+    first_points = sorted(map(list, points.select(*Z_COLUMNS).take(max(sizes) + 1)), key=fmean)
     vector = array_to_vector(F.array(*Z_COLUMNS)).alias("features", metadata={"ml_attr": {"num_attrs": len(Z_COLUMNS)}})
     vectors = points.select(vector, "learners")
 
     def run(size: int, restart: int) -> tuple[float, Centres]:
+        if len(first_points) <= size:
+            return 0.0, first_points
         model = KMeans(k=size, weightCol="learners", seed=seed + restart, maxIter=200, tol=0.005).fit(vectors)
         return model.summary.trainingCost, sorted((centre.tolist() for centre in model.clusterCenters()), key=fmean)
 

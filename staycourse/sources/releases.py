@@ -82,11 +82,12 @@ class Releases:
             self._stage.record_part("promote", name, part, access_tier=ACCESS_TIERS[name], release=approval["release"])
         return published
 
-    def set_aside(self, candidate: Candidate, reason: str) -> dict[str, Part]:
+    def set_aside(self, candidate: Candidate, reason: str, objections: Sequence[str] = ()) -> dict[str, Part]:
         """Move a candidate to quarantine, where it can be inspected but is never served."""
         target = self._workspace.path(f"quarantine/unreleased/{reason}-{uuid.uuid4().hex}")
         self._files.move(candidate.folder, target)
-        self._stage.record("quarantine", "release_candidate", path=target, details={"reason": reason})
+        details = {"reason": reason, "objections": ", ".join(objections)}
+        self._stage.record("quarantine", "release_candidate", path=target, details=details)
         return {name: Part.open(f"{target}/{name}", self._files) for name in candidate.parts}
 
     def recover(self) -> None:

@@ -13,7 +13,7 @@ from staycourse.columns import (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Source:
     """A delivered table.
 

@@ -5,7 +5,7 @@ ignores a name that it has seen, so the repeat changes nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,18 @@ class Arrivals:
     files_per_batch: int = 1_000
     interval: str | None = None
 
+    def with_state_partitions(self, count: int) -> "Arrivals":
+        """The same folder in a session of its own, for a job whose state is too small for the usual partitions.
+
+        Spark keeps one state store per shuffle partition, and commits each of them after every batch.
+        """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.shuffle.partitions", count)
+        return replace(self, spark=session)
+
     def read(self, source: Source) -> DataFrame:
         reader = self.spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -19,6 +19,12 @@ from staycourse.sources.schemas import SCORE_HISTORY
 from staycourse.sources.tables import Table
 from staycourse.streaming.arrivals import Arrivals
 
+_STATE_PARTITIONS = 2
+
+
+def _holdout_rows(arrivals: Arrivals) -> DataFrame:
+    return arrivals.with_state_partitions(_STATE_PARTITIONS).read(SCORE_HISTORY).where("is_holdout")
+
 
 def _figures(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/figures")
@@ -41,7 +47,7 @@ def monitor_batches(
     """Workload, recall, score drift and a status for each presentation of the hold-out rows."""
     flagged = thresholds.single_flag()
     totals = summarise(
-        baseline.with_bins(arrivals.read(SCORE_HISTORY).where("is_holdout")),
+        baseline.with_bins(_holdout_rows(arrivals)),
         [BATCH],
         learners="count(*)",
         labelled="count(non_completion)",
@@ -70,7 +76,7 @@ def monitor_fairness(
     attributes: Sequence[str] = ("gender", "age_band", "disability"),
 ) -> StreamingQuery:
     """Running recall per protected group under the mitigated rule, and whether its gap is breached."""
-    outcomes = arrivals.read(SCORE_HISTORY).where("is_holdout AND non_completion IS NOT NULL")
+    outcomes = _holdout_rows(arrivals).where("non_completion IS NOT NULL")
     totals = summarise(
         by_attribute(outcomes, ["non_completion", f"{thresholds.mitigated_flag()} AS flagged"], attributes),
         ["attribute", "group_name"],

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from staycourse.modelling.scoring import RiskModel, risk_of
 from staycourse.queries.statements import statement
 
 
@@ -51,3 +53,14 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels, dtype=bool)
     return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
+
+
+def risks(model: RiskModel, rows: pd.DataFrame) -> np.ndarray:
+    """A model's scores without Spark."""
+    numeric = rows.assign(code_module=pd.Index(model.modules).get_indexer(rows["code_module"]))
+    return risk_of(model, model.margins({name: numeric[name].to_numpy(float) for name in model.inputs}))
+
+
+def write_cohort(folder: Path, lines: Sequence[dict]) -> str:
+    pd.DataFrame(lines).to_csv(folder / "cohort.csv", index=False)
+    return str(folder / "cohort.csv")
