@@ -90,7 +90,7 @@ def _lower_hull(points: pd.DataFrame) -> pd.DataFrame:
 def _frontier_corners(curves: DataFrame) -> DataFrame:
     """The convex hull of each group's ROC curve.
 
-    A point inside the hull of any batch is inside the whole hull, so every task thins its own batches and
+    A point inside the hull of any part is inside the whole hull, so every task thins its own points and
     only their corners meet in one place.
     """
     points = curves.where("positives > 0 AND total_learners > total_positives").selectExpr(
@@ -98,8 +98,11 @@ def _frontier_corners(curves: DataFrame) -> DataFrame:
     )
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hulls: dict[str, pd.DataFrame] = {}
         for batch in batches:
-            yield from (_lower_hull(group) for _, group in batch.groupby("group_name"))
+            for name, group in batch.groupby("group_name"):
+                hulls[name] = _lower_hull(pd.concat([hulls.get(name), group]))
+        yield from hulls.values()
 
     def close(corners: pd.DataFrame) -> pd.DataFrame:
         origin = corners.head(1).assign(risk_score=FLAG_NOBODY, caught=0, false_alarms=0)

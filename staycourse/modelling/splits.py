@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import TARGET
+from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.errors import BadData
 from staycourse.functions.sql import literal
 from staycourse.operators.cumulative import with_position
@@ -32,7 +32,8 @@ def with_folds(frame: DataFrame, label: str = TARGET, seed: int = SEED) -> DataF
         "fold = 0 AS is_holdout",
         f"if(fold = 0, NULL, int((position - position DIV {FOLDS}) % {FOLDS})) AS inner_fold",
     )
-    return materialize(frame.join(dealt, "learner_key"))
+    # In this order, reading one fold skips most of each file, and seeded fits see their rows in a fixed order.
+    return materialize(frame.join(dealt, "learner_key").sortWithinPartitions("inner_fold", "fold", *LEARNER_RUN))
 
 
 def require_disjoint(split: DataFrame, side: str = "is_holdout") -> None:

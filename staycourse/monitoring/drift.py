@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import FEATURES, MODEL_INPUTS
+from staycourse.columns import FEATURES
 from staycourse.functions.sql import bin_number, literal, literals, over
 from staycourse.operators.cumulative import running_totals
-from staycourse.operators.frames import derive, stack, summarise, union_all
+from staycourse.operators.frames import derive, stack, summarise
 from staycourse.operators.quantiles import distribution, quantile_grid
 from staycourse.runtime import collect_bounded, materialize
 
@@ -67,22 +67,26 @@ def score_stability(scored: DataFrame, baseline: ScoreBaseline) -> DataFrame:
 
 def batches_of(df: DataFrame) -> list[str]:
     """The presentations that occur, in time order."""
-    return sorted(row[0] for row in collect_bounded(df.select(BATCH).distinct(), "the list of batches", MAX_BATCHES))
+    batches = collect_bounded(df.select(BATCH).dropna().distinct(), "the list of batches", MAX_BATCHES)
+    return sorted(row[0] for row in batches)
 
 
 def _paired_counts(
-    frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], baseline: str | None
+    frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], baseline: DataFrame | None
 ) -> DataFrame:
-    """Per batch, input and value: its count ``now`` and in the baseline batch, ``base``. Nulls count nothing."""
+    """Per batch, input and value: its count ``now`` and in the baseline, ``base``. Nulls count nothing."""
     cells = {name: [f"double({name})", "string(NULL)"] for name in numeric}
     cells |= {name: ["double(NULL)", name] for name in categorical}
     cell = ["feature", "number", "category"]
-    counts = materialize(
-        summarise(stack(frame, [BATCH], cell[0], cell[1:], cells), [BATCH, *cell], n="count(number) + count(category)")
-    )
-    batches = batches_of(counts) or [None]
-    is_base = f"{BATCH} = {literal(baseline or batches[0])}"
-    copies = derive(counts, batch=f"explode(if({is_base}, array({literals(batches)}), array({BATCH})))")
+    values = stack(frame, [BATCH], cell[0], cell[1:], cells)
+    if baseline is not None:
+        values = values.unionByName(stack(baseline, [f"string(NULL) AS {BATCH}"], cell[0], cell[1:], cells))
+    counts = materialize(summarise(values, [BATCH, *cell], n="count(number) + count(category)"))
+
+    batches = batches_of(counts)
+    is_base = f"{BATCH} <=> {literal(batches[0] if batches and baseline is None else None)}"
+    compared_in = f"if({is_base}, array({literals(batches)}), array({BATCH}))"
+    copies = derive(counts, batch=f"explode({compared_in})")
     return summarise(copies, ["batch", *cell], now=f"sum(if(batch = {BATCH}, n, 0))", base=f"sum(if({is_base}, n, 0))")
 
 
@@ -90,9 +94,9 @@ def input_drift(
     frame: DataFrame,
     numeric: Sequence[str] = FEATURES,
     categorical: Sequence[str] = ("code_module",),
-    baseline: str | None = None,
+    baseline: DataFrame | None = None,
 ) -> DataFrame:
-    """Each input's distance, in each batch, from its distribution in the baseline batch, by default the earliest."""
+    """Each input's distance, in each batch, from its distribution in ``baseline`` or else in the earliest batch."""
     keys = ["batch", "feature"]
     paired = _paired_counts(frame, numeric, categorical, baseline)
     cumulated = running_totals(paired, keys, ["number", "category"], ["now", "base"])
@@ -126,6 +130,4 @@ def input_drift(
 
 def drift_between(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """`input_drift` of one table of model inputs against another."""
-    sides = {"baseline": baseline, "current": current}
-    both = union_all(side.selectExpr(f"{literal(name)} AS {BATCH}", *MODEL_INPUTS) for name, side in sides.items())
-    return input_drift(both, baseline="baseline").where(f"{BATCH} = 'current'").drop(BATCH)
+    return input_drift(derive(current, **{BATCH: "'current'"}), baseline=baseline).drop(BATCH)

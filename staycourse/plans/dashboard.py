@@ -39,10 +39,11 @@ def _histograms(scored: DataFrame) -> list[dict]:
 def build_dashboard(
     workspace: Workspace, data: ModellingData, deployed: ModelVersion, segments: SegmentModel | None = None
 ) -> DataFrame:
-    """Write the six dashboard files, and return their main figures unrounded."""
+    """Write the six dashboard files from rows that the model never saw, and return their main figures."""
     spark, model, cut = workspace.spark, deployed.model, deployed.thresholds.single
+    unseen, _ = data.as_seen_by(deployed)
     segments = segments or SegmentModel.from_history(data.frame)
-    explained = with_outcome(with_contributions(segments.assign(data.frame), model))
+    explained = with_outcome(with_contributions(segments.assign(unseen), model))
     scored = materialize(derive(explained, withdrew=f"{WITHDRAWAL} = 1"))
 
     def read_curve() -> tuple[dict, list[dict]]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.columns import PROTECTED
 from staycourse.errors import BadData
 from staycourse.modelling.registry import ModelVersion
+from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS, with_folds
 from staycourse.preparation.lineage import Lineage
 from staycourse.preparation.publication import join_audit_attributes
 from staycourse.runtime import scratch_path
@@ -52,6 +53,13 @@ class ModellingData:
         """What `from_release` would give once these sources were published, fingerprint included."""
         return cls.of(Lineage(spark, data_dir).modelling_frame(salt, attributes=_ATTRIBUTES))
 
+    def as_seen_by(self, version: ModelVersion) -> tuple[DataFrame, DataFrame | None]:
+        """The rows on which a model may be judged, and its training rows if it was fitted on this very data."""
+        if version.metadata.get("data_fingerprint") != self.fingerprint:
+            return self.frame, None
+        split = with_folds(self.frame, seed=version.metadata["recipe"]["seed"])
+        return split.where(HOLDOUT_ROWS), split.where(TRAINING_ROWS)
+
 
 def validation_figures(workspace: Workspace, deployed: ModelVersion) -> dict | None:
     """What the training run measured for this very model, if its report is in the workspace."""

@@ -51,16 +51,25 @@ def measure_batches(
 def run_monitoring(
     workspace: Workspace, data: ModellingData, deployed: ModelVersion, limits: Limits = Limits()
 ) -> DataFrame:
-    """Write the monitoring report and return one row per batch. The earliest batch is the baseline for drift."""
+    """Write the monitoring report and return one row per batch.
+
+    If the model was trained on this very data, only its hold-out is judged, and drift is measured from its
+    training rows. Otherwise all rows are judged, and drift is measured from the earliest batch.
+    """
     spark = workspace.spark
+    unseen, training = data.as_seen_by(deployed)
 
     def measure_scores() -> dict[str, DataFrame]:
-        scored = with_outcome(with_scores(data.frame, deployed.model))
+        scored = with_outcome(with_scores(unseen, deployed.model))
         scored = materialize(scored.select(BATCH, "risk_score", "positive", *PROTECTED))
-        earliest = scored.selectExpr(f"min({BATCH})").first()[0]
-        return measure_batches(scored, scored, scored.where(f"{BATCH} = {literal(earliest)}"), deployed.thresholds)
+        if training is None:
+            baseline = scored.where(f"{BATCH} = {literal(scored.selectExpr(f'min({BATCH})').first()[0])}")
+        else:
+            baseline = with_scores(training, deployed.model)
+        return measure_batches(scored, scored, baseline, deployed.thresholds)
 
-    measured = concurrently(spark, {"scores": measure_scores, "drift": lambda: snapshot(input_drift(data.frame))})
+    jobs = {"scores": measure_scores, "drift": lambda: snapshot(input_drift(unseen, baseline=training))}
+    measured = concurrently(spark, jobs)
     tables = measured.pop("scores") | measured
     streaks = breach_streaks(tables["performance"], tables["running"], limits)
     found = concurrently(

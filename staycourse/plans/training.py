@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from staycourse.columns import LEARNER_RUN, TARGET
-from staycourse.evaluation.curves import curve_metrics, score_curve
+from staycourse.evaluation.curves import curve_metrics, ranking_quality, score_curve
 from staycourse.explain.cases import describe_cases, illustrative_case
 from staycourse.explain.contributions import importance
 from staycourse.fairness.groups import attribute_summary, gate, group_counts, group_rates
@@ -52,7 +52,9 @@ def fairness_audit(holdout: DataFrame, thresholds: Thresholds) -> dict:
 
 def _reweighted_comparison(trainer: Trainer, capacity: float, seed: int) -> list[dict]:
     holdout = with_outcome(reweighted_scores(trainer, capacity=capacity, seed=seed).where(HOLDOUT_ROWS))
-    return records(compare_mitigations(holdout, {"reweighted_training": "double(flagged)"}))
+    area = ranking_quality(holdout.withColumnRenamed("fair_score", "risk_score"), []).first().roc_auc
+    compared = records(compare_mitigations(holdout, {"reweighted_training": "double(flagged)"}))
+    return [{**figures, "roc_auc": area} for figures in compared]
 
 
 def run_training(

@@ -88,6 +88,8 @@ def test_a_rebuilt_monitoring_report_is_the_same(workspace, training):
     assert reports[0] == reports[1] and "learner_key" not in json.dumps(reports[0])
     assert reports[0]["validation"]["out_of_time"]["roc_auc"] > 0.7
     assert [len(batch["input_drift"]) for batch in reports[0]["batches"]] == 4 * [20]
+    judged = sum(batch["learners"] for batch in reports[0]["batches"])
+    assert judged == reports[0]["validation"]["holdout"]["learners"]
 
 
 def test_only_three_examples_leave_the_dashboard_job(workspace, training):
