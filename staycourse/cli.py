@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import os
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -22,7 +21,7 @@ from staycourse.plans.preparation import PreparationRun
 from staycourse.plans.retraining import run_retraining
 from staycourse.plans.training import run_training
 from staycourse.policy import CAPACITY
-from staycourse.queries.common import SALT_SETTING
+from staycourse.preparation.privacy import configured_salt
 from staycourse.runtime import build_session, materialize
 from staycourse.segments.clustering import fit_segments
 from staycourse.segments.model import SAVED_MODEL, SegmentModel
@@ -31,8 +30,6 @@ from staycourse.serving.requests import check_requests, read_cohort_csv
 from staycourse.serving.store import STORE_FOLDER, ExplanationStore, look_up
 from staycourse.sources.workspace import Workspace
 
-SALT_VARIABLE = "STAYCOURSE_SALT"
-
 Options = argparse.Namespace
 
 
@@ -59,8 +56,7 @@ def _store(workspace: Workspace) -> ExplanationStore:
 
 def prepare(workspace: Workspace, options: Options) -> None:
     """Turn raw sources into a published release."""
-    salt = workspace.spark.conf.get(SALT_SETTING, None)
-    run = PreparationRun(workspace, options.data, salt, options.strict, options.fail_on_flag)
+    run = PreparationRun(workspace, options.data, configured_salt(), options.strict, options.fail_on_flag)
     publication = getattr(run, options.stage or "run")()
     if publication and not publication.promoted:
         raise ReleaseBlocked(f"nothing was published, because these checks failed: {', '.join(publication.objections)}")
@@ -178,8 +174,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    if salt := os.environ.get(SALT_VARIABLE):
-        spark.conf.set(SALT_SETTING, salt)
     try:
         result = options.command(Workspace(spark, options.workspace), options)
     except (StaycourseError, FileNotFoundError) as refusal:

@@ -1,5 +1,6 @@
 """Pseudonyms, the search for direct identifiers, and re-identification risk."""
 
+import os
 import re
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +13,7 @@ from staycourse.functions.sql import literal
 from staycourse.functions.text import matches
 from staycourse.operators.frames import derive, stack, summarise, union_all
 
+SALT_VARIABLE = "STAYCOURSE_SALT_SECRET"
 MIN_SALT_LENGTH = 16
 KEY_DIGITS = 16
 MIN_CLASS_SIZE = 5
@@ -26,6 +28,11 @@ EMAIL_ADDRESS = r"[^@\s]@[^@\s]+\.[A-Za-z]{2}"
 PHONE_NUMBER = r"\+?[0-9][0-9\s().-]{8,}[0-9]"
 
 
+def configured_salt() -> str | None:
+    """The salt comes from the environment, because session settings are copied into Spark's event log."""
+    return os.environ.get(SALT_VARIABLE)
+
+
 def require_salt(salt: str | None) -> bytes:
     if salt is None or len(salt) < MIN_SALT_LENGTH:
         raise PrivacyViolation(f"a secret salt of at least {MIN_SALT_LENGTH} characters is required")

@@ -1,28 +1,33 @@
 """Inputs that many queries start from."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import LEARNER_RUN, WEEKS
 from staycourse.modelling.registry import ModelVersion
 from staycourse.operators.frames import derive
 from staycourse.preparation.lineage import Lineage
+from staycourse.preparation.privacy import SALT_VARIABLE, configured_salt
 from staycourse.runtime import materialize
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import MODEL_NODES, SCORE_HISTORY
 
-SALT_SETTING = "spark.staycourse.salt.secret"
 # Salts of two data cycles, for example data only. They are public, so they protect nobody.
 EXAMPLE_SALTS = ("example-salt-cycle-one", "example-salt-cycle-two")
 
 
-def salt(spark: SparkSession) -> str:
-    """The session's salt, or the first example one. Spark masks settings named 'secret' in its logs."""
-    return spark.conf.get(SALT_SETTING, EXAMPLE_SALTS[0])
+def salt() -> str:
+    """The salt from the environment or, with a warning, the first example one."""
+    if (secret := configured_salt()) is not None:
+        return secret
+    warnings.warn(f"{SALT_VARIABLE} isn't set, so pseudonyms are made with a public example salt", stacklevel=1)
+    return EXAMPLE_SALTS[0]
 
 
 def frame(spark: SparkSession, data_dir: str, **parts: bool) -> DataFrame:
     """The modelling frame straight from the sources; see `Lineage.modelling_frame` for ``parts``."""
-    return Lineage(spark, data_dir).modelling_frame(salt(spark), **parts)
+    return Lineage(spark, data_dir).modelling_frame(salt(), **parts)
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

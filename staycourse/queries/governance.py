@@ -20,20 +20,20 @@ from staycourse.sources.workspace import Workspace
 
 def publish_model_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole preparation. Returns the staged model table, also if a check refused its publication."""
-    run = steps.PreparationRun(Workspace(spark, output_dir), data_dir, salt(spark))
+    run = steps.PreparationRun(Workspace(spark, output_dir), data_dir, salt())
     return run.run().tables["model_ready"].read(spark)
 
 
 def publish_audit_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sensitive attributes under pseudonyms, apart from all features, for the fairness auditor."""
-    table = publication.audit_attributes(Lineage(spark, data_dir).enrolments(), salt(spark))
+    table = publication.audit_attributes(Lineage(spark, data_dir).enrolments(), salt())
     with Workspace(spark, output_dir).stage("publish") as stage:
         return Releases(stage).export("audit_attributes", table).read(spark)
 
 
 def publish_early_leavers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the registrations that ended by day 30, which the model never sees, for analysts."""
-    table = publication.early_leavers(Lineage(spark, data_dir).enrolments(), salt(spark))
+    table = publication.early_leavers(Lineage(spark, data_dir).enrolments(), salt())
     with Workspace(spark, output_dir).stage("publish") as stage:
         return Releases(stage).export("early_leavers", table).read(spark)
 
@@ -90,7 +90,7 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     def derive_datasets() -> None:
         *cleaned, window = lineage.integration_inputs()
         stored_window = stage.write("interim/early_window", window).read(spark)
-        tables = publication.published_tables(steps.integrate(stage, *cleaned, stored_window).read(spark), salt(spark))
+        tables = publication.published_tables(steps.integrate(stage, *cleaned, stored_window).read(spark), salt())
         concurrently(spark, {name: partial(Releases(stage).export, name, table) for name, table in tables.items()})
 
     with workspace.stage("prepare") as stage:

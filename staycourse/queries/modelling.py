@@ -34,7 +34,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table with the restricted audit attributes joined on, for measuring fairness only."""
     require_safe_inputs(MODEL_INPUTS)
-    lineage, secret = Lineage(spark, data_dir), salt(spark)
+    lineage, secret = Lineage(spark, data_dir), salt()
     ready = publication.model_ready(lineage.integrated(), secret)
     return publication.join_audit_attributes(ready, publication.audit_attributes(lineage.enrolments(), secret))
 
@@ -144,12 +144,12 @@ def missing_evidence_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
 
 def training_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole training run; saves the model and its reports, and returns every row's score and flags."""
-    return run_training(Workspace(spark, output_dir), ModellingData.from_sources(spark, data_dir, salt(spark))).scores
+    return run_training(Workspace(spark, output_dir), ModellingData.from_sources(spark, data_dir, salt())).scores
 
 
 def retraining_trial(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reason: str = "routine comparison"
 ) -> DataFrame:
     """Retrain with the deployed model's shape, compare both on one hold-out, and decide without releasing."""
-    data = ModellingData.from_sources(spark, data_dir, salt(spark))
+    data = ModellingData.from_sources(spark, data_dir, salt())
     return run_retraining(Workspace(spark, output_dir), data, deployed_model(spark, data_dir), reason)

@@ -67,11 +67,11 @@ def challenger_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole monitoring run for the deployed model; writes its report and returns each batch's status."""
-    data = ModellingData.from_sources(spark, data_dir, salt(spark))
+    data = ModellingData.from_sources(spark, data_dir, salt())
     return run_monitoring(Workspace(spark, output_dir), data, deployed_model(spark, data_dir))
 
 
 def dashboard_data_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the aggregate files behind the stakeholder dashboard, and return their main figures."""
-    data = ModellingData.from_sources(spark, data_dir, salt(spark))
+    data = ModellingData.from_sources(spark, data_dir, salt())
     return build_dashboard(Workspace(spark, output_dir), data, deployed_model(spark, data_dir))

@@ -121,7 +121,7 @@ def validate_integrated(spark: SparkSession, data_dir: str, output_dir: str | No
 def validate_model_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The checks on the model table, among them the column list that keeps outcomes out of the features."""
     lineage = Lineage(spark, data_dir)
-    ready = publication.model_ready(lineage.integrated(), salt(spark))
+    ready = publication.model_ready(lineage.integrated(), salt())
     suite = model_ready_suite(ready.columns, lineage.enrolments().where("left_by_day_30 = 0").count())
     with Workspace(spark, output_dir).stage("validate") as stage:
         results, _ = steps.validate(stage, {"model_ready": (ready, suite)})

@@ -1,5 +1,7 @@
 """Lines that coaches typed, checked and turned into the inputs that the model was trained on."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import DERIVED_INPUTS, FRACTIONAL_FIELDS, MODULES, REQUEST_FIELDS, WEEKS
@@ -59,7 +61,7 @@ def check_requests(uploads: DataFrame) -> DataFrame:
     others = [column for column in uploads.columns if column not in REQUEST_FIELDS]
     texts = uploads.selectExpr(
         *others,
-        "upper(nullif(trim(code_module), '')) AS code_module",
+        f"translate(nullif(trim(code_module), ''), '{ascii_lowercase}', '{ascii_uppercase}') AS code_module",
         *(f"nullif(trim({name}), '') AS text_{name}" for name in NUMERIC_FIELDS),
     )
     # One pattern per field decides nearly every line; only a field that fails it is looked at again.

@@ -9,7 +9,8 @@ from staycourse.columns import PROTECTED, TARGET
 from staycourse.modelling.registry import ModelRegistry
 from staycourse.plans.inputs import ModellingData
 from staycourse.plans.training import run_training
-from staycourse.queries.common import EXAMPLE_SALTS, SALT_SETTING
+from staycourse.preparation.privacy import SALT_VARIABLE
+from staycourse.queries.common import EXAMPLE_SALTS
 from staycourse.serving.store import STORE_FOLDER, ExplanationStore
 from staycourse.sources.workspace import Workspace
 from tests.odd_rows import SOUND_REQUEST
@@ -21,11 +22,9 @@ pytestmark = pytest.mark.slow
 @pytest.fixture(scope="module")
 def workspace(spark, data_dir, tmp_path_factory):
     workspace = Workspace(spark, tmp_path_factory.mktemp("workspace"))
-    spark.conf.set(SALT_SETTING, EXAMPLE_SALTS[0])
-    try:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SALT_VARIABLE, EXAMPLE_SALTS[0])
         assert run(workspace, "prepare", "--data", data_dir) == 0
-    finally:
-        spark.conf.unset(SALT_SETTING)
     return workspace
 
 

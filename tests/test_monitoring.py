@@ -1,7 +1,7 @@
 import pytest
 
 from staycourse.evaluation.bands import calibration, risk_bands
-from staycourse.evaluation.capacity import capacity_curve, threshold_curve
+from staycourse.evaluation.capacity import approximate_thresholds, capacity_curve, threshold_curve
 from staycourse.evaluation.curves import capacity_threshold, curve_metrics, score_curve
 from staycourse.monitoring.alerts import breach_streaks, raise_alerts
 from staycourse.monitoring.challenger import decide
@@ -89,3 +89,14 @@ def test_the_decision_on_a_challenger(spark, challenger, verdict):
     figures = "champion_auc double, champion_recall double, challenger_auc double, challenger_recall double"
     comparison = local_frame(spark, [(0.76, 0.45, *challenger)], f"{figures}, gate_pass boolean")
     assert decide(comparison).first()[5:] == verdict
+
+
+def test_sketched_thresholds_are_within_a_thousandth_in_rank(spark):
+    scores = spark.range(200_000).selectExpr("id < 3 AS tiny", "if(id % 3 = 0, 0.5D, abs(sin(id))) AS risk_score")
+    groups = scores.toPandas().groupby("tiny")["risk_score"]
+    found = approximate_thresholds(scores, ["tiny"]).collect()
+    assert len(found) == 6
+    for tiny, percent, learners, threshold in found:
+        values, wanted, slack = groups.get_group(tiny), learners * percent / 100, learners / 1000 + 1
+        assert learners == len(values)
+        assert (values > threshold).sum() - slack <= wanted <= (values >= threshold).sum() + slack

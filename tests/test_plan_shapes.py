@@ -34,7 +34,7 @@ def test_the_joins_of_the_frame_add_no_shuffle(sliced_spark, data_dir, plan):
 
 def test_the_salt_is_in_no_plan(spark, data_dir, plan):
     text = plan(common.frame(spark, data_dir), "extended")
-    assert common.salt(spark) not in text and not re.search("0x[0-9A-F]{16}", text)
+    assert common.salt() not in text and not re.search("0x[0-9A-F]{16}", text)
 
 
 def test_a_filter_on_the_score_does_not_score_twice(frame, deployed, plan):
