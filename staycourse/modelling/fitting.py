@@ -23,7 +23,7 @@ from staycourse.modelling.splits import FOLDS, TRAINING_ROWS
 from staycourse.modelling.trees import Node, TreeEnsemble
 from staycourse.operators.frames import union_all
 from staycourse.policy import SEED
-from staycourse.runtime import collect_bounded, concurrently, scratch_path
+from staycourse.runtime import collect_bounded, concurrently, for_iteration, scratch_path
 
 ESTIMATORS = {
     "logistic_regression": partial(LogisticRegression, tol=1e-3),
@@ -133,7 +133,7 @@ def _fit(training: DataFrame, recipe: Recipe, preprocessing: Preprocessing) -> F
     if recipe.balance_classes:
         rate = literal(training.selectExpr(f"avg({recipe.label})").first()[0])
         weight = f"{weight} * 0.5D / if({recipe.label} = 1, {rate}, 1 - {rate})"
-    examples = _with_vector(training, preprocessing.encoded(recipe.inputs)).select(
+    examples = _with_vector(for_iteration(training, preprocessing.rows), preprocessing.encoded(recipe.inputs)).select(
         "features",
         F.expr(f"double({recipe.label})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         F.expr(f"{weight} AS weight"),

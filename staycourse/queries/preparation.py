@@ -77,7 +77,10 @@ def aggregate_early_window(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def merge_late_clicks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the day-30 build, merge in the clicks that were loaded after it, and show what changed."""
+    """Store the day-30 build, merge in the clicks that were loaded after it, and show what changed.
+
+    Each of the two loads is applied once per ``output_dir``. Further ones go to `EarlyWindowStore.apply`.
+    """
     store = EarlyWindowStore(spark, Workspace(spark, output_dir).path("interim/early_window_store"))
     clicks = read_source(spark, data_dir, CLICKS)
     store.apply(clicks.where(f"NOT {LOADED_LATE}"), "day-30")

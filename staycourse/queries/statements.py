@@ -1,6 +1,6 @@
 """Plain SQL statements of what the queries compute, in DuckDB's dialect, against which they are tested.
 
-Each file in ``sql`` defines one result under its file name, and may select from the others by theirs. A file
+Each file under ``sql`` defines one result under its file name, and may select from the others by theirs. A file
 that mentions ``$rows`` is a template, used as ``FROM name(table)``. They are written to be plainly right, not fast.
 """
 
@@ -11,8 +11,8 @@ from importlib.resources import files
 
 @cache
 def _definitions() -> dict[str, str]:
-    folder = files(__package__) / "sql"
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in folder.iterdir()}
+    found = (file for topic in (files(__package__) / "sql").iterdir() for file in topic.iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in found}
 
 
 def names() -> list[str]:

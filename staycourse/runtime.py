@@ -16,6 +16,7 @@ from staycourse.errors import StaycourseError, TooLarge
 
 MAX_COLLECTED_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 12
+_MIN_ROWS_PER_ITERATION_TASK = 50_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -59,6 +60,11 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
+def for_iteration(stored: DataFrame, rows: int) -> DataFrame:
+    """Merge splits that are too small to be worth a task in each pass of an iterative fit."""
+    return stored.coalesce(1 + rows // _MIN_ROWS_PER_ITERATION_TASK)
+
+
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a summary or a model; fails, and never truncates, if there are more than ``limit``."""
     rows = df.take(limit + 1)

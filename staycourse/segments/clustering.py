@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staycourse.operators.frames import derive, summarise, union_all
 from staycourse.policy import SEED
-from staycourse.runtime import collect_bounded, concurrently, materialize
+from staycourse.runtime import collect_bounded, concurrently, for_iteration, materialize
 from staycourse.segments.model import SAVED_MODEL, SEGMENTS, Z_COLUMNS, SegmentModel, with_nearest
 from staycourse.sources.workspace import Workspace
 
@@ -34,13 +34,13 @@ def activity_points(training: DataFrame, model: SegmentModel) -> DataFrame:
 
 def find_centres(points: DataFrame, sizes: Sequence[int], restarts: int = 6, seed: int = SEED) -> dict[int, Centres]:
     """For each number of clusters, the best of several k-means runs, its centres ordered by their mean."""
-    first_points = sorted(map(list, points.select(*Z_COLUMNS).take(max(sizes) + 1)), key=fmean)
+    count = points.count()
     vector = array_to_vector(F.array(*Z_COLUMNS)).alias("features", metadata={"ml_attr": {"num_attrs": len(Z_COLUMNS)}})
-    vectors = points.select(vector, "learners")
+    vectors = for_iteration(points, count).select(vector, "learners")
 
     def run(size: int, restart: int) -> tuple[float, Centres]:
-        if len(first_points) <= size:
-            return 0.0, first_points
+        if count <= size:
+            return 0.0, sorted(map(list, points.select(*Z_COLUMNS).collect()), key=fmean)
         model = KMeans(k=size, weightCol="learners", seed=seed + restart, maxIter=200, tol=0.005).fit(vectors)
         return model.summary.trainingCost, sorted((centre.tolist() for centre in model.clusterCenters()), key=fmean)
 

@@ -101,8 +101,8 @@ class SegmentModel:
 
 
 def segment_summary(segmented: DataFrame, threshold: float) -> DataFrame:
-    """Size, outcomes, risk and typical activity of each segment, from stored rows with a score and a segment."""
-    members = derive(segmented.where("segment IS NOT NULL"), flagged=f"int(risk_score >= {literal(threshold)})")
+    """Size, outcomes, risk and typical activity of each segment, from stored, scored and assigned rows."""
+    members = derive(segmented.where("z_wk1 IS NOT NULL"), flagged=f"int(risk_score >= {literal(threshold)})")
     means = summarise(
         members,
         ["segment"],
@@ -119,8 +119,9 @@ def segment_summary(segmented: DataFrame, threshold: float) -> DataFrame:
     middles = quantile(values, keys, "value", 0.5)
     medians = middles.groupBy("segment").pivot("figure", list(counts)).max("quantile")
     order = {segment: place for place, segment in enumerate(SEGMENTS, start=1)}
+    # An inner join would push a null test on the segment, with the whole assignment inlined, into the scan.
     return (
-        means.join(medians, "segment")
+        means.join(medians, "segment", "left")
         .withColumn("everybody", members.selectExpr("count(*)").scalar())
         .selectExpr(
             "segment",

@@ -102,7 +102,8 @@ def request_hash() -> str:
     def value(name: str) -> str:
         if name == "code_module":
             return """concat('"', code_module, '"')"""
-        return plain_decimal(name) if name in FRACTIONAL_FIELDS else f"string(bigint({name}))"
+        return plain_decimal(name) if name in FRACTIONAL_FIELDS else f"bigint({name})"
 
-    members = ", ".join(f"""concat('"{name}": ', coalesce({value(name)}, 'null'))""" for name in sorted(REQUEST_FIELDS))
-    return f"sha2(concat('{{', concat_ws(', ', {members}), '}}'), 256)"
+    names = sorted(REQUEST_FIELDS)
+    template = "{" + ", ".join(f'"{name}": %s' for name in names) + "}"
+    return f"sha2(format_string({literal(template)}, {', '.join(map(value, names))}), 256)"
