@@ -3,8 +3,12 @@
 A *tilt* makes missing a positive of one group dearer, and of the other cheaper. Several tilts are fitted at
 a time, and the search then closes in on the one at which the recall gap changes its sign. The result is a
 mix of the fitted classifiers whose expected recall on the training rows is the same in both groups.
+
+Each classifier is randomised: it predicts non-completion with its fitted probability. Hard votes would tie
+a third of the learners at the top, just where the caseload has to be cut.
 """
 
+from collections.abc import Collection
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,13 +28,10 @@ from staycourse.runtime import concurrently, materialize
 MAX_FITS = 30
 _FIRST_TILTS = (-0.6, -0.3, 0.0, 0.3, 0.6)
 _GAP_TOLERANCE = 0.01
-# In the mix, a classifier loses a factor of e in weight for this much extra error.
-_ERROR_SCALE = 0.02
 
 
 class _Classifier(NamedTuple):
     predicts: str
-    error: float
     gap: float
 
 
@@ -38,12 +39,10 @@ def _fit_tilted(trainer: Trainer, attribute: str, shares: dict[str, float], tilt
     prices = {group: 1 + sign * tilt / share for sign, (group, share) in zip((1, -1), shares.items()) if share}
     price = f"if({TARGET} = 1, {lookup(attribute, prices, 1.0)}, -1D)"
     recipe = Recipe("logistic_regression", {"regParam": 0.001}, label=f"int({price} > 0)", weight=f"abs({price})")
-    predicts = f"int({trainer.fit(recipe, TRAINING_ROWS).log_odds()} > 0)"
+    predicts = trainer.fit(recipe, TRAINING_ROWS).probability()
     first, second = (f"avg(if({TARGET} = 1 AND {attribute} = {literal(group)}, predicted, NULL))" for group in shares)
-    judged = derive(trainer.frame.where(TRAINING_ROWS), predicted=predicts).selectExpr(
-        f"avg(int(predicted != {TARGET}))", f"coalesce({first} - {second}, 0D)"
-    )
-    return _Classifier(predicts, *judged.first())
+    judged = derive(trainer.frame.where(TRAINING_ROWS), predicted=predicts)
+    return _Classifier(predicts, judged.selectExpr(f"coalesce({first} - {second}, 0D)").first()[0])
 
 
 def _next_tilts(tried: dict[float, _Classifier]) -> list[float]:
@@ -58,16 +57,14 @@ def _next_tilts(tried: dict[float, _Classifier]) -> list[float]:
     return [outermost * factor for factor in (1.5, 2, 3, 5)]
 
 
-def _mixture(classifiers: list[_Classifier]) -> np.ndarray:
-    """Exponential weights that favour low error, leaning to one side just enough to cancel the gap."""
-    errors, gaps = np.array([(classifier.error, classifier.gap) for classifier in classifiers]).T
-    low, high = -1e4, 1e4
-    for _ in range(60):
-        lean = (low + high) / 2
-        merit = lean * gaps - errors / _ERROR_SCALE
-        weights = np.exp(merit - merit.max())
-        low, high = (lean, high) if weights @ gaps < 0 else (low, lean)
-    return weights / weights.sum()
+def _mixture(classifiers: Collection[_Classifier]) -> str:
+    """SQL for the mix of the two classifiers nearest to parity on either side, in which their gaps cancel."""
+    nearest, *others = sorted(classifiers, key=lambda classifier: abs(classifier.gap))
+    opposite = next((other for other in others if other.gap * nearest.gap < 0), None)
+    if opposite is None:
+        return nearest.predicts
+    weight = nearest.gap / (nearest.gap - opposite.gap)
+    return f"least({literal(1 - weight)} * {nearest.predicts} + {literal(weight)} * {opposite.predicts}, 1D)"
 
 
 def reweighted_scores(
@@ -89,8 +86,7 @@ def reweighted_scores(
         tried |= concurrently(split.sparkSession, {tilt: partial(fit_at, tilt) for tilt in tilts})
         tilts = _next_tilts(tried)
 
-    classifiers = list(tried.values())
-    votes = " + ".join(f"{literal(weight)} * {c.predicts}" for weight, c in zip(_mixture(classifiers), classifiers))
-    scored = split.selectExpr(*LEARNER_RUN, attribute, TARGET, "is_holdout", f"least({votes}, 1D) AS risk_score")
+    mixed = derive(split, risk_score=_mixture(tried.values()))
+    scored = mixed.select(*LEARNER_RUN, attribute, TARGET, "is_holdout", "risk_score")
     flagged = flag_exact_share(materialize(scored), HOLDOUT_ROWS, [], capacity, seed)
     return flagged.withColumnRenamed("risk_score", "fair_score")

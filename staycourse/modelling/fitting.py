@@ -70,14 +70,14 @@ class Fitted:
     def columns(self) -> dict[str, str]:
         return self.preprocessing.encoded(self.recipe.inputs)
 
-    def log_odds(self) -> str:
-        """A regression's margin as SQL."""
+    def probability(self) -> str:
+        """A regression's score as SQL."""
         terms = (f"{literal(weight)} * {sql}" for weight, sql in zip(self.model.coefficients, self.columns.values()))
-        return f"({' + '.join([literal(self.model.intercept), *terms])})"
+        return f"(1 / (1 + exp(-({' + '.join([literal(self.model.intercept), *terms])}))))"
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         if self.recipe.algorithm == LinearModel.algorithm:
-            return df.selectExpr(*keep, f"1 / (1 + exp(-{self.log_odds()})) AS risk_score")
+            return df.selectExpr(*keep, f"{self.probability()} AS risk_score")
         # The copy leaves the training summary behind, which holds the session and can't be sent to tasks.
         predicted = self.model.copy().transform(_with_vector(df, self.columns))
         return predicted.select(*map(F.expr, keep), vector_to_array("probability")[1].alias("risk_score"))

@@ -61,7 +61,9 @@ def out_of_time(
 
 
 def seed_stability(trainer: Trainer, recipe: Recipe = PLAIN_FOREST, seeds: Sequence[int] = (1, 7, 2024)) -> list[dict]:
-    """Hold-out quality of the same recipe under several seeds."""
+    """Hold-out quality of the same recipe under several seeds. A regression draws nothing, so it is fitted once."""
+    if recipe.algorithm == PLAIN_REGRESSION.algorithm:
+        seeds = seeds[:1]
     fitted = trainer.fit_many({seed: (replace(recipe, seed=seed), TRAINING_ROWS) for seed in seeds})
     holdout = trainer.frame.where(HOLDOUT_ROWS)
     scored = union_all(model.score(holdout, [f"{seed} AS seed", TARGET]) for seed, model in fitted.items())

@@ -189,7 +189,7 @@ def test_reweighting_equalises_expected_recall(trainer):
     holdout = rows[rows["is_holdout"]]
     recalls = rows[~rows["is_holdout"] & (rows[TARGET] == 1)].groupby("gender")["fair_score"].mean()
     assert recalls["F"] == pytest.approx(recalls["M"], abs=0.015)
-    assert pairwise_auc(holdout["fair_score"], holdout[TARGET]) > 0.7
+    assert pairwise_auc(holdout["fair_score"], holdout[TARGET]) > 0.75
     assert rows["flagged"].sum() == holdout["flagged"].sum() == math.ceil(len(holdout) / 4)
     assert holdout[holdout["flagged"]]["fair_score"].min() >= holdout[~holdout["flagged"]]["fair_score"].max()
 
