@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse import queries
+from staycourse.columns import WINDOW_DAYS
 from staycourse.errors import BadData, ReleaseBlocked, StaycourseError
 from staycourse.modelling.registry import ModelRegistry
 from staycourse.modelling.search import FULL_SEARCH, QUICK_SEARCH
@@ -56,7 +57,7 @@ def _store(workspace: Workspace) -> ExplanationStore:
 
 def prepare(workspace: Workspace, options: Options) -> None:
     """Turn raw sources into a published release."""
-    run = PreparationRun(workspace, options.data, configured_salt(), options.strict, options.fail_on_flag)
+    run = PreparationRun(workspace, options.data, configured_salt(), options.strict, options.fail_on_flag, options.days)
     publication = getattr(run, options.stage or "run")()
     if publication and not publication.promoted:
         raise ReleaseBlocked(f"nothing was published, because these checks failed: {', '.join(publication.objections)}")
@@ -138,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         "--stage": {"choices": PreparationRun.STAGES, "help": "run only this stage, from the layer before it"},
         "--strict": {"action": "store_true", "help": "stop at unusable rows and don't just quarantine them"},
         "--fail-on-flag": {"action": "store_true", "help": "fail if a representation flag is raised"},
+        "--days": {"type": int, "default": WINDOW_DAYS, "help": "length of the window before the prediction"},
         "--full-search": {"action": "store_true", "help": "draw 44 settings and not 6"},
         "--capacity": {"type": float, "default": CAPACITY, "help": "share of learners that coaches can see"},
         "--reason": {"required": True, "help": "recorded with the decision"},
@@ -147,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(available_queries())},
     }
     commands = {
-        prepare: ("--data", "--stage", "--strict", "--fail-on-flag"),
+        prepare: ("--data", "--stage", "--strict", "--fail-on-flag", "--days"),
         train: ("--full-search", "--capacity"),
         retrain: ("--reason", "--capacity"),
         release: ("version",),

@@ -11,7 +11,10 @@ from staycourse.functions.sql import literal
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. An expression may use a new column that is named before it."""
-    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    derived = {name: f"{sql} AS {name}" for name, sql in columns.items()}
+    if derived.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *derived.values())
+    return df.selectExpr(*({name: f"`{name}`" for name in df.columns} | derived).values())
 
 
 def summarise(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _judged_keys(typed: DataFrame, source: Source) -> DataFrame:
 
 def clean_rows(typed: DataFrame, source: Source) -> DataFrame:
     """One row per key. Repeats collapse; keys with differing rows or an unknown level are left out."""
-    return _judged_keys(typed, source).where("reason IS NULL").select(typed.columns)
+    return _judged_keys(typed, source).where("reason IS NULL").selectExpr(*typed.columns)
 
 
 def unusable_rows(typed: DataFrame, source: Source) -> DataFrame:

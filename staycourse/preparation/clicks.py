@@ -43,7 +43,7 @@ def window_figures(partials: DataFrame) -> DataFrame:
         clicks_0_29=" + ".join(WEEKS),
         active_days_0_29="bigint(bit_count(days))",
         first_active_day="if(days = 0, -1L, bit_count((days & -days) - 1))",
-    ).select(*REGISTRATION, *WINDOW_FIGURES)
+    ).selectExpr(*REGISTRATION, *WINDOW_FIGURES)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

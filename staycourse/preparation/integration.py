@@ -82,4 +82,4 @@ def integrate(
 ) -> DataFrame:
     """The integrated table: exactly one row per row of ``enrolled``."""
     featured = with_assessment_features(with_click_features(enrolled, window), assessments, submissions, window_days)
-    return featured.select(*INTEGRATED_COLUMNS)
+    return featured.selectExpr(*INTEGRATED_COLUMNS)

@@ -42,8 +42,7 @@ def require_salt(salt: str | None) -> bytes:
 def pseudonymise(df: DataFrame, salt: str | None) -> DataFrame:
     """Replace ``id_student`` by ``learner_key``, which is stable under one salt and unlinkable under another."""
     digest = hmac_sha256(df.sparkSession, "string(id_student)", require_salt(salt))
-    others = [column for column in df.columns if column != "id_student"]
-    return df.select(digest.substr(1, KEY_DIGITS).alias("learner_key"), *others)
+    return df.select(digest.substr(1, KEY_DIGITS).alias("learner_key"), "*").drop("id_student")
 
 
 def _identifying_name(column: str) -> bool:

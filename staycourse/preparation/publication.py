@@ -24,7 +24,7 @@ MODEL_READY_COLUMNS = (*LEARNER_RUN, *FEATURES, *LABELS)
 
 def model_ready(integrated: DataFrame, salt: str) -> DataFrame:
     """Features and labels of the population, for analysts: no demographics, result or exit date."""
-    return pseudonymise(population(integrated), salt).select(*MODEL_READY_COLUMNS)
+    return pseudonymise(population(integrated), salt).selectExpr(*MODEL_READY_COLUMNS)
 
 
 def audit_attributes(enrolled: DataFrame, salt: str) -> DataFrame:

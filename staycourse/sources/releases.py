@@ -49,8 +49,9 @@ class Releases:
     def export(self, dataset: str, table: DataFrame) -> Part:
         """Write one table for its tier, outside any release."""
         _refuse_identifiers({dataset: table})
-        path = self._workspace.path(f"exports/{ACCESS_TIERS[dataset]}/{dataset}/{uuid.uuid4().hex}")
-        return self._write(dataset, table, path)
+        part = self._workspace.table(f"exports/{ACCESS_TIERS[dataset]}/{dataset}").write(table)
+        self._stage.record_part("write", dataset, part, access_tier=ACCESS_TIERS[dataset])
+        return part
 
     def stage(self, tables: Mapping[str, DataFrame]) -> Candidate:
         _refuse_identifiers(tables)

@@ -1,16 +1,18 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from staycourse.errors import TooLarge
+from staycourse.errors import StaycourseError, TooLarge
 from staycourse.operators import checks
 from staycourse.operators.cumulative import running_totals, totals_to_date, with_position
 from staycourse.operators.fingerprint import fingerprints
 from staycourse.operators.keys import collapse_keys, unique_by, with_group_size
 from staycourse.operators.profiling import profile_columns
 from staycourse.operators.quantiles import distribution, quantile_grid
-from staycourse.runtime import collect_bounded, local_frame, snapshot
+from staycourse.runtime import collect_bounded, local_frame, scratch_path, snapshot
 from tests.support import assert_same_rows
 
 
@@ -128,3 +130,11 @@ def test_bounds_fail_or_fall_back_but_never_truncate(spark):
     with pytest.raises(TooLarge):
         collect_bounded(spark.range(11), "a range", limit=10)
     assert snapshot(spark.range(11), limit=10).count() == 11
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    shared = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert scratch_path(shared, "table").startswith("hdfs:///scratch/staycourse-app/table-")
+    with pytest.raises(StaycourseError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")

@@ -4,8 +4,10 @@ import hmac
 import json
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 
+from staycourse.columns import REGISTRATION
 from staycourse.errors import BadData, PrivacyViolation, SchemaMismatch
 from staycourse.operators.frames import derive
 from staycourse.plans.preparation import PreparationRun
@@ -132,6 +134,13 @@ def test_a_pre_aggregated_file_stands_in_for_the_click_log(spark, tmp_path):
     assert run.workspace.table("interim/early_window").read().first().clicks_0_29 == 4
 
 
+def test_the_early_window_table_is_stored_in_key_order(sliced_spark, data_dir, tmp_path):
+    PreparationRun(Workspace(sliced_spark, tmp_path), data_dir, SALT).aggregate_clicks()
+    files = sorted(tmp_path.glob("interim/early_window/*/*.parquet"))
+    keys = pd.concat(map(pd.read_parquet, files)).set_index(list(REGISTRATION)).index
+    assert len(files) > 1 and keys.is_monotonic_increasing
+
+
 def test_a_contact_detail_refuses_the_release_and_leaves_the_last_one(run, publication):
     integrated = run.workspace.table("interim/integrated")
     tainted = derive(integrated.read(), region="'write to nobody@example.org'")
