@@ -102,7 +102,7 @@ def request_hash() -> str:
     def value(name: str) -> str:
         if name == "code_module":
             return """concat('"', code_module, '"')"""
-        return plain_decimal(name) if name in FRACTIONAL_FIELDS else f"bigint({name})"
+        return plain_decimal(name) if name in FRACTIONAL_FIELDS else f"floor({name})"
 
     names = sorted(REQUEST_FIELDS)
     template = "{" + ", ".join(f'"{name}": %s' for name in names) + "}"
