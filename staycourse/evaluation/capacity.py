@@ -5,11 +5,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from staycourse.functions.sql import literals, share
+from staycourse.evaluation.curves import score_curve
+from staycourse.functions.sql import literals, one_of, share
 from staycourse.operators.cumulative import running_totals, with_position
 from staycourse.operators.frames import derive, summarise
 from staycourse.operators.quantiles import quantile_grid
-from staycourse.runtime import local_frame
+from staycourse.runtime import collect_bounded, local_frame
 
 _SKETCH_ACCURACY = 10_000
 
@@ -22,33 +23,50 @@ def with_caseload(df: DataFrame, by: Sequence[str], order: Sequence[str], capaci
     return derive(with_position(df, by, order), in_caseload=f"position <= {places}").drop("group_size")
 
 
-def capacity_curve(scored: DataFrame, tie_break: Sequence[str], percents: range = range(5, 61)) -> DataFrame:
-    """Recall and precision of the top of the ranking, for each capacity in percent."""
-    rows = scored.selectExpr("risk_score", *tie_break, "1 AS learners", "int(positive) AS positives")
-    ranked = running_totals(rows, [], ["risk_score DESC", *tie_break], ["learners", "positives"])
-    # A row can end the list only for the percentages that come within half a row of its rank.
-    candidates = derive(
-        ranked,
-        first="(100 * cum_learners - 51) DIV total_learners + 1",
-        last="(100 * cum_learners + 50) DIV total_learners",
+def _list_ends(scored: DataFrame, percents: range) -> DataFrame:
+    """For each capacity whose list isn't empty, the row of the score curve in which that list ends."""
+    # Only percentages within half a row of the score's ranks can end there, and most scores have none.
+    nearby = derive(
+        score_curve(scored),
+        first="(100 * (reached - learners) + 49) DIV total_learners + 1",
+        last="(100 * reached + 50) DIV total_learners",
     ).where("first <= last")
-    ends = derive(candidates, capacity_percent="explode(sequence(int(first), int(last)))").where(
-        "bround(0.01 * capacity_percent * total_learners) = cum_learners"
-    )
-    # At most one row per whole percentage is left. A percentage whose list is empty has none.
-    known = summarise(
-        ends,
-        [],
-        ends="map_from_entries(collect_list(struct(capacity_percent, struct(cum_learners, cum_positives))))",
-        positives="max(total_positives)",
-    )
-    points = derive(known, capacity_percent=f"explode(array({literals(percents)}))")
-    return points.selectExpr(
+    lists = derive(nearby, capacity_percent="explode(sequence(int(first), int(last)))")
+    sized = derive(lists, n_flagged="bigint(bround(0.01 * capacity_percent * total_learners))")
+    ends = sized.where(one_of("capacity_percent", percents)).selectExpr(
         "capacity_percent",
-        "coalesce(ends[capacity_percent].cum_learners, 0) AS n_flagged",
-        "coalesce(ends[capacity_percent].cum_positives, 0) AS tp",
-        "try_divide(tp, positives) AS recall",
-        "try_divide(tp, n_flagged) AS flag_precision",
+        "risk_score",
+        "n_flagged",
+        "learners AS tied",
+        "n_flagged - (reached - learners) AS taken",
+        "caught - if(taken < tied, positives, 0) AS tp",
+        "total_positives",
+    )
+    return ends.where("taken BETWEEN 1 AND tied")
+
+
+def capacity_curve(scored: DataFrame, tie_break: Sequence[str], percents: range = range(5, 61)) -> DataFrame:
+    """Recall and precision of the top of the ranking, for each capacity in percent.
+
+    The lists are read from the counts per score. Only rows whose score a list cuts through are ranked one by one.
+    """
+    ends = {end.capacity_percent: end for end in collect_bounded(_list_ends(scored, percents), "the capacity curve")}
+    cuts = {(end.risk_score, end.taken) for end in ends.values() if end.taken < end.tied}
+    among_tied = {}
+    if cuts:
+        scores, places = map(set, zip(*cuts))
+        tied = scored.where(one_of("risk_score", scores)).selectExpr("risk_score", *tie_break, "1 AS n", "positive")
+        ranked = running_totals(derive(tied, tp="int(positive)"), ["risk_score"], tie_break, ["n", "tp"])
+        at_cuts = collect_bounded(ranked.where(one_of("cum_n", places)), "the capacity curve")
+        among_tied = {(row.risk_score, row.cum_n): row.cum_tp for row in at_cuts if (row.risk_score, row.cum_n) in cuts}
+
+    lists = {p: (end.n_flagged, end.tp + among_tied.get((end.risk_score, end.taken), 0)) for p, end in ends.items()}
+    positives = next(iter(ends.values())).total_positives if ends else scored.where("positive").count()
+    points = [(percent, *lists.get(percent, (0, 0))) for percent in percents]
+    return derive(
+        local_frame(scored.sparkSession, points, "capacity_percent int, n_flagged bigint, tp bigint"),
+        recall=f"try_divide(tp, {positives}L)",
+        flag_precision="try_divide(tp, n_flagged)",
     )
 
 

@@ -1,13 +1,15 @@
 """Whether a rival model may be registered, and whether it may go to release review."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from staycourse.evaluation.curves import ROC_AUC, curve_of_counts, score_counts
 from staycourse.fairness.groups import attribute_summary, gate, group_rates
 from staycourse.fairness.mitigation import fit_thresholds
-from staycourse.functions.sql import literal, literals, lookup, share
+from staycourse.functions.sql import literal, lookup, share
 from staycourse.monitoring.batches import batch_counts, counts_to_date
 from staycourse.monitoring.drift import BATCH, batches_of
+from staycourse.operators.cumulative import running_totals
 from staycourse.operators.frames import derive, stack, summarise
 from staycourse.policy import CAPACITY
 from staycourse.runtime import concurrently
@@ -33,15 +35,27 @@ def decide(comparison: DataFrame) -> DataFrame:
     )
 
 
-def _curves_to_date(outcomes: DataFrame) -> DataFrame:
-    """Both models' curves over all batches up to each one, built from per-batch counts."""
+def _curves_to_date(outcomes: DataFrame, batches: Sequence[str]) -> DataFrame:
+    """Both models' score curves, sorted once. Counts number ``i`` are those of all batches up to ``batches[i]``."""
     scores = {"champion": ["risk_score"], "challenger": ["challenger_score"]}
-    counts = score_counts(stack(outcomes, [BATCH, "positive"], "role", ["risk_score"], scores), ["role", BATCH])
-    batches = f"array({literals(batches_of(outcomes) or [''])})"
-    from_own_on = f"slice({batches}, array_position({batches}, {BATCH}), size({batches}))"
-    carried = derive(counts, **{BATCH: f"explode({from_own_on})"})
-    to_date = summarise(carried, ["role", BATCH, "risk_score"], learners="sum(learners)", positives="sum(positives)")
-    return curve_of_counts(to_date, ["role", BATCH])
+    counts = {}
+    for number, batch in enumerate(batches):
+        counts[f"positives_{number}"] = f"count_if({BATCH} <= {literal(batch)} AND positive)"
+        counts[f"negatives_{number}"] = f"count_if({BATCH} <= {literal(batch)} AND NOT positive)"
+    both = stack(outcomes, [BATCH, "positive"], "role", ["risk_score"], scores)
+    return running_totals(summarise(both, ["role", "risk_score"], **counts), ["role"], ["risk_score"], list(counts))
+
+
+def _quality_to_date(curves: DataFrame, batches: Sequence[str], cut: str) -> DataFrame:
+    """Each model's AUC and its recall from the threshold ``cut``, after every batch."""
+    measures = {}
+    for number in range(len(batches)):
+        positives, negatives = f"positives_{number}", f"negatives_{number}"
+        wins = f"sum({positives} * (cum_{negatives} - {negatives} / 2))"
+        measures[f"auc_{number}"] = f"try_divide({wins}, double(sum({positives})) * sum({negatives}))"
+        measures[f"recall_{number}"] = share(f"sum(if(risk_score >= {cut}, {positives}, 0))", f"sum({positives})")
+    figures = {batch: [f"auc_{number}", f"recall_{number}"] for number, batch in enumerate(batches)}
+    return stack(summarise(curves, ["role"], **measures), ["role"], BATCH, ["auc", "recall"], figures)
 
 
 def review_challenger(
@@ -52,21 +66,18 @@ def review_challenger(
     def as_challenger(scored: DataFrame) -> DataFrame:
         return derive(scored.where("challenger_score IS NOT NULL"), risk_score="challenger_score")
 
+    compared = outcomes.where("challenger_score IS NOT NULL")
+    batches = batches_of(compared) or [""]
     fitted = concurrently(
         outcomes.sparkSession,
         {
             "thresholds": lambda: fit_thresholds(as_challenger(training), capacity),
-            "curves": lambda: _curves_to_date(outcomes.where("challenger_score IS NOT NULL")),
+            "curves": lambda: _curves_to_date(compared, batches),
         },
     )
     thresholds = fitted["thresholds"]
     cut = lookup("role", {"champion": champion_threshold, "challenger": thresholds.single})
-    quality = summarise(
-        fitted["curves"],
-        ["role", BATCH],
-        auc=ROC_AUC,
-        recall=share(f"sum(if(risk_score >= {cut}, positives, 0))", "sum(positives)"),
-    )
+    quality = _quality_to_date(fitted["curves"], batches, cut)
     side_by_side = {
         f"{role}_{figure}": f"max(if(role = {literal(role)}, {figure}, NULL))"
         for figure in ("auc", "recall")

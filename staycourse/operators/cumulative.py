@@ -2,38 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.functions.sql import over
+from staycourse.functions.sql import literal, literals, over
 from staycourse.operators.frames import derive, summarise
-from staycourse.runtime import materialize
+from staycourse.runtime import materialize, observed
 
+_SAMPLES_PER_SLICE = 400
+_MAX_SAMPLES = 1_000_000
 
-def _sort_key(key: str) -> Column:
+
+def _rising(key: str) -> str:
     name, _, direction = key.partition(" ")
-    return F.desc(name) if direction == "DESC" else F.asc(name)
+    return f"-{name}" if direction == "DESC" else name
+
+
+def with_slices(stored: DataFrame, keys: Sequence[str], slices: int, rows: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``keys`` from 0 and gives each of ``slices`` about as many of the ``rows``.
+
+    The bounds come from a sample, which affects only the balance. They are fixed in the plan, so every reader and
+    every retried task puts a row in the same slice.
+    """
+    key = f"struct({', '.join(f'{sql} AS key_{number}' for number, sql in enumerate(keys))})"
+    fraction = min(1.0, min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES) / rows)
+    sample = stored.selectExpr(f"{key} AS key").sample(fraction=fraction, seed=0)
+    spaced = f"transform(sequence(1L, {slices - 1}), step -> get(keys, int(step * size(keys) DIV {slices})))"
+    found = summarise(sample, [], keys="sort_array(collect_list(key))").selectExpr(f"to_json({spaced})").first()[0]
+    bounds = f"from_json({literal(found)}, {literal(f'array<{sample.dtypes[0][1]}>')})"
+    strides = literals(1 << bit for bit in reversed(range((slices - 1).bit_length())))
+    bisect = f"(passed, stride) -> if(get({bounds}, passed + stride - 1) <= {key}, passed + stride, passed)"
+    return derive(stored, _slice=f"aggregate(array({strides}), 0, {bisect})")
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Add ``cum_<measure>``, the sum up to and including the row, and ``total_<measure>`` for its group.
 
-    ``order`` holds column names, optionally followed by ``DESC``, that identify a row within its group.
+    ``order`` holds column names that identify a row within its group; a numeric one may be followed by ``DESC``.
 
-    Rows are cut into ranges of equal size over group and order, so a huge group spans many slices. Each
-    slice is summed on its own and then lifted by the sums of the slices before it. The slices are written
-    out first because range bounds are sampled, and both readers must see the same ones.
+    Rows are cut into slices of equal size over group and order, so a huge group spans many. One shuffle takes each
+    slice to a task of its own, where it is summed and then lifted by the sums of the slices before it.
     """
-    ranged = df.repartitionByRange(*map(_sort_key, [*by, *order]))
-    sliced = materialize(derive(ranged, _slice="spark_partition_id()", _everything="true"))
+    counted, seen = observed(df, rows="count(1)")
+    stored, rising = materialize(counted), list(map(_rising, order))
+    slices = stored.rdd.getNumPartitions() if seen.get["rows"] else 1
+    sliced = with_slices(stored, [*by, *rising], slices, seen.get["rows"]) if slices > 1 else derive(stored, _slice="0")
+    # The optimiser would drop a constant from a window's partitioning, and then warn that it has none.
+    sliced = derive(sliced, _everything="spark_partition_id() >= 0") if not by else sliced
     group = by or ["_everything"]
     part = ["_slice", *group]
 
-    inner = {f"cum_{m}": f"sum({m}) {over(part, order, running=True)}" for m in measures}
+    inner = {f"cum_{m}": f"sum({m}) {over(part, rising, running=True)}" for m in measures}
     inner |= {f"total_{m}": f"sum({m}) {over(part)}" for m in measures}
-    summed = derive(sliced, **inner)
-    if len(sliced.inputFiles()) <= 1:
-        return summed.drop("_slice", "_everything")
+    if slices == 1:
+        return derive(sliced, **inner).drop("_slice", "_everything")
+    summed = derive(sliced.repartitionById(slices, "_slice"), **inner)
 
     lifts = summarise(sliced, part, **{m: f"sum({m})" for m in measures}).selectExpr(
         *(f"{column} AS _of_{column}" for column in part),

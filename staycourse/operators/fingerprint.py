@@ -11,17 +11,18 @@ from staycourse.operators.frames import summarise, union_all
 _LANE_BITS = 16
 
 
-def fingerprint_sql(columns: Sequence[str]) -> str:
-    """An aggregate that gives 64 hex digits for a bag of rows.
+def fingerprint_sql(columns: Sequence[str], among: str = "true") -> str:
+    """An aggregate that gives 64 hex digits for the bag of the rows that meet ``among``.
 
     Row hashes are added and not XORed, so pairs of equal rows don't cancel. They are added in 16-bit lanes,
     which overflow only past 10^14 rows.
     """
+    counted = f"if({among}, {row_hash(columns)}, NULL)"
     lanes = ", ".join(
-        f"string(sum(shiftrightunsigned({row_hash(columns)}, {shift}) & {2**_LANE_BITS - 1}))"
+        f"string(sum(shiftrightunsigned({counted}, {shift}) & {2**_LANE_BITS - 1}))"
         for shift in range(0, 64, _LANE_BITS)
     )
-    return f"sha2(concat_ws(':', {literal(','.join(columns))}, string(count(1)), {lanes}), 256)"
+    return f"sha2(concat_ws(':', {literal(','.join(columns))}, string(count_if({among})), {lanes}), 256)"
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from staycourse.functions.sql import literal, over
 from staycourse.operators.frames import derive, stack, summarise, union_all
 
 
-def collapse_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def collapse_keys(df: DataFrame, key: Sequence[str], **measures: str) -> DataFrame:
     """One row per key. ``consistent`` says whether all its rows are equal; only then are the values theirs.
 
     Rows are compared by their hash. Every aggregate then has a fixed size and combines before the shuffle,
@@ -17,7 +17,8 @@ def collapse_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     values = [column for column in df.columns if column not in key]
     hashed = derive(df, _content=row_hash(values))
-    return summarise(hashed, key, consistent="min(_content) = max(_content)", **{c: f"first({c})" for c in values})
+    firsts = {column: f"first({column})" for column in values}
+    return summarise(hashed, key, consistent="min(_content) = max(_content)", **firsts, **measures)
 
 
 def with_group_size(df: DataFrame, key: str, row_id: str, name: str) -> DataFrame:
@@ -60,8 +61,9 @@ def join_cardinality(base: DataFrame, others: Mapping[str, DataFrame], key: Sequ
 def unique_by(df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """``df`` unchanged, except that computing it fails on a repeated key.
 
-    Placed before a join on the same key, the check rides on that join's shuffle and sort.
+    Placed before a join on the same key, the check rides on that join's shuffle. Copies are counted before it.
     """
     complaint = literal(f"{name} has a repeated key, so joining it would multiply rows")
-    counted = derive(df, _copies=f"count(*) {over(key)}")
-    return counted.where(f"assert_true(_copies = 1, {complaint}) IS NULL").drop("_copies")
+    values = {column: f"first({column})" for column in df.columns if column not in key}
+    counted = summarise(df, key, _copies="count(*)", **values)
+    return counted.where(f"assert_true(_copies = 1, {complaint}) IS NULL").select(*df.columns)

@@ -8,15 +8,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staycourse.errors import StaycourseError, TooLarge
+from staycourse.sources.files import Files
 
 MAX_COLLECTED_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 12
-_MIN_ROWS_PER_ITERATION_TASK = 50_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -47,24 +48,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared scratch space, where it outlives any executor."""
+    """Compute ``df`` once into shared scratch space, where it outlives any executor until the application ends."""
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     df.write.parquet(path)
+    Files(spark, path).remove_at_exit(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def observed(df: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """``df``, and aggregates over its rows that are taken while an action reads them anyway."""
+    observation = Observation()
+    return df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())), observation
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that has too few splits for the work that follows."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
-def for_iteration(stored: DataFrame, rows: int) -> DataFrame:
-    """Merge splits that are too small to be worth a task in each pass of an iterative fit."""
-    return stored.coalesce(1 + rows // _MIN_ROWS_PER_ITERATION_TASK)
-
-
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a summary or a model; fails, and never truncates, if there are more than ``limit``."""
     rows = df.take(limit + 1)
@@ -86,10 +89,9 @@ def frame_of_records(spark: SparkSession, records: Iterable[Mapping], schema: st
     return local_frame(spark, ([record[name] for name in struct.names] for record in records), struct)
 
 
-def snapshot(summary: DataFrame, limit: int = 20_000) -> DataFrame:
-    """Compute a summary once for several readers: in memory up to ``limit`` rows, else in scratch space."""
-    rows = summary.take(limit + 1)
-    return materialize(summary) if len(rows) > limit else local_frame(summary.sparkSession, rows, summary.schema)
+def snapshot(summary: DataFrame) -> DataFrame:
+    """Compute a summary, whose size doesn't follow the number of learners, once for several readers."""
+    return local_frame(summary.sparkSession, collect_bounded(summary, "a summary"), summary.schema)
 
 
 def concurrently(spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]) -> dict:

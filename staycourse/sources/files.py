@@ -1,4 +1,4 @@
-"""Small files and folders on whatever file system Spark is set up for. Nothing here deletes."""
+"""Small files and folders on whatever file system Spark is set up for."""
 
 import json
 import re
@@ -31,6 +31,15 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, own_folder: str) -> None:
+        """Delete a folder that the caller has itself just made."""
+        if self.exists(own_folder) and not self._system.delete(self._path(own_folder), True):
+            raise OSError(f"could not delete {own_folder}")
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """As `remove`, once the application ends."""
+        self._system.deleteOnExit(self._path(own_folder))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -1,3 +1,6 @@
+import random
+from fractions import Fraction
+
 import pytest
 
 from staycourse.evaluation.bands import calibration, risk_bands
@@ -35,6 +38,15 @@ def test_equal_scores_form_one_band_and_lists_round_half_to_even(spark):
     assert score_stability(tied, ScoreBaseline.fit(tied)).first().psi == 0
 
 
+def test_the_capacity_curve_equals_a_ranking_of_all_rows(sliced_spark):
+    chance = random.Random(2)
+    rows = [(n, "p", chance.choice([0.5, round(chance.random(), 2)]), chance.random() < 0.4) for n in range(250)]
+    outcomes = [row[3] for row in sorted(rows, key=lambda row: (-row[2], row[0]))]
+    sizes = {percent: round(Fraction(percent * len(rows), 100)) for percent in range(5, 61)}
+    found = capacity_curve(local_frame(sliced_spark, rows, SCORED), ["id"]).collect()
+    assert [row[:3] for row in found] == [(percent, size, sum(outcomes[:size])) for percent, size in sizes.items()]
+
+
 def test_a_shift_is_measured_in_standard_deviations_and_no_values_give_no_score(sliced_spark):
     rows = [("a", float(n), 1.0) for n in range(7)] + [("b", n + 3.0, None) for n in range(7)]
     table = local_frame(sliced_spark, rows, "code_presentation string, x double, y double")

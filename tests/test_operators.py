@@ -12,7 +12,7 @@ from staycourse.operators.fingerprint import fingerprints
 from staycourse.operators.keys import collapse_keys, unique_by, with_group_size
 from staycourse.operators.profiling import profile_columns
 from staycourse.operators.quantiles import distribution, quantile_grid
-from staycourse.runtime import collect_bounded, local_frame, scratch_path, snapshot
+from staycourse.runtime import collect_bounded, local_frame, scratch_path
 from tests.support import assert_same_rows
 
 
@@ -38,12 +38,20 @@ def test_running_totals_continue_across_slices(sliced_spark, skewed, by):
     assert_same_rows(found.select("id", "cum_id", "total_id").collect(), expected)
 
 
-def test_a_group_of_tied_rows_is_split_evenly(sliced_spark):
-    tied = sliced_spark.range(8_000).selectExpr("'hot' AS g", "0.5D AS x", "id")
-    ranked = with_position(tied, ["g"], ["x", "id"])
-    slices = sliced_spark.read.parquet(*ranked.inputFiles()).groupBy("_slice").count().collect()
-    assert len(slices) == 4 and max(row["count"] for row in slices) < 3_000
-    assert ranked.where("position != id + 1 OR group_size != 8000").isEmpty()
+def test_a_group_of_tied_rows_is_split_evenly_by_one_shuffle(sliced_spark, capsys):
+    tied = sliced_spark.range(0, 60_000, 1, 30).selectExpr("'hot' AS g", "0.5D AS x", "id * 7919 % 60000 AS id")
+    sliced_spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        ranked = with_position(tied, ["g"], ["x", "id"])
+    finally:
+        sliced_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    ranked.explain()
+    rows = ranked.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    shares = rows["task"].value_counts()
+    assert len(shares) == 30 and shares.max() < 1.25 * 2_000
+    assert (rows["position"] == rows["id"] + 1).all() and set(rows["group_size"]) == {60_000}
+    # Whatever stands under the broadcast moves only a few sums per slice.
+    assert capsys.readouterr().out.partition("BroadcastExchange")[0].count("Exchange") == 1
 
 
 @pytest.mark.parametrize("steps, of", [(range(11), 10), (range(200, 801, 7), 1000)])
@@ -126,10 +134,10 @@ def test_checks_count_violations_and_respect_allowances(spark):
     assert_same_rows(checks.run_checks(table, suite).collect(), expected)
 
 
-def test_bounds_fail_or_fall_back_but_never_truncate(spark):
+def test_bounds_fail_and_never_truncate(spark):
     with pytest.raises(TooLarge):
         collect_bounded(spark.range(11), "a range", limit=10)
-    assert snapshot(spark.range(11), limit=10).count() == 11
+    assert len(collect_bounded(spark.range(10), "a range", limit=10)) == 10
 
 
 def test_a_cluster_must_name_its_shared_folder():
