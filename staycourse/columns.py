@@ -9,9 +9,22 @@ REGISTRATION = (*COURSE_RUN, "id_student")
 REGISTRATION_JOIN = ("id_student", *COURSE_RUN)
 LEARNER_RUN = ("learner_key", *COURSE_RUN)
 
+# The day on which a presentation starts: 1 February for a year and B, 1 October for J, and null for any other code.
+RUN_START = (
+    r"if(code_presentation RLIKE '\\A[0-9]{4}[BJ]\\z',"
+    " make_date(int(left(code_presentation, 4)), if(endswith(code_presentation, 'B'), 2, 10), 1), NULL)"
+)
+
 # First and last day of each weekly click count; the fourth week runs to the end of the window.
 WEEKS = {"clicks_wk1": (0, 6), "clicks_wk2": (7, 13), "clicks_wk3": (14, 20), "clicks_wk4": (21, 29)}
 
+
+def week_lengths(window_days: int = WINDOW_DAYS) -> dict[str, int]:
+    """The days that each weekly count spans in a window of the given length."""
+    starts = [min(first, window_days) for first, _ in WEEKS.values()]
+    return {week: stop - start for week, start, stop in zip(WEEKS, starts, [*starts[1:], window_days])}
+
+
 REGISTRATION_FEATURES = ("num_of_prev_attempts", "studied_credits", "date_registration", "date_registration_missing")
 ASSESSMENT_FEATURES = ("n_due_by_30", "n_submitted_by_30", "n_banked_by_30", "submit_rate_by_30", "mean_score_by_30")
 CLICK_SUMS = ("clicks_pre_start", "clicks_0_29", *WEEKS)

@@ -2,50 +2,88 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.columns import REGISTRATION_JOIN, WINDOW_DAYS, WINDOW_FIGURES
-from staycourse.functions.sql import literal
-from staycourse.functions.text import matches
+from staycourse.columns import REGISTRATION_JOIN, RUN_START, WINDOW_DAYS, WINDOW_FIGURES
+from staycourse.functions.sql import literal, one_of
+from staycourse.operators.fingerprint import fingerprint_sql
+from staycourse.operators.frames import derive, summarise
 from staycourse.preparation.clicks import click_partials, merge_partials, window_figures
-from staycourse.sources.tables import AppendTable, KeyedTable
+from staycourse.runtime import collect_bounded, materialize
+from staycourse.sources.tables import KeyedTable
+
+MAX_PARTS = 8
 
 _SECONDS_PER_DAY = 86_400
-_START = "make_date(int(left(code_presentation, 4)), if(endswith(code_presentation, 'B'), 2, 10), 1)"
 
 # True for a click that was loaded, by its UTC date, after the day-30 build of its presentation.
-LOADED_LATE = (
-    f"if({matches('code_presentation', '[0-9]{4}[BJ]')},"
-    f" unix_seconds(loaded_at) >= (unix_date({_START}) + {WINDOW_DAYS + 1}L) * {_SECONDS_PER_DAY}, false)"
-)
+LOADED_LATE = f"unix_seconds(loaded_at) >= (unix_date({RUN_START}) + {WINDOW_DAYS + 1}L) * {_SECONDS_PER_DAY}"
 
 
 class EarlyWindowStore:
-    """The figures per registration, and beside them the mergeable partials of every load.
+    """The figures per registration, and beside them the mergeable partials from which they follow.
 
-    A load rewrites only the registrations that it touches, and is applied at most once under its name.
+    A load rewrites only the registrations that it touches, and is applied at most once under its name. It reads at most
+    ``max_parts`` parts, however many loads came before. The store's one ``writer`` spares itself listing them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.partials = AppendTable(spark, f"{folder}/partials")
-        self.figures = KeyedTable(spark, f"{folder}/figures", REGISTRATION_JOIN)
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = MAX_PARTS, *, writer: bool = False):
+        self.partials = KeyedTable(spark, f"{folder}/partials", (*REGISTRATION_JOIN, "site_block"), writer=writer)
+        self.figures = KeyedTable(spark, f"{folder}/figures", REGISTRATION_JOIN, writer=writer)
+        self._max_parts = max_parts
 
     def apply(self, clicks: DataFrame, load: str) -> None:
-        if load in self.figures.labels():
-            return
-        self.partials.append(click_partials(clicks).sortWithinPartitions("code_presentation"), load)
-        partials = self.partials.read_load(load)
-        if len(self.partials.labels()) > 1:
-            partials = merge_partials(self._history_of(partials))
-        self.figures.upsert(window_figures(partials), load)
-
-    def _history_of(self, touched: DataFrame) -> DataFrame:
+        self._update_figures()
+        if not (loads := self.partials.loads()):
+            self._start_over(clicks, load)
+        elif load not in loads:
+            arrived = materialize(click_partials(clicks))
+            merged = merge_partials(arrived.unionByName(self._stored_for(arrived)))
+            self.partials.upsert(merged.sortWithinPartitions("code_presentation"), load)
+            self._update_figures()
+        for table in (self.partials, self.figures):
+            table.compact(self._max_parts, ["code_presentation"])
+
+    def _start_over(self, clicks: DataFrame, load: str) -> None:
+        self.partials.start_over(click_partials(clicks).sortWithinPartitions("code_presentation"), load)
+        self._update_figures()
+
+    def _update_figures(self) -> None:
+        """Bring the figures level with the partials, which they trail by one load after a stop."""
+        if (loads := self.partials.loads()) != self.figures.loads():
+            write = self.figures.start_over if len(loads) == 1 else self.figures.upsert
+            write(window_figures(self.partials.read_load(loads[-1])), loads[-1])
+
+    def _stored_for(self, arrived: DataFrame) -> DataFrame:
         # A load concerns the few presentations in their first weeks; Parquet statistics skip all others.
-        first, last = touched.selectExpr("min(code_presentation)", "max(code_presentation)").first()
-        nearby = self.partials.read().where(f"code_presentation BETWEEN {literal(first)} AND {literal(last)}")
-        return nearby.join(touched, list(REGISTRATION_JOIN), "left_semi")
+        touched = collect_bounded(arrived.select("code_presentation").distinct(), "the list of presentations")
+        nearby = self.partials.read().where(one_of("code_presentation", [row[0] for row in touched]))
+        return nearby.join(arrived, list(REGISTRATION_JOIN), "left_semi")
+
+    def catch_up(self, log: DataFrame) -> None:
+        """Bring the store in line with a whole click log: first the day-30 build, then the rows that came late.
+
+        Loads are named by the content that the store has once they are in. If the log has only gained late rows since,
+        just those are merged. If rows that were already applied have changed, the store is built anew.
+        """
+        self._update_figures()
+        loads = self.figures.loads()
+        through = int(loads[-1].split("_")[1]) if loads and loads[-1].startswith("late_") else None
+        late_at = f"if({LOADED_LATE}, unix_micros(loaded_at), NULL)"
+        early = derive(log.where(f"date_click < {WINDOW_DAYS}"), late_at=late_at)
+        on_time = "late_at IS NULL"
+        subsets = {"on_time": on_time, "applied": f"{on_time} OR late_at <= {literal(through)}", "whole": "true"}
+        prints = {name: fingerprint_sql(log.columns, rows) for name, rows in subsets.items()}
+        content = summarise(early, [], latest="max(late_at)", **prints).first()
+
+        if loads[:1] != [f"day-30_{content.on_time}"] or not loads[-1].endswith(content.applied):
+            self._start_over(early.where(on_time), f"day-30_{content.on_time}")
+            through = None
+        if not self.figures.loads()[-1].endswith(content.whole):
+            unseen = "late_at IS NOT NULL" if through is None else f"late_at > {through}"
+            self.apply(early.where(unseen), f"late_{content.latest}_{content.whole}")
 
     def read(self) -> DataFrame:
         return self.figures.read()
 
-    def changes_after(self, load: str) -> DataFrame:
-        """The whole table, with what the loads after ``load`` did to each registration."""
-        return self.figures.read_with_actions(load, WINDOW_FIGURES)
+    def changes(self) -> DataFrame:
+        """The whole table, with what the loads after the first did to each registration."""
+        return self.figures.read_with_actions(self.figures.loads()[0], WINDOW_FIGURES)

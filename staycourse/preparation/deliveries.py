@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import REGISTRATION, REGISTRATION_JOIN
 from staycourse.functions.sql import literal, literals
 from staycourse.functions.text import LONG_INTEGER, cell_text, csv_fields, matches
+from staycourse.operators.fingerprint import fingerprint_sql
 from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import concurrently, materialize
 from staycourse.sources.schemas import REGISTRATIONS, STUDENT_INFO, Source
@@ -16,6 +17,8 @@ from staycourse.sources.workspace import Workspace
 DELIVERABLE = (STUDENT_INFO, REGISTRATIONS)
 # A file has the first of these that applies to any of its lines.
 STATUSES = ("bad_header", "bad_row", "bad_number", "accepted")
+# Of the lines for one key, the greatest in these columns wins.
+PRECEDENCE = {"delivered_at": "timestamp", "file_id": "bigint", "line_no": "int"}
 REGISTRATION_DATES = ("date_registration", "date_unregistration")
 
 _BAD_HEADER, _BAD_ROW, _BAD_NUMBER, _ACCEPTED = range(len(STATUSES))
@@ -114,17 +117,24 @@ def ingest_deliveries(workspace: Workspace, deliveries: DataFrame) -> DataFrame:
     return ledger.read()
 
 
+def outranked(extract: DataFrame) -> DataFrame:
+    """The rows of an extract with a precedence that any delivered line beats."""
+    return derive(extract, **{column: f"{kind}(NULL)" for column, kind in PRECEDENCE.items()})
+
+
 class RegistrationBook:
     """The registration table, kept current from deliveries. The newest line wins, whenever it is applied."""
 
     def __init__(self, workspace: Workspace):
-        precedence = ("delivered_at", "file_id", "line_no")
-        self.table = KeyedTable(workspace.spark, workspace.path("interim/registrations"), REGISTRATION_JOIN, precedence)
+        self.table = KeyedTable(workspace.spark, workspace.path("interim/registrations"), REGISTRATION_JOIN, PRECEDENCE)
 
     def start(self, registrations: DataFrame) -> None:
-        """Store the cleaned extract, which any delivered line outranks."""
-        undated = derive(registrations, delivered_at="timestamp(NULL)", file_id="bigint(NULL)", line_no="int(NULL)")
-        self.table.upsert(undated, "extract")
+        """Store the cleaned extract. One with other content replaces the stored one; delivered lines stay."""
+        extract, loads = materialize(registrations), self.table.loads()
+        load = f"extract_{extract.selectExpr(fingerprint_sql(extract.columns)).first()[0]}"
+        if loads[:1] != [load]:
+            delivered = self.table.read().where("file_id IS NOT NULL") if loads else None
+            self.table.start_over(outranked(extract), load, delivered)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Update and insert by key. A file that is applied again only ties with itself."""
@@ -133,6 +143,6 @@ class RegistrationBook:
 
     def changes(self) -> DataFrame:
         """The whole table, with what the deliveries did to each registration of the extract."""
-        return self.table.read_with_actions("extract", REGISTRATION_DATES).selectExpr(
+        return self.table.read_with_actions(self.table.loads()[0], REGISTRATION_DATES).selectExpr(
             *REGISTRATIONS.columns, "file_id AS source_file_id", "merge_action"
         )

@@ -10,12 +10,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staycourse.operators.fingerprint import fingerprint_sql
 from staycourse.operators.frames import derive, summarise
+from staycourse.runtime import observed
 from staycourse.sources.files import Files
 
 MANIFEST = "_manifest.json"
@@ -36,8 +36,8 @@ class Part:
         """Write ``df`` to a new folder; ``tallies`` names conditions whose rows are counted on the way."""
         measures = {name: f"count_if({condition})" for name, condition in (tallies or {}).items()}
         measures |= {"rows": "count(1)", "fingerprint": fingerprint_sql(df.columns)}
-        observation = Observation()
-        df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())).write.parquet(path)
+        watched, observation = observed(df, **measures)
+        watched.write.parquet(path)
         seen = dict(observation.get)
         figures = {"rows": seen.pop("rows"), "fingerprint": seen.pop("fingerprint"), "tallies": seen}
         files.commit_json(f"{path}/{MANIFEST}", {**figures, "schema": df.schema.jsonValue()})
@@ -53,38 +53,67 @@ class Part:
 
 
 class Table:
-    """A table whose every write replaces the one before."""
+    """A table whose every write replaces the one before.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The table's one writer can pass ``writer=True``. It then lists the parts once, and remembers those that it adds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *, writer: bool = False):
         self.spark = spark
         self.folder = folder
         self._files = Files(spark, folder)
+        self._known = self._files.subfolders_with(folder, MANIFEST) if writer else None
 
     def _parts(self) -> list[str]:
-        return self._files.subfolders_with(self.folder, MANIFEST)
+        return self._files.subfolders_with(self.folder, MANIFEST) if self._known is None else self._known
+
+    def _open(self, part: str) -> Part:
+        return Part.open(f"{self.folder}/{part}", self._files)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.latest().schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return self.spark.read.schema(self._open(parts[-1]).schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+
+    def _add(self, df: DataFrame, label: str, tallies: Mapping[str, str] | None = None, suffix: str = "") -> Part:
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+        parts = self._parts()
+        name = f"{len(parts):09d}.{label}.{uuid.uuid4().hex[:8]}{suffix}"
+        part = Part.write(df, f"{self.folder}/{name}", self._files, tallies)
+        parts.append(name)
+        return part
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [part.split(".")[1] for part in self._parts()]
+        return list(map(_label_of, self._parts()))
 
     def write(self, df: DataFrame, label: str = "full", tallies: Mapping[str, str] | None = None) -> Part:
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-        name = f"{len(self._parts()):09d}.{label}.{uuid.uuid4().hex[:8]}"
-        return Part.write(df, f"{self.folder}/{name}", self._files, tallies)
+        return self._add(df, label, tallies)
 
     def latest(self) -> Part:
         if not (parts := self._parts()):
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return Part.open(f"{self.folder}/{parts[-1]}", self._files)
+        return self._open(parts[-1])
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of the last write under a label."""
+        return self._read([part for part in self._parts() if _label_of(part) == load][-1:])
 
     def read(self) -> DataFrame:
         return self.latest().read(self.spark)
 
 
+def _label_of(part: str) -> str:
+    return part.split(".")[1]
+
+
+def _first_replaced(part: str) -> int:
+    """A part stands for all parts from this number up to its own."""
+    number, _, _, *first = part.split(".")
+    return int(first[0] if first else number)
+
+
 class AppendTable(Table):
     """A table made of named loads, each of which is applied at most once."""
 
@@ -92,9 +121,6 @@ class AppendTable(Table):
         if load not in self.labels():
             self.write(df, load)
 
-    def read_load(self, load: str) -> DataFrame:
-        return self._read([self._parts()[self.labels().index(load)]])
-
     def read(self) -> DataFrame:
         return self._read(self._parts())
 
@@ -107,40 +133,68 @@ class KeyedTable(Table):
 
     _COMPACTED = "_compacted"
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], precedence: Sequence[str] = ()):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], precedence: Sequence[str] = (), writer: bool = False
+    ):
+        super().__init__(spark, folder, writer=writer)
         self.key = tuple(key)
         self._rank = f"struct({', '.join([*precedence, '_load'])})"
 
     def _winner(self, columns: Sequence[str], among: str = "true") -> str:
         return f"max_by(struct({', '.join(columns)}), if({among}, {self._rank}, NULL))"
 
-    def _history(self, before: int | None = None) -> DataFrame:
-        """Stored rows from the last compaction on, or from the last one that precedes load ``before``."""
-        starts = [number for number, label in enumerate(self.labels()[:before]) if label == self._COMPACTED]
-        return self._read(self._parts()[max(starts, default=0) :])
+    def _live(self, before: int | None = None) -> list[str]:
+        """The parts that no later one stands for, now or as it was ``before`` some part."""
+        parts, live = self._parts()[:before], []
+        while parts:
+            live.insert(0, parts[-1])
+            parts = parts[: _first_replaced(parts[-1])]
+        return live
 
-    def _current(self) -> DataFrame:
-        history = self._history()
+    def _winners(self, history: DataFrame) -> DataFrame:
         values = [column for column in history.columns if column not in self.key]
         return summarise(history, self.key, won=self._winner(values)).select(*self.key, "won.*").select(history.columns)
 
+    def loads(self) -> list[str]:
+        """The loads that the table is made of, oldest first."""
+        loaded = [part for part in self._parts() if _label_of(part) != self._COMPACTED]
+        start = max((place for place, part in enumerate(loaded) if _first_replaced(part) == 0), default=0)
+        return list(map(_label_of, loaded[start:]))
+
     def upsert(self, df: DataFrame, load: str) -> None:
         """Apply a load, unless one of that name has been applied before."""
-        if load not in (labels := self.labels()):
-            self.write(derive(df, _load=str(len(labels))), load)
-
-    def compact(self) -> None:
-        """Store the current rows as one part, so that readers can skip all earlier ones."""
-        self.write(self._current(), self._COMPACTED)
+        if load not in self.loads():
+            self.write(derive(df, _load=str(len(self._parts()))), load)
+
+    def start_over(self, df: DataFrame, load: str, carried: DataFrame | None = None) -> None:
+        """Make ``df`` the table's first load. Any ``carried`` rows count as applied just after it."""
+        number = len(self._parts())
+        rows = derive(df, _load=str(number))
+        if carried is not None:
+            rows = rows.unionByName(derive(carried, _load=str(number + 1)))
+        self._add(rows, load, suffix=".0")
+
+    def compact(self, beyond: int = 1, sort_by: Sequence[str] = ()) -> None:
+        """If there are more than ``beyond`` parts to read, merge the newest into one.
+
+        An older part joins only if it isn't much larger than those after it together, so a large table isn't written
+        again for every few small loads.
+        """
+        if len(live := self._live()) <= beyond:
+            return
+        sizes, first = [self._open(part).rows for part in live], len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = self._winners(self._read(live[first:])).sortWithinPartitions(*sort_by or self.key)
+        self._add(merged, self._COMPACTED, suffix=f".{_first_replaced(live[first])}")
 
     def read(self) -> DataFrame:
-        return self._current().drop("_load")
+        return self._winners(self._read(self._live())).drop("_load")
 
     def read_with_actions(self, after_load: str, compared: Sequence[str]) -> DataFrame:
         """The current rows, with a ``merge_action`` that says what the loads after ``after_load`` did."""
-        first = self.labels().index(after_load) + 1
-        history = self._history(before=first)
+        first = max(number for number, label in enumerate(self.labels(), start=1) if label == after_load)
+        history = self._read(sorted({*self._live(before=first), *self._live()}))
         columns = [column for column in history.columns if column != "_load"]
         values = [column for column in columns if column not in self.key]
         both = summarise(history, self.key, new=self._winner(values), old=self._winner(compared, f"_load < {first}"))

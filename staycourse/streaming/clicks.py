@@ -1,27 +1,20 @@
 """Keep each registration's first-month click figures current while the log streams in."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from staycourse.columns import WINDOW_DAYS
-from staycourse.preparation.click_store import EarlyWindowStore
+from staycourse.preparation.click_store import MAX_PARTS, EarlyWindowStore
 from staycourse.sources.schemas import CLICKS
 from staycourse.streaming.arrivals import Arrivals
 
 
-def track_early_window(arrivals: Arrivals, folder: str, compact_every: int = 50) -> StreamingQuery:
+def track_early_window(arrivals: Arrivals, folder: str, max_parts: int = MAX_PARTS) -> StreamingQuery:
     """Feed an `EarlyWindowStore` in ``folder``.
 
     There is no watermark, since a click counts however late it comes. The state would then never expire,
     which is why it lives in the store's tables and not in executor memory.
     """
-    store = EarlyWindowStore(arrivals.spark, folder)
-
-    def apply(clicks: DataFrame, load: str) -> None:
-        store.apply(clicks, load)
-        if len(store.partials.labels()) % compact_every == 0:
-            store.figures.compact()
-
+    store = EarlyWindowStore(arrivals.spark, folder, max_parts, writer=True)
     # A filter inside the batch function would no longer reach the file scan.
     early = arrivals.read(CLICKS).where(f"date_click < {WINDOW_DAYS}").drop("loaded_at")
-    return arrivals.drive(early, folder, apply)
+    return arrivals.drive(early, folder, store.apply)

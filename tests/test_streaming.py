@@ -44,7 +44,7 @@ def replay(spark, odd_dir, tmp_path):
 
 
 def test_early_window(spark, odd_dir, replay):
-    output = replay(CLICKS, lambda arrivals, folder: track_early_window(arrivals, folder, compact_every=2))
+    output = replay(CLICKS, lambda arrivals, folder: track_early_window(arrivals, folder, max_parts=1))
     assert_matches_sql(EarlyWindowStore(spark, output).read(), "aggregate_early_window", odd_dir)
 
 
