@@ -1,14 +1,14 @@
 """What the later jobs take over from the earlier ones."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from staycourse.columns import PROTECTED
+from staycourse.columns import PROTECTED, WINDOW_DAYS
 from staycourse.errors import BadData
 from staycourse.modelling.registry import ModelVersion
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS, with_folds
-from staycourse.preparation.lineage import Lineage
 from staycourse.preparation.publication import join_audit_attributes
 from staycourse.runtime import scratch_path
 from staycourse.sources.files import Files
@@ -16,42 +16,52 @@ from staycourse.sources.releases import Releases
 from staycourse.sources.tables import Part
 from staycourse.sources.workspace import Workspace
 
-_ATTRIBUTES = (*PROTECTED, "highest_education")
+ATTRIBUTES = (*PROTECTED, "highest_education")
 
 
 @dataclass(frozen=True)
 class ModellingData:
-    """The modelling frame, stored and tied to a fingerprint of its content."""
+    """The modelling frame, stored and tied to a fingerprint of its content and to any ``objections`` of the checks."""
 
     frame: DataFrame
     rows: int
     fingerprint: str
+    window_days: int = WINDOW_DAYS
+    objections: Sequence[str] = ()
 
     @classmethod
-    def of(cls, frame: DataFrame) -> "ModellingData":
+    def of(cls, frame: DataFrame, **origin: object) -> "ModellingData":
         spark = frame.sparkSession
         path = scratch_path(spark, "frame")
-        part = Part.write(frame, path, Files(spark, path))
-        return cls(part.read(spark), part.rows, part.fingerprint)
+        files = Files(spark, path)
+        part = Part.write(frame, path, files)
+        files.remove_at_exit(path)
+        return cls(part.read(spark), part.rows, part.fingerprint, **origin)
 
     @classmethod
-    def from_release(cls, workspace: Workspace) -> "ModellingData":
-        """From the published tables of the workspace's current release."""
+    def from_tables(cls, workspace: Workspace, tables: Mapping[str, Part], **origin: object) -> "ModellingData":
+        parts = {name: tables[name] for name in ("model_ready", "audit_attributes")}
         with workspace.stage("load") as stage:
-            if not (published := Releases(stage).current()):
-                raise FileNotFoundError(f"nothing has been published in {workspace.root}")
-            parts = {name: published[name] for name in ("model_ready", "audit_attributes")}
             for name, part in parts.items():
                 stage.record_part("read", name, part)
-        data = cls.of(join_audit_attributes(*(part.read(workspace.spark) for part in parts.values()), _ATTRIBUTES))
+        ready, audit = (part.read(workspace.spark) for part in parts.values())
+        data = cls.of(join_audit_attributes(ready, audit, ATTRIBUTES), **origin)
         if data.rows != parts["model_ready"].rows:
             raise BadData("joining the audit attributes changed the number of rows")
         return data
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, data_dir: str, salt: str) -> "ModellingData":
-        """What `from_release` would give once these sources were published, fingerprint included."""
-        return cls.of(Lineage(spark, data_dir).modelling_frame(salt, attributes=_ATTRIBUTES))
+    def from_release(cls, workspace: Workspace) -> "ModellingData":
+        """From the published tables of the workspace's current release."""
+        with workspace.stage("load") as stage:
+            releases = Releases(stage)
+        if not (published := releases.current()):
+            raise FileNotFoundError(f"nothing has been published in {workspace.root}")
+        return cls.from_tables(workspace, published, window_days=releases.window_days())
+
+    def origin(self) -> dict:
+        """What a model or a report says about the data behind it."""
+        return {"data_fingerprint": self.fingerprint, "window_days": self.window_days, "objections": self.objections}
 
     def as_seen_by(self, version: ModelVersion) -> tuple[DataFrame, DataFrame | None]:
         """The rows on which a model may be judged, and its training rows if it was fitted on this very data."""
@@ -64,7 +74,7 @@ class ModellingData:
 def validation_figures(workspace: Workspace, deployed: ModelVersion) -> dict | None:
     """What the training run measured for this very model, if its report is in the workspace."""
     metrics = workspace.read_report("metrics")
-    if not metrics or metrics["model"]["sha256"] != deployed.identity()["sha256"]:
+    if not metrics or metrics.get("model", {}).get("sha256") != deployed.identity()["sha256"]:
         return None
     return {
         "holdout": metrics["holdout"],

@@ -14,8 +14,8 @@ from staycourse.columns import REGISTRATION, REGISTRATION_JOIN, WINDOW_DAYS
 from staycourse.errors import BadData
 from staycourse.functions.sql import literal
 from staycourse.operators.checks import Check, run_checks
-from staycourse.operators.fingerprint import fingerprints
-from staycourse.operators.frames import union_all
+from staycourse.operators.fingerprint import fingerprint_sql, fingerprints
+from staycourse.operators.frames import summarise, union_all
 from staycourse.operators.keys import unique_by
 from staycourse.preparation import cleaning, integration
 from staycourse.preparation.clicks import early_window
@@ -23,7 +23,7 @@ from staycourse.preparation.privacy import MIN_CLASS_SIZE, identifying_columns,
 from staycourse.preparation.publication import published_tables
 from staycourse.preparation.representation import report_representation
 from staycourse.preparation.validation import integrated_suite, model_ready_suite, validation_summary
-from staycourse.runtime import concurrently, snapshot
+from staycourse.runtime import concurrently, materialize, observed, snapshot
 from staycourse.sources.readers import locate, read_source
 from staycourse.sources.releases import Releases
 from staycourse.sources.reports import records
@@ -80,12 +80,13 @@ def ingest(stage: Stage, data_dir: str, strict: bool = False) -> tuple[dict[str,
         return stage.write("quarantine/junk_rows", junk, {name: f"table_name = {literal(name)}" for name in raw})
 
     def write(source: Source) -> Part:
-        return stage.write(f"interim/typed/{source.name}", cleaning.typed_rows(raw[source.name], source))
+        columns, path = list(source.columns), locate(spark, data_dir, source)
+        scanned, seen = observed(raw[source.name], rows="count(1)", content_hash=fingerprint_sql(columns))
+        part = stage.write(f"interim/typed/{source.name}", cleaning.typed_rows(scanned, source))
+        stage.record("read", source.name, columns=columns, path=path, **seen.get)
+        return part
 
     junk, typed = _with_quarantine(stage, quarantine, {s.name: partial(write, s) for s in EXTRACTS}, strict)
-    for source in EXTRACTS:
-        rows = typed[source.name].rows + junk.tallies[source.name]
-        stage.record("read", source.name, columns=list(source.columns), rows=rows, path=locate(spark, data_dir, source))
     return typed, junk.tallies
 
 
@@ -105,9 +106,20 @@ def clean(stage: Stage, typed: Mapping[str, DataFrame], strict: bool = False) ->
     """Write the six cleaned tables and the label conflicts. Returns what became of every typed row."""
     spark = stage.workspace.spark
     reasons = {"conflicting_rows": cleaning.CONFLICT, "unknown_level_rows": cleaning.UNKNOWN_LEVEL}
+    typed_rows = {}
+
+    def judge(source: Source) -> DataFrame:
+        keys, seen = observed(cleaning.judged_keys(typed[source.name], source), rows="coalesce(sum(typed_rows), 0)")
+        stored = materialize(keys)
+        typed_rows[source.name] = seen.get["rows"]
+        return stored
+
+    judged = concurrently(spark, {source: partial(judge, source) for source in EXTRACTS})
+    cleaned = {source.name: cleaning.usable_rows(keys, source) for source, keys in judged.items()}
 
     def quarantine() -> Part:
-        rows = union_all(cleaning.quarantine_records(cleaning.unusable_rows(typed[s.name], s), s) for s in EXTRACTS)
+        faults = {source: cleaning.unusable_rows(typed[source.name], keys, source) for source, keys in judged.items()}
+        rows = union_all(cleaning.quarantine_records(rows, source) for source, rows in faults.items())
         tallies = {
             f"{name} {figure}": f"table_name = {literal(name)} AND reason = {literal(reason)}"
             for name in typed
@@ -115,24 +127,21 @@ def clean(stage: Stage, typed: Mapping[str, DataFrame], strict: bool = False) ->
         }
         return stage.write("quarantine/unusable_rows", rows, tallies)
 
-    def count() -> dict[str, int]:
-        sizes = union_all(table.selectExpr(f"{literal(name)} AS name", "count(*)") for name, table in typed.items())
-        return dict(sizes.collect())
+    def write(name: str) -> Part:
+        return stage.workspace.table(f"interim/cleaned/{name}").write(cleaned[name])
 
-    def write(source: Source) -> Part:
-        cleaned = cleaning.clean_rows(typed[source.name], source)
-        return stage.workspace.table(f"interim/cleaned/{source.name}").write(cleaned)
+    def conflicts() -> Part:
+        enrolled = integration.enrolments(cleaned[REGISTRATIONS.name], cleaned[STUDENT_INFO.name])
+        return quarantine_conflicts(stage, enrolled)
 
-    jobs = {"typed_rows": count, **{source.name: partial(write, source) for source in EXTRACTS}}
+    jobs = {"conflicts": conflicts, **{name: partial(write, name) for name in cleaned}}
     unusable, done = _with_quarantine(stage, quarantine, jobs, strict)
     accounts = []
-    for name, rows in done["typed_rows"].items():
+    for name in cleaned:
         set_aside = {figure: unusable.tallies[f"{name} {figure}"] for figure in reasons}
-        removed = {"exact_repeats": rows - done[name].rows - sum(set_aside.values()), **set_aside}
+        removed = {"exact_repeats": typed_rows[name] - done[name].rows - sum(set_aside.values()), **set_aside}
         stage.record_part("write", name, done[name], **removed)
-        accounts.append({"table_name": name, "rows_typed": rows, **removed, "rows_clean": done[name].rows})
-    registrations, info = (done[source.name].read(spark) for source in (REGISTRATIONS, STUDENT_INFO))
-    quarantine_conflicts(stage, integration.enrolments(registrations, info))
+        accounts.append({"table_name": name, "rows_typed": typed_rows[name], **removed, "rows_clean": done[name].rows})
     return accounts
 
 
@@ -142,18 +151,30 @@ def quarantine_conflicts(stage: Stage, enrolled: DataFrame) -> Part:
 
 
 def aggregate_clicks(stage: Stage, data_dir: str, window_days: int = WINDOW_DAYS) -> Part:
-    """Write the early-window table in key order, from the click log or else from a pre-aggregated file."""
+    """Write the early-window table in key order, from the click log or else from a pre-aggregated file.
+
+    The log is scanned once. The audit event counts all its rows, and hashes those from before the window's end.
+    """
     spark = stage.workspace.spark
     try:
         source, path = CLICKS, locate(spark, data_dir, CLICKS)
     except FileNotFoundError:
         source, path = EARLY_WINDOW, locate(spark, data_dir, EARLY_WINDOW)
     delivered = read_source(spark, data_dir, source, verify=True)
-    window = early_window(delivered, window_days) if source is CLICKS else delivered
+    needed = f"date_click < {window_days}" if source is CLICKS else "true"
+    # Parquet skips the later clicks and has its row count in the footers. CSV is parsed whole in any case.
+    is_csv = path.endswith(".csv")
+    rows = (delivered if is_csv else delivered.where(needed)).drop("loaded_at")
+    measures = {"rows": "count(1)", "content_hash": fingerprint_sql(rows.columns, needed)}
+    scanned, seen = observed(rows, **measures)
+    window = early_window(scanned, window_days) if source is CLICKS else materialize(scanned)
     write = partial(stage.write, "interim/early_window", window.orderBy(*REGISTRATION))
-    done = concurrently(spark, {"written": write, "scanned": delivered.count})
-    stage.record("read", source.name, columns=delivered.columns, rows=done["scanned"], path=path)
-    return done["written"]
+    done = concurrently(spark, {"written": write} | ({} if is_csv else {"rows": delivered.count}))
+    written = done.pop("written")
+    # Spark drops what it observed in a branch of the plan that turned out to be empty.
+    figures = seen.get if written.rows else summarise(rows, [], **measures).first().asDict()
+    stage.record("read", source.name, columns=delivered.columns, path=path, **figures | done)
+    return written
 
 
 def integrate(
@@ -166,50 +187,66 @@ def integrate(
     window_days: int = WINDOW_DAYS,
 ) -> Part:
     """Write the integrated table from cleaned ones, failing on a repeated key or a changed row count."""
-    enrolled = integration.enrolments(
-        unique_by(registrations, REGISTRATION_JOIN, REGISTRATIONS.name),
-        unique_by(info, REGISTRATION_JOIN, STUDENT_INFO.name),
-        window_days,
-    )
+    base, seen = observed(unique_by(registrations, REGISTRATION_JOIN, REGISTRATIONS.name), rows="count(1)")
+    enrolled = integration.enrolments(base, unique_by(info, REGISTRATION_JOIN, STUDENT_INFO.name), window_days)
     checked_window = unique_by(window, REGISTRATION_JOIN, "early_window")
     integrated = integration.integrate(enrolled, assessments, submissions, checked_window, window_days)
     tallies = {"population": "in_population = 1", "leavers": "left_by_day_30 = 1", "conflicts": "label_conflict = 1"}
-    jobs = {"written": partial(stage.write, "interim/integrated", integrated, tallies), "expected": registrations.count}
-    done = concurrently(stage.workspace.spark, jobs)
-    if done["written"].rows != done["expected"]:
-        raise BadData(f"integration turned {done['expected']} registrations into {done['written'].rows} rows")
-    return done["written"]
-
-
-def validate(
-    stage: Stage, suites: Mapping[str, tuple[DataFrame, Sequence[Check]]]
-) -> tuple[dict[str, DataFrame], dict]:
-    """Run every check of every suite and write the summary. Returns the results and that summary."""
-    runs = {name: partial(snapshot, run_checks(table, checks)) for name, (table, checks) in suites.items()}
-    results = concurrently(stage.workspace.spark, runs)
-    rows = {name: records(result) for name, result in results.items()}
+    written = stage.write("interim/integrated", integrated, tallies)
+    if written.rows != (expected := seen.get["rows"] if written.rows else registrations.count()):
+        raise BadData(f"integration turned {expected} registrations into {written.rows} rows")
+    return written
+
+
+def report_checks(stage: Stage, results: Mapping[str, tuple[DataFrame, DataFrame]]) -> dict:
+    """Write the results of each named table's checks, given beside the table, and return their summary."""
+    rows = {name: records(result) for name, (_, result) in results.items()}
     summary = validation_summary(rows)
     path = stage.workspace.write_report("validation", {**summary, "checks": rows})
-    for name, (table, _) in suites.items():
+    for name, (table, _) in results.items():
         stage.record("validate", name, columns=table.columns, path=path, details=summary["suites"][name])
-    return results, summary
+    return summary
+
+
+def validate(stage: Stage, name: str, table: DataFrame, suite: Sequence[Check]) -> DataFrame:
+    """Run every check of a suite, write the report, and return the results."""
+    results = snapshot(run_checks(table, suite))
+    report_checks(stage, {name: (table, results)})
+    return results
 
 
 def publish(
-    stage: Stage, tables: Mapping[str, DataFrame], integrated: Part, registrations: int, objections: Sequence[str] = ()
+    stage: Stage,
+    tables: Mapping[str, DataFrame],
+    integrated: Part,
+    registrations: int,
+    window_days: int = WINDOW_DAYS,
+    allowed_columns: Sequence[str] = (),
 ) -> Publication:
-    """Stage the tables and check the staged copy. All are promoted, or none if there is any objection."""
+    """Stage the tables and check the staged copy. All are promoted, or none if there is any objection.
+
+    A column of the integrated table that looks like a direct identifier is one, unless it is in ``allowed_columns``.
+    """
     spark, releases = stage.workspace.spark, Releases(stage)
-    candidate = releases.stage(tables)
+    source = integrated.read(spark)
+    checked = concurrently(
+        spark,
+        {
+            "integrated": lambda: snapshot(run_checks(source, integrated_suite(registrations, window_days))),
+            "exposed": partial(identifying_columns, source, allowed_columns),
+            "candidate": partial(releases.stage, tables),
+        },
+    )
+    candidate = checked["candidate"]
     ready = candidate.parts["model_ready"].read(spark)
-    suites = {
-        "integrated": (integrated.read(spark), integrated_suite(registrations)),
-        "model_ready": (ready, model_ready_suite(ready.columns, integrated.rows - integrated.tallies["leavers"])),
-    }
-    _, summary = validate(stage, suites)
-    objections = [*objections, *(check for suite in summary["suites"].values() for check in suite["failed"])]
-    parts = releases.set_aside(candidate, "refused", objections) if objections else releases.promote(candidate)
-    return Publication(parts, summary, objections)
+    suite = model_ready_suite(ready.columns, integrated.rows - integrated.tallies["leavers"], window_days)
+    results = {"integrated": (source, checked["integrated"]), "model_ready": (ready, run_checks(ready, suite))}
+    summary = report_checks(stage, results)
+    objections = [f"direct_identifier({column})" for column in checked["exposed"]]
+    objections += [check for suite in summary["suites"].values() for check in suite["failed"]]
+    if objections:
+        return Publication(releases.set_aside(candidate, "refused", objections), summary, objections)
+    return Publication(releases.promote(candidate, window_days), summary, objections)
 
 
 def report_privacy(stage: Stage, enrolled: DataFrame) -> DataFrame:
@@ -226,6 +263,7 @@ class PreparationRun:
 
     ``strict`` stops at unusable rows and doesn't go on without them. ``fail_on_flag`` makes a representation
     flag fail the run. ``window_days`` moves the day of the prediction; the columns keep their names.
+    ``allowed_columns`` have been reviewed, and don't refuse a release for looking like identifiers.
     """
 
     workspace: Workspace
@@ -234,6 +272,7 @@ class PreparationRun:
     strict: bool = False
     fail_on_flag: bool = False
     window_days: int = WINDOW_DAYS
+    allowed_columns: Sequence[str] = ()
 
     STAGES = ("ingest", "clean", "aggregate_clicks", "integrate", "publish", "report")
 
@@ -261,10 +300,9 @@ class PreparationRun:
     def publish(self) -> Publication:
         with self.workspace.stage("publish") as stage:
             part = stage.open("interim/integrated")
-            integrated = part.read(self.workspace.spark)
-            exposed = [f"direct_identifier({column})" for column in identifying_columns(integrated)]
+            tables = published_tables(part.read(self.workspace.spark), self.salt)
             registrations = self.workspace.table(f"interim/cleaned/{REGISTRATIONS.name}").latest().rows
-            return publish(stage, published_tables(integrated, self.salt), part, registrations, exposed)
+            return publish(stage, tables, part, registrations, self.window_days, self.allowed_columns)
 
     def report(self) -> None:
         with self.workspace.stage("report") as stage:
@@ -275,13 +313,14 @@ class PreparationRun:
             }
             concurrently(self.workspace.spark, reports)
 
-    def run(self) -> Publication:
+    def up_to_integration(self) -> None:
         def prepare_extracts() -> None:
             self.ingest()
             self.clean()
 
         concurrently(self.workspace.spark, {"extracts": prepare_extracts, "clicks": self.aggregate_clicks})
         self.integrate()
-        publication = self.publish()
-        self.report()
-        return publication
+
+    def run(self) -> Publication:
+        self.up_to_integration()
+        return concurrently(self.workspace.spark, {"published": self.publish, "reports": self.report})["published"]

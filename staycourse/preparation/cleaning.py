@@ -1,5 +1,7 @@
 """Typing and cleaning of the raw extracts. Nothing is imputed, and no row vanishes without a reason."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from staycourse.columns import COURSE_RUN, LEVELS, REGISTRATION
@@ -62,33 +64,38 @@ def junk_rows(raw: DataFrame, source: Source) -> DataFrame:
     return derive(raw.where(_is_junk(raw, source)), reason=literal(JUNK))
 
 
-def _repaired(rows: DataFrame) -> DataFrame:
+def repaired(rows: DataFrame) -> DataFrame:
     """The record system drops the percent sign of one deprivation band."""
     return derive(rows, imd_band="if(imd_band = '10-20', '10-20%', imd_band)") if "imd_band" in rows.columns else rows
 
 
-def _judged_keys(typed: DataFrame, source: Source) -> DataFrame:
-    """One row per key with its repaired values, and the ``reason`` why it can't be used, if any."""
-    keys = _repaired(collapse_keys(typed, source.key))
-    unknown = [f"NOT {one_of(column, levels)}" for column, levels in LEVELS.items() if column in typed.columns]
+def has_unknown_level(columns: Collection[str]) -> str:
+    """SQL that is true for a repaired row with a label outside its column's levels."""
+    return " OR ".join(f"NOT {one_of(name, levels)}" for name, levels in LEVELS.items() if name in columns) or "false"
+
+
+def judged_keys(typed: DataFrame, source: Source) -> DataFrame:
+    """One row per key with its repaired values, its ``typed_rows`` and the ``reason`` why it can't be used, if any."""
     reason = (
         f"CASE WHEN NOT consistent THEN {literal(CONFLICT)}"
-        f" WHEN {' OR '.join(unknown) or 'false'} THEN {literal(UNKNOWN_LEVEL)} END"
+        f" WHEN {has_unknown_level(typed.columns)} THEN {literal(UNKNOWN_LEVEL)} END"
     )
-    return derive(keys, reason=reason)
+    return derive(repaired(collapse_keys(typed, source.key, typed_rows="count(*)")), reason=reason)
+
+
+def usable_rows(judged: DataFrame, source: Source) -> DataFrame:
+    return judged.where("reason IS NULL").selectExpr(*source.columns)
 
 
 def clean_rows(typed: DataFrame, source: Source) -> DataFrame:
     """One row per key. Repeats collapse; keys with differing rows or an unknown level are left out."""
-    return _judged_keys(typed, source).where("reason IS NULL").selectExpr(*typed.columns)
+    return usable_rows(judged_keys(typed, source), source)
 
 
-def unusable_rows(typed: DataFrame, source: Source) -> DataFrame:
-    """The distinct rows that `clean_rows` leaves out, with their ``reason``."""
-    # Joining on the packed key shuffles both sides afresh, which lets adaptive execution split a hot key.
-    packed = f"struct({', '.join(source.key)}) AS packed_key"
-    faults = _judged_keys(typed, source).where("reason IS NOT NULL").selectExpr(packed, "reason")
-    return typed.selectExpr("*", packed).join(faults, "packed_key").drop("packed_key").distinct()
+def unusable_rows(typed: DataFrame, judged: DataFrame, source: Source) -> DataFrame:
+    """The distinct rows that `clean_rows` leaves out, with their ``reason`` from the stored `judged_keys`."""
+    faults = judged.where("reason IS NOT NULL").select(*source.key, "reason")
+    return typed.join(faults, list(source.key)).distinct()
 
 
 def quarantine_records(rows: DataFrame, source: Source) -> DataFrame:
@@ -109,5 +116,5 @@ def with_level_ranks(info: DataFrame) -> DataFrame:
 def unknown_labels(typed: DataFrame) -> DataFrame:
     """The labels that aren't among their column's levels even after repair, and how many rows carry each."""
     labels = {column: [column, f"NOT {one_of(column, levels)}"] for column, levels in LEVELS.items()}
-    unknown = stack(_repaired(typed), [], "column_name", ["label", "unknown"], labels).where("unknown")
+    unknown = stack(repaired(typed), [], "column_name", ["label", "unknown"], labels).where("unknown")
     return summarise(unknown, ["column_name", "label"], n_rows="count(*)")

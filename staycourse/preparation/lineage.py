@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import PROTECTED
+from staycourse.operators.keys import unique_by
 from staycourse.preparation import integration
 from staycourse.preparation.assessments import early_tasks, with_assessment_features
 from staycourse.preparation.cleaning import clean_rows, typed_rows
 from staycourse.preparation.clicks import early_window
 from staycourse.preparation.privacy import pseudonymise
 from staycourse.preparation.publication import as_modelling_frame
-from staycourse.runtime import snapshot
+from staycourse.runtime import materialize
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import ASSESSMENTS, CLICKS, REGISTRATIONS, STUDENT_INFO, SUBMISSIONS, Source
 
@@ -36,14 +37,16 @@ class Lineage:
         return early_window(self.raw(CLICKS))
 
     def enrolments(self) -> DataFrame:
-        return integration.enrolments(self.cleaned(REGISTRATIONS), self.cleaned(STUDENT_INFO))
+        """Computing them fails if joining the demographics would change the number of registrations."""
+        info = unique_by(self.cleaned(STUDENT_INFO), STUDENT_INFO.key, STUDENT_INFO.name)
+        return integration.enrolments(self.cleaned(REGISTRATIONS), info)
 
     def early_work(self) -> tuple[DataFrame, DataFrame]:
         """Cleaned assessments, and the cleaned submissions for the early ones.
 
         The assessment is part of a submission's key, so the later ones can go before cleaning shuffles them.
         """
-        assessments = snapshot(self.cleaned(ASSESSMENTS))
+        assessments = materialize(self.cleaned(ASSESSMENTS))
         early = self.typed(SUBMISSIONS).join(early_tasks(assessments), "id_assessment", "left_semi")
         return assessments, clean_rows(early, SUBMISSIONS)
 

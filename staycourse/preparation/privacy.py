@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from staycourse.functions.text import matches
 from staycourse.operators.frames import derive, stack, summarise, union_all
 
 SALT_VARIABLE = "STAYCOURSE_SALT_SECRET"
+NEXT_SALT_VARIABLE = "STAYCOURSE_NEXT_SALT_SECRET"
 MIN_SALT_LENGTH = 16
 KEY_DIGITS = 16
 MIN_CLASS_SIZE = 5
@@ -28,17 +29,17 @@ EMAIL_ADDRESS = r"[^@\s]@[^@\s]+\.[A-Za-z]{2}"
 PHONE_NUMBER = r"\+?[0-9][0-9\s().-]{8,}[0-9]"
 
 
-def configured_salt() -> str | None:
-    """The salt comes from the environment, because session settings are copied into Spark's event log."""
-    return os.environ.get(SALT_VARIABLE)
-
-
-def require_salt(salt: str | None) -> bytes:
+def require_salt(salt: str | None, where: str = "") -> bytes:
     if salt is None or len(salt) < MIN_SALT_LENGTH:
-        raise PrivacyViolation(f"a secret salt of at least {MIN_SALT_LENGTH} characters is required")
+        raise PrivacyViolation(f"a secret salt of at least {MIN_SALT_LENGTH} characters is required{where}")
     return salt.encode()
 
 
+def configured_salt(variable: str = SALT_VARIABLE) -> str:
+    """The salt has no default. It comes from the environment, as session settings are copied into Spark's event log."""
+    return require_salt(os.environ.get(variable), f" in {variable}").decode()
+
+
 def pseudonymise(df: DataFrame, salt: str | None) -> DataFrame:
     """Replace ``id_student`` by ``learner_key``, which is stable under one salt and unlinkable under another."""
     digest = hmac_sha256(df.sparkSession, "string(id_student)", require_salt(salt))
@@ -49,32 +50,47 @@ def _identifying_name(column: str) -> bool:
     return re.search(f"(?:^|_)(?:{'|'.join(IDENTIFYING_WORDS)})(?:_|$)", column, re.IGNORECASE) is not None
 
 
-def scan_identifiers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column, whether its name or any of its values looks like a direct identifier. No value is shown."""
+def _findings(column: str, kind: str, allowed: Collection[str]) -> list[str]:
+    """SQL for whether a column's name is identifying, and aggregates that count its e-mail and phone cells."""
+    if column in allowed:
+        return ["false", "0L", "0L"]
+    cell = f"`{column}`"
+    emails = f"count_if(contains({cell}, '@') AND {cell} RLIKE {literal(EMAIL_ADDRESS)})"
+    phones = f"count_if({cell} < ':' AND octet_length({cell}) >= 10 AND {matches(cell, PHONE_NUMBER)})"
+    return [literal(_identifying_name(column)), *((emails, phones) if kind == "string" else ("0L", "0L"))]
 
-    def findings(column: str, kind: str) -> list[str]:
-        cell = f"`{column}`"
-        emails = f"count_if(contains({cell}, '@') AND {cell} RLIKE {literal(EMAIL_ADDRESS)})"
-        phones = f"count_if({cell} < ':' AND octet_length({cell}) >= 10 AND {matches(cell, PHONE_NUMBER)})"
-        return [literal(_identifying_name(column)), *((emails, phones) if kind == "string" else ("0L", "0L"))]
 
+def scan_identifiers(tables: Mapping[str, DataFrame], allowed: Collection[str] = ()) -> DataFrame:
+    """Per column, whether its name or any of its values looks like a direct identifier. No value is shown.
+
+    Columns that have been reviewed and are ``allowed`` are never flagged.
+    """
     figures = ["name_hit", "email_cells", "phone_cells"]
     scans = (
         stack(
             table,
-            [f"{literal(name)} AS table_name"],
+            [f"{literal(name)} AS table_name", "count(*) AS _rows"],
             "column_name",
             figures,
-            {column: findings(column, kind) for column, kind in table.dtypes},
+            {column: _findings(column, kind, allowed) for column, kind in table.dtypes},
         )
         for name, table in tables.items()
     )
-    return derive(union_all(scans), flagged="name_hit OR email_cells > 0 OR phone_cells > 0")
+    return derive(union_all(scans).drop("_rows"), flagged="name_hit OR email_cells > 0 OR phone_cells > 0")
+
+
+def identifiers_by_group(table: DataFrame, by: Sequence[str], allowed: Collection[str] = ()) -> DataFrame:
+    """For each group of rows, the ``pii_columns`` that `scan_identifiers` would flag in it, in text order."""
+    named = []
+    for column, kind in sorted(table.dtypes):
+        by_name, emails, phones = _findings(column, kind, allowed)
+        named.append(f"if({by_name} OR {emails} + {phones} > 0, {literal(column)}, NULL)")
+    return summarise(table, by, pii_columns=f"array_compact(array({', '.join(named)}))")
 
 
-def identifying_columns(table: DataFrame) -> list[str]:
+def identifying_columns(table: DataFrame, allowed: Collection[str] = ()) -> list[str]:
     """The columns that `scan_identifiers` flags."""
-    return sorted(row.column_name for row in scan_identifiers({"table": table}).collect() if row.flagged)
+    return identifiers_by_group(table, [], allowed).first().pii_columns
 
 
 def k_anonymity(

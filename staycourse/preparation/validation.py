@@ -2,30 +2,42 @@
 
 from collections.abc import Mapping, Sequence
 
-from staycourse.columns import CLICK_SUMS, COURSE_RUN, LABELS, LEARNER_RUN, LEVELS, REGISTRATION, WITHDRAWAL
+from staycourse.columns import (
+    CLICK_SUMS,
+    COURSE_RUN,
+    LABELS,
+    LEARNER_RUN,
+    LEVELS,
+    REGISTRATION,
+    WINDOW_DAYS,
+    WITHDRAWAL,
+)
 from staycourse.operators import checks
 from staycourse.operators.checks import Check
 from staycourse.preparation.privacy import KEY_DIGITS
 from staycourse.preparation.publication import MODEL_READY_COLUMNS
 
-# Least and greatest plausible value of the bounded features. Scoring requests are held to the same ranges.
-FEATURE_RANGES = {
-    "num_of_prev_attempts": (0, 6),
-    "studied_credits": (30, 655),
-    "date_registration": (-400, 200),
-    "submit_rate_by_30": (0, 1),
-    "mean_score_by_30": (0, 100),
-    "active_days_0_29": (0, 30),
-    "first_active_day": (-1, 29),
-}
 COUNTS = ("n_due_by_30", "n_submitted_by_30", "n_banked_by_30", *CLICK_SUMS, "distinct_sites_0_29")
 DOMAINS = {**LEVELS, "gender": ("F", "M"), "disability": ("N", "Y")}
 BINARY = (0, 1)
 
 
-def _feature_checks() -> list[Check]:
+def feature_ranges(window_days: int = WINDOW_DAYS) -> dict[str, tuple[int, int]]:
+    """Least and greatest plausible value of the bounded features. Scoring requests are held to the same ranges."""
+    return {
+        "num_of_prev_attempts": (0, 6),
+        "studied_credits": (30, 655),
+        "date_registration": (-400, 200),
+        "submit_rate_by_30": (0, 1),
+        "mean_score_by_30": (0, 100),
+        "active_days_0_29": (0, window_days),
+        "first_active_day": (-1, window_days - 1),
+    }
+
+
+def _feature_checks(window_days: int) -> list[Check]:
     return [
-        *(checks.between(feature, *bounds) for feature, bounds in FEATURE_RANGES.items()),
+        *(checks.between(feature, *bounds) for feature, bounds in feature_ranges(window_days).items()),
         *(checks.between(count, 0) for count in COUNTS),
         *map(checks.not_null, COUNTS),
         checks.not_null("date_registration", allowance=0.01),
@@ -33,7 +45,7 @@ def _feature_checks() -> list[Check]:
     ]
 
 
-def integrated_suite(cleaned_registrations: int) -> list[Check]:
+def integrated_suite(cleaned_registrations: int, window_days: int = WINDOW_DAYS) -> list[Check]:
     return [
         checks.row_count_equals(cleaned_registrations),
         checks.unique(REGISTRATION),
@@ -43,11 +55,11 @@ def integrated_suite(cleaned_registrations: int) -> list[Check]:
         *map(checks.no_sentinel, (*COURSE_RUN, "gender", "region", "disability")),
         *(checks.in_set(flag, BINARY) for flag in ("in_population", "left_by_day_30", "label_conflict", *LABELS)),
         checks.sum_at_most("label_conflict", share_of_rows=0.006),
-        *_feature_checks(),
+        *_feature_checks(window_days),
     ]
 
 
-def model_ready_suite(columns: Sequence[str], still_enrolled: int) -> list[Check]:
+def model_ready_suite(columns: Sequence[str], still_enrolled: int, window_days: int = WINDOW_DAYS) -> list[Check]:
     """The exact column list is what keeps outcomes and demographics out of the features."""
     return [
         checks.column_list(columns, MODEL_READY_COLUMNS),
@@ -57,7 +69,7 @@ def model_ready_suite(columns: Sequence[str], still_enrolled: int) -> list[Check
         checks.pattern("learner_key", f"[0-9a-f]{{{KEY_DIGITS}}}"),
         *(checks.in_set(label, BINARY) for label in LABELS),
         checks.mean_between(WITHDRAWAL, 0.15, 0.21),
-        *_feature_checks(),
+        *_feature_checks(window_days),
     ]
 
 

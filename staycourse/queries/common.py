@@ -7,27 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.columns import LEARNER_RUN, WEEKS
 from staycourse.modelling.registry import ModelVersion
 from staycourse.operators.frames import derive
+from staycourse.plans.inputs import ModellingData
+from staycourse.plans.preparation import PreparationRun
 from staycourse.preparation.lineage import Lineage
-from staycourse.preparation.privacy import SALT_VARIABLE, configured_salt
+from staycourse.preparation.privacy import configured_salt
 from staycourse.runtime import materialize
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import MODEL_NODES, SCORE_HISTORY
+from staycourse.sources.workspace import Workspace
 
-# Salts of two data cycles, for example data only. They are public, so they protect nobody.
-EXAMPLE_SALTS = ("example-salt-cycle-one", "example-salt-cycle-two")
 
+def frame(spark: SparkSession, data_dir: str, **parts: bool) -> DataFrame:
+    """The modelling frame straight from the sources; see `Lineage.modelling_frame` for ``parts``."""
+    return Lineage(spark, data_dir).modelling_frame(configured_salt(), **parts)
 
-def salt() -> str:
-    """The salt from the environment or, with a warning, the first example one."""
-    if (secret := configured_salt()) is not None:
-        return secret
-    warnings.warn(f"{SALT_VARIABLE} isn't set, so pseudonyms are made with a public example salt", stacklevel=1)
-    return EXAMPLE_SALTS[0]
 
+def prepared(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Workspace, ModellingData]:
+    """Run the whole preparation with all its checks, and take the modelling data from the tables that it publishes.
 
-def frame(spark: SparkSession, data_dir: str, **parts: bool) -> DataFrame:
-    """The modelling frame straight from the sources; see `Lineage.modelling_frame` for ``parts``."""
-    return Lineage(spark, data_dir).modelling_frame(salt(), **parts)
+    If a check refuses them, the staged copy is used with a warning. The objections go into the later reports, and a
+    model trained on such data can't be released.
+    """
+    workspace = Workspace(spark, output_dir)
+    publication = PreparationRun(workspace, data_dir, configured_salt()).run()
+    if publication.promoted:
+        return workspace, ModellingData.from_release(workspace)
+    warnings.warn(f"working from tables that were refused: {', '.join(publication.objections)}", stacklevel=2)
+    return workspace, ModellingData.from_tables(workspace, publication.tables, objections=publication.objections)
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

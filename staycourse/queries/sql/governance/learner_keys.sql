@@ -1,4 +1,4 @@
-WITH salts(salt_cycle, salt) AS (VALUES (1, 'example-salt-cycle-one'), (2, 'example-salt-cycle-two')),
+WITH salts(salt_cycle, salt) AS (VALUES (1, $STAYCOURSE_SALT_SECRET), (2, $STAYCOURSE_NEXT_SALT_SECRET)),
 pads AS (
     SELECT salt_cycle,
            unhex(string_agg(printf('%02x', xor(ascii(salt[place]), 54)), '' ORDER BY place)) AS inner_pad,

@@ -2,12 +2,15 @@
 
 Each file under ``sql`` defines one result under its file name, and may select from the others by theirs. A file
 that mentions ``$rows`` is a template, used as ``FROM name(table)``. They are written to be plainly right, not fast.
+A name in capitals after ``$`` stands for the salt in that environment variable, so they are not for real secrets.
 """
 
 import re
 from functools import cache
 from importlib.resources import files
 
+from staycourse.preparation.privacy import configured_salt
+
 
 @cache
 def _definitions() -> dict[str, str]:
@@ -27,12 +30,16 @@ def _with_templates(sql: str) -> str:
     return re.sub(r"\bFROM (?P<name>\w+)\((?P<rows>\w+)\)", fill, sql)
 
 
+def _quoted_salt(variable: re.Match) -> str:
+    return "'" + configured_salt(variable[1]).replace("'", "''") + "'"
+
+
 def with_dependencies(sql: str) -> str:
     """``sql`` as one statement over the delivered tables, preceded by the definitions that it selects from."""
     needed: dict[str, str] = {}
 
     def resolve(text: str) -> str:
-        text = _with_templates(text)
+        text = re.sub(r"\$([A-Z_]+)", _quoted_salt, _with_templates(text))
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in _definitions() and name not in needed:
                 needed[name] = f"{name} AS MATERIALIZED (\n{resolve(_definitions()[name])}\n)"

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import DIRECT_IDENTIFIERS
+from staycourse.columns import DIRECT_IDENTIFIERS, WINDOW_DAYS
 from staycourse.errors import PrivacyViolation
 from staycourse.runtime import concurrently
 from staycourse.sources.tables import Part
@@ -61,15 +61,16 @@ class Releases:
         writes = {name: partial(self._write, name, table, f"{folder}/{name}") for name, table in tables.items()}
         return Candidate(folder, concurrently(self._workspace.spark, writes))
 
-    def promote(self, candidate: Candidate) -> dict[str, Part]:
+    def promote(self, candidate: Candidate, window_days: int = WINDOW_DAYS) -> dict[str, Part]:
         """Publish a candidate that passed its checks. One that equals the current release changes nothing."""
         current = self.current()
-        if _fingerprints(current) == _fingerprints(candidate.parts):
+        if _fingerprints(current) == _fingerprints(candidate.parts) and window_days == self.window_days():
             self.set_aside(candidate, "unchanged")
             return current
         release = f"{len(self._files.subfolders_with(self._records, _APPROVED)) + 1:06d}"
         targets = {name: f"published/{ACCESS_TIERS[name]}/{name}/{release}" for name in candidate.parts}
-        self._files.commit_json(f"{candidate.folder}/{_APPROVED}", {"release": release, "tables": targets})
+        approval = {"release": release, "tables": targets, "window_days": window_days}
+        self._files.commit_json(f"{candidate.folder}/{_APPROVED}", approval)
         return self._complete(candidate.folder)
 
     def _complete(self, folder: str) -> dict[str, Part]:
@@ -100,13 +101,19 @@ class Releases:
             else:
                 self.set_aside(Candidate(folder, {}), "abandoned")
 
+    def _approval(self) -> dict:
+        releases = self._files.subfolders_with(self._records, _APPROVED)
+        return self._files.read_json(f"{self._records}/{releases[-1]}/{_APPROVED}") if releases else {}
+
     def current(self) -> dict[str, Part]:
         """The tables of the newest release; empty before the first."""
-        if not (releases := self._files.subfolders_with(self._records, _APPROVED)):
-            return {}
-        tables = self._files.read_json(f"{self._records}/{releases[-1]}/{_APPROVED}")["tables"]
+        tables = self._approval().get("tables", {})
         return {name: Part.open(self._workspace.path(path), self._files) for name, path in tables.items()}
 
+    def window_days(self) -> int:
+        """The length of the window that the newest release's features cover."""
+        return self._approval().get("window_days", WINDOW_DAYS)
+
 
 def _fingerprints(parts: Mapping[str, Part]) -> dict[str, str]:
     return {name: part.fingerprint for name, part in parts.items()}

@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.modelling.registry import ModelVersion
 from staycourse.modelling.splits import with_folds
-from staycourse.preparation.privacy import SALT_VARIABLE
 from staycourse.queries import common
 from staycourse.runtime import build_session, materialize
 from tests.odd_rows import write_with_odd_rows
-from tests.support import data_folder
+from tests.support import SALTS, data_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
-def example_salt() -> Iterator[None]:
+def made_up_salts() -> Iterator[None]:
     """A real salt in the environment must neither be used on test data nor change the expected pseudonyms."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.delenv(SALT_VARIABLE, raising=False)
+        for variable, salt in SALTS.items():
+            patch.setenv(variable, salt)
         yield
 
 

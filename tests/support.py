@@ -8,11 +8,16 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.modelling.scoring import RiskModel, risk_of
+from staycourse.preparation.privacy import NEXT_SALT_VARIABLE, SALT_VARIABLE
 from staycourse.queries.statements import statement
 
+# Made up for the tests.
+SALTS = {SALT_VARIABLE: "made-up-salt-of-this-cycle", NEXT_SALT_VARIABLE: "made-up-salt-of-the-next-cycle"}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -55,6 +60,11 @@ def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
 
 
+def frame_of(spark: SparkSession, *records: dict) -> DataFrame:
+    """A small table whose types follow from its values."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
+
+
 def risks(model: RiskModel, rows: pd.DataFrame) -> np.ndarray:
     """A model's scores without Spark."""
     numeric = rows.assign(code_module=pd.Index(model.modules).get_indexer(rows["code_module"]))
@@ -64,3 +74,14 @@ def risks(model: RiskModel, rows: pd.DataFrame) -> np.ndarray:
 def write_cohort(folder: Path, lines: Sequence[dict]) -> str:
     pd.DataFrame(lines).to_csv(folder / "cohort.csv", index=False)
     return str(folder / "cohort.csv")
+
+
+def data_with(folder: Path, base: str | None = None, **tables: DataFrame) -> str:
+    """A new data folder with the given tables, and links to all others of ``base``."""
+    folder.mkdir(exist_ok=True)
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    for path in Path(base).glob("*.parquet") if base else ():
+        if path.stem not in tables:
+            (folder / path.name).symlink_to(path)
+    return str(folder)

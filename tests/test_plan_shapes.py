@@ -6,7 +6,8 @@ import pytest
 
 from staycourse.modelling.scoring import with_scores
 from staycourse.preparation.lineage import Lineage
-from staycourse.queries import common, explanations, fairness
+from staycourse.preparation.privacy import configured_salt
+from staycourse.queries import common, explanations, fairness, modelling
 from staycourse.serving.store import look_up
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import EXPLANATION_LOG
@@ -34,7 +35,7 @@ def test_the_joins_of_the_frame_add_no_shuffle(sliced_spark, data_dir, plan):
 
 def test_the_salt_is_in_no_plan(spark, data_dir, plan):
     text = plan(common.frame(spark, data_dir), "extended")
-    assert common.salt() not in text and not re.search("0x[0-9A-F]{16}", text)
+    assert configured_salt() not in text and not re.search("0x[0-9A-F]{16}", text)
 
 
 def test_a_filter_on_the_score_does_not_score_twice(frame, deployed, plan):
@@ -53,3 +54,8 @@ def test_a_lookup_reaches_the_file_statistics(spark, data_dir, plan):
 
 def test_counterfactuals_are_cut_down_before_their_shuffle(spark, data_dir, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(explanations.counterfactual_search(spark, data_dir)))
+
+
+def test_the_modelling_frame_reads_each_learner_table_once(spark, data_dir, plan):
+    text = plan(modelling.modelling_frame(spark, data_dir), "formatted")
+    assert [text.count(f"/student_{name}.parquet") for name in ("info", "registration", "vle")] == [1, 1, 1]
