@@ -1,5 +1,7 @@
 """Publishing pseudonymous tables, and the privacy, representation and audit records around them."""
 
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,8 @@ from staycourse.operators.frames import summarise, union_all
 from staycourse.plans import preparation as steps
 from staycourse.preparation import publication, representation
 from staycourse.preparation.lineage import Lineage
-from staycourse.preparation.privacy import pseudonymise, scan_identifiers
-from staycourse.queries.common import EXAMPLE_SALTS, salt
+from staycourse.preparation.privacy import NEXT_SALT_VARIABLE, configured_salt, pseudonymise, scan_identifiers
+from staycourse.preparation.retention import REVIEW_DATE, store_and_purge
 from staycourse.runtime import concurrently
 from staycourse.sources.readers import read_source
 from staycourse.sources.releases import Releases
@@ -20,26 +22,30 @@ from staycourse.sources.workspace import Workspace
 
 def publish_model_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole preparation. Returns the staged model table, also if a check refused its publication."""
-    run = steps.PreparationRun(Workspace(spark, output_dir), data_dir, salt())
+    run = steps.PreparationRun(Workspace(spark, output_dir), data_dir, configured_salt())
     return run.run().tables["model_ready"].read(spark)
 
 
 def publish_audit_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sensitive attributes under pseudonyms, apart from all features, for the fairness auditor."""
-    table = publication.audit_attributes(Lineage(spark, data_dir).enrolments(), salt())
+    table = publication.audit_attributes(Lineage(spark, data_dir).enrolments(), configured_salt())
     with Workspace(spark, output_dir).stage("publish") as stage:
         return Releases(stage).export("audit_attributes", table).read(spark)
 
 
 def publish_early_leavers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the registrations that ended by day 30, which the model never sees, for analysts."""
-    table = publication.early_leavers(Lineage(spark, data_dir).enrolments(), salt())
+    table = publication.early_leavers(Lineage(spark, data_dir).enrolments(), configured_salt())
     with Workspace(spark, output_dir).stage("publish") as stage:
         return Releases(stage).export("early_leavers", table).read(spark)
 
 
-def pseudonymise_learners(spark: SparkSession, data_dir: str, salts: tuple[str, ...] = EXAMPLE_SALTS) -> DataFrame:
-    """Every learner's pseudonym in each data cycle; rotating the salt makes the cycles unlinkable."""
+def pseudonymise_learners(spark: SparkSession, data_dir: str, salts: Sequence[str] = ()) -> DataFrame:
+    """Every learner's pseudonym in each data cycle; rotating the salt makes the cycles unlinkable.
+
+    Without ``salts``, the cycles are those of the configured salt and of the configured next one.
+    """
+    salts = salts or (configured_salt(), configured_salt(NEXT_SALT_VARIABLE))
     learners = summarise(read_source(spark, data_dir, REGISTRATIONS), ["id_student"], source_rows="count(*)")
     return union_all(
         pseudonymise(learners, secret).selectExpr(f"{cycle} AS salt_cycle", "*")
@@ -47,9 +53,10 @@ def pseudonymise_learners(spark: SparkSession, data_dir: str, salts: tuple[str,
     )
 
 
-def pii_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def pii_guard(spark: SparkSession, data_dir: str, allowed: Collection[str] = ()) -> DataFrame:
     """Columns that look like direct identifiers, by name or by an e-mail address or phone number in them."""
-    return scan_identifiers({s.name: read_source(spark, data_dir, s) for s in (STUDENT_INFO, REGISTRATIONS, UPLOADS)})
+    tables = {source.name: read_source(spark, data_dir, source) for source in (STUDENT_INFO, REGISTRATIONS, UPLOADS)}
+    return scan_identifiers(tables, allowed)
 
 
 def privacy_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,12 +92,12 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive the main datasets from the sources, and return that run's events as read back from the log."""
-    workspace, lineage = Workspace(spark, output_dir), Lineage(spark, data_dir)
+    workspace, lineage, salt = Workspace(spark, output_dir), Lineage(spark, data_dir), configured_salt()
 
     def derive_datasets() -> None:
         *cleaned, window = lineage.integration_inputs()
         stored_window = stage.write("interim/early_window", window).read(spark)
-        tables = publication.published_tables(steps.integrate(stage, *cleaned, stored_window).read(spark), salt())
+        tables = publication.published_tables(steps.integrate(stage, *cleaned, stored_window).read(spark), salt)
         concurrently(spark, {name: partial(Releases(stage).export, name, table) for name, table in tables.items()})
 
     with workspace.stage("prepare") as stage:
@@ -103,3 +110,11 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return workspace.audit.read(workspace.audit.run_id).select(
         "dataset", "event_action", "n_rows", "n_columns", "sensitive_columns", "direct_identifiers", "run_id"
     )
+
+
+def retention_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REVIEW_DATE
+) -> DataFrame:
+    """Store a copy of the raw tables, purge it of course runs that ended over 12 months ago, and count every row."""
+    with Workspace(spark, output_dir).stage("purge") as stage:
+        return store_and_purge(stage, {source: read_source(spark, data_dir, source) for source in RAW_TABLES}, as_of)

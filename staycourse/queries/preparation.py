@@ -7,14 +7,16 @@ from staycourse.functions.sql import lookup
 from staycourse.operators.keys import join_cardinality
 from staycourse.operators.profiling import profile_columns
 from staycourse.plans import preparation as steps
+from staycourse.plans.corrections import run_corrections
 from staycourse.preparation import deliveries, integration, publication
 from staycourse.preparation.assessments import with_assessment_features
 from staycourse.preparation.cleaning import unknown_labels, with_level_ranks
-from staycourse.preparation.click_store import LOADED_LATE, EarlyWindowStore
+from staycourse.preparation.click_store import EarlyWindowStore
 from staycourse.preparation.clicks import click_profile
 from staycourse.preparation.lineage import Lineage
+from staycourse.preparation.privacy import configured_salt
 from staycourse.preparation.validation import integrated_suite, model_ready_suite
-from staycourse.queries.common import salt
+from staycourse.queries.common import deployed_model
 from staycourse.runtime import frame_of_records
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import CLICKS, DELIVERIES, EXTRACTS, RAW_TABLES, REGISTRATIONS, STUDENT_INFO
@@ -79,13 +81,11 @@ def aggregate_early_window(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_late_clicks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the day-30 build, merge in the clicks that were loaded after it, and show what changed.
 
-    Each of the two loads is applied once per ``output_dir``. Further ones go to `EarlyWindowStore.apply`.
+    Run again with the same ``output_dir``, it merges only the rows that have arrived since.
     """
-    store = EarlyWindowStore(spark, Workspace(spark, output_dir).path("interim/early_window_store"))
-    clicks = read_source(spark, data_dir, CLICKS)
-    store.apply(clicks.where(f"NOT {LOADED_LATE}"), "day-30")
-    store.apply(clicks.where(LOADED_LATE), "late")
-    return store.changes_after("day-30")
+    store = EarlyWindowStore(spark, Workspace(spark, output_dir).path("interim/early_window_store"), writer=True)
+    store.catch_up(read_source(spark, data_dir, CLICKS))
+    return store.changes()
 
 
 def assessment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,18 +117,16 @@ def validate_integrated(spark: SparkSession, data_dir: str, output_dir: str | No
     lineage = Lineage(spark, data_dir)
     suite = integrated_suite(lineage.cleaned(REGISTRATIONS).count())
     with Workspace(spark, output_dir).stage("validate") as stage:
-        results, _ = steps.validate(stage, {"integrated": (lineage.integrated(), suite)})
-    return results["integrated"]
+        return steps.validate(stage, "integrated", lineage.integrated(), suite)
 
 
 def validate_model_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The checks on the model table, among them the column list that keeps outcomes out of the features."""
-    lineage = Lineage(spark, data_dir)
-    ready = publication.model_ready(lineage.integrated(), salt())
+    lineage, salt = Lineage(spark, data_dir), configured_salt()
+    ready = publication.model_ready(lineage.integrated(), salt)
     suite = model_ready_suite(ready.columns, lineage.enrolments().where("left_by_day_30 = 0").count())
     with Workspace(spark, output_dir).stage("validate") as stage:
-        results, _ = steps.validate(stage, {"model_ready": (ready, suite)})
-    return results["model_ready"]
+        return steps.validate(stage, "model_ready", ready, suite)
 
 
 def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -147,3 +145,9 @@ def upsert_registration_extracts(spark: SparkSession, data_dir: str, output_dir:
     book.start(Lineage(spark, data_dir).cleaned(REGISTRATIONS))
     book.apply(read_source(spark, data_dir, DELIVERIES))
     return book.changes()
+
+
+def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the deliveries through to a new release, and show whose row and risk they change."""
+    salt, model = configured_salt(), deployed_model(spark, data_dir).model
+    return run_corrections(Workspace(spark, output_dir), data_dir, salt, model)

@@ -2,28 +2,38 @@
 
 import hmac
 import json
+import math
 from dataclasses import replace
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
 
-from staycourse.columns import REGISTRATION
+from staycourse.columns import COURSE_RUN, REGISTRATION
 from staycourse.errors import BadData, PrivacyViolation, SchemaMismatch
+from staycourse.modelling.trees import TreeEnsemble
 from staycourse.operators.frames import derive
+from staycourse.plans.corrections import run_corrections
+from staycourse.plans.inputs import ModellingData
 from staycourse.plans.preparation import PreparationRun
-from staycourse.preparation.click_store import EarlyWindowStore
+from staycourse.preparation.click_store import LOADED_LATE, EarlyWindowStore
 from staycourse.preparation.clicks import click_profile, early_window
 from staycourse.preparation.deliveries import RegistrationBook, ingest_deliveries
 from staycourse.preparation.lineage import Lineage
-from staycourse.preparation.privacy import k_anonymity
-from staycourse.queries.governance import audit_trail
+from staycourse.preparation.privacy import SALT_VARIABLE, k_anonymity
+from staycourse.preparation.retention import read_copy
+from staycourse.queries.governance import audit_trail, pseudonymise_learners, publish_model_ready, retention_purge
+from staycourse.queries.modelling import modelling_frame
+from staycourse.queries.preparation import merge_late_clicks
 from staycourse.runtime import local_frame
+from staycourse.serving.requests import check_requests
 from staycourse.sources import schemas
 from staycourse.sources.readers import read_source
 from staycourse.sources.releases import Releases
 from staycourse.sources.tables import AppendTable
 from staycourse.sources.workspace import Workspace
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.odd_rows import SOUND_REQUEST
+from tests.support import assert_matches_sql, assert_same_rows, data_with, sql_rows
 
 SALT = "made-up-salt-for-tests"
 PERSON = 'F,"Côte, Upper",HE Qualification,10-20,0-35,0,60,N'
@@ -94,6 +104,9 @@ def test_the_audit_log_covers_every_stage_and_holds_no_value(run, publication):
     events = run.workspace.audit.read().collect()
     assert {event.stage for event in events} == set(PreparationRun.STAGES)
     assert {source.name for source in LINES} <= {event.dataset for event in events if event.event_action == "read"}
+    assert all(len(event.content_hash) == 64 for event in events if event.event_action == "read")
+    scanned = {event.dataset: event.n_rows for event in events if (event.path or "").endswith(".csv")}
+    assert scanned == {source.name: len(lines) for source, lines in LINES.items()}
     assert sum(event.event_action == "promote" for event in events) == 3
     assert not any(secret in repr(events) + repr(run) for secret in (SALT, "900000001", "Côte", key(1)))
 
@@ -117,6 +130,22 @@ def test_a_missing_salt_is_refused_before_any_reading(spark):
         PreparationRun(Workspace(spark), "no/such/folder", None)
 
 
+@pytest.mark.parametrize("query", [publish_model_ready, pseudonymise_learners, audit_trail, modelling_frame])
+@pytest.mark.parametrize("salt", [None, "too short"])
+def test_no_query_pseudonymises_without_a_sound_salt(spark, monkeypatch, query, salt):
+    monkeypatch.delenv(SALT_VARIABLE)
+    if salt:
+        monkeypatch.setenv(SALT_VARIABLE, salt)
+    with pytest.raises(PrivacyViolation, match=SALT_VARIABLE):
+        query(spark, "no/such/folder")
+
+
+def test_pseudonyms_use_the_configured_salt(spark, run, monkeypatch):
+    monkeypatch.setenv(SALT_VARIABLE, SALT)
+    cycles = {row.learner_key: row.salt_cycle for row in pseudonymise_learners(spark, run.data_dir).collect()}
+    assert len(cycles) == 2 * len(EXITS) and {cycles[key(n)] for n in EXITS} == {1}
+
+
 def test_other_columns_or_another_order_are_refused(spark, tmp_path):
     (tmp_path / "courses.csv").write_text("code_presentation,code_module,module_presentation_length\n")
     spark.range(1).write.parquet(str(tmp_path / "assessments.parquet"))
@@ -149,6 +178,7 @@ def test_a_contact_detail_refuses_the_release_and_leaves_the_last_one(run, publi
     assert refused.objections == ["direct_identifier(region)"] and refused.tables["model_ready"].rows == 5
     with run.workspace.stage("publish") as stage:
         assert Releases(stage).current() == publication.tables
+    assert replace(run, allowed_columns=["region"]).publish().promoted
 
 
 def test_a_longer_window_moves_clicks_submissions_and_exits_alike(run, publication):
@@ -160,6 +190,15 @@ def test_a_longer_window_moves_clicks_submissions_and_exits_alike(run, publicati
     assert (rows[4].clicks_wk4, rows[3].n_submitted_by_30, rows[3].left_by_day_30) == (9, 1, 1)
 
 
+def test_a_window_of_42_days_is_published_and_its_requests_pass(spark, data_dir):
+    workspace = Workspace(spark)
+    assert PreparationRun(workspace, data_dir, SALT, window_days=42).run().objections == []
+    data = ModellingData.from_release(workspace)
+    assert data.window_days == 42 and not data.frame.where("first_active_day > 29").isEmpty()
+    request = spark.createDataFrame(pd.DataFrame([SOUND_REQUEST | {"first_active_day": "41"}]).fillna(""))
+    assert [check_requests(request, days).first().problem for days in (42, 30)] == [None, "out_of_range"]
+
+
 def test_anonymity_counts_people_and_copes_with_nobody(spark):
     rows = local_frame(spark, [(1, "F"), (1, "F"), (2, None), (3, None)], "id_student int, gender string")
     assert tuple(k_anonymity(rows, {"sex": ["gender"]}, k=2).first()) == ("sex", 2, 1, 1, 1, 3, 1 / 3)
@@ -197,6 +236,42 @@ def test_a_load_of_clicks_counts_once_and_shares_days_and_sites(spark, run, tmp_
     assert_same_rows(store.read().collect(), early_window(clicks.union(clicks)).collect())
 
 
+def test_a_changed_extract_replaces_the_stored_one_and_deliveries_stay(spark, odd_dir):
+    book, extract = RegistrationBook(Workspace(spark)), Lineage(spark, odd_dir).cleaned(schemas.REGISTRATIONS)
+    book.start(derive(extract, id_student="id_student + 1", date_registration="0L"))
+    book.apply(read_source(spark, odd_dir, schemas.DELIVERIES))
+    book.start(extract)
+    assert_matches_sql(book.changes(), "upsert_registration_extracts", odd_dir)
+
+
+@pytest.mark.parametrize("known_at_first, loads", [("loaded_at < '2025-01-01'", 3), ("id_student % 2 = 0", 2)])
+def test_a_second_merge_takes_in_the_rows_that_arrived_since(spark, data_dir, tmp_path, known_at_first, loads):
+    earlier = read_source(spark, data_dir, schemas.CLICKS).where(f"NOT {LOADED_LATE} OR {known_at_first}")
+    output = str(tmp_path / "out")
+    for folder in (data_with(tmp_path / "earlier", student_vle=earlier), data_dir, data_dir):
+        merged = merge_late_clicks(spark, folder, output)
+    assert_matches_sql(merged, "merge_late_clicks", data_dir)
+    assert_matches_sql(merged.drop("merge_action"), "aggregate_early_window", data_dir)
+    assert len(EarlyWindowStore(spark, f"{output}/interim/early_window_store").figures.loads()) == loads
+
+
+def test_the_parts_that_a_load_reads_stay_bounded(spark, tmp_path):
+    visits = spark.range(400).selectExpr(
+        "'AAA' AS code_module",
+        "if(id % 5 = 0, '2024B', '2024J') AS code_presentation",
+        "id % 97 AS id_student",
+        "id * 13 % 150 AS id_site",
+        "int(id % 30) AS date_click",
+        "id AS sum_click",
+    )
+    store, parts = EarlyWindowStore(spark, str(tmp_path), max_parts=5, writer=True), []
+    for batch in range(20):
+        store.apply(visits.where(f"if(sum_click < 40, sum_click DIV 2, 0) = {batch}"), f"batch-{batch}")
+        parts.append({path.rpartition("/")[0] for path in store.partials.read().inputFiles()})
+    assert max(map(len, parts)) <= 5 and parts[0] < parts[-1]
+    assert_same_rows(EarlyWindowStore(spark, str(tmp_path)).read().collect(), early_window(visits).collect())
+
+
 def test_click_estimates_are_close_and_ignore_repeats(spark):
     visits = spark.range(150_000).selectExpr(
         "'AAA' AS code_module",
@@ -219,3 +294,53 @@ def test_the_audit_trail_has_one_event_per_dataset(spark, data_dir):
     assert events["model_ready"][3:6] == (24, [], [])
     assert events["integrated"].direct_identifiers == ["id_student"]
     assert len(events["audit_attributes"].sensitive_columns) == 6
+
+
+def test_corrections_reach_a_release_once_and_show_who_changed(spark, tmp_path):
+    def delivery(number, day, source, *lines):
+        content = "\n".join([",".join(source.columns), *lines]).encode("latin-1")
+        return number, datetime(2026, 7, day), source.name, content
+
+    info, registrations, heavier = schemas.STUDENT_INFO, schemas.REGISTRATIONS, PERSON.replace(",60,", ",120,")
+    files = [
+        delivery(1, 2, info, f"AAA,2024J,900000001,{heavier},Fail", f"AAA,2024J,900000004,{PERSON},Absent"),
+        delivery(2, 1, info, f"AAA,2024J,900000001,{PERSON},Distinction", f"AAA,2024J,900000002,{PERSON},Pass"),
+        delivery(3, 1, info, f"AAA,2024J,900000005,{PERSON},Withdrawn", f"AAA,2024J,?,{PERSON},Pass"),
+        delivery(4, 1, registrations, "AAA,2024J,900000002,-20,?", "AAA,2024J,900000005,-20,3"),
+        delivery(5, 3, registrations, "AAA,2024J,900000006,-20,1", "AAA,2024J,900000003,-20,never"),
+    ]
+    for source, lines in LINES.items():
+        write_export(tmp_path, source, lines)
+    folder = data_with(tmp_path, extract_files=local_frame(spark, files, schemas.DELIVERIES.ddl))
+    leaves = [(0, number, -1, -1, "leaf", 0.0, False, value, 1) for number, value in ((1, 0.0), (2, math.log(3)))]
+    model = TreeEnsemble([(0, 0, 1, 2, "studied_credits", 100.0, True, 0.0, 2), *leaves])
+    expected = [
+        (key(1), "updated", ["label_non_completion", "studied_credits"], 0.5, 0.75),
+        (key(2), "added", [], None, 0.5),
+        (key(5), "removed", [], 0.5, None),
+        *((key(n), "unchanged", [], 0.5, 0.5) for n in (3, 4, 6)),
+    ]
+    workspace = Workspace(spark, tmp_path / "out")
+    for _ in range(2):
+        assert_same_rows(run_corrections(workspace, folder, SALT, model).drop(*COURSE_RUN).collect(), expected)
+    assert len(list(tmp_path.glob("out/published/releases/0*"))) == 1
+    assert [row.status for row in workspace.table("quarantine/refused_corrections").read().collect()] == ["bad_number"]
+    unusable = workspace.table("quarantine/unusable_corrections").read().collect()
+    assert sorted(row.reason for row in unusable) == ["missing_key", "unknown_level"]
+
+
+@pytest.mark.parametrize("day, deleted", [(18, 0), (19, 1)])
+def test_a_run_is_purged_the_day_after_its_twelve_months_end(spark, tmp_path, day, deleted):
+    """The run starts on 1 October 2024 and lasts 260 days, so it ends on 18 June 2025."""
+    strays = {schemas.CLICKS: [" AAA ,2024J,1,1,1,1", "aaa,2024J,1,1,1,1"], schemas.SUBMISSIONS: ["99,1,1,0,junk"]}
+    for source, lines in LINES.items():
+        write_export(tmp_path, source, lines + strays.get(source, []))
+    accounts = retention_purge(spark, str(tmp_path), str(tmp_path / "out"), date(2026, 6, day)).collect()
+    figures = {row.table_name: row[1:] for row in accounts}
+    assert figures["student_vle"] == (8, 7 * deleted, 8 - 7 * deleted, 1)
+    assert figures["student_assessment"] == (4, 3 * deleted, 4 - 3 * deleted, 1)
+    assert figures["student_registration"] == (14, 14 * deleted, 14 - 14 * deleted, 0)
+    on_disk = sum(len(pd.read_parquet(path)) for path in tmp_path.glob("out/raw/**/*.parquet"))
+    assert on_disk == sum(row.rows_kept for row in accounts)
+    kept = read_copy(Workspace(spark, tmp_path / "out"), "student_assessment").collect()
+    assert ("99", "1", "1", "0", "junk") in map(tuple, kept)
