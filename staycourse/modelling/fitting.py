@@ -2,8 +2,9 @@
 
 import math
 import threading
+from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.ml import Model
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staycourse.columns import MODEL_INPUTS, MODULE_PREFIX, TARGET
 from staycourse.errors import BadData
+from staycourse.functions.hashing import uniform
 from staycourse.functions.sql import literal
 from staycourse.modelling.linear import LinearModel, Term
 from staycourse.modelling.preprocessing import MISSING_PREFIX, Preprocessing, fit_preprocessing, require_safe_inputs
@@ -23,7 +25,20 @@ from staycourse.modelling.splits import FOLDS, TRAINING_ROWS
 from staycourse.modelling.trees import Node, TreeEnsemble
 from staycourse.operators.frames import union_all
 from staycourse.policy import SEED
-from staycourse.runtime import collect_bounded, concurrently, for_iteration, scratch_path
+from staycourse.runtime import collect_bounded, concurrently, scratch_path
+from staycourse.sources.files import Files
+
+# A fit learns from about this many rows at most, drawn by learner. All rows are still scored and judged.
+MAX_FIT_ROWS = 2_000_000
+MAX_CONCURRENT_FITS = 12
+# Boosting has converged once this many further trees have failed to lower the loss on rows set aside.
+PATIENCE = 15
+
+# Shared by all trainers, however their callers nest their threads.
+_FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+_FIRST_BOOSTING_TRIAL = 50
+_VALIDATION_SHARE = 0.25
+_LOSS_TOLERANCE = 1e-3
 
 ESTIMATORS = {
     "logistic_regression": partial(LogisticRegression, tol=1e-3),
@@ -108,6 +123,7 @@ class Fitted:
     def _trees(self, spark: SparkSession) -> TreeEnsemble:
         path = scratch_path(spark, "model")
         self.model.save(path)
+        Files(spark, path).remove_at_exit(path)
         node_table = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
         saved = collect_bounded(node_table, "the model", MAX_NODES)
         names, tree_weights = list(self.columns), self.model.treeWeights
@@ -125,23 +141,29 @@ class Fitted:
         return TreeEnsemble(nodes, self.recipe.algorithm)
 
 
-def _fit(training: DataFrame, recipe: Recipe, preprocessing: Preprocessing) -> Fitted:
-    """Fit on imputed inputs. Trees don't need them standardised, and the regression does it itself."""
-    if not preprocessing.rows:
-        raise BadData("there are no rows to fit a model on")
+def _examples(assembled: DataFrame, recipe: Recipe) -> DataFrame:
     weight = recipe.weight
     if recipe.balance_classes:
-        rate = literal(training.selectExpr(f"avg({recipe.label})").first()[0])
+        rate = literal(assembled.selectExpr(f"avg({recipe.label})").first()[0])
         weight = f"{weight} * 0.5D / if({recipe.label} = 1, {rate}, 1 - {rate})"
-    examples = _with_vector(for_iteration(training, preprocessing.rows), preprocessing.encoded(recipe.inputs)).select(
+    return assembled.select(
         "features",
         F.expr(f"double({recipe.label})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         F.expr(f"{weight} AS weight"),
     )
+
+
+def _fit(assembled: DataFrame, recipe: Recipe) -> Model:
+    """Fit on imputed inputs. Trees don't need them standardised, and the regression does it itself."""
     estimator = ESTIMATORS[recipe.algorithm](weightCol="weight", **recipe.settings)
     if estimator.hasParam("seed"):
         estimator.setSeed(recipe.seed)
-    return Fitted(recipe, preprocessing, estimator.fit(examples))
+    with _FIT_SLOTS:
+        return estimator.fit(_examples(assembled, recipe))
+
+
+def _with_trees(recipe: Recipe, count: int) -> Recipe:
+    return replace(recipe, settings={**recipe.settings, "maxIter": count})
 
 
 def fold_fits(recipes: Mapping[str | int, Recipe], fold: str) -> dict[tuple, tuple[Recipe, str]]:
@@ -153,29 +175,70 @@ class Trainer:
     """Fits models on subsets of one stored frame, each given as a SQL condition.
 
     The statistics of a subset are measured once, however many models are fitted on it. The subsets in
-    ``expected`` are measured in the same scan as the first one that is needed.
+    ``expected`` are measured in the same scan as the first one that is needed. Of a subset with more than
+    ``max_rows`` rows, a share of the learners that has about so many is fitted on.
     """
 
-    def __init__(self, frame: DataFrame, expected: Iterable[str] = ()):
+    def __init__(self, frame: DataFrame, expected: Iterable[str] = (), max_rows: int = MAX_FIT_ROWS):
         self.frame = frame
         self._expected = tuple(expected)
+        self._max_rows = max_rows
         self._statistics: dict[str, Preprocessing] = {}
         self._measuring = threading.Lock()
 
     @classmethod
-    def for_tuning(cls, split: DataFrame) -> "Trainer":
+    def for_tuning(cls, split: DataFrame, max_rows: int = MAX_FIT_ROWS) -> "Trainer":
         """For cross-validation inside the training rows, followed by a refit on all of them."""
-        return cls(split, [TRAINING_ROWS, *(f"inner_fold != {held}" for held in range(FOLDS))])
+        return cls(split, [TRAINING_ROWS, *(f"inner_fold != {held}" for held in range(FOLDS))], max_rows)
 
-    def fit_many(self, fits: Mapping[Hashable, tuple[Recipe, str]]) -> dict[Hashable, Fitted]:
+    def _measure(self, subsets: Iterable[str]) -> None:
         with self._measuring:
-            if new := sorted({*self._expected, *(rows for _, rows in fits.values())} - set(self._statistics)):
+            if new := sorted({*self._expected, *subsets} - set(self._statistics)):
                 self._statistics |= fit_preprocessing(self.frame, new)
-        jobs = {
-            name: partial(_fit, self.frame.where(rows), recipe, self._statistics[rows])
-            for name, (recipe, rows) in fits.items()
-        }
-        return concurrently(self.frame.sparkSession, jobs)
+
+    def _assemble(self, rows: str, inputs: Sequence[str]) -> DataFrame:
+        if not (statistics := self._statistics[rows]).rows:
+            raise BadData("there are no rows to fit a model on")
+        drawn = f"{uniform(literal('fit'), 'learner_key', seed=SEED)} < {literal(self._max_rows / statistics.rows)}"
+        return _with_vector(self.frame.where(rows).where(drawn), statistics.encoded(inputs))
+
+    def fit_many(self, fits: Mapping[Hashable, tuple[Recipe, str]]) -> dict[Hashable, Fitted]:
+        """Fit side by side. A subset that several recipes share is read and assembled once."""
+        self._measure(rows for _, rows in fits.values())
+        uses = Counter((rows, recipe.inputs) for recipe, rows in fits.values())
+        assembled = {subset: self._assemble(*subset) for subset in uses}
+        cached = [assembled[subset].persist() for subset, count in uses.items() if count > 1]
+        try:
+            jobs = {name: partial(_fit, assembled[rows, r.inputs], r) for name, (r, rows) in fits.items()}
+            models = concurrently(self.frame.sparkSession, jobs)
+        finally:
+            for subset in cached:
+                subset.unpersist()
+        return {name: Fitted(recipe, self._statistics[rows], models[name]) for name, (recipe, rows) in fits.items()}
+
+    def stopped_early(self, recipe: Recipe, rows: str) -> Recipe:
+        """A boosting recipe with only as many of its trees as help; any other recipe as it is.
+
+        Trials of doubling length are judged on a quarter of the learners in ``rows``, until the least loss lies
+        `PATIENCE` trees back. Spark ML's own rule has no patience, and would stop at the first tree that doesn't help.
+        """
+        if recipe.algorithm != "boosted_trees":
+            return recipe
+        self._measure([rows])
+        assembled = self._assemble(rows, recipe.inputs)
+        set_aside = f"{uniform(literal('stop'), 'learner_key', seed=recipe.seed)} < {_VALIDATION_SHARE}"
+        learning, judging = assembled.where(f"NOT {set_aside}"), _examples(assembled.where(set_aside), recipe)
+        if learning.isEmpty() or judging.isEmpty():
+            raise BadData("there are too few learners to tell when boosting should stop")
+        most, trial = recipe.settings["maxIter"], _FIRST_BOOSTING_TRIAL
+        while True:
+            losses = _fit(learning, _with_trees(recipe, min(trial, most))).evaluateEachIteration(judging)
+            enough = next(n for n, loss in enumerate(losses, start=1) if loss <= min(losses) * (1 + _LOSS_TOLERANCE))
+            if enough + PATIENCE <= len(losses):
+                return _with_trees(recipe, enough)
+            if trial >= most:
+                return recipe
+            trial *= 2
 
     def fit(self, recipe: Recipe, rows: str) -> Fitted:
         return self.fit_many({rows: (recipe, rows)})[rows]

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import MODEL_INPUTS, PROTECTED
+from staycourse.columns import MODEL_INPUTS, PROTECTED, WINDOW_DAYS
 from staycourse.errors import ReleaseBlocked
 from staycourse.modelling.linear import LinearModel
 from staycourse.modelling.scoring import RiskModel
@@ -40,6 +40,11 @@ class ModelVersion:
         """Boosted trees that were delivered as a node table."""
         return cls(TreeEnsemble(collect_bounded(nodes.select(*Node._fields), "the model", MAX_NODES)), thresholds)
 
+    @property
+    def window_days(self) -> int:
+        """The length of the window that the model's inputs cover."""
+        return self.metadata.get("window_days", WINDOW_DAYS)
+
     def identity(self) -> dict:
         digest = hashlib.sha256(json.dumps(self.model.parameters()).encode()).hexdigest()
         return {"algorithm": self.model.algorithm, "version": self.version, "stage": self.stage, "sha256": digest}
@@ -52,16 +57,19 @@ def failing_attributes(gate_rows: Iterable[Mapping]) -> list[str]:
 
 
 class ModelRegistry:
-    """Numbered versions in a workspace. A change of stage is a new record, so the history stays."""
+    """Numbered versions in a workspace. A change of stage is a new record, so the history stays.
+
+    A model that is kept elsewhere, and known only by its scores, has a name for a version and only a stage history.
+    """
 
     def __init__(self, workspace: Workspace):
         self._files = workspace.files
         self._folder = workspace.path("models/versions")
 
-    def _path(self, version: int, name: str) -> str:
-        return f"{self._folder}/{version:06d}/{name}"
+    def _path(self, version: int | str, name: str) -> str:
+        return f"{self._folder}/{f'outside/{version}' if isinstance(version, str) else f'{version:06d}'}/{name}"
 
-    def _set_stage(self, version: int, stage: str, **facts: object) -> None:
+    def _set_stage(self, version: int | str, stage: str, **facts: object) -> None:
         number = len(self._files.subfolders_with(self._path(version, "stages"), _STAGE))
         record = {"stage": stage, "changed_utc": datetime.now(timezone.utc).isoformat(timespec="seconds"), **facts}
         self._files.commit_json(self._path(version, f"stages/{number:06d}/{_STAGE}"), record)
@@ -69,7 +77,7 @@ class ModelRegistry:
     def versions(self) -> list[int]:
         return list(map(int, self._files.subfolders_with(self._folder, _METADATA)))
 
-    def stage_history(self, version: int) -> list[dict]:
+    def stage_history(self, version: int | str) -> list[dict]:
         folder = self._path(version, "stages")
         changes = self._files.subfolders_with(folder, _STAGE)
         return [self._files.read_json(f"{folder}/{change}/{_STAGE}") for change in changes]
@@ -84,7 +92,12 @@ class ModelRegistry:
         self._files.commit_json(self._path(version, _METADATA), described)
         return self.load(version)
 
+    def _require(self, version: int | str) -> None:
+        if isinstance(version, int) and version not in self.versions():
+            raise FileNotFoundError(f"{self._folder} holds no version {version}")
+
     def load(self, version: int) -> ModelVersion:
+        self._require(version)
         parameters = self._files.read_json(self._path(version, "model.json"))
         algorithm = parameters.pop("algorithm")
         linear = algorithm == LinearModel.algorithm
@@ -105,15 +118,24 @@ class ModelRegistry:
             raise FileNotFoundError(f"{self._folder} holds no usable model")
         return self.load(max(usable)[1])
 
-    def record_gate(self, version: int, gate_rows: Iterable[Mapping]) -> list[str]:
-        """Record Production if every attribute passed, else Staging. Returns the failing attributes."""
+    def record_gate(self, version: int | str, gate_rows: Iterable[Mapping]) -> list[str]:
+        """Record Production if every attribute passed, else Staging. Returns the failing attributes.
+
+        ``gate_rows`` must judge this very model. An archived one is refused, whatever they say.
+        """
+        self._require(version)
+        if any(change["stage"] == ARCHIVED for change in self.stage_history(version)):
+            raise ReleaseBlocked(f"version {version} is archived and stays so")
         failing = failing_attributes(gate_rows)
         self._set_stage(version, STAGING if failing else PRODUCTION, failing_attributes=failing)
         return failing
 
     def release(self, version: int, gate_rows: Iterable[Mapping]) -> None:
+        if objections := self.load(version).metadata.get("objections"):
+            raise ReleaseBlocked(f"version {version} learned from tables that were refused: {', '.join(objections)}")
         if failing := self.record_gate(version, gate_rows):
             raise ReleaseBlocked(f"version {version} stays in {STAGING}: the gate fails on {', '.join(failing)}")
 
-    def archive(self, version: int, reason: str) -> None:
+    def archive(self, version: int | str, reason: str) -> None:
+        self._require(version)
         self._set_stage(version, ARCHIVED, reason=reason)

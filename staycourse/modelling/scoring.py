@@ -25,6 +25,11 @@ def risk_of(model: RiskModel, margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margins)) if model.margin_is_log_odds else margins
 
 
+def contribution_unit(model: RiskModel) -> str:
+    """What a model's margin and contributions are measured in; a forest has no log-odds to split."""
+    return "log_odds" if model.margin_is_log_odds else "probability"
+
+
 def _apply(model: RiskModel, compute: Callable[[dict], pa.Array], result_type: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:

@@ -6,92 +6,84 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from staycourse.columns import LEARNER_RUN, TARGET
-from staycourse.evaluation.curves import ranking_quality
+from staycourse.evaluation.curves import curve_metrics, ranking_quality, score_curve
 from staycourse.functions.sql import literal
 from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.scoring import RiskModel, with_outcome
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS
-from staycourse.operators.frames import union_all
-from staycourse.policy import SEED
+from staycourse.operators.frames import derive, union_all
+from staycourse.operators.quantiles import quantile
+from staycourse.policy import CAPACITY, SEED
 from staycourse.runtime import concurrently, materialize
 from staycourse.sources.reports import nest, records
 from staycourse.sources.workspace import Workspace
 
-
-@dataclass(frozen=True)
-class Space:
-    """The values to try for each setting of a family, and how many combinations to draw."""
-
-    draws: int
-    choices: Mapping[str, Sequence]
-
-
-_PENALTIES = {"regParam": [round(10 ** (-step / 2), 6) for step in range(2, 11)], "balance_classes": [False, True]}
-
-# The slowest family comes first, so that it is started first.
-QUICK_SEARCH = {
-    "boosted_trees": Space(
-        2,
-        {
-            "maxIter": [12, 16],
-            "maxDepth": [3],
-            "stepSize": [0.2, 0.3],
-            "subsamplingRate": [0.7, 0.85, 1.0],
-            "minInstancesPerNode": [20, 40],
-        },
-    ),
-    "random_forest": Space(
-        2, {"numTrees": [20, 30], "maxDepth": [5, 6], "minInstancesPerNode": [5, 20], "balance_classes": [False, True]}
-    ),
-    "logistic_regression": Space(2, _PENALTIES),
-}
-FULL_SEARCH = {
-    "boosted_trees": Space(
-        20,
-        {
-            "maxIter": [100, 200, 400],
-            "maxDepth": [3, 4, 5, 6],
-            "stepSize": [0.03, 0.05, 0.1],
-            "subsamplingRate": [0.7, 0.85, 1.0],
-            "featureSubsetStrategy": ["0.6", "0.8", "all"],
-            "minInstancesPerNode": [5, 20, 40],
-        },
-    ),
-    "random_forest": Space(
-        12,
-        {
-            "numTrees": [200, 400],
-            "maxDepth": [6, 8, 10],
-            "minInstancesPerNode": [5, 20, 50],
-            "featureSubsetStrategy": ["sqrt", "0.5"],
-            "balance_classes": [False, True],
-        },
-    ),
-    "logistic_regression": Space(12, _PENALTIES),
+# The values to try for each setting. The slowest family comes first, so that it is started first.
+SEARCH_SPACE = {
+    "boosted_trees": {
+        "maxIter": [200, 400, 700],
+        "maxDepth": [2, 3, 4],
+        "stepSize": [0.06, 0.1, 0.15],
+        "subsamplingRate": [0.6, 0.8],
+        "featureSubsetStrategy": ["onethird", "0.7", "all"],
+        "minInstancesPerNode": [15, 30, 60],
+    },
+    "random_forest": {
+        "numTrees": [200, 400],
+        "maxDepth": [6, 7, 8],
+        "minInstancesPerNode": [10, 25, 40],
+        "featureSubsetStrategy": ["sqrt", "onethird"],
+        "balance_classes": [False, True],
+    },
+    "logistic_regression": {
+        "regParam": [round(10 ** (-step / 2), 6) for step in range(2, 11)],
+        "balance_classes": [False, True],
+    },
 }
+# How many combinations to draw for each family.
+FEW_DRAWS = dict.fromkeys(SEARCH_SPACE, 2)
+FULL_DRAWS = {"boosted_trees": 20, "random_forest": 12, "logistic_regression": 12}
+HOLDOUT_FIGURES = ("flag_rate", "recall", "flag_precision", "roc_auc", "average_precision")
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """``families`` has one summary per family. The rest describes the winner, refitted on all training rows."""
+    """``families`` has one summary per family, and ``recipe`` and ``model`` are the winner's.
+
+    ``scores`` has every row once per ``algorithm``: out of fold for training rows, refitted for the hold-out.
+    """
 
     families: list[dict]
     recipe: Recipe
     model: RiskModel
-    training_scores: DataFrame
+    scores: DataFrame
 
+    @property
+    def training_scores(self) -> DataFrame:
+        return self.scores.where(f"{TRAINING_ROWS} AND algorithm = {literal(self.recipe.algorithm)}")
+
+
+class _Tuned(NamedTuple):
+    recipe: Recipe
+    model: RiskModel
+    scores: DataFrame
+    summary: dict
+    trials: list[dict]
 
-def draw_recipes(spaces: Mapping[str, Space], seed: int = SEED) -> list[Recipe]:
+
+def draw_recipes(draws: Mapping[str, int], seed: int = SEED) -> list[Recipe]:
     chance, recipes = random.Random(seed), []
-    for algorithm, space in spaces.items():
-        if space.draws < 2:
+    for algorithm, count in draws.items():
+        if count < 2:
             raise ValueError(f"a search needs at least two settings of {algorithm}")
-        for values in chance.sample(list(product(*space.choices.values())), space.draws):
-            settings = dict(zip(space.choices, values))
+        choices = SEARCH_SPACE[algorithm]
+        for values in chance.sample(list(product(*choices.values())), count):
+            settings = dict(zip(choices, values))
             balanced = settings.pop("balance_classes", False)
             recipes.append(Recipe(algorithm, settings, balance_classes=balanced, seed=seed))
     return recipes
@@ -103,45 +95,60 @@ def fold_statistics(folds: Sequence[Mapping], figure: str) -> tuple[float | None
     return (fmean(values), pstdev(values)) if values else (None, None)
 
 
+def _at_capacity(scores: DataFrame, capacity: float) -> dict[str, dict]:
+    """Each family's threshold from its training scores, and its hold-out figures at that threshold."""
+    curves = score_curve(with_outcome(scores), ["is_holdout", "algorithm"])
+    thresholds = quantile(curves.where(TRAINING_ROWS), ["algorithm"], "risk_score", 1 - capacity, "learners").collect()
+    judged = (
+        curve_metrics(curves.where(f"{HOLDOUT_ROWS} AND algorithm = {literal(family)}"), threshold).selectExpr(
+            f"{literal(family)} AS algorithm", "threshold", *HOLDOUT_FIGURES
+        )
+        for family, threshold in thresholds
+    )
+    return {figures["algorithm"]: figures for figures in records(union_all(judged))}
+
+
 def search(
-    workspace: Workspace, trainer: Trainer, spaces: Mapping[str, Space] = QUICK_SEARCH, seed: int = SEED
+    workspace: Workspace,
+    trainer: Trainer,
+    draws: Mapping[str, int] = FEW_DRAWS,
+    capacity: float = CAPACITY,
+    seed: int = SEED,
 ) -> SearchResult:
     """Tune each family by average precision and pick the best. The hold-out is only reported on."""
-    spark, recipes = workspace.spark, dict(enumerate(draw_recipes(spaces, seed)))
-    scores = materialize(trainer.out_of_fold(recipes, "inner_fold", [*LEARNER_RUN, "gender", TARGET, "inner_fold"]))
-    per_fold = records(ranking_quality(with_outcome(scores), ["recipe", "inner_fold"]), "recipe", "inner_fold")
-    described = {number: {"algorithm": r.algorithm, "settings": r.describe()} for number, r in recipes.items()}
-    workspace.write_csv_report("search_folds", [{**described[row["recipe"]], **row} for row in per_fold])
-
-    folds = nest(per_fold, "recipe")
-    precision = {number: fold_statistics(folds[number], "average_precision") for number in recipes}
-    ranking = sorted(recipes, key=lambda number: (-(precision[number][0] or 0), recipes[number].algorithm, number))
-    best = {family: next(number for number in ranking if recipes[number].algorithm == family) for family in spaces}
-    refitted = trainer.fit_many({family: (recipes[number], TRAINING_ROWS) for family, number in best.items()})
-
-    def save(family: str) -> RiskModel:
-        model = refitted[family].portable(spark)
+    spark, drawn, keep = workspace.spark, draw_recipes(draws, seed), [*LEARNER_RUN, "gender", TARGET, "is_holdout"]
+
+    def tune(family: str) -> _Tuned:
+        own = {number: recipe for number, recipe in enumerate(drawn) if recipe.algorithm == family}
+        recipes = concurrently(spark, {n: partial(trainer.stopped_early, r, TRAINING_ROWS) for n, r in own.items()})
+        held_out = materialize(trainer.out_of_fold(recipes, "inner_fold", [*keep, "inner_fold"]))
+        per_fold = records(ranking_quality(with_outcome(held_out), ["recipe", "inner_fold"]), "recipe", "inner_fold")
+        folds = nest(per_fold, "recipe")
+        best = max(recipes, key=lambda number: fold_statistics(folds[number], "average_precision")[0] or 0)
+
+        refitted = trainer.fit(recipes[best], TRAINING_ROWS)
+        model = refitted.portable(spark)
         path = workspace.path(f"models/candidates/{workspace.audit.run_id}/{family}.json")
         workspace.files.write_json(path, model.parameters())
-        return model
-
-    def judge() -> dict[str, float]:
-        holdout = trainer.frame.where(HOLDOUT_ROWS)
-        scored = union_all(f.score(holdout, [f"{literal(name)} AS family", TARGET]) for name, f in refitted.items())
-        return {row.family: row.roc_auc for row in ranking_quality(with_outcome(scored), ["family"]).collect()}
-
-    done = concurrently(spark, {"holdout_auc": judge, **{family: partial(save, family) for family in best}})
-    families = [
-        {
+        holdout = materialize(refitted.score(trainer.frame.where(HOLDOUT_ROWS), keep))
+        scores = holdout.union(held_out.where(f"recipe = {best}").select(holdout.columns))
+        summary = {
             "algorithm": family,
-            "settings_tried": spaces[family].draws,
-            "best_settings": recipes[number].describe(),
-            **dict(zip(("cv_ap", "cv_ap_std"), precision[number])),
-            **dict(zip(("cv_auc", "cv_auc_std"), fold_statistics(folds[number], "roc_auc"))),
-            "holdout_auc": done["holdout_auc"].get(family),
-            "selected": number == ranking[0],
+            "settings_tried": draws[family],
+            "best_settings": recipes[best].describe(),
+            **dict(zip(("cv_ap", "cv_ap_std"), fold_statistics(folds[best], "average_precision"))),
+            **dict(zip(("cv_auc", "cv_auc_std"), fold_statistics(folds[best], "roc_auc"))),
         }
-        for family, number in best.items()
+        trials = [{"algorithm": family, "settings": recipes[row["recipe"]].describe(), **row} for row in per_fold]
+        return _Tuned(recipes[best], model, derive(scores, algorithm=literal(family)), summary, trials)
+
+    tuned = concurrently(spark, {family: partial(tune, family) for family in draws})
+    workspace.write_csv_report("search_folds", [trial for family in tuned.values() for trial in family.trials])
+    winner = max(sorted(tuned), key=lambda family: tuned[family].summary["cv_ap"] or 0)
+    scores = union_all(family.scores for family in tuned.values())
+    figures = _at_capacity(scores, capacity)
+    families = [
+        {**found.summary, **figures[family], "holdout_auc": figures[family]["roc_auc"], "selected": family == winner}
+        for family, found in tuned.items()
     ]
-    winner = recipes[ranking[0]]
-    return SearchResult(families, winner, done[winner.algorithm], scores.where(f"recipe = {ranking[0]}"))
+    return SearchResult(families, tuned[winner].recipe, tuned[winner].model, scores)

@@ -24,21 +24,27 @@ NO_ASSESSMENTS = {
 
 
 def noise_sensitivity(
-    frame: DataFrame, model: RiskModel, threshold: float, percents: Sequence[int] = (10, 25), seed: int = 7
+    frame: DataFrame,
+    model: RiskModel,
+    threshold: float,
+    percents: Sequence[int] = (10, 25),
+    seed: int = 7,
+    window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Multiply each activity count by its own random factor, score again, and measure what moves."""
 
     def noisy(count: str, percent: int) -> str:
         draw = uniform(literal(f"{count}/{percent}"), "row_hash", seed=seed)
         value = f"rint({count} * (1 + {percent} / 100 * (2 * {draw} - 1)))"
-        return f"least({value}, {WINDOW_DAYS}D)" if count == "active_days_0_29" else value
+        return f"least({value}, {window_days}D)" if count == "active_days_0_29" else value
 
-    # The untouched row is the variant with 0% noise.
-    variants = {0: LOGGED_COUNTS} | {p: [noisy(count, p) for count in LOGGED_COUNTS] for p in percents}
+    variants = {percent: [noisy(count, percent) for count in LOGGED_COUNTS] for percent in percents}
     base = derive(with_scores(frame, model), base_risk="risk_score", row_hash=f"xxhash64({', '.join(LEARNER_RUN)})")
     fixed = [column for column in base.columns if column not in LOGGED_COUNTS]
     rescored = with_scores(stack(base, fixed, "noise_percent", LOGGED_COUNTS, variants), model)
-    scores = materialize(with_outcome(rescored).select("noise_percent", "positive", "base_risk", "risk_score"))
+    moved = materialize(with_outcome(rescored).select("noise_percent", "positive", "base_risk", "risk_score"))
+    untouched = derive(moved.where(f"noise_percent = {percents[0]}"), noise_percent="0", risk_score="base_risk")
+    scores = moved.union(untouched)
 
     changes = summarise(
         scores,

@@ -17,6 +17,7 @@ Batch = Mapping[str, np.ndarray]
 
 # Up to this depth, effects are worked out once for every way through a path and then looked up.
 _TABULATED_DEPTH = 8
+_QUADRATURES = {size: np.polynomial.legendre.leggauss(size) for size in range(1, 33)}
 
 
 class Node(NamedTuple):
@@ -49,7 +50,7 @@ def _shapley(path: tuple[Node, ...], leaves: list[_Leaf], went_left: list[np.nda
     feature is known, else the share of training rows that did. A Shapley value of such a game is the
     integral of a polynomial (Owen, 1972), which a few Gauss-Legendre points give exactly.
     """
-    points, weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+    points, weights = _QUADRATURES[(len(path) + 1) // 2]
     known = (points[:, None] + 1) / 2
     effects = defaultdict(float)
     for leaf in leaves:

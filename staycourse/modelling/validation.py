@@ -13,6 +13,7 @@ from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.scoring import with_outcome
 from staycourse.modelling.search import fold_statistics
 from staycourse.modelling.splits import (
+    FOLDS,
     HOLDOUT_ROWS,
     TRAINING_ROWS,
     before_last_presentation,
@@ -25,10 +26,10 @@ from staycourse.runtime import concurrently, materialize
 from staycourse.sources.reports import records
 
 PLAIN_REGRESSION = Recipe("logistic_regression", {"regParam": 0.003})
-PLAIN_FOREST = Recipe("random_forest", {"numTrees": 40, "maxDepth": 6, "minInstancesPerNode": 10})
+PLAIN_FOREST = Recipe("random_forest", {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 10})
 PLAIN_BOOSTING = Recipe(
     "boosted_trees",
-    {"maxIter": 12, "maxDepth": 4, "stepSize": 0.15, "subsamplingRate": 0.8, "minInstancesPerNode": 40},
+    {"maxIter": 300, "maxDepth": 4, "stepSize": 0.08, "subsamplingRate": 0.8, "minInstancesPerNode": 40},
 )
 # How much more predictable non-completion has to be to replace withdrawal as the target.
 MIN_AUC_GAIN = 0.03
@@ -61,9 +62,7 @@ def out_of_time(
 
 
 def seed_stability(trainer: Trainer, recipe: Recipe = PLAIN_FOREST, seeds: Sequence[int] = (1, 7, 2024)) -> list[dict]:
-    """Hold-out quality of the same recipe under several seeds. A regression draws nothing, so it is fitted once."""
-    if recipe.algorithm == PLAIN_REGRESSION.algorithm:
-        seeds = seeds[:1]
+    """Hold-out quality of the same recipe under several seeds."""
     fitted = trainer.fit_many({seed: (replace(recipe, seed=seed), TRAINING_ROWS) for seed in seeds})
     holdout = trainer.frame.where(HOLDOUT_ROWS)
     scored = union_all(model.score(holdout, [f"{seed} AS seed", TARGET]) for seed, model in fitted.items())
@@ -73,16 +72,18 @@ def seed_stability(trainer: Trainer, recipe: Recipe = PLAIN_FOREST, seeds: Seque
 
 
 def choose_target(frame: DataFrame, recipe: Recipe = PLAIN_BOOSTING) -> list[dict]:
-    """Cross-validate one untuned model on both labels, and mark the label to use as ``chosen``."""
+    """Cross-validate one untuned model, boosted to convergence, on both labels, and mark one as ``chosen``."""
 
     def evidence(label: str) -> dict:
-        split = with_folds(frame, label, recipe.seed)
-        scores = Trainer(split).out_of_fold({label: replace(recipe, label=label)}, "fold", ["fold", label])
+        trainer = Trainer(with_folds(frame, label, recipe.seed), [f"fold != {held}" for held in range(FOLDS)])
+        converged = trainer.stopped_early(replace(recipe, label=label), "true")
+        scores = trainer.out_of_fold({label: converged}, "fold", ["fold", label])
         folds = records(ranking_quality(with_outcome(scores, label), ["fold"]), "fold")
         rows = sum(fold["learners"] for fold in folds)
         mean, spread = fold_statistics(folds, "roc_auc")
         base_rate = sum(fold["positives"] for fold in folds) / rows
-        return {"target": label, "frame_rows": rows, "base_rate": base_rate, "auc_mean": mean, "auc_std": spread}
+        quality = {"auc_mean": mean, "auc_std": spread, "settings": converged.describe()}
+        return {"target": label, "frame_rows": rows, "base_rate": base_rate, **quality}
 
     found = concurrently(frame.sparkSession, {label: partial(evidence, label) for label in LABELS})
     # A label that has one class in every fold counts as no better than chance.

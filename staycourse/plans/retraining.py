@@ -82,7 +82,7 @@ def run_retraining(
         comparison |= {f"{role}_auc": found[role]["roc_auc"], f"{role}_recall": found[role]["recall"]}
     decision = records(decide(frame_of_records(spark, [comparison], _COMPARISON)))[0]
 
-    facts = {"reason": reason, "capacity": capacity, "data_fingerprint": data.fingerprint, "gate": found["gate"]}
+    facts = {"reason": reason, "capacity": capacity, "gate": found["gate"], **data.origin()}
     if decision["registered"]:
         saved = ModelRegistry(workspace).register(
             challenger.model, challenger.thresholds, role="challenger", recipe=asdict(recipe), **facts

@@ -7,25 +7,24 @@ from pyspark.sql import DataFrame
 
 from staycourse.columns import LEARNER_RUN, TARGET
 from staycourse.evaluation.curves import curve_metrics, ranking_quality, score_curve
-from staycourse.explain.cases import describe_cases, illustrative_case
+from staycourse.explain.cases import describe_cases
 from staycourse.explain.contributions import importance
-from staycourse.fairness.groups import attribute_summary, gate, group_counts, group_rates
 from staycourse.fairness.mitigation import compare_mitigations, fit_mitigations
-from staycourse.fairness.power import power_check
+from staycourse.fairness.report import fairness_audit
 from staycourse.functions.sql import literal
 from staycourse.modelling.baselines import baseline_scores, flag_quality
 from staycourse.modelling.fair_training import reweighted_scores
-from staycourse.modelling.fitting import Trainer
-from staycourse.modelling.registry import ModelRegistry, ModelVersion, failing_attributes
-from staycourse.modelling.scoring import with_contributions, with_outcome
-from staycourse.modelling.search import QUICK_SEARCH, Space, search
+from staycourse.modelling.fitting import MAX_FIT_ROWS, Trainer
+from staycourse.modelling.registry import ModelRegistry, ModelVersion
+from staycourse.modelling.scoring import contribution_unit, with_contributions, with_outcome
+from staycourse.modelling.search import FEW_DRAWS, search
 from staycourse.modelling.sensitivity import missing_evidence, noise_sensitivity
 from staycourse.modelling.splits import HOLDOUT_ROWS, TRAINING_ROWS, require_disjoint, with_folds
 from staycourse.modelling.validation import out_of_time, seed_stability
 from staycourse.plans.inputs import ModellingData
-from staycourse.policy import CAPACITY, SEED, Thresholds
-from staycourse.runtime import concurrently, materialize, snapshot
-from staycourse.sources.reports import nest, records
+from staycourse.policy import CAPACITY, SEED
+from staycourse.runtime import concurrently, materialize
+from staycourse.sources.reports import records
 from staycourse.sources.workspace import Workspace
 
 
@@ -37,19 +36,6 @@ class Training:
     scores: DataFrame
 
 
-def fairness_audit(holdout: DataFrame, thresholds: Thresholds) -> dict:
-    """Group rates, their differences and the gate verdict, before and after mitigation."""
-    rates = snapshot(group_rates(group_counts(holdout, thresholds.rules())))
-    tables = {
-        "groups": nest(records(rates, "attribute", "group_name"), "decision_rule"),
-        "gate": nest(records(gate(attribute_summary(rates)), "attribute"), "decision_rule"),
-        "power_check": nest(records(power_check(rates), "attribute"), "decision_rule"),
-    }
-    before, after = ({name: by_rule.get(rule, []) for name, by_rule in tables.items()} for rule in thresholds.rules())
-    failing = failing_attributes(after["gate"])
-    return {"before": before, "after": after, "gate_passed": not failing, "failing_attributes": failing}
-
-
 def _reweighted_comparison(trainer: Trainer, capacity: float, seed: int) -> list[dict]:
     holdout = with_outcome(reweighted_scores(trainer, capacity=capacity, seed=seed).where(HOLDOUT_ROWS))
     area = ranking_quality(holdout.withColumnRenamed("fair_score", "risk_score"), []).first().roc_auc
@@ -60,17 +46,18 @@ def _reweighted_comparison(trainer: Trainer, capacity: float, seed: int) -> list
 def run_training(
     workspace: Workspace,
     data: ModellingData,
-    spaces: Mapping[str, Space] = QUICK_SEARCH,
+    draws: Mapping[str, int] = FEW_DRAWS,
     capacity: float = CAPACITY,
     seed: int = SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> Training:
     """Hold-out rows influence no fit, choice or threshold; they are only reported on."""
     spark, split = workspace.spark, with_folds(data.frame, seed=seed)
-    trainer = Trainer.for_tuning(split)
+    trainer = Trainer.for_tuning(split, max_fit_rows)
     fitted = concurrently(
         spark,
         {
-            "search": lambda: search(workspace, trainer, spaces, seed),
+            "search": lambda: search(workspace, trainer, draws, capacity, seed),
             "disjoint": lambda: require_disjoint(split),
             "baselines": lambda: records(
                 flag_quality(baseline_scores(trainer, capacity, seed).where(HOLDOUT_ROWS), "baseline"), "baseline"
@@ -88,20 +75,19 @@ def run_training(
         },
     )
     thresholds, holdout = ready["rules"].thresholds, ready["holdout"]
-    cut = thresholds.single
+    cut, days = thresholds.single, data.window_days
     measured = concurrently(
         spark,
         {
             "out_of_time": lambda: out_of_time(data.frame, found.recipe, capacity)[1],
             "seed_stability": lambda: seed_stability(trainer, found.recipe),
-            "input_noise": lambda: records(noise_sensitivity(holdout, model, cut), "noise_percent"),
+            "input_noise": lambda: records(noise_sensitivity(holdout, model, cut, window_days=days), "noise_percent"),
             "missing_evidence": lambda: records(missing_evidence(holdout, model, cut), "scenario"),
             "holdout": lambda: records(curve_metrics(score_curve(holdout), cut))[0],
             "fairness": lambda: fairness_audit(holdout, thresholds),
             "mitigations": lambda: records(compare_mitigations(holdout, ready["rules"].chances())),
             "global_importance": lambda: records(importance(holdout, top=15)),
-            "example_cases": lambda: describe_cases(holdout, split.where(TRAINING_ROWS), model, cut),
-            "illustrative_case": lambda: records(illustrative_case(holdout, model, cut)),
+            "example_cases": lambda: describe_cases(holdout, split.where(TRAINING_ROWS), model, cut, days),
         },
     )
 
@@ -111,14 +97,14 @@ def run_training(
         target=TARGET,
         capacity=capacity,
         recipe=asdict(found.recipe),
-        data_fingerprint=data.fingerprint,
         gate=measured["fairness"]["after"]["gate"],
+        **data.origin(),
     )
 
     def section(*names: str) -> dict:
         return {name: measured[name] for name in names}
 
-    about = {"model": version.identity(), "thresholds": asdict(thresholds), "data_fingerprint": data.fingerprint}
+    about = {"model": version.identity(), "thresholds": asdict(thresholds), **data.origin()}
     metrics = {
         "frame_rows": data.rows,
         "holdout": measured["holdout"],
@@ -129,7 +115,8 @@ def run_training(
     workspace.write_report("metrics", about | metrics)
     comparison = measured["mitigations"] + fitted["reweighted"]
     workspace.write_report("fairness", about | measured["fairness"] | {"comparison": comparison})
-    workspace.write_report("explanations", about | section("global_importance", "example_cases", "illustrative_case"))
+    unit = {"contribution_unit": contribution_unit(model)}
+    workspace.write_report("explanations", about | unit | section("global_importance", "example_cases"))
 
     common = [*LEARNER_RUN, "gender", TARGET]
     scores = training.selectExpr(*common, "false AS is_holdout", "risk_score").unionByName(

@@ -34,14 +34,19 @@ def fairness_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_check(_group_rates(spark, data_dir))
 
 
-def release_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int = 1) -> DataFrame:
-    """Judge equal recall under the mitigated rule, and record the stage that the model version has earned."""
+def release_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "score_history"
+) -> DataFrame:
+    """Judge equal recall under the mitigated rule, and record the stage that the history's model has earned.
+
+    That model isn't one of the workspace's numbered versions, and none of them changes stage.
+    """
     verdict = snapshot(
         groups.release_verdict(holdout_outcomes(spark, data_dir), DEPLOYED_THRESHOLDS).select(
             "attribute", "gated_groups", "recall_gap", "p_value", "gate_rule", "passed", "released"
         )
     )
-    ModelRegistry(Workspace(spark, output_dir)).record_gate(version, verdict.collect())
+    ModelRegistry(Workspace(spark, output_dir)).record_gate(str(model_name), verdict.collect())
     return verdict
 
 

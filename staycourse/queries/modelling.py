@@ -5,19 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, TARGET
+from staycourse.functions.sql import lookup
 from staycourse.modelling import sensitivity, splits, validation
 from staycourse.modelling.baselines import baseline_scores, flag_quality
 from staycourse.modelling.fair_training import reweighted_scores
-from staycourse.modelling.fitting import Trainer
+from staycourse.modelling.fitting import MAX_FIT_ROWS, Trainer
 from staycourse.modelling.preprocessing import fit_preprocessing, require_safe_inputs
 from staycourse.modelling.scoring import with_scores
-from staycourse.modelling.search import QUICK_SEARCH, Space, search
-from staycourse.plans.inputs import ModellingData
+from staycourse.modelling.search import FEW_DRAWS, HOLDOUT_FIGURES, search
 from staycourse.plans.retraining import run_retraining
 from staycourse.plans.training import run_training
-from staycourse.preparation import publication
-from staycourse.preparation.lineage import Lineage
-from staycourse.queries.common import deployed_model, frame, salt
+from staycourse.queries.common import deployed_model, frame, prepared
 from staycourse.runtime import frame_of_records, materialize
 from staycourse.sources.reports import records
 from staycourse.sources.workspace import Workspace
@@ -34,9 +32,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table with the restricted audit attributes joined on, for measuring fairness only."""
     require_safe_inputs(MODEL_INPUTS)
-    lineage, secret = Lineage(spark, data_dir), salt()
-    ready = publication.model_ready(lineage.integrated(), secret)
-    return publication.join_audit_attributes(ready, publication.audit_attributes(lineage.enrolments(), secret))
+    return frame(spark, data_dir)
 
 
 def score_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,19 +75,46 @@ def baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def candidate_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, spaces: Mapping[str, Space] = QUICK_SEARCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draws: Mapping[str, int] = FEW_DRAWS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Tune three model families by random search, and select the best by average precision."""
     split = _split(spark, data_dir)
-    families, rows = search(Workspace(spark, output_dir), Trainer.for_tuning(split), spaces).families, split.count()
+    found, rows = search(Workspace(spark, output_dir), Trainer.for_tuning(split, max_fit_rows), draws), split.count()
     return frame_of_records(
         spark,
-        ({**family, "frame_rows": rows} for family in families),
+        ({**family, "frame_rows": rows} for family in found.families),
         "algorithm string, frame_rows bigint, settings_tried int, best_settings string,"
         " cv_ap double, cv_auc double, holdout_auc double, selected boolean",
     )
 
 
+def candidate_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draws: Mapping[str, int] = FEW_DRAWS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> DataFrame:
+    """Every row's score under each tuned family, with the family's own threshold and its hold-out figures there."""
+    workspace = Workspace(spark, output_dir)
+    found = search(workspace, Trainer.for_tuning(_split(spark, data_dir), max_fit_rows), draws)
+    workspace.write_report("metrics", (workspace.read_report("metrics") or {}) | {"comparison": found.families})
+
+    def of_family(figure: str) -> str:
+        return f"double({lookup('algorithm', {family['algorithm']: family[figure] for family in found.families})})"
+
+    return found.scores.selectExpr(
+        *(*LEARNER_RUN, "algorithm", TARGET, "is_holdout", "risk_score"),
+        f"{of_family('threshold')} AS threshold",
+        "risk_score >= threshold AS flagged",
+        *(f"{of_family(figure)} AS {figure}" for figure in HOLDOUT_FIGURES),
+    )
+
+
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row scored by a model that never saw its learner, so that thresholds need no test data."""
     return validation.out_of_fold_flags(_split(spark, data_dir))
@@ -142,14 +165,19 @@ def missing_evidence_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
     return sensitivity.missing_evidence(frame(spark, data_dir), deployed.model, deployed.thresholds.single)
 
 
-def training_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draws: Mapping[str, int] = FEW_DRAWS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> DataFrame:
     """The whole training run; saves the model and its reports, and returns every row's score and flags."""
-    return run_training(Workspace(spark, output_dir), ModellingData.from_sources(spark, data_dir, salt())).scores
+    return run_training(*prepared(spark, data_dir, output_dir), draws, max_fit_rows=max_fit_rows).scores
 
 
 def retraining_trial(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reason: str = "routine comparison"
 ) -> DataFrame:
     """Retrain with the deployed model's shape, compare both on one hold-out, and decide without releasing."""
-    data = ModellingData.from_sources(spark, data_dir, salt())
-    return run_retraining(Workspace(spark, output_dir), data, deployed_model(spark, data_dir), reason)
+    return run_retraining(*prepared(spark, data_dir, output_dir), deployed_model(spark, data_dir), reason)

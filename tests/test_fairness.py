@@ -7,11 +7,13 @@ from staycourse.columns import PROTECTED
 from staycourse.fairness.groups import attribute_summary, gate, group_rates, release_verdict
 from staycourse.fairness.mitigation import fit_mitigations, group_curves, recall_parity
 from staycourse.fairness.power import power_check
+from staycourse.modelling.registry import ModelRegistry
 from staycourse.policy import DEPLOYED_THRESHOLDS
 from staycourse.queries.common import holdout_outcomes, training_scores
-from staycourse.queries.fairness import mitigation_comparison
+from staycourse.queries.fairness import mitigation_comparison, release_gate
 from staycourse.runtime import local_frame
-from tests.support import assert_matches_sql, assert_same_rows
+from staycourse.sources.workspace import Workspace
+from tests.support import assert_matches_sql, assert_same_rows, data_with
 
 
 def rates_of(spark, groups):
@@ -88,6 +90,43 @@ def test_without_learners_every_attribute_fails_the_gate(spark, data_dir):
     assert_same_rows(verdict.select("attribute", "released").collect(), [(name, False) for name in PROTECTED])
 
 
+def test_the_randomised_rule_is_compared_by_its_expected_figures(spark, odd_dir):
+    fitted = fit_mitigations(training_scores(spark, odd_dir))
+    rules = {rule.group_name: rule for rule in fitted.parity}
+
+    def chance(gender, score):
+        if (rule := rules.get(gender or "Missing")) is None:
+            return float(score >= fitted.thresholds.single)
+        return 1.0 if score >= rule.strict_threshold else rule.loose_weight * (score >= rule.loose_threshold)
+
+    rows = holdout_outcomes(spark, odd_dir).select("gender", "risk_score", "positive").toPandas()
+    rows["chance"] = list(map(chance, rows["gender"], rows["risk_score"]))
+    caught = rows[rows["positive"]]
+    recalls = caught.groupby("gender", dropna=False)["chance"].agg(["mean", "size"]).query("size >= 100")["mean"]
+    expected = rows["chance"].mean(), caught["chance"].mean(), caught["chance"].sum() / rows["chance"].sum()
+    found = mitigation_comparison(spark, odd_dir).where("mitigation = 'recall_parity'").first()
+    assert found[1:5] == pytest.approx((*expected, np.ptp(recalls)))
+
+
+@pytest.mark.parametrize("flagged_men, stage, failing", [(100, "Production", []), (60, "Staging", ["gender"])])
+def test_the_gate_records_the_model_that_it_judged_and_no_other(spark, deployed, tmp_path, flagged_men, stage, failing):
+    history = spark.range(400).selectExpr(
+        "true AS is_holdout",
+        "true AS non_completion",
+        "if(id < 200, 'F', 'M') AS gender",
+        f"if(id % 200 < if(id < 200, 100, {flagged_men}), 0.9D, 0.1D) AS risk_score",
+        *(f"string(id % 2) AS {attribute}" for attribute in PROTECTED[1:]),
+    )
+    registry = ModelRegistry(Workspace(spark, tmp_path / "out"))
+    for _ in range(2):
+        registry.register(deployed.model, deployed.thresholds)
+    registry.archive(1, "retired")
+    release_gate(spark, data_with(tmp_path, score_history=history), str(tmp_path / "out"))
+    (record,) = registry.stage_history("score_history")
+    assert (record["stage"], record["failing_attributes"]) == (stage, failing)
+    assert [registry.load(version).stage for version in registry.versions()] == ["Archived", "Staging"]
+
+
 def test_the_power_check_is_repeatable_and_close_to_a_larger_simulation(spark):
     sizes = np.array([100, 400, 900, 2_000])
     groups = [*(("many", int(n), int(n) * 2 // 5) for n in sizes), ("many", 5, 5), ("few", 100, 1), ("tiny", 3, 1)]

@@ -1,4 +1,5 @@
 import math
+import re
 from itertools import combinations
 
 import numpy as np
@@ -13,13 +14,13 @@ from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.preprocessing import Preprocessing
 from staycourse.modelling.registry import ModelRegistry
 from staycourse.modelling.scoring import with_contributions
-from staycourse.modelling.search import FULL_SEARCH, draw_recipes
+from staycourse.modelling.search import FEW_DRAWS, FULL_DRAWS, draw_recipes
 from staycourse.modelling.sensitivity import LOGGED_COUNTS, noise_sensitivity
 from staycourse.modelling.splits import TRAINING_ROWS, require_disjoint, with_folds, with_time_roles
 from staycourse.modelling.trees import Node, TreeEnsemble
 from staycourse.operators.frames import derive
 from staycourse.policy import Thresholds
-from staycourse.runtime import local_frame
+from staycourse.runtime import local_frame, materialize
 from staycourse.sources.workspace import Workspace
 from tests.support import assert_same_rows, pairwise_auc, risks
 
@@ -120,6 +121,18 @@ def test_only_a_passed_gate_leads_to_production(spark, deployed):
     assert (registry.load(2).stage, registry.champion().version) == ("Production", 2)
     registry.archive(2, "superseded")
     assert registry.champion().version == 1
+    with pytest.raises(ReleaseBlocked, match="archived"):
+        registry.release(2, verdicts)
+    with pytest.raises(FileNotFoundError):
+        registry.record_gate(3, verdicts)
+    assert registry.load(2).stage == "Archived"
+
+
+def test_a_model_from_refused_tables_is_not_released(spark, deployed):
+    registry = ModelRegistry(Workspace(spark))
+    registry.register(deployed.model, deployed.thresholds, objections=["unique(*)"])
+    with pytest.raises(ReleaseBlocked, match="refused"):
+        registry.release(1, [{"attribute": name, "passed": True} for name in PROTECTED])
 
 
 @pytest.mark.parametrize("column", [TARGET, "final_result", "date_unregistration", "id_student", "gender"])
@@ -129,8 +142,37 @@ def test_outcomes_and_protected_attributes_are_refused_as_inputs(column):
 
 
 def test_a_full_search_draws_distinct_settings_repeatably():
-    drawn = draw_recipes(FULL_SEARCH)
-    assert len({recipe.describe() for recipe in drawn}) == 44 and drawn == draw_recipes(FULL_SEARCH)
+    drawn = draw_recipes(FULL_DRAWS)
+    assert len({recipe.describe() for recipe in drawn}) == 44 and drawn == draw_recipes(FULL_DRAWS)
+
+
+def test_a_short_search_draws_ensembles_of_full_size():
+    ensembles = [recipe.settings for recipe in draw_recipes(FEW_DRAWS) if recipe.algorithm != "logistic_regression"]
+    assert len(ensembles) == 4 and min(found.get("numTrees") or found["maxIter"] for found in ensembles) >= 200
+
+
+def test_a_fit_over_several_partitions_is_as_good_as_over_one(split):
+    recipes = {"forest": Recipe("random_forest", {"numTrees": 30}), "regression": validation.PLAIN_REGRESSION}
+    areas = {}
+    for parts in (1, 4):
+        stored = materialize(split.repartition(parts))
+        assert stored.rdd.getNumPartitions() == parts
+        for name, model in Trainer(stored).fit_many({n: (r, TRAINING_ROWS) for n, r in recipes.items()}).items():
+            scores = model.score(split.where("is_holdout"), [TARGET]).toPandas()
+            areas[name, parts] = pairwise_auc(scores["risk_score"], scores[TARGET])
+    assert 0.72 < areas["regression", 4] == pytest.approx(areas["regression", 1], abs=1e-4)
+    assert 0.72 < areas["forest", 4] == pytest.approx(areas["forest", 1], abs=0.02)
+
+
+def test_a_bounded_fit_learns_from_about_so_many_rows_and_scores_all(spark, split):
+    model = Trainer(split, max_rows=500).fit(Recipe("boosted_trees", {"maxIter": 1}), TRAINING_ROWS)
+    assert model.portable(spark).nodes[0].cover == pytest.approx(500, rel=0.15)
+    assert model.score(split, []).count() == split.count()
+
+
+def test_every_seed_is_reported_for_a_regression_too(trainer):
+    runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
+    assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
 
 
 def test_folds_are_balanced_whole_by_learner_and_independent_of_layout(sliced_spark, frame, split):
@@ -205,6 +247,7 @@ def test_the_more_predictable_target_is_chosen(frame):
     targets = {row["target"]: row for row in validation.choose_target(frame)}
     assert targets[TARGET]["auc_mean"] - 0.03 > targets[WITHDRAWAL]["auc_mean"] > 0.6
     assert (targets[TARGET]["chosen"], targets[WITHDRAWAL]["chosen"]) == (True, False)
+    assert 12 < int(re.search(r"maxIter=(\d+)", targets[TARGET]["settings"])[1]) < 300
 
 
 def test_noise_moves_scores_as_much_as_in_a_direct_simulation(frame, deployed):
