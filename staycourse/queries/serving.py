@@ -1,5 +1,7 @@
 """The cohorts that coaches upload: checked, scored, recorded and ranked."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import MODEL_INPUTS
@@ -10,8 +12,8 @@ from staycourse.queries.common import deployed_model, frame, weekly_activity
 from staycourse.runtime import concurrently, materialize
 from staycourse.segments.model import SegmentModel
 from staycourse.serving import requests
-from staycourse.serving.caseload import prepare_caseloads
-from staycourse.serving.store import STORE_FOLDER, ExplanationStore, store_integrity
+from staycourse.serving.caseload import ALLOWED_COLUMNS, CaseloadLists, prepare_caseloads
+from staycourse.serving.store import STORE_FOLDER, ExplanationStore, rescore, store_integrity
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import EXPLANATION_LOG, UPLOADS
 from staycourse.sources.workspace import Workspace
@@ -23,8 +25,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first problem of every uploaded line that can't be scored."""
-    verdicts = _checked(spark, data_dir).select("request_id", "upload_id", "field_name", "problem")
-    return requests.rejected_requests(materialize(verdicts))
+    return requests.rejected_requests(_checked(spark, data_dir))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,35 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_between(frame(spark, data_dir), request_features(spark, data_dir))
 
 
-def rank_caseload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each upload as a list ranked by risk, with segment, reasons and the share that fits a coach's capacity."""
+def _caseloads(workspace: Workspace, data_dir: str, allowed: Collection[str] = ALLOWED_COLUMNS) -> DataFrame:
+    spark = workspace.spark
     jobs = {
         "segments": lambda: SegmentModel.from_history(weekly_activity(spark, data_dir)),
-        "checked": lambda: materialize(_checked(spark, data_dir)),
-        "model": lambda: deployed_model(spark, data_dir).model,
+        "deployed": lambda: deployed_model(spark, data_dir),
     }
-    return prepare_caseloads(Workspace(spark, output_dir), **concurrently(spark, jobs))
+    uploads = read_source(spark, data_dir, UPLOADS)
+    return prepare_caseloads(workspace, uploads, **concurrently(spark, jobs), allowed=allowed)
+
+
+def rank_caseload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each upload as a list ranked by risk, with segment, reasons and the share that fits a coach's capacity."""
+    return _caseloads(Workspace(spark, output_dir), data_dir)
+
+
+def caseload_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allowed: Collection[str] = ALLOWED_COLUMNS
+) -> DataFrame:
+    """Every uploaded line as its coach gets it back: ranked or rejected, under the coach's own reference."""
+    workspace = Workspace(spark, output_dir)
+    _caseloads(workspace, data_dir, allowed)
+    lines = CaseloadLists.of_run(workspace).read_both()
+    return lines.select(
+        *("request_id", "upload_id", "line_no", "list_name", "learner_ref"),
+        *("code_module", "risk_score", "risk_rank", "in_caseload"),
+        *("field_name", "problem", "pii_columns"),
+    )
+
+
+def rescore_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an incident review: whose stored flag the deployed model would change, and which reason moved most."""
+    return rescore(read_source(spark, data_dir, EXPLANATION_LOG), deployed_model(spark, data_dir))

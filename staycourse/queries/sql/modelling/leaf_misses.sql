@@ -2,7 +2,7 @@
 WITH tested AS (
     SELECT case_no, feature, value FROM numeric_inputs($rows)
     UNION ALL
-    SELECT case_no, feature, (feature = 'code_module_' || code_module)::INT
+    SELECT case_no, feature, if(feature = 'code_module_' || code_module, 1, 0)
     FROM $rows, (SELECT DISTINCT feature FROM model_nodes WHERE starts_with(feature, 'code_module_'))
 )
 SELECT case_no, leaf_id, leaf_value,

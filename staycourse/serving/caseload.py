@@ -1,60 +1,126 @@
-"""Each coach's cohort as a list ranked by risk."""
+"""Each coach's cohort as a list ranked by risk, and a list of the lines that couldn't be scored."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.evaluation.capacity import with_caseload
-from staycourse.explain.contributions import strongest
+from staycourse.explain.contributions import directed_reasons
+from staycourse.modelling.registry import ModelVersion
 from staycourse.modelling.scoring import RiskModel, with_contributions
 from staycourse.operators.frames import derive
 from staycourse.policy import CAPACITY
+from staycourse.preparation.privacy import identifiers_by_group
 from staycourse.runtime import concurrently, materialize
 from staycourse.segments.model import SegmentModel
-from staycourse.serving.requests import rejected_requests, valid_requests
+from staycourse.serving.requests import check_requests, valid_requests, with_line_numbers
 from staycourse.sources.workspace import Workspace
 
+# Columns of an upload that aren't searched for personal details.
+ALLOWED_COLUMNS = ("file_name",)
+
+_LINE = {"request_id": "bigint", "upload_id": "bigint", "line_no": "bigint", "learner_ref": "string"}
+_RANKING = {
+    "code_module": "string",
+    "risk_score": "double",
+    "risk_rank": "bigint",
+    "in_caseload": "boolean",
+    "segment": "string",
+    "top_reasons": "string",
+}
+_LISTS = {
+    "ranked": {**_LINE, **_RANKING, "pii_columns": "string"},
+    "rejected": {**_LINE, "field_name": "string", "problem": "string", "pii_columns": "string"},
+}
+_ORDER = {"ranked": "risk_rank", "rejected": "line_no"}
+# With these a reference comes back as it was typed, whatever spaces, quotes and line breaks it holds.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def rank_caseload(
-    valid: DataFrame, model: RiskModel, segments: SegmentModel, capacity: float = CAPACITY, reasons: int = 3
+    valid: DataFrame,
+    model: RiskModel,
+    segments: SegmentModel,
+    capacity: float = CAPACITY,
+    keep: Sequence[str] = ("learner_ref",),
 ) -> DataFrame:
     """Valid requests ranked within their upload, with segment, reasons and whether they fit the capacity."""
-    directed = "reason -> concat(reason.feature, if(reason.effect > 0, ':raises', ':lowers'))"
-    explained = segments.assign(with_contributions(valid, model)).selectExpr(
-        "request_id",
-        "upload_id",
-        "learner_ref",
-        "risk_score",
-        "segment",
-        f"transform({strongest(reasons)}, {directed}) AS top_reasons",
-    )
-    # Stored first, because ranking samples its input and would otherwise score everything twice.
-    ranked = with_caseload(materialize(explained), ["upload_id"], ["risk_score DESC", "request_id"], capacity)
-    return ranked.selectExpr(
-        "request_id",
-        "upload_id",
-        "learner_ref",
-        "risk_score",
-        "position AS risk_rank",
-        "in_caseload",
-        "segment",
-        "top_reasons",
-    )
-
-
-def _write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    shown = ["request_id", "upload_id", *keep, "risk_score"]
+    explained = segments.assign(with_contributions(valid, model))
+    reasoned = explained.selectExpr(*shown, "segment", f"{directed_reasons(3)} AS top_reasons")
+    ranked = with_caseload(reasoned, ["upload_id"], ["risk_score DESC", "request_id"], capacity)
+    return ranked.selectExpr(*shown, "position AS risk_rank", "in_caseload", "segment", "top_reasons")
+
+
+class CaseloadLists:
+    """The ranked and the rejected lines of some uploads, as CSV files in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @classmethod
+    def of_run(cls, workspace: Workspace) -> "CaseloadLists":
+        return cls(workspace.spark, workspace.path(f"caseloads/{workspace.audit.run_id}"))
+
+    def write(self, name: str, lines: DataFrame) -> None:
+        ordered = lines.select(*_LISTS[name]).sortWithinPartitions("upload_id", _ORDER[name])
+        ordered.write.options(**_CSV).csv(f"{self.folder}/{name}", quoteAll=True)
+
+    def read(self, name: str) -> DataFrame:
+        schema = ", ".join(f"{column} {kind}" for column, kind in _LISTS[name].items())
+        return self.spark.read.options(**_CSV).csv(f"{self.folder}/{name}", schema, multiLine=True, mode="FAILFAST")
+
+    def read_both(self) -> DataFrame:
+        """Every line with its ``list_name``; the other list's columns are null."""
+        ranked, rejected = (derive(self.read(name), list_name=f"'{name}'") for name in _LISTS)
+        lines = ranked.unionByName(rejected, allowMissingColumns=True)
+        return derive(lines, pii_columns="array_remove(split(coalesce(pii_columns, ''), '; '), '')")
+
+    def hand_over(self, upload_id: int, folder: str) -> "CaseloadLists":
+        """Write the two lists of one upload to a new folder, which holds no other coach's lines."""
+        own = CaseloadLists(self.spark, folder)
+        for name, order in _ORDER.items():
+            own.write(name, self.read(name).where(f"upload_id = {upload_id}L").repartitionByRange(order))
+        return own
 
 
 def prepare_caseloads(
-    workspace: Workspace, checked: DataFrame, model: RiskModel, segments: SegmentModel, capacity: float = CAPACITY
+    workspace: Workspace,
+    uploads: DataFrame,
+    deployed: ModelVersion,
+    segments: SegmentModel,
+    capacity: float = CAPACITY,
+    allowed: Collection[str] = ALLOWED_COLUMNS,
 ) -> DataFrame:
-    """Write the ranked lists and the rejected lines as CSV under ``caseloads/<run id>``, and return the lists."""
-    folder = workspace.path(f"caseloads/{workspace.audit.run_id}")
+    """Write the run's `CaseloadLists`, and return `rank_caseload`.
+
+    In the files a line without a reference is called by its number, and ``pii_columns`` warns of the columns in which
+    its upload seems to hold personal details.
+    """
+    spark, lists = workspace.spark, CaseloadLists.of_run(workspace)
+    jobs = {
+        "lines": lambda: materialize(with_line_numbers(check_requests(uploads, deployed.window_days))),
+        "warnings": lambda: materialize(identifiers_by_group(uploads, ["upload_id"], allowed)),
+    }
+    lines, warnings = concurrently(spark, jobs).values()
+    extra = ("line_no", "code_module")
+    ranked = rank_caseload(valid_requests(lines), deployed.model, segments, capacity, ["learner_ref", *extra])
 
-    def write_ranked() -> DataFrame:
-        ranked = rank_caseload(valid_requests(checked), model, segments, capacity)
-        flat = derive(ranked, top_reasons="array_join(top_reasons, '; ')")
-        _write_csv(flat.sortWithinPartitions("upload_id", "risk_rank"), f"{folder}/ranked")
-        return ranked
+    def write(name: str, rows: DataFrame) -> None:
+        named = derive(rows, learner_ref="coalesce(nullif(learner_ref, ''), concat('row ', line_no))")
+        lists.write(name, derive(named.join(warnings, "upload_id"), pii_columns="array_join(pii_columns, '; ')"))
 
-    jobs = {"ranked": write_ranked, "rejected": lambda: _write_csv(rejected_requests(checked), f"{folder}/rejected")}
-    return concurrently(workspace.spark, jobs)["ranked"]
+    contents = {
+        "ranked": derive(ranked, top_reasons="array_join(top_reasons, '; ')"),
+        "rejected": lines.where("problem IS NOT NULL"),
+    }
+    concurrently(spark, {name: partial(write, name, rows) for name, rows in contents.items()})
+    return ranked.drop(*extra)

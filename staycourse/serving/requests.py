@@ -4,13 +4,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.columns import DERIVED_INPUTS, FRACTIONAL_FIELDS, MODULES, REQUEST_FIELDS, WEEKS
+from staycourse.columns import DERIVED_INPUTS, FRACTIONAL_FIELDS, MODULES, REQUEST_FIELDS, WEEKS, WINDOW_DAYS
 from staycourse.errors import SchemaMismatch
 from staycourse.functions.sql import literal, literals, one_of
 from staycourse.functions.text import DECIMAL, SHORT_INTEGER, matches, plain_decimal
 from staycourse.operators.cumulative import with_position
 from staycourse.operators.frames import derive
-from staycourse.preparation.validation import FEATURE_RANGES
+from staycourse.preparation.validation import feature_ranges
 from staycourse.runtime import materialize
 from staycourse.sources.readers import csv_reader
 
@@ -20,43 +20,66 @@ OPTIONAL_FIELDS = {"date_registration": None, "mean_score_by_30": None, "n_banke
 
 _WHOLE_NUMBER = rf"{SHORT_INTEGER}(?:\.0+)?"
 
+# A field, a problem and the SQL condition under which a request has it. Rules are checked in their order.
+Rule = tuple[str, str, str]
+
 
 def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Cohort files in the shape of the uploads table. Each file is an upload; ids rise in file order."""
-    lines = csv_reader(spark, "UTF-8").csv(path)
-    if absent := [name for name in REQUEST_FIELDS if name not in (*lines.columns, *OPTIONAL_FIELDS)]:
+    """Cohort files in the shape of the uploads table. Each file is an upload; ids rise in file order.
+
+    A quoted field may hold line breaks. A line with too few or too many fields is kept, and marked as ``ragged``.
+    """
+    reader = csv_reader(spark, "UTF-8").options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="_line")
+    header = reader.csv(path).schema
+    if absent := [name for name in REQUEST_FIELDS if name not in (*header.names, *OPTIONAL_FIELDS)]:
         raise SchemaMismatch(f"the cohort lacks the columns {', '.join(absent)}")
     fields = ["learner_ref", *REQUEST_FIELDS, "sex"]
-    order = {
-        "file": "_metadata.file_path",
-        "split": "_metadata.file_block_start",
-        "row": "monotonically_increasing_id()",
-    }
-    blanks = {name: "string(NULL)" for name in fields if name not in lines.columns}
-    placed = derive(lines, **order, **blanks).select(*order, *fields)
-    return with_position(materialize(placed), [], list(order)).selectExpr(
-        "position AS request_id", "xxhash64(file) AS upload_id", "substring_index(file, '/', -1) AS file_name", *fields
+    blanks = {name: "string(NULL)" for name in fields if name not in header.names}
+    order = {"_file": "_metadata.file_path", "_row": "monotonically_increasing_id()"}
+    # The reader counts a line's fields only if all of them are asked for.
+    lines = materialize(derive(reader.schema(header.add("_line", "string")).csv(path), **order, **blanks))
+    placed = with_position(lines.selectExpr(*order, *fields, "_line IS NOT NULL AS ragged"), [], list(order))
+    return placed.selectExpr(
+        "position AS request_id",
+        "xxhash64(_file) AS upload_id",
+        "substring_index(_file, '/', -1) AS file_name",
+        *fields,
+        "ragged",
     )
 
 
-def _rules() -> list[tuple[str, str, str]]:
-    """Field, problem and the SQL condition under which a request has it, in the order of checking."""
+def _text_rules() -> list[Rule]:
     rules = [("code_module", "missing", "code_module IS NULL")]
     for name in NUMERIC_FIELDS:
         if name not in OPTIONAL_FIELDS:
             rules.append((name, "missing", f"text_{name} IS NULL"))
         rules.append((name, "not_a_number", f"{name} IS NULL AND NOT {matches(f'text_{name}', DECIMAL)}"))
         rules.append((name, "not_whole", f"{name} IS NULL AND text_{name} IS NOT NULL"))
-    rules.append(("code_module", "out_of_range", f"NOT {one_of('code_module', MODULES)}"))
+    return rules
+
+
+def _value_rules(window_days: int) -> list[Rule]:
+    rules = [("code_module", "out_of_range", f"NOT {one_of('code_module', MODULES)}")]
     for name in NUMERIC_FIELDS:
-        low, high = FEATURE_RANGES.get(name, (0, None))
+        low, high = feature_ranges(window_days).get(name, (0, None))
         rules.append((name, "out_of_range", f"{name} < {low}" + ("" if high is None else f" OR {name} > {high}")))
     rules.append(("n_submitted_by_30", "exceeds_due", "n_submitted_by_30 > n_due_by_30"))
     rules.append(("clicks_0_29", "weekly_sum", f"clicks_0_29 != {' + '.join(WEEKS)}"))
     return rules
 
 
-def check_requests(uploads: DataFrame) -> DataFrame:
+def first_problem(window_days: int = WINDOW_DAYS) -> str:
+    """SQL for the problem that `check_requests` would find in fields that are already numbers, or null."""
+    rules = []
+    for name in NUMERIC_FIELDS:
+        rules.append((name, "not_a_number", f"abs({name}) >= 1E9"))
+        if name not in FRACTIONAL_FIELDS:
+            rules.append((name, "not_whole", f"{name} != rint({name})"))
+    cases = (f"WHEN {holds} THEN {literal(problem)}" for _, problem, holds in [*rules, *_value_rules(window_days)])
+    return f"CASE {' '.join(cases)} END"
+
+
+def check_requests(uploads: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every request with its fields parsed, and the ``field_name`` and ``problem`` of its first fault, if any."""
     others = [column for column in uploads.columns if column not in REQUEST_FIELDS]
     texts = uploads.selectExpr(
@@ -70,7 +93,8 @@ def check_requests(uploads: DataFrame) -> DataFrame:
         texts,
         **{name: f"double(if({matches(f'text_{name}', form)}, text_{name}, NULL))" for name, form in patterns.items()},
     )
-    fields, problems, conditions = zip(*_rules())
+    shape_rules = [("*", "wrong_field_count", "ragged")] if "ragged" in others else []
+    fields, problems, conditions = zip(*shape_rules, *_text_rules(), *_value_rules(window_days))
     first_fault = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions))
     # Passing the results through a generator stops a later filter from repeating the parsing inside itself.
     judged = parsed.selectExpr(
@@ -87,13 +111,16 @@ def valid_requests(checked: DataFrame) -> DataFrame:
     return derive(checked.where("problem IS NULL"), **defaults, **DERIVED_INPUTS).drop("field_name", "problem")
 
 
+def with_line_numbers(requests: DataFrame) -> DataFrame:
+    """Add ``line_no``, the line of the coach's file on which each request stands; the header is line 1."""
+    placed = with_position(requests, ["upload_id"], ["request_id"])
+    return placed.selectExpr(*requests.columns, "position + 1 AS line_no")
+
+
 def rejected_requests(checked: DataFrame) -> DataFrame:
-    """The other requests, with the line of the coach's file on which each stands; the header is line 1."""
-    verdicts = checked.select("request_id", "upload_id", "field_name", "problem")
-    lines = with_position(verdicts, ["upload_id"], ["request_id"])
-    return lines.where("problem IS NOT NULL").selectExpr(
-        "request_id", "upload_id", "position + 1 AS line_no", "field_name", "problem"
-    )
+    """The requests with a problem, and their line numbers."""
+    lines = with_line_numbers(checked.select("request_id", "upload_id", "field_name", "problem"))
+    return lines.where("problem IS NOT NULL").select("request_id", "upload_id", "line_no", "field_name", "problem")
 
 
 def request_hash() -> str:

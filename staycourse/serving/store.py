@@ -1,16 +1,17 @@
 """The append-only record of every prediction, from which "why was this learner flagged?" is answered later."""
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, REQUEST_FIELDS
+from staycourse.explain.contributions import strongest
 from staycourse.functions.sql import literal, lookup, one_of
 from staycourse.modelling.registry import ModelVersion
-from staycourse.modelling.scoring import with_contributions
+from staycourse.modelling.scoring import contribution_unit, with_contributions
 from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import concurrently, local_frame
 from staycourse.serving.requests import check_requests, request_hash, valid_requests
@@ -45,6 +46,7 @@ def explanation_records(valid: DataFrame, deployed: ModelVersion) -> DataFrame:
         f"if({one_of('sex', by_sex)}, 'by_sex', 'single') AS decision_rule",
         "risk_score >= threshold AS flagged",
         "contributions",
+        f"{literal(contribution_unit(deployed.model))} AS contribution_unit",
         "request_id",
     )
 
@@ -58,7 +60,8 @@ class ExplanationStore:
 
     def score(self, uploads: DataFrame, deployed: ModelVersion, load: str) -> None:
         """Give every request exactly one record or rejection. Repeating a load adds only what it still lacks."""
-        checked = check_requests(uploads)
+        needed = uploads.drop("learner_ref", "file_name", "received_at")
+        checked = check_requests(needed, deployed.window_days).persist()
         # Sorted ids let a lookup skip all but one page of each file.
         records = explanation_records(valid_requests(checked), deployed).sortWithinPartitions("explanation_id")
         rejections = checked.where("problem IS NOT NULL").select("request_id", "upload_id", "field_name", "problem")
@@ -66,7 +69,10 @@ class ExplanationStore:
             "records": partial(self.records.append, records, load),
             "rejections": partial(self.rejections.append, rejections, load),
         }
-        concurrently(uploads.sparkSession, appends)
+        try:
+            concurrently(uploads.sparkSession, appends)
+        finally:
+            checked.unpersist()
 
     def outcomes(self) -> DataFrame:
         """What became of each request."""
@@ -126,18 +132,44 @@ def store_integrity(records: DataFrame) -> DataFrame:
     return summarise(per_id, ["model_version"], n_records="count(*)", surplus_copies="sum(copies - 1)", **counts)
 
 
-def as_explained(records: DataFrame) -> DataFrame:
+def as_explained(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each stored record once, as an explained row with its ``model_version`` and all 20 inputs."""
     effects = {name: f"effect_{name}" for name in MODEL_INPUTS}
     # With flat numbers beside a key of the only texts, dropping repeats is a plain hash aggregate.
     flat = records.selectExpr(
         "explanation_id",
         "model_info.version AS model_version",
+        *keep,
         "inputs.*",
         *(f"contributions.{name} AS {effect}" for name, effect in effects.items()),
     ).dropDuplicates(["explanation_id", "code_module"])
     contributions = ", ".join(f"{effect} AS {name}" for name, effect in effects.items())
     once = flat.selectExpr(
-        "explanation_id", "model_version", *REQUEST_FIELDS, f"struct({contributions}) AS contributions"
+        "explanation_id", "model_version", *keep, *REQUEST_FIELDS, f"struct({contributions}) AS contributions"
     )
     return derive(once, **DERIVED_INPUTS)
+
+
+def rescore(records: DataFrame, deployed: ModelVersion) -> DataFrame:
+    """Each stored prediction beside the one that ``deployed`` makes of its inputs, and the reason that moved most.
+
+    Sex is never stored, so the new flag uses the single threshold. Contributions in different units aren't compared.
+    """
+    unit = "contribution_unit" if "contribution_unit" in records.columns else "'log_odds'"
+    marked = derive(records, comparable=f"{unit} = {literal(contribution_unit(deployed.model))}")
+    stored = as_explained(marked, ["risk_score", "flagged", "comparable"]).withColumnsRenamed(
+        {"risk_score": "stored_risk", "flagged": "stored_flagged", "contributions": "stored"}
+    )
+    moves = ", ".join(f"if(comparable, contributions.{name} - stored.{name}, NULL) AS {name}" for name in MODEL_INPUTS)
+    moved = derive(with_contributions(stored, deployed.model), contributions=f"struct({moves})")
+    return derive(moved, new_flagged=deployed.thresholds.single_flag(), most=f"{strongest(1)}[0]").selectExpr(
+        "explanation_id",
+        "model_version",
+        "stored_risk",
+        "stored_flagged",
+        "risk_score AS new_risk",
+        "new_flagged",
+        "if(new_flagged = stored_flagged, 'same', if(new_flagged, 'raised', 'cleared')) AS flag_change",
+        "if(most.effect IS NULL, NULL, most.feature) AS moved_feature",
+        "most.effect AS moved_by",
+    )

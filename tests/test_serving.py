@@ -1,21 +1,35 @@
 import csv
+from dataclasses import replace
 
 import pytest
 
+from staycourse.columns import REQUEST_FIELDS
 from staycourse.errors import SchemaMismatch
 from staycourse.evaluation.capacity import with_caseload
+from staycourse.modelling.trees import TreeEnsemble
 from staycourse.queries.serving import explanation_store_integrity, score_requests
+from staycourse.runtime import local_frame
 from staycourse.segments.model import SegmentModel
-from staycourse.serving.caseload import prepare_caseloads
-from staycourse.serving.requests import OPTIONAL_FIELDS, check_requests, read_cohort_csv
-from staycourse.serving.store import STORE_FOLDER, ExplanationStore, look_up, read_json_records, store_integrity
+from staycourse.serving.caseload import CaseloadLists, prepare_caseloads
+from staycourse.serving.requests import OPTIONAL_FIELDS, check_requests, read_cohort_csv, valid_requests
+from staycourse.serving.store import (
+    STORE_FOLDER,
+    ExplanationStore,
+    explanation_records,
+    look_up,
+    read_json_records,
+    rescore,
+    store_integrity,
+)
+from staycourse.sources.readers import read_source
+from staycourse.sources.schemas import UPLOADS
 from staycourse.sources.workspace import Workspace
 from tests.odd_rows import SOUND_REQUEST
 from tests.support import assert_matches_sql, assert_same_rows, write_cohort
 
 
 def read_csv(folder, pattern):
-    return [row for path in folder.glob(pattern) for row in csv.DictReader(path.read_text().splitlines())]
+    return [row for path in folder.glob(pattern) for row in csv.DictReader(path.read_text().splitlines(True))]
 
 
 def test_every_request_is_decided_recorded_and_found_again(spark, odd_dir, tmp_path):
@@ -51,14 +65,48 @@ def test_a_cohort_file_gives_a_ranked_list_and_numbered_rejections(spark, deploy
         {"learner_ref": "struggling", "mean_score_by_30": "20"},
         {"learner_ref": "sum", "clicks_0_29": "19"},
     ]
-    checked = check_requests(read_cohort_csv(spark, write_cohort(tmp_path, [SOUND_REQUEST | line for line in lines])))
-    prepare_caseloads(Workspace(spark, tmp_path), checked, deployed.model, SegmentModel({}))
+    cohort = read_cohort_csv(spark, write_cohort(tmp_path, [SOUND_REQUEST | line for line in lines]))
+    prepare_caseloads(Workspace(spark, tmp_path), cohort, deployed, SegmentModel({}))
     ranked = [(r["risk_rank"], r["learner_ref"], r["in_caseload"]) for r in read_csv(tmp_path, "*/*/ranked/*.csv")]
     rejected = [(r["line_no"], r["problem"]) for r in read_csv(tmp_path, "*/*/rejected/*.csv")]
     assert ranked == [("1", "struggling", "true"), ("2", 'Zoë, "group 2"', "false")]
     assert sorted(rejected) == [("3", "not_a_number"), ("5", "weekly_sum")]
 
 
+def test_ragged_lines_are_rejected_and_the_others_ranked(spark, deployed, tmp_path):
+    # Made-up references; the address is there to raise the warning.
+    fields = {name: value for name, value in SOUND_REQUEST.items() if name != "learner_ref"}
+    header, sound = ",".join(["learner_ref", *fields]), ",".join(value or "" for value in fields.values())
+    lines = ["short,AAA,0", f'"two\nlines",{sound}', f"long,{sound},1", f",{sound}", f"nobody@example.org,{sound}"]
+    (tmp_path / "cohort.csv").write_text("\r\n".join([header, *lines]))
+    workspace = Workspace(spark, tmp_path)
+    prepare_caseloads(workspace, read_cohort_csv(spark, str(tmp_path / "cohort.csv")), deployed, SegmentModel({}))
+    ranked, rejected = (read_csv(tmp_path, f"caseloads/*/{name}/*.csv") for name in ("ranked", "rejected"))
+    assert [line["learner_ref"] for line in ranked] == ["two\nlines", "row 5", "nobody@example.org"]
+    assert {(line["code_module"], line["pii_columns"]) for line in ranked} == {(fields["code_module"], "learner_ref")}
+    found = [(line["line_no"], line["learner_ref"], line["problem"]) for line in rejected]
+    assert found == [("2", "short", "wrong_field_count"), ("4", "long", "wrong_field_count")]
+
+
+def test_a_coach_gets_only_their_own_lines_with_references_intact(spark, deployed, tmp_path):
+    references = [" padded ", 'a "quote", a comma', "back\\slash\\", "cr\rlf\r\nend\n", "#1", "雪", '"']
+    sound = [SOUND_REQUEST.get(name) for name in REQUEST_FIELDS]
+    rows = [(2 * n + upload, upload, ref, *sound) for n, ref in enumerate(references) for upload in (0, 1)]
+    schema = "request_id long, upload_id long, " + ", ".join(f"{n} string" for n in ("learner_ref", *REQUEST_FIELDS))
+    workspace = Workspace(spark, tmp_path)
+    prepare_caseloads(workspace, local_frame(spark, rows, schema), deployed, SegmentModel({}))
+    own = CaseloadLists.of_run(workspace).hand_over(1, str(tmp_path / "coach")).read_both()
+    assert_same_rows(own.select("upload_id", "learner_ref").collect(), [(1, ref) for ref in references])
+
+
+def test_stored_contributions_state_their_unit_and_are_compared_only_within_it(spark, data_dir, deployed):
+    forest = replace(deployed, model=TreeEnsemble([(0, 0, -1, -1, "leaf", 0.0, False, 0.4, 1)], "random_forest"))
+    valid = valid_requests(check_requests(read_source(spark, data_dir, UPLOADS))).limit(1)
+    boosted_record, forest_record = (explanation_records(valid, version) for version in (deployed, forest))
+    assert [rows.first().contribution_unit for rows in (boosted_record, forest_record)] == ["log_odds", "probability"]
+    assert [rescore(rows, deployed).first().moved_by for rows in (boosted_record, forest_record)] == [0, None]
+
+
 def test_only_required_columns_must_be_in_a_cohort_file(spark, tmp_path):
     required = {name: value for name, value in SOUND_REQUEST.items() if name not in OPTIONAL_FIELDS}
     assert check_requests(read_cohort_csv(spark, write_cohort(tmp_path, [required]))).first().problem is None
