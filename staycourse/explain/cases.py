@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, TARGET
+from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, TARGET, WINDOW_DAYS
 from staycourse.explain.contributions import top_reasons
 from staycourse.explain.counterfactuals import ACTIONABLE, counterfactuals, realistic_ceilings
 from staycourse.explain.surrogate import Background, surrogate_rules
-from staycourse.functions.sql import literal
+from staycourse.functions.sql import literal, lookup
 from staycourse.modelling.scoring import RiskModel
 from staycourse.operators.cumulative import with_position
 from staycourse.operators.frames import derive, stack
@@ -17,11 +17,21 @@ NEAR_THRESHOLD = 0.03
 CLEARLY_MISSED = 0.6
 MAX_TRIES = 25
 
+_OPENINGS = {"flagged": "Flagged", "just below": "Just below the line, not flagged", "not flagged": "Not flagged"}
+_STORY = f"concat({lookup('side', _OPENINGS)}, if({TARGET} = 1, '; did not complete', '; completed'))"
+
 
 def _rightly_flagged(threshold: float) -> str:
     return f"{TARGET} = 1 AND clicks_0_29 > 0 AND risk_score >= {literal(threshold)}"
 
 
+def _side(threshold: float) -> str:
+    return (
+        f"CASE WHEN risk_score >= {literal(threshold)} THEN 'flagged'"
+        f" WHEN risk_score >= {literal(threshold - NEAR_THRESHOLD)} THEN 'just below' ELSE 'not flagged' END"
+    )
+
+
 def example_cases(scored: DataFrame, threshold: float) -> DataFrame:
     """The whole rows of a rightly flagged learner, one near the threshold and one that the model missed."""
     pools = {
@@ -29,36 +39,17 @@ def example_cases(scored: DataFrame, threshold: float) -> DataFrame:
         "borderline": [f"abs(risk_score - {literal(threshold)}) < {literal(NEAR_THRESHOLD)}", "0D", "0D"],
         "missed": [f"{TARGET} = 1 AND risk_score < {literal(CLEARLY_MISSED * threshold)}", "risk_score", "0.5D"],
     }
-    members = stack(scored.where("n_due_by_30 > 0"), scored.columns, "case_name", ["member", "sort_by", "depth"], pools)
+    members = stack(scored.where("n_due_by_30 > 0"), LEARNER_RUN, "case_name", ["member", "sort_by", "depth"], pools)
     ranked = with_position(members.where("member"), ["case_name"], ["sort_by", *LEARNER_RUN])
-    return ranked.where("position - 1 = floor(depth * group_size)").selectExpr(
-        "case_name",
-        "group_size AS pool_size",
-        *scored.columns,
-        f"CASE WHEN risk_score >= {literal(threshold)} THEN 'flagged'"
-        f" WHEN risk_score >= {literal(threshold - NEAR_THRESHOLD)} THEN 'just below' ELSE 'not flagged' END AS side",
+    picked = snapshot(ranked.where("position - 1 = floor(depth * group_size)"))
+    return scored.join(picked, list(LEARNER_RUN)).selectExpr(
+        "case_name", "group_size AS pool_size", *scored.columns, f"{_side(threshold)} AS side"
     )
 
 
-def describe_cases(explained: DataFrame, population: DataFrame, model: RiskModel, threshold: float) -> list[dict]:
-    """The example cases for a report: pseudonym, inputs and both kinds of reasons, but no protected attribute."""
-    jobs = {
-        "cases": lambda: snapshot(example_cases(explained, threshold)),
-        "others": lambda: Background.measure(population),
-    }
-    ready = concurrently(explained.sparkSession, jobs)
-    cases, key = ready["cases"], ["case_name"]
-    reasons = nest(records(top_reasons(cases, key, 6), "reason_rank"), "case_name")
-    rules = nest(records(surrogate_rules(cases, key, model, ready["others"]), "rule_rank"), "case_name")
-    wanted = ("pool_size", "learner_key", "risk_score", "side", "segment", TARGET)
-    shown = [name for name in wanted if name in cases.columns]
-    return [
-        {**case, "reasons": reasons[case["case_name"]], "surrogate_rules": rules[case["case_name"]]}
-        for case in records(cases.selectExpr(*key, *shown, f"struct({', '.join(MODEL_INPUTS)}) AS inputs"), *key)
-    ]
-
-
-def illustrative_case(scored: DataFrame, model: RiskModel, threshold: float, max_tries: int = MAX_TRIES) -> DataFrame:
+def illustrative_case(
+    scored: DataFrame, model: RiskModel, threshold: float, max_tries: int = MAX_TRIES, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """The first rightly flagged learner with a feasible counterfactual, and how many had to be tried.
 
     The search starts at the upper quartile of risk, goes down, and only then tries the riskier ones. If
@@ -67,12 +58,13 @@ def illustrative_case(scored: DataFrame, model: RiskModel, threshold: float, max
 
     def shortlist() -> DataFrame:
         pool = scored.where(f"n_due_by_30 > 0 AND {_rightly_flagged(threshold)}")
-        ranked = with_position(pool, [], ["risk_score DESC", *LEARNER_RUN])
+        ranked = with_position(pool.select("risk_score", *LEARNER_RUN), [], ["risk_score DESC", *LEARNER_RUN])
         turn = "if(position > group_size DIV 4, position - group_size DIV 4, group_size - position + 1)"
-        return snapshot(derive(ranked, turn=turn).where(f"turn <= {max_tries}"))
+        turns = snapshot(derive(ranked, turn=turn).where(f"turn <= {max_tries}").drop("risk_score"))
+        return snapshot(pool.join(turns, list(LEARNER_RUN)))
 
     ready = concurrently(scored.sparkSession, {"cases": shortlist, "ceilings": lambda: realistic_ceilings(scored)})
-    options = counterfactuals(ready["cases"], ["turn"], model, threshold, ready["ceilings"], options=1)
+    options = counterfactuals(ready["cases"], ["turn"], model, threshold, ready["ceilings"], 1, window_days=window_days)
     proposals = options.selectExpr("turn", *(f"{name} AS new_{name}" for name in ACTIONABLE), "new_risk")
     tried = derive(ready["cases"].join(proposals, "turn", "left"), failed="new_risk IS NULL")
     return (
@@ -88,3 +80,33 @@ def illustrative_case(scored: DataFrame, model: RiskModel, threshold: float, max
             *(column for name in ACTIONABLE for column in (f"bigint({name}) AS {name}", f"new_{name}")),
         )
     )
+
+
+def describe_cases(
+    explained: DataFrame, population: DataFrame, model: RiskModel, threshold: float, window_days: int = WINDOW_DAYS
+) -> list[dict]:
+    """Three worked cases: pseudonym, story, inputs and both kinds of reasons, but no protected attribute.
+
+    The flagged one is the `illustrative_case`, and comes with its counterfactual if it has one.
+    """
+    key = ["case_name"]
+    picks = [*key, "pool_size", *LEARNER_RUN]
+    jobs = {
+        "flagged": lambda: snapshot(illustrative_case(explained, model, threshold, window_days=window_days)),
+        "others": lambda: snapshot(example_cases(explained, threshold).where("case_name != 'flagged'").select(picks)),
+        "background": lambda: Background.measure(population),
+    }
+    ready = concurrently(explained.sparkSession, jobs)
+    changes = ", ".join(f"new_{name} AS {name}" for name in ACTIONABLE)
+    option = f"if(found, struct(new_risk, struct({changes}) AS inputs, cases_tried), NULL)"
+    flagged = derive(ready["flagged"], case_name="'flagged'", counterfactual=option).select(*picks, "counterfactual")
+    picked = explained.join(flagged.unionByName(ready["others"], allowMissingColumns=True), list(LEARNER_RUN))
+    cases = snapshot(derive(picked, side=_side(threshold), story=_STORY, inputs=f"struct({', '.join(MODEL_INPUTS)})"))
+
+    reasons = nest(records(top_reasons(cases, key, 6), "reason_rank"), "case_name")
+    rules = nest(records(surrogate_rules(cases, key, model, ready["background"]), "rule_rank"), "case_name")
+    wanted = ("risk_score", "side", "story", "segment", TARGET, "inputs", "counterfactual")
+    return [
+        {**case, "reasons": reasons[case["case_name"]], "surrogate_rules": rules[case["case_name"]]}
+        for case in records(cases.select(*picks, *(name for name in wanted if name in cases.columns)), *key)
+    ]

@@ -47,6 +47,11 @@ def strongest(count: int) -> str:
     return f"slice(sort_array(array({entries})), 1, {count})"
 
 
+def directed_reasons(count: int) -> str:
+    """SQL for the names of the `strongest` inputs, each followed by ':raises' or ':lowers'."""
+    return f"transform({strongest(count)}, it -> concat(it.feature, if(it.effect > 0, ':raises', ':lowers')))"
+
+
 def per_input(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per explained row and input."""
     parts = {name: [f"contributions.{name}"] for name in MODEL_INPUTS}

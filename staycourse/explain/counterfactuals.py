@@ -5,16 +5,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, WEEKS, WINDOW_DAYS
-from staycourse.explain.scenarios import ACTIVE_WEEKS, WEEK_LENGTHS
-from staycourse.functions.sql import literal, over
+from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, WEEKS, WINDOW_DAYS, week_lengths
+from staycourse.explain.scenarios import ACTIVE_WEEKS, possible_days
+from staycourse.functions.sql import literal, literals, over
 from staycourse.modelling.scoring import RiskModel, with_scores
 from staycourse.operators.frames import derive, stack
 from staycourse.operators.quantiles import distribution, quantile
 
-# What a learner can still change, and the shares of the room for improvement that are tried for each.
+# What a learner can still change, and the shares of the room for improvement that are tried for each. Those for tasks
+# give every whole count, as long as no more are open than a window can have days.
 EFFORT_STEPS = {
-    "n_submitted_by_30": (0.0, 1.0),
+    "n_submitted_by_30": tuple(step / 64 for step in range(65)),
     "active_days_0_29": (0.0, 0.5, 1.0),
     "distinct_sites_0_29": (0.0, 0.5, 1.0),
     "clicks_wk3": (0.0, 0.25, 1.0),
@@ -22,14 +23,21 @@ EFFORT_STEPS = {
 }
 ACTIONABLE = tuple(EFFORT_STEPS)
 _OPEN_WEEKS = ("clicks_wk3", "clicks_wk4")
-_ADDED_DAYS = " + ".join(f"least({week} - old_{week}, {WEEK_LENGTHS[week]})" for week in _OPEN_WEEKS)
 
-# True for changed inputs that a real learner could have produced from the ``old_`` ones.
-FEASIBLE = (
-    f"active_days_0_29 - old_active_days_0_29 <= {_ADDED_DAYS}"
-    f" AND active_days_0_29 BETWEEN {ACTIVE_WEEKS} AND clicks_0_29"
-    " AND distinct_sites_0_29 BETWEEN 1 AND clicks_0_29"
-)
+Steps = Mapping[str, Sequence[float]]
+
+
+def _added_days(window_days: int) -> str:
+    return " + ".join(f"least({week} - old_{week}, {week_lengths(window_days)[week]})" for week in _OPEN_WEEKS)
+
+
+def feasible(window_days: int = WINDOW_DAYS) -> str:
+    """SQL that is true for changed inputs that a real learner could have produced from the ``old_`` ones."""
+    return (
+        f"active_days_0_29 - old_active_days_0_29 <= {_added_days(window_days)}"
+        f" AND active_days_0_29 BETWEEN {ACTIVE_WEEKS} AND clicks_0_29"
+        " AND distinct_sites_0_29 BETWEEN 1 AND clicks_0_29"
+    )
 
 
 def realistic_ceilings(population: DataFrame, level: float = 0.95) -> dict[str, int]:
@@ -42,23 +50,24 @@ def realistic_ceilings(population: DataFrame, level: float = 0.95) -> dict[str,
     return {**dict.fromkeys(counts, 0), **found}
 
 
-def _vary(candidates: DataFrame, name: str, limit: str) -> DataFrame:
-    """One candidate for each distinct value that an input's efforts give between its own and ``limit``."""
-    values = ", ".join(f"old_{name} + ceil({literal(effort)} * room)" for effort in EFFORT_STEPS[name])
-    roomy = derive(candidates, room=f"greatest({limit} - {name}, 0)").withColumnRenamed(name, f"old_{name}")
-    varied = derive(roomy, **{name: f"explode(array_distinct(array({values})))"})
-    return derive(varied, effort=f"effort + ({name} - old_{name}) / greatest(room, 1)")
+def _candidates(cases: DataFrame, ceilings: Mapping[str, int], steps: Steps, window_days: int) -> DataFrame:
+    """Each case under every combination of efforts. Clicks come first, since they limit days and sites."""
 
+    def vary(candidates: DataFrame, name: str, limit: str) -> DataFrame:
+        values = f"transform(array({literals(steps[name])}), step -> old_{name} + ceil(step * room))"
+        roomy = derive(candidates, room=f"greatest({limit} - {name}, 0)").withColumnRenamed(name, f"old_{name}")
+        varied = derive(roomy, **{name: f"explode(array_distinct({values}))"})
+        return derive(varied, effort=f"effort + ({name} - old_{name}) / greatest(room, 1)")
 
-def _candidates(cases: DataFrame, ceilings: Mapping[str, int]) -> DataFrame:
-    """Each case under every combination of efforts. Clicks come first, since they limit days and sites."""
-    tried = _vary(derive(cases, effort="0D"), "n_submitted_by_30", "n_due_by_30")
+    tried = vary(derive(cases, effort="0D"), "n_submitted_by_30", "n_due_by_30")
     for week in _OPEN_WEEKS:
         # A week that ended before the learner's first day online can't gain clicks.
-        tried = _vary(tried, week, f"if(first_active_day > {WEEKS[week][1]}, 0, {ceilings[week]})")
+        last_day = WEEKS[week][0] + week_lengths(window_days)[week] - 1
+        tried = vary(tried, week, f"if(first_active_day > {last_day}, 0, {ceilings[week]})")
     tried = derive(tried, clicks_0_29=" + ".join(WEEKS), submit_rate_by_30=DERIVED_INPUTS["submit_rate_by_30"])
-    tried = _vary(tried, "active_days_0_29", f"least({WINDOW_DAYS}, clicks_0_29, active_days_0_29 + {_ADDED_DAYS})")
-    return _vary(tried, "distinct_sites_0_29", f"least(clicks_0_29, {ceilings['distinct_sites_0_29']})")
+    most_days = f"least({window_days}, clicks_0_29, active_days_0_29 + {_added_days(window_days)})"
+    tried = vary(tried, "active_days_0_29", most_days)
+    return vary(tried, "distinct_sites_0_29", f"least(clicks_0_29, {ceilings['distinct_sites_0_29']})")
 
 
 def counterfactuals(
@@ -68,14 +77,19 @@ def counterfactuals(
     threshold: float,
     ceilings: Mapping[str, int],
     options: int = 3,
+    steps: Steps = EFFORT_STEPS,
+    window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """For each case, the options of least effort that work, numbered by rising ``new_risk``.
 
     Candidates are made, scored and cut down to the best in the case's own task; only those are shuffled.
     """
-    candidates = _candidates(cases.select(*dict.fromkeys([*key, *MODEL_INPUTS])), ceilings).where(FEASIBLE)
+    inputs = cases.select(*dict.fromkeys([*key, *MODEL_INPUTS]))
+    candidates = _candidates(inputs, ceilings, {**EFFORT_STEPS, **steps}, window_days).where(feasible(window_days))
     working = with_scores(candidates, model).where(f"risk_score < {literal(threshold)}")
-    easiest = derive(working, place=f"row_number() {over(key, ['effort', 'risk_score', *ACTIONABLE])}")
+    # An option that crowds more days into the weeks than they can hold is a last resort.
+    preference = [f"active_days_0_29 > {possible_days(window_days)}", "effort", "risk_score", *ACTIONABLE]
+    easiest = derive(working, place=f"row_number() {over(key, preference)}")
     return easiest.where(f"place <= {options}").selectExpr(
         *key,
         f"row_number() {over(key, ['risk_score', 'place'])} AS option_no",

@@ -1,21 +1,29 @@
 """What-if scenarios: change what a coach could influence, and keep the other inputs consistent with it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from staycourse.columns import DERIVED_INPUTS, WEEKS
+from staycourse.columns import DERIVED_INPUTS, MODEL_INPUTS, WEEKS, WINDOW_DAYS, week_lengths
+from staycourse.errors import SchemaMismatch
+from staycourse.explain.contributions import directed_reasons
 from staycourse.functions.sql import flag
-from staycourse.modelling.scoring import RiskModel, with_scores
+from staycourse.modelling.registry import ModelVersion
+from staycourse.modelling.scoring import RiskModel, with_contributions, with_scores
 from staycourse.operators.frames import derive, stack
+from staycourse.operators.keys import unique_by
+from staycourse.segments.model import SegmentModel
+from staycourse.serving.requests import first_problem
 
 ACTIVE_WEEKS = "(" + " + ".join(flag(f"{week} > 0") for week in WEEKS) + ")"
-WEEK_LENGTHS = {week: last - first + 1 for week, (first, last) in WEEKS.items()}
+CHANGEABLE = ("n_submitted_by_30", "mean_score_by_30", "clicks_wk3", "clicks_wk4", "active_days_0_29")
+# The mark that is assumed for work that hasn't been marked.
+ASSUMED_MARK = 60
 
 SCENARIOS = {
     "hand_in_all": {
         "n_submitted_by_30": "n_due_by_30",
-        "mean_score_by_30": "coalesce(mean_score_by_30, if(n_due_by_30 > 0, 60, NULL))",
+        "mean_score_by_30": f"coalesce(mean_score_by_30, if(n_due_by_30 > 0, {ASSUMED_MARK}, NULL))",
     },
     "more_activity": {
         "clicks_wk3": "clicks_wk3 + 50",
@@ -26,14 +34,18 @@ SCENARIOS = {
 }
 
 
-def reconcile(changed: DataFrame) -> DataFrame:
+def possible_days(window_days: int = WINDOW_DAYS) -> str:
+    """SQL for the most days on which the weekly clicks can have been made."""
+    return " + ".join(f"least({week}, {length})" for week, length in week_lengths(window_days).items())
+
+
+def reconcile(changed: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Bring totals, days, sites and the derived inputs in line with the weekly clicks and the tasks."""
-    possible_days = " + ".join(f"least({week}, {length})" for week, length in WEEK_LENGTHS.items())
     first_week = " ".join(f"WHEN {week} > 0 THEN {first}" for week, (first, _) in WEEKS.items())
     return derive(
         derive(changed, clicks_0_29=" + ".join(WEEKS)),
         distinct_sites_0_29="least(distinct_sites_0_29, clicks_0_29)",
-        active_days_0_29=f"least(greatest(active_days_0_29, {ACTIVE_WEEKS}), {possible_days})",
+        active_days_0_29=f"least(greatest(active_days_0_29, {ACTIVE_WEEKS}), {possible_days(window_days)})",
         first_active_day=f"CASE WHEN first_active_day != -1 THEN first_active_day {first_week} ELSE -1 END",
         **DERIVED_INPUTS,
     )
@@ -51,3 +63,38 @@ def what_if(frame: DataFrame, model: RiskModel, scenarios: Mapping[str, Mapping[
     }
     changed = stack(actual, [name for name in actual.columns if name not in varied], "scenario", varied, variants)
     return with_scores(reconcile(changed), model).withColumnRenamed("risk_score", "new_risk").drop("margin")
+
+
+def try_changes(
+    learners: DataFrame, changes: DataFrame, key: Sequence[str], deployed: ModelVersion, segments: SegmentModel
+) -> DataFrame:
+    """Each learner's risk and segment as they are and with the values that ``changes`` gives, and the new reasons.
+
+    ``changes`` has the ``key``, at most once, and any of the `CHANGEABLE` inputs. A null keeps the learner's own value,
+    and so does a missing row. If the changed inputs would be rejected as a request, only the ``problem`` is given.
+    """
+    given = [column for column in changes.columns if column not in key]
+    if fixed := sorted(set(given) - set(CHANGEABLE)):
+        raise SchemaMismatch(f"only {', '.join(CHANGEABLE)} can be changed, not {', '.join(fixed)}")
+    actual = segments.assign(with_scores(learners, deployed.model)).selectExpr(
+        *dict.fromkeys([*key, *MODEL_INPUTS]), "risk_score AS actual_risk", "segment AS actual_segment"
+    )
+    wishes = changes.selectExpr(*key, *(f"double({name}) AS wanted_{name}" for name in given))
+    joined = actual.join(unique_by(wishes, key, "the table of changes"), list(key), "left")
+    changed = derive(joined, **{name: f"coalesce(wanted_{name}, {name})" for name in given})
+    mark = f"if(n_submitted_by_30 = 0, NULL, coalesce(mean_score_by_30, {ASSUMED_MARK}))"
+    adjusted = reconcile(derive(changed, mean_score_by_30=mark), deployed.window_days)
+    judged = derive(adjusted, problem=first_problem(deployed.window_days))
+    results = {
+        "new_risk": "risk_score",
+        "new_flagged": deployed.thresholds.single_flag(),
+        "new_segment": "segment",
+        "new_reasons": directed_reasons(6),
+    }
+    return segments.assign(with_contributions(judged, deployed.model)).selectExpr(
+        *key,
+        "problem",
+        "actual_risk",
+        "actual_segment",
+        *(f"if(problem IS NULL, {sql}, NULL) AS {name}" for name, sql in results.items()),
+    )

@@ -1,12 +1,12 @@
 """A second opinion on each score: a weighted linear model fitted near the learner (Ribeiro et al., 2016).
 
-A neighbour keeps about half of the learner's inputs and takes the others from the population. Its score is
-regressed on whether each input still lies in the learner's own band, so a weight reads as "being in this
-band adds so much risk". Spark measures the population and spreads the learners; their fits are independent.
+A neighbour keeps about half of the learner's inputs and takes the others from the population. A *rule* says on which
+side of a population decile one of the learner's inputs lies. Rules are picked one by one for how much more of the
+neighbours' scores they explain, and then fitted together, so a weight reads as "this being so adds that much risk".
+Spark measures the population and spreads the learners; their fits are independent.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from staycourse.runtime import collect_bounded
 _PERCENTILES = 100
 _KERNEL_WIDTH = 0.75 * len(MODEL_INPUTS) ** 0.5
 _RIDGE = 1.0
-_LEARNERS_PER_PASS = 64
+_LEARNERS_PER_PASS = 16
 
 
 class Background(NamedTuple):
@@ -50,8 +50,8 @@ class Background(NamedTuple):
             {code: n / rows for code, n in modules.items()},
         )
 
-    def quartiles(self, feature: str) -> np.ndarray:
-        return np.unique(np.quantile(self.percentiles[feature], [0.25, 0.5, 0.75]))
+    def deciles(self, feature: str) -> np.ndarray:
+        return np.unique(np.quantile(self.percentiles[feature], np.arange(1, 10) / 10).round(2))
 
     def draw(self, size: int, random: np.random.Generator) -> dict[str, np.ndarray]:
         drawn = {"code_module": random.choice(list(self.module_shares), size, p=list(self.module_shares.values()))}
@@ -60,64 +60,90 @@ class Background(NamedTuple):
         return drawn
 
 
+def _select(design: np.ndarray, risk: np.ndarray, input_of: np.ndarray, count: int) -> np.ndarray:
+    """Forward selection: per learner, ``count`` candidates of different inputs that together explain ``risk`` best."""
+    each, chosen, basis = np.arange(len(design)), [], []
+    unexplained, barred = np.einsum("lcn,lcn->lc", design, design), np.zeros(design.shape[:2], dtype=bool)
+    for _ in range(count):
+        gain = np.matvec(design, risk) ** 2 / (unexplained + _RIDGE)
+        chosen.append(np.where(barred, -1, gain.round(10)).argmax(axis=1))
+        barred |= input_of == input_of[chosen[-1], None]
+        direction = design[each, chosen[-1]]
+        for earlier in basis:
+            direction = direction - np.vecdot(direction, earlier)[:, None] * earlier
+        basis.append(direction / np.maximum(np.linalg.norm(direction, axis=1, keepdims=True), 1e-6))
+        risk = risk - np.vecdot(risk, basis[-1])[:, None] * basis[-1]
+        unexplained -= np.matvec(design, basis[-1]) ** 2
+    return np.stack(chosen, axis=1)
+
+
+def _wordings(number: int, edge: float) -> list[str]:
+    sides = ("known" if edge == np.inf else f"at most {edge:g}", f"above {edge:g}", "not known")
+    return [f"{PLAIN_LABELS[MODEL_INPUTS[number]]}: {side}" for side in sides]
+
+
 class _Explainer:
     """Fits the surrogates of a few learners at a time. All share one set of draws, so results never vary."""
 
-    def __init__(self, model: RiskModel, background: Background, neighbours: int, seed: int):
+    def __init__(self, model: RiskModel, background: Background, rules: int, neighbours: int, seed: int):
         random = np.random.default_rng(seed)
-        self.model = model
-        self.edges = {name: background.quartiles(name) for name in FEATURES}
+        self.model, self.rules = model, rules
         self.others = self._numeric(background.draw(neighbours, random))
-        self.keeps = {name: random.random(neighbours) < 0.5 for name in MODEL_INPUTS}
-        self.rules = {name: np.array(self._band_rules(name)) for name in FEATURES}
-
-    def _numeric(self, rows) -> dict[str, np.ndarray]:
-        places = pd.Index(self.model.modules).get_indexer(rows["code_module"]).astype(float)
-        return {"code_module": places, **{name: np.asarray(rows[name], dtype=float) for name in FEATURES}}
-
-    def _bands(self, name: str, values: np.ndarray) -> np.ndarray:
-        if name == "code_module":
-            return values
-        return np.where(np.isnan(values), -1, np.searchsorted(self.edges[name], values))
-
-    def _band_rules(self, name: str) -> list[str]:
-        edges = [f"{edge:g}" for edge in self.edges[name]]
-        inner = (f"above {low}, up to {high}" for low, high in pairwise(edges))
-        bands = (f"at most {edges[0]}", *inner, f"above {edges[-1]}", "not known")
-        return [f"{PLAIN_LABELS[name]}: {band}" for band in bands]
-
-    def _fit(self, own: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Per learner, the weight of each input and the share of nearby variance that the fit explains."""
-        nearby = {name: np.where(self.keeps[name], own[name][:, None], self.others[name]) for name in self.model.inputs}
-        risk = risk_of(self.model, self.model.margins({name: values.ravel() for name, values in nearby.items()}))
-        in_band = [
-            self.keeps[name] | (self._bands(name, own[name])[:, None] == self._bands(name, self.others[name]))
-            for name in MODEL_INPUTS
-        ]
-        # Axes: learner, variable, neighbour. The risk is the last variable.
-        table = np.stack([*in_band, risk.reshape(in_band[0].shape)], axis=1)
-        closeness = np.exp((table[:, :-1].sum(axis=1, keepdims=True) - len(in_band)) / (2 * _KERNEL_WIDTH**2))
-        table -= table @ closeness.mT / closeness.sum(axis=2, keepdims=True)
-        moments = (table * closeness) @ table.mT
-        inputs, with_risk, variance = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1, -1]
-        weights = np.linalg.solve(inputs + _RIDGE * np.eye(len(in_band)), with_risk)
-        explained = (weights.mT @ (2 * with_risk - inputs @ weights)).ravel()
-        return weights[..., 0], explained / np.maximum(variance, 1e-12)
-
-    def explain(self, learners: pd.DataFrame, key: list[str], count: int) -> pd.DataFrame:
+        self.keeps = random.random(self.others.shape) < 0.5
+        # Candidate 0 is the module. An infinite edge only tells known values from unknown ones.
+        cuts = [(n, edge) for n, name in enumerate(FEATURES, start=1) for edge in [*background.deciles(name), np.inf]]
+        self.input_of, self.edges = map(np.array, zip((0, np.inf), *cuts))
+        self.sides_of_others = self._sides(self.others)
+        self.wordings = np.array(list(map(_wordings, self.input_of, self.edges)), dtype=object)
+
+    def _numeric(self, rows) -> np.ndarray:
+        """One row for each of the model's inputs, with the module as its place among the model's."""
+        places = pd.Index(self.model.modules).get_indexer(rows["code_module"])
+        return np.array([places, *(np.asarray(rows[name], dtype=float) for name in FEATURES)])
+
+    def _sides(self, values: np.ndarray) -> np.ndarray:
+        """For each candidate and case: 0 up to its edge, 1 above and 2 if unknown; for the module, its place."""
+        sides = np.where(np.isnan(values)[self.input_of], np.int16(2), values[self.input_of] > self.edges[:, None])
+        sides[0] = values[0]
+        return sides
+
+    def _fit(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per learner: the chosen candidates, their weights, and the share of nearby variance that they explain."""
+        nearby = np.where(self.keeps[:, None], own[:, :, None], self.others[:, None]).reshape(len(own), -1)
+        risk = risk_of(self.model, self.model.margins(dict(zip(MODEL_INPUTS, nearby)))).reshape(own.shape[1], -1)
+        closeness = np.exp(-(~self.keeps).sum(axis=0) / (2 * _KERNEL_WIDTH**2))
+        # Axes: learner, candidate, neighbour.
+        holds = self.keeps[self.input_of] | (self._sides(own).T[..., None] == self.sides_of_others)
+        each, (fitting, judging) = np.arange(len(holds))[:, None], np.array_split(np.arange(len(closeness)), 2)
+
+        def weighted(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+            values, weights = values[..., among[0] : among[-1] + 1].astype(float), closeness[among]
+            values -= (values @ weights)[..., None] / weights.sum()
+            return values * np.sqrt(weights)
+
+        candidates, target = weighted(holds, fitting), weighted(risk, fitting)
+        chosen = _select(candidates, target, self.input_of, self.rules)
+        design = candidates[each, chosen]
+        weights = np.linalg.solve(design @ design.mT + _RIDGE * np.eye(self.rules), design @ target[..., None])[..., 0]
+        unseen = weighted(risk, judging)
+        missed = unseen - np.vecmat(weights, weighted(holds[each, chosen], judging))
+        return chosen, weights, 1 - np.vecdot(missed, missed) / np.maximum(np.vecdot(unseen, unseen), 1e-12)
+
+    def explain(self, learners: pd.DataFrame, key: list[str]) -> pd.DataFrame:
         own = self._numeric(learners)
         passes = range(0, len(learners), _LEARNERS_PER_PASS)
-        fits = [self._fit({name: v[start : start + _LEARNERS_PER_PASS] for name, v in own.items()}) for start in passes]
-        weights, fidelity = map(np.concatenate, zip(*fits))
+        fits = [self._fit(own[:, start : start + _LEARNERS_PER_PASS]) for start in passes]
+        chosen, weights, fidelity = map(np.concatenate, zip(*fits))
+        row = np.arange(len(learners)).repeat(self.rules)
+        place = np.argsort(-np.abs(weights), axis=1, kind="stable").ravel()
+        candidate = chosen[row, place]
         module_rules = (f"{PLAIN_LABELS['code_module']}: " + learners["code_module"]).to_numpy()
-        rules = np.column_stack([module_rules, *(self.rules[n][self._bands(n, own[n])] for n in FEATURES)])
-        row = np.arange(len(learners)).repeat(count)
-        column = np.argsort(-np.abs(weights), axis=1, kind="stable")[:, :count].ravel()
+        other_rules = self.wordings[candidate, self._sides(own)[candidate, row].clip(0, 2)]
         return learners[key].iloc[row].assign(
-            rule_rank=np.tile(np.arange(1, count + 1), len(learners)),
-            feature=np.array(MODEL_INPUTS)[column],
-            rule=rules[row, column],
-            weight=weights[row, column],
+            rule_rank=np.tile(np.arange(1, self.rules + 1), len(learners)),
+            feature=np.array(MODEL_INPUTS)[self.input_of[candidate]],
+            rule=np.where(candidate == 0, module_rules[row], other_rules),
+            weight=weights[row, place],
             fidelity=fidelity[row],
         )
 
@@ -128,14 +154,17 @@ def surrogate_rules(
     model: RiskModel,
     background: Background,
     rules: int = 6,
-    neighbours: int = 500,
+    neighbours: int = 1_000,
     seed: int = 42,
 ) -> DataFrame:
-    """The strongest ``rules`` of each case, with their ``weight`` in risk and the fit's R squared as ``fidelity``."""
-    explainer = _Explainer(model, background, neighbours, seed)
+    """Each case's ``rules`` with their ``weight`` in risk. ``fidelity`` is the R squared of just these rules.
+
+    Half of the ``neighbours`` serve to pick and fit the rules, and the other half to measure their fidelity.
+    """
+    explainer = _Explainer(model, background, rules, neighbours, seed)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (explainer.explain(batch, list(key), rules) for batch in batches if len(batch))
+        return (explainer.explain(batch, list(key)) for batch in batches if len(batch))
 
     added = "rule_rank int, feature string, rule string, weight double, fidelity double"
     schema = f"{cases.select(*key).schema.toDDL()}, {added}"

@@ -8,17 +8,8 @@ changed AS (
         clicks_wk3 + 50 AS clicks_wk3, clicks_wk4 + 50 AS clicks_wk4, active_days_0_29 + 4 AS active_days_0_29) FROM actual
     UNION ALL
     SELECT 'go_quiet', * REPLACE (0 AS clicks_wk3, 0 AS clicks_wk4) FROM actual
-), consistent AS (
-    SELECT * REPLACE (
-        list_sum(weeks) AS clicks_0_29,
-        least(distinct_sites_0_29, list_sum(weeks)) AS distinct_sites_0_29,
-        least(greatest(active_days_0_29, len([w FOR w IN weeks IF w > 0])),
-              least(weeks[1], 7) + least(weeks[2], 7) + least(weeks[3], 7) + least(weeks[4], 9)) AS active_days_0_29,
-        coalesce(nullif(first_active_day, -1), [7 * (w - 1) FOR w IN [1, 2, 3, 4] IF weeks[w] > 0][1], -1) AS first_active_day,
-        n_submitted_by_30 / nullif(n_due_by_30, 0) AS submit_rate_by_30,
-        (list_sum(weeks) = 0 AND clicks_pre_start = 0)::DOUBLE AS no_vle_activity)
-    FROM (SELECT *, [clicks_wk1, clicks_wk2, clicks_wk3, clicks_wk4] AS weeks FROM changed)
-), rescored AS (SELECT * FROM scored(consistent))
+), consistent AS (SELECT * FROM reconciled(changed)),
+rescored AS (SELECT * FROM scored(consistent))
 SELECT learner_key, code_module, code_presentation, scenario, actual_risk, risk_score AS new_risk,
        risk_score >= 0.5932 AS new_flagged, segment AS new_segment
 FROM segmented(rescored)

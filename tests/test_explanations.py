@@ -1,15 +1,20 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from staycourse.columns import LEARNER_RUN, TARGET, WEEKS
+from staycourse.errors import SchemaMismatch
 from staycourse.explain.cases import illustrative_case
 from staycourse.explain.counterfactuals import ACTIONABLE, counterfactuals, realistic_ceilings
+from staycourse.explain.scenarios import CHANGEABLE, possible_days, reconcile, try_changes
 from staycourse.explain.surrogate import Background, agreement, surrogate_rules
 from staycourse.modelling.scoring import with_contributions
 from staycourse.modelling.trees import TreeEnsemble
+from staycourse.operators.frames import derive
 from staycourse.queries.explanations import counterfactual_search, top_reasons
 from staycourse.queries.serving import request_features
 from staycourse.runtime import materialize
+from staycourse.segments.model import SegmentModel
 from tests.support import assert_matches_sql, assert_same_rows, risks
 
 CAPPED = ["distinct_sites_0_29", "clicks_wk3", "clicks_wk4"]
@@ -95,7 +100,7 @@ def test_the_illustrative_case_is_the_first_with_an_option_from_the_upper_quarti
 
 
 def test_the_surrogate_recovers_the_rules_of_a_known_model(frame, background):
-    edge = background.quartiles("clicks_wk2")[0]
+    edge = background.deciles("clicks_wk2")[1]
     model = TreeEnsemble([*stump(0, "clicks_wk2", edge + 0.5, 1.0), *stump(1, "mean_score_by_30", -1.0, -0.4)])
     cases = frame.where(f"clicks_wk2 <= {edge} AND mean_score_by_30 IS NULL")
     rules = surrogate_rules(cases, LEARNER_RUN, model, background)
@@ -108,6 +113,52 @@ def test_the_surrogate_recovers_the_rules_of_a_known_model(frame, background):
     assert_same_rows(surrogate_rules(cases.repartition(3), LEARNER_RUN, model, background).collect(), rows)
 
 
+def test_fidelity_is_that_of_the_returned_rules(explained, deployed, background):
+    """The rules are read from their wording alone, and tried on neighbours that the surrogate has never seen."""
+    cases = materialize(explained.where(deployed.thresholds.single_flag()).orderBy(*LEARNER_RUN).limit(40))
+    rules = surrogate_rules(cases, LEARNER_RUN, deployed.model, background).toPandas().groupby(list(LEARNER_RUN))
+    chance = np.random.default_rng(8)
+    others, claimed, found = pd.DataFrame(background.draw(2_000, chance)), [], []
+
+    def holds(values, wording):
+        side, _, edge = wording.rpartition(" ")
+        if edge == "known":
+            return values.isna() if side else values.notna()
+        return values == edge if not side else values > float(edge) if side == "above" else values <= float(edge)
+
+    for case in cases.toPandas().to_dict("records"):
+        nearby = others.apply(lambda column: column.where(chance.random(len(others)) < 0.5, case[column.name]))
+        own = rules.get_group(tuple(case[name] for name in LEARNER_RUN))
+        guess = sum(r.weight * holds(nearby[r.feature], r.rule.partition(": ")[2]) for r in own.itertuples())
+        risk = risks(deployed.model, nearby)
+        claimed.append(own["fidelity"].iloc[0])
+        found.append(1 - np.var(risk - guess) / np.var(risk))
+    assert 0.55 < np.median(claimed) == pytest.approx(np.median(found), abs=0.05)
+
+
+def test_a_counterfactual_tried_as_a_change_gives_the_same_risk(spark, data_dir, deployed):
+    requests = materialize(request_features(spark, data_dir).where("mean_score_by_30 > 0 AND n_submitted_by_30 > 0"))
+    consistent = reconcile(requests).intersect(requests)
+    steps, ceilings = {"distinct_sites_0_29": [0.0]}, realistic_ceilings(requests)
+    key = ["request_id", "clicks_wk1", "clicks_wk2"]
+    proposed = counterfactuals(consistent, key, deployed.model, 0.3, ceilings, 1, steps)
+    options = materialize(proposed.where(f"active_days_0_29 <= {possible_days()}"))
+    changes = options.select("request_id", *set(ACTIONABLE) & set(CHANGEABLE))
+    tried = try_changes(requests, changes, ["request_id"], deployed, SegmentModel({}))
+    both = tried.join(options.selectExpr("request_id", "new_risk AS promised"), "request_id").toPandas()
+    assert (both["new_risk"] < both["actual_risk"]).sum() > 50
+    assert both["new_risk"].to_numpy() == pytest.approx(both["promised"].to_numpy())
+    with pytest.raises(SchemaMismatch, match="distinct_sites_0_29"):
+        try_changes(requests, options.select("request_id", *ACTIONABLE), ["request_id"], deployed, SegmentModel({}))
+
+
+def test_the_least_number_of_tasks_that_works_is_proposed(frame):
+    model = TreeEnsemble(stump(0, "n_submitted_by_30", 2.5, 3.0))
+    case = derive(frame.where("distinct_sites_0_29 > 3").limit(1), n_due_by_30="7D", n_submitted_by_30="0D")
+    option = counterfactuals(case, LEARNER_RUN, model, 0.6, dict.fromkeys(CAPPED, 0), options=1).first()
+    assert option.n_submitted_by_30 == 3
+
+
 def test_both_explanations_mostly_agree_on_the_deployed_model(explained, deployed, background):
     flagged = explained.where(deployed.thresholds.single_flag())
     rows = agreement(flagged, LEARNER_RUN, deployed.model, background).toPandas()
