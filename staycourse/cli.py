@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse import queries
 from staycourse.columns import WINDOW_DAYS
 from staycourse.errors import BadData, ReleaseBlocked, StaycourseError
+from staycourse.explain.scenarios import try_changes
+from staycourse.modelling.fitting import MAX_FIT_ROWS
 from staycourse.modelling.registry import ModelRegistry
-from staycourse.modelling.search import FULL_SEARCH, QUICK_SEARCH
+from staycourse.modelling.search import FEW_DRAWS, FULL_DRAWS
 from staycourse.modelling.splits import before_last_presentation
 from staycourse.plans.dashboard import build_dashboard
 from staycourse.plans.inputs import ModellingData
@@ -23,12 +25,13 @@ from staycourse.plans.retraining import run_retraining
 from staycourse.plans.training import run_training
 from staycourse.policy import CAPACITY
 from staycourse.preparation.privacy import configured_salt
-from staycourse.runtime import build_session, materialize
+from staycourse.runtime import build_session
 from staycourse.segments.clustering import fit_segments
 from staycourse.segments.model import SAVED_MODEL, SegmentModel
 from staycourse.serving.caseload import prepare_caseloads
-from staycourse.serving.requests import check_requests, read_cohort_csv
+from staycourse.serving.requests import check_requests, read_cohort_csv, valid_requests
 from staycourse.serving.store import STORE_FOLDER, ExplanationStore, look_up
+from staycourse.sources.readers import csv_reader
 from staycourse.sources.workspace import Workspace
 
 Options = argparse.Namespace
@@ -57,7 +60,8 @@ def _store(workspace: Workspace) -> ExplanationStore:
 
 def prepare(workspace: Workspace, options: Options) -> None:
     """Turn raw sources into a published release."""
-    run = PreparationRun(workspace, options.data, configured_salt(), options.strict, options.fail_on_flag, options.days)
+    settings = (options.strict, options.fail_on_flag, options.days, options.allow_column)
+    run = PreparationRun(workspace, options.data, configured_salt(), *settings)
     publication = getattr(run, options.stage or "run")()
     if publication and not publication.promoted:
         raise ReleaseBlocked(f"nothing was published, because these checks failed: {', '.join(publication.objections)}")
@@ -65,8 +69,8 @@ def prepare(workspace: Workspace, options: Options) -> None:
 
 def train(workspace: Workspace, options: Options) -> None:
     """Tune, audit and register a model from the current release."""
-    spaces = FULL_SEARCH if options.full_search else QUICK_SEARCH
-    print(run_training(workspace, ModellingData.from_release(workspace), spaces, options.capacity).version.identity())
+    data, draws = ModellingData.from_release(workspace), FULL_DRAWS if options.full_search else FEW_DRAWS
+    print(run_training(workspace, data, draws, options.capacity, max_fit_rows=options.max_fit_rows).version.identity())
 
 
 def retrain(workspace: Workspace, options: Options) -> DataFrame:
@@ -89,8 +93,7 @@ def retire(workspace: Workspace, options: Options) -> None:
 def segment(workspace: Workspace, options: Options) -> None:
     """Fit and save the four engagement segments."""
     frame = ModellingData.from_release(workspace).frame
-    clusters = fit_segments(workspace, frame.where(before_last_presentation(frame)))
-    if not any(cluster["accepted"] for cluster in clusters):
+    if not fit_segments(workspace, frame.where(before_last_presentation(frame))).accepted:
         raise BadData("the clusters don't have the four expected shapes, so they weren't saved")
 
 
@@ -114,9 +117,18 @@ def score(workspace: Workspace, options: Options) -> DataFrame:
 
 def caseload(workspace: Workspace, options: Options) -> DataFrame:
     """Rank a cohort file by risk, and list its rejected lines."""
-    checked = materialize(check_requests(read_cohort_csv(workspace.spark, options.cohort)))
-    model = ModelRegistry(workspace).champion().model
-    return prepare_caseloads(workspace, checked, model, _segment_model(workspace), options.capacity)
+    cohort, champion = read_cohort_csv(workspace.spark, options.cohort), ModelRegistry(workspace).champion()
+    return prepare_caseloads(workspace, cohort, champion, _segment_model(workspace), options.capacity)
+
+
+def whatif(workspace: Workspace, options: Options) -> DataFrame:
+    """Score a cohort file with the values that a second file chooses for its learners."""
+    spark, champion = workspace.spark, ModelRegistry(workspace).champion()
+    learners = valid_requests(check_requests(read_cohort_csv(spark, options.cohort), champion.window_days))
+    changes = csv_reader(spark, "UTF-8").csv(options.changes, multiLine=True)
+    with workspace.stage("what_if") as stage:
+        tried = try_changes(learners, changes, ["learner_ref"], champion, _segment_model(workspace))
+        return stage.write("results/what_if", tried).read(spark)
 
 
 def lookup(workspace: Workspace, options: Options) -> DataFrame:
@@ -140,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stop at unusable rows and don't just quarantine them"},
         "--fail-on-flag": {"action": "store_true", "help": "fail if a representation flag is raised"},
         "--days": {"type": int, "default": WINDOW_DAYS, "help": "length of the window before the prediction"},
+        "--allow-column": {"action": "append", "default": [], "help": "a column that only looks like an identifier"},
+        "--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "rows that one fit learns from, at most"},
+        "--changes": {"required": True, "help": "CSV file with learner_ref and the inputs to change"},
         "--full-search": {"action": "store_true", "help": "draw 44 settings and not 6"},
         "--capacity": {"type": float, "default": CAPACITY, "help": "share of learners that coaches can see"},
         "--reason": {"required": True, "help": "recorded with the decision"},
@@ -149,8 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(available_queries())},
     }
     commands = {
-        prepare: ("--data", "--stage", "--strict", "--fail-on-flag", "--days"),
-        train: ("--full-search", "--capacity"),
+        prepare: ("--data", "--stage", "--strict", "--fail-on-flag", "--days", "--allow-column"),
+        train: ("--full-search", "--capacity", "--max-fit-rows"),
         retrain: ("--reason", "--capacity"),
         release: ("version",),
         retire: ("version", "--reason"),
@@ -159,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         dashboard: (),
         score: ("--cohort",),
         caseload: ("--cohort", "--capacity"),
+        whatif: ("--cohort", "--changes"),
         lookup: ("ids",),
         query: ("name", "--data"),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from staycourse.columns import MISSING
 from staycourse.evaluation.curves import curve_metrics, score_curve
 from staycourse.fairness.groups import COUNTS, attribute_summary, group_counts, group_rates
-from staycourse.functions.sql import literal
+from staycourse.functions.sql import literal, over
 from staycourse.monitoring.drift import BATCH
 from staycourse.operators.cumulative import totals_to_date
 from staycourse.policy import MIN_BATCH_POSITIVES, MIN_POSITIVES
@@ -41,10 +41,26 @@ def counts_to_date(counts: DataFrame) -> DataFrame:
     return totals_to_date(counts, ["decision_rule", "attribute"], "group_name", BATCH, COUNTS)
 
 
+def _rates(counts: DataFrame, min_positives: int) -> DataFrame:
+    unknown_band = f"attribute = {literal(TESTED_ONLY)} AND group_name = {literal(MISSING)}"
+    return group_rates(counts, min_positives, eligible=f"NOT ({unknown_band})")
+
+
+def batch_group_rates(counts: DataFrame) -> DataFrame:
+    """Every group's size and rates in each batch. ``least_reached`` marks whom a recall gap is to the cost of."""
+    judged = f"(if(gated, recall, NULL)) {over([BATCH, 'decision_rule', 'attribute'])}"
+    return _rates(counts, MIN_BATCH_POSITIVES).selectExpr(
+        *(BATCH, "decision_rule", "attribute", "group_name", "learners", "positives"),
+        "selection_rate AS flag_rate",
+        "recall",
+        "gated",
+        f"gated AND recall = min{judged} AND recall < max{judged} AS least_reached",
+    )
+
+
 def _fairness(counts: DataFrame, min_positives: int) -> DataFrame:
     tested_only = f"attribute = {literal(TESTED_ONLY)}"
-    rates = group_rates(counts, min_positives, eligible=f"NOT ({tested_only} AND group_name = {literal(MISSING)})")
-    return attribute_summary(rates, [BATCH]).selectExpr(
+    return attribute_summary(_rates(counts, min_positives), [BATCH]).selectExpr(
         BATCH,
         "decision_rule",
         "attribute",

@@ -11,13 +11,14 @@ from staycourse.evaluation.curves import curve_metrics, score_curve
 from staycourse.explain.cases import describe_cases
 from staycourse.explain.contributions import PLAIN_LABELS, course_effects, effect_curves, importance
 from staycourse.fairness.histograms import BINS, score_histograms
+from staycourse.fairness.report import fairness_audit
 from staycourse.modelling.registry import ModelVersion
-from staycourse.modelling.scoring import with_contributions, with_outcome
+from staycourse.modelling.scoring import contribution_unit, with_contributions, with_outcome
 from staycourse.operators.frames import derive, summarise
 from staycourse.plans.inputs import ModellingData, validation_figures
 from staycourse.policy import MIN_CELL
-from staycourse.runtime import concurrently, local_frame, materialize
-from staycourse.segments.model import SEGMENTS, SegmentModel, segment_summary
+from staycourse.runtime import concurrently, frame_of_records, local_frame, materialize
+from staycourse.segments.model import DESCRIPTIONS, SEGMENTS, SegmentModel, segment_summary
 from staycourse.sources.reports import nest, records
 from staycourse.sources.workspace import Workspace
 
@@ -53,7 +54,7 @@ def build_dashboard(
     found = concurrently(
         spark,
         {
-            "examples": lambda: describe_cases(scored, data.frame, model, cut),
+            "examples": lambda: describe_cases(scored, data.frame, model, cut, data.window_days),
             "effect_curves": lambda: nest(records(effect_curves(scored), "feature", "band_no"), "feature"),
             "curve": read_curve,
             "segments": lambda: records(segment_summary(scored, cut), "segment_order"),
@@ -61,6 +62,7 @@ def build_dashboard(
             "risk_bands": lambda: records(risk_bands(scored, cut)),
             "importance": lambda: records(importance(scored)),
             "course_effects": lambda: records(course_effects(scored), "code_module"),
+            "fairness": lambda: fairness_audit(scored, deployed.thresholds),
             "histograms": lambda: _histograms(scored),
             "breakdowns": lambda: nest(records(cohort_breakdowns(scored, cut), "breakdown", "group_name"), "breakdown"),
         },
@@ -76,7 +78,7 @@ def build_dashboard(
     files = {
         "summary": {
             "model": deployed.identity(),
-            "data_fingerprint": data.fingerprint,
+            **data.origin(),
             "headline": figures["headline"],
             "confusion": {name: metrics[name] for name in ("threshold", "tp", "fp", "fn", "tn")},
             "validation": validation_figures(workspace, deployed),
@@ -86,11 +88,17 @@ def build_dashboard(
         },
         "drivers": {
             "base_value": model.base_value,
+            "contribution_unit": contribution_unit(model),
             "labels": PLAIN_LABELS,
             **{name: found[name] for name in ("importance", "effect_curves", "course_effects")},
         },
-        "segments": {"model": asdict(segments), "summary": found["segments"]},
-        "fairness": {"thresholds": asdict(deployed.thresholds), "bins": BINS, "histograms": found["histograms"]},
+        "segments": {"model": asdict(segments), "descriptions": DESCRIPTIONS, "summary": found["segments"]},
+        "fairness": {
+            "thresholds": asdict(deployed.thresholds),
+            "report": found["fairness"],
+            "bins": BINS,
+            "histograms": found["histograms"],
+        },
         "cohort": {"min_cell": MIN_CELL, "breakdowns": found["breakdowns"]},
         "examples": found["examples"],
     }
@@ -98,3 +106,25 @@ def build_dashboard(
         workspace.write_report(f"dashboard/{name}", content)
     rows = ((section, item, figure) for section, items in figures.items() for item, figure in items.items())
     return local_frame(spark, rows, "section string, item string, figure double")
+
+
+def read_examples(workspace: Workspace) -> DataFrame:
+    """The worked cases of the dashboard's examples file, with one row for each of their reasons."""
+    rows = (
+        {
+            **case,
+            **reason,
+            "feature_value": None if reason["feature"] == "code_module" else case["inputs"][reason["feature"]],
+            "contribution": reason["effect"],
+            "counterfactual_risk": case["counterfactual"] and case["counterfactual"]["new_risk"],
+        }
+        for case in workspace.read_report("dashboard/examples")
+        for reason in case["reasons"]
+    )
+    return frame_of_records(
+        workspace.spark,
+        rows,
+        "case_name string, reason_rank int, learner_key string, code_module string, code_presentation string,"
+        " risk_score double, segment string, story string, feature string, feature_value double, contribution double,"
+        " counterfactual_risk double",
+    )

@@ -11,7 +11,13 @@ from staycourse.functions.sql import literal
 from staycourse.modelling.registry import ModelVersion
 from staycourse.modelling.scoring import with_outcome, with_scores
 from staycourse.monitoring.alerts import RUNNING_TOTAL, Limits, breach_streaks, raise_alerts
-from staycourse.monitoring.batches import batch_counts, batch_fairness, batch_performance, running_fairness
+from staycourse.monitoring.batches import (
+    batch_counts,
+    batch_fairness,
+    batch_group_rates,
+    batch_performance,
+    running_fairness,
+)
 from staycourse.monitoring.drift import BATCH, ScoreBaseline, input_drift, score_stability
 from staycourse.plans.inputs import ModellingData, validation_figures
 from staycourse.policy import Thresholds
@@ -29,12 +35,12 @@ _OVERVIEW = (
 def measure_batches(
     outcomes: DataFrame, scores: DataFrame, baseline: DataFrame, thresholds: Thresholds
 ) -> dict[str, DataFrame]:
-    """The summaries that `raise_alerts` takes. ``scores`` may hold rows whose outcome isn't known yet."""
+    """The summaries that `raise_alerts` takes, and the rates of the ``groups``. ``scores`` may lack outcomes yet."""
     spark = outcomes.sparkSession
 
     def fairness() -> dict[str, DataFrame]:
         counts = snapshot(batch_counts(outcomes, thresholds.rules()))
-        views = {"fairness": batch_fairness, "running": running_fairness}
+        views = {"fairness": batch_fairness, "running": running_fairness, "groups": batch_group_rates}
         return concurrently(spark, {name: partial(snapshot, view(counts)) for name, view in views.items()})
 
     measured = concurrently(
@@ -71,6 +77,7 @@ def run_monitoring(
     jobs = {"scores": measure_scores, "drift": lambda: snapshot(input_drift(unseen, baseline=training))}
     measured = concurrently(spark, jobs)
     tables = measured.pop("scores") | measured
+    groups = nest(records(tables.pop("groups"), "decision_rule", "attribute", "group_name"), BATCH)
     streaks = breach_streaks(tables["performance"], tables["running"], limits)
     found = concurrently(
         spark,
@@ -95,6 +102,7 @@ def run_monitoring(
                 "share_drifted": drift[name][0]["share_drifted"],
                 "input_drift": drift[name],
                 "fairness": nest(fairness[name], "decision_rule"),
+                "groups": nest(groups[name], "decision_rule"),
                 "alerts": raised,
                 "status": raised[0]["scope_status"] if raised else "ok",
             }
@@ -104,7 +112,7 @@ def run_monitoring(
         "generated_utc": datetime.now(timezone.utc).isoformat(timespec="seconds"),
         "model": deployed.identity(),
         "thresholds": asdict(deployed.thresholds),
-        "data_fingerprint": data.fingerprint,
+        **data.origin(),
         "limits": asdict(limits),
         "validation": validation_figures(workspace, deployed),
         "batches": batches,

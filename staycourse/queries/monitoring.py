@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.monitoring import alerts, batches, drift
 from staycourse.monitoring.challenger import review_challenger
-from staycourse.plans.dashboard import build_dashboard
-from staycourse.plans.inputs import ModellingData
+from staycourse.plans.dashboard import build_dashboard, read_examples
 from staycourse.plans.monitoring import measure_batches, run_monitoring
 from staycourse.policy import DEPLOYED_THRESHOLDS
-from staycourse.queries.common import deployed_model, frame, holdout_outcomes, salt, score_history, training_scores
+from staycourse.queries.common import deployed_model, frame, holdout_outcomes, prepared, score_history, training_scores
+from staycourse.runtime import snapshot
+from staycourse.sources.reports import nest, records
 from staycourse.sources.workspace import Workspace
 
 
@@ -38,6 +39,18 @@ def batch_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_fairness(counts).drop("learners")
 
 
+def batch_group_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each protected group's size, recall and flag rate in every presentation, to show who is underserved.
+
+    The figures also go into the monitoring report, under ``history_groups``.
+    """
+    counts = batches.batch_counts(holdout_outcomes(spark, data_dir), DEPLOYED_THRESHOLDS.rules())
+    rates, workspace = snapshot(batches.batch_group_rates(counts)), Workspace(spark, output_dir)
+    section = nest(records(rates, drift.BATCH, "decision_rule", "attribute", "group_name"), drift.BATCH)
+    workspace.write_report("monitoring", (workspace.read_report("monitoring") or {}) | {"history_groups": section})
+    return rates
+
+
 def running_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal recall over all presentations so far, where single batches are too small to judge."""
     return _running_fairness(holdout_outcomes(spark, data_dir)).selectExpr(
@@ -49,7 +62,9 @@ def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every performance, capacity, drift and fairness alert in the history, with its severity."""
     scores = score_history(spark, data_dir).where("is_holdout")
     outcomes, baseline = holdout_outcomes(spark, data_dir), training_scores(spark, data_dir)
-    return alerts.raise_alerts(**measure_batches(outcomes, scores, baseline, DEPLOYED_THRESHOLDS)).drop("response")
+    measured = measure_batches(outcomes, scores, baseline, DEPLOYED_THRESHOLDS)
+    del measured["groups"]
+    return alerts.raise_alerts(**measured).drop("response")
 
 
 def consecutive_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +82,16 @@ def challenger_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole monitoring run for the deployed model; writes its report and returns each batch's status."""
-    data = ModellingData.from_sources(spark, data_dir, salt())
-    return run_monitoring(Workspace(spark, output_dir), data, deployed_model(spark, data_dir))
+    return run_monitoring(*prepared(spark, data_dir, output_dir), deployed_model(spark, data_dir))
 
 
 def dashboard_data_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the aggregate files behind the stakeholder dashboard, and return their main figures."""
-    data = ModellingData.from_sources(spark, data_dir, salt())
-    return build_dashboard(Workspace(spark, output_dir), data, deployed_model(spark, data_dir))
+    return build_dashboard(*prepared(spark, data_dir, output_dir), deployed_model(spark, data_dir))
+
+
+def worked_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the dashboard, and read its three worked cases back: story, six reasons each and a counterfactual."""
+    workspace, data = prepared(spark, data_dir, output_dir)
+    build_dashboard(workspace, data, deployed_model(spark, data_dir))
+    return read_examples(workspace)

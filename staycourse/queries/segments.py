@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.columns import WEEKS
+from staycourse.columns import LEARNER_RUN, WEEKS
+from staycourse.functions.sql import literal, literals
 from staycourse.modelling.scoring import with_scores
 from staycourse.modelling.splits import before_last_presentation
-from staycourse.queries.common import deployed_model, frame, weekly_activity
+from staycourse.queries.common import deployed_model, frame, prepared, weekly_activity
 from staycourse.runtime import frame_of_records, local_frame, materialize
 from staycourse.segments import clustering, model
 from staycourse.segments.model import Z_COLUMNS, SegmentModel
@@ -26,7 +27,7 @@ def segment_reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster learners into four engagement shapes. The model is saved only if all four could be named."""
-    clusters = clustering.fit_segments(Workspace(spark, output_dir), _training_rows(spark, data_dir))
+    clusters = clustering.fit_segments(Workspace(spark, output_dir), _training_rows(spark, data_dir)).clusters
     schema = f"{_CENTRE}, learners bigint, inertia double, segment string, accepted boolean"
     return frame_of_records(spark, clusters, schema)
 
@@ -35,7 +36,7 @@ def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well three, four and five engagement clusters separate, to justify the number of segments."""
     training = _training_rows(spark, data_dir)
     points = clustering.activity_points(training, SegmentModel.from_training(training))
-    clusterings = clustering.find_centres(points, (3, 4, 5), restarts=3)
+    clusterings = clustering.find_centres(points, clustering.COMPARED_SIZES, restarts=3)
     silhouettes, count = clustering.silhouettes(points, clusterings), points.selectExpr("sum(learners)").first()[0]
     rows = (
         (size, number, count, *centre, silhouettes[size])
@@ -56,3 +57,20 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     deployed = deployed_model(spark, data_dir)
     scored = materialize(with_scores(frame(spark, data_dir), deployed.model))
     return model.segment_summary(SegmentModel.from_history(scored).assign(scored), deployed.thresholds.single)
+
+
+def segmentation_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole segmentation run: fit on the published training rows, save if accepted, and assign every learner."""
+    workspace, data = prepared(spark, data_dir, output_dir)
+    is_training = before_last_presentation(data.frame)
+    fitted = clustering.fit_segments(workspace, data.frame.where(is_training))
+    return fitted.assign(data.frame).selectExpr(
+        *LEARNER_RUN,
+        f"{is_training} AS is_training",
+        *Z_COLUMNS,
+        "cluster_no",
+        "segment",
+        "centre",
+        f"array({literals(fitted.model.silhouettes.values())}) AS silhouettes",
+        f"{literal(fitted.accepted)} AS accepted",
+    )

@@ -1,7 +1,7 @@
 """Finding engagement shapes by k-means, naming them, and judging how well they separate."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 
@@ -12,14 +12,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycourse.errors import BadData
+from staycourse.functions.sql import literals
 from staycourse.operators.frames import derive, summarise, union_all
 from staycourse.policy import SEED
-from staycourse.runtime import collect_bounded, concurrently, for_iteration, materialize
+from staycourse.runtime import collect_bounded, concurrently, materialize
 from staycourse.segments.model import SAVED_MODEL, SEGMENTS, Z_COLUMNS, SegmentModel, with_nearest
 from staycourse.sources.workspace import Workspace
 
 Centres = list[list[float]]
 
+# The numbers of clusters whose separation is compared.
+COMPARED_SIZES = (3, 4, 5)
+
 # The grids span this many standard deviations on either side, with so many cells to each.
 _GRID_REACH = 4
 _COARSE_CELLS = 2
@@ -34,34 +39,33 @@ def activity_points(training: DataFrame, model: SegmentModel) -> DataFrame:
 
 def find_centres(points: DataFrame, sizes: Sequence[int], restarts: int = 6, seed: int = SEED) -> dict[int, Centres]:
     """For each number of clusters, the best of several k-means runs, its centres ordered by their mean."""
-    count = points.count()
+    if (count := points.count()) < max(sizes):
+        raise BadData(f"{max(sizes)} clusters can't be found among {count} distinct patterns of activity")
     vector = array_to_vector(F.array(*Z_COLUMNS)).alias("features", metadata={"ml_attr": {"num_attrs": len(Z_COLUMNS)}})
-    vectors = for_iteration(points, count).select(vector, "learners")
+    vectors = points.select(vector, "learners")
 
     def run(size: int, restart: int) -> tuple[float, Centres]:
-        if count <= size:
-            return 0.0, sorted(map(list, points.select(*Z_COLUMNS).collect()), key=fmean)
         model = KMeans(k=size, weightCol="learners", seed=seed + restart, maxIter=200, tol=0.005).fit(vectors)
         return model.summary.trainingCost, sorted((centre.tolist() for centre in model.clusterCenters()), key=fmean)
 
     jobs = {(size, restart): partial(run, size, restart) for size in sizes for restart in range(restarts)}
     runs = concurrently(points.sparkSession, jobs)
-    return {size: min(runs[size, restart] for restart in range(restarts))[1] for size in sizes}
+    best = {size: min(runs[size, restart] for restart in range(restarts))[1] for size in sizes}
+    if any(len(centres) < size for size, centres in best.items()):
+        raise BadData("k-means found fewer clusters than were asked for")
+    return best
 
 
 def name_centres(centres: Centres) -> list[str]:
     """Names for centres that are ordered by their mean: the ends by level, the others by their direction."""
     steady, slipping, late_starter, disengaged = SEGMENTS
     names = [slipping if centre[0] > fmean(centre[2:]) else late_starter for centre in centres]
-    if names:
-        names[-1], names[0] = steady, disengaged
+    names[-1], names[0] = steady, disengaged
     return names
 
 
 def describe_clusters(points: DataFrame, centres: Centres) -> list[dict]:
     """Each cluster's centre, size and name. The fit is ``accepted`` only if all four shapes were found."""
-    if not centres:
-        return []
     totals = summarise(with_nearest(points, centres), ["nearest"], n="sum(learners)", cost="sum(learners * distance)")
     sizes, names = {row.nearest: row for row in totals.collect()}, name_centres(centres)
     return [
@@ -78,16 +82,46 @@ def describe_clusters(points: DataFrame, centres: Centres) -> list[dict]:
     ]
 
 
-def fit_segments(workspace: Workspace, training: DataFrame) -> list[dict]:
-    """Cluster the training rows, and save the model if it is accepted. Returns `describe_clusters`."""
+@dataclass(frozen=True)
+class Segmentation:
+    """A fit, accepted or not: the norms and silhouettes in ``model``, the ``centres`` and their `describe_clusters`."""
+
+    model: SegmentModel
+    centres: Centres
+    clusters: list[dict]
+
+    @property
+    def accepted(self) -> bool:
+        return self.clusters[0]["accepted"]
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the z-values, and the ``cluster_no``, ``segment`` and coordinates of the nearest ``centre``."""
+        coordinates = ", ".join(f"array({literals(centre)})" for centre in self.centres)
+        return derive(
+            with_nearest(self.model.with_z_values(df), self.centres),
+            cluster_no="nearest",
+            segment=f"get(array({literals(name_centres(self.centres))}), nearest - 1)",
+            centre=f"get(array({coordinates}), nearest - 1)",
+        ).drop("nearest", "distance")
+
+
+def fit_segments(workspace: Workspace, training: DataFrame) -> Segmentation:
+    """Cluster the training rows. If the fit is accepted, save it with the silhouettes of the `COMPARED_SIZES`."""
     norms = SegmentModel.from_training(training)
     points = activity_points(training, norms)
-    centres = find_centres(points, [len(SEGMENTS)])[len(SEGMENTS)]
-    clusters = describe_clusters(points, centres)
-    if clusters and clusters[0]["accepted"]:
-        fitted = replace(norms, centres=dict(zip(name_centres(centres), centres)))
-        fitted.save(workspace.files, workspace.path(SAVED_MODEL))
-    return clusters
+    clusterings = find_centres(points, COMPARED_SIZES)
+    centres = clusterings[len(SEGMENTS)]
+    jobs = {
+        "clusters": partial(describe_clusters, points, centres),
+        "separation": partial(silhouettes, points, clusterings),
+    }
+    clusters, separation = concurrently(workspace.spark, jobs).values()
+    model = replace(norms, silhouettes={str(size): separation[size] for size in COMPARED_SIZES})
+    fitted = Segmentation(model, centres, clusters)
+    if fitted.accepted:
+        named = replace(model, centres=dict(zip(name_centres(centres), centres)))
+        named.save(workspace.files, workspace.path(SAVED_MODEL))
+    return fitted
 
 
 def _cells(members: DataFrame, per_unit: int) -> DataFrame:
@@ -129,11 +163,9 @@ def silhouettes(points: DataFrame, clusterings: Mapping[int, Centres]) -> dict[i
     Every point counts, but through its cell in a fine grid, whose distances are taken to the cells of a
     coarser one. Both grids are fixed, so after one pass over the points the work is bounded.
     """
-    found = {size: centres for size, centres in clusterings.items() if centres}
-    if not found:
-        return {}
-    members = union_all(derive(with_nearest(points, centres), n_clusters=str(size)) for size, centres in found.items())
-    coarse, bound = _cells(members, _COARSE_CELLS), sum(found) * (2 * _GRID_REACH * _COARSE_CELLS) ** len(Z_COLUMNS)
+    members = union_all(derive(with_nearest(points, found), n_clusters=str(n)) for n, found in clusterings.items())
+    coarse = _cells(members, _COARSE_CELLS)
+    bound = sum(clusterings) * (2 * _GRID_REACH * _COARSE_CELLS) ** len(Z_COLUMNS)
     others = pd.DataFrame(collect_bounded(coarse, "the grid of cluster cells", bound), columns=coarse.columns)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,6 +23,12 @@ NOMINAL_CENTRES = {
     "Disengaged": (-1.0, -1.0, -1.0, -1.0),
 }
 SEGMENTS = tuple(NOMINAL_CENTRES)
+DESCRIPTIONS = {
+    "Steady": "More active than their module's norm in all four weeks.",
+    "Slipping": "Began actively, and has done less with each week since.",
+    "Late starter": "Quiet at first, and has picked up by the third or fourth week.",
+    "Disengaged": "Well below their module's norm throughout, or never online.",
+}
 SAVED_MODEL = "models/segments.json"
 
 
@@ -55,10 +61,14 @@ def with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataF
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """``norms`` holds four means and then four deviations for each module that has usable ones."""
+    """``norms`` holds four means and then four deviations for each module that has usable ones.
+
+    A fitted model also has the ``silhouettes`` of its training points, by number of clusters.
+    """
 
     norms: Mapping[str, Sequence[float]]
     centres: Mapping[str, Sequence[float]] = field(default_factory=NOMINAL_CENTRES.copy)
+    silhouettes: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def from_training(cls, training: DataFrame) -> "SegmentModel":

@@ -5,16 +5,21 @@ import json
 import pytest
 
 from staycourse.cli import main
-from staycourse.columns import PROTECTED, TARGET
+from staycourse.columns import LEARNER_RUN, PROTECTED, TARGET
+from staycourse.explain.cases import example_cases, illustrative_case
 from staycourse.modelling.registry import ModelRegistry
-from staycourse.plans.inputs import ModellingData
+from staycourse.modelling.scoring import with_contributions
+from staycourse.plans.inputs import ATTRIBUTES, ModellingData
 from staycourse.plans.training import run_training
 from staycourse.preparation.privacy import SALT_VARIABLE
-from staycourse.queries.common import EXAMPLE_SALTS
+from staycourse.queries import common
+from staycourse.queries.modelling import candidate_comparison
+from staycourse.queries.monitoring import worked_examples
+from staycourse.runtime import materialize
 from staycourse.serving.store import STORE_FOLDER, ExplanationStore
 from staycourse.sources.workspace import Workspace
 from tests.odd_rows import SOUND_REQUEST
-from tests.support import pairwise_auc, risks, write_cohort
+from tests.support import data_folder, pairwise_auc, risks, write_cohort
 
 pytestmark = pytest.mark.slow
 
@@ -22,9 +27,7 @@ pytestmark = pytest.mark.slow
 @pytest.fixture(scope="module")
 def workspace(spark, data_dir, tmp_path_factory):
     workspace = Workspace(spark, tmp_path_factory.mktemp("workspace"))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setenv(SALT_VARIABLE, EXAMPLE_SALTS[0])
-        assert run(workspace, "prepare", "--data", data_dir) == 0
+    assert run(workspace, "prepare", "--data", data_dir) == 0
     return workspace
 
 
@@ -42,13 +45,14 @@ def run(workspace, *arguments):
     return main([*arguments, "--workspace", workspace.root])
 
 
-def test_preparing_without_a_salt_is_refused(spark, data_dir, capsys):
+def test_preparing_without_a_salt_is_refused(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE)
     assert run(Workspace(spark), "prepare", "--data", data_dir) == 1
     assert "salt" in capsys.readouterr().err
 
 
 def test_the_release_holds_what_the_sources_give(spark, data_dir, data):
-    assert data.fingerprint == ModellingData.from_sources(spark, data_dir, EXAMPLE_SALTS[0]).fingerprint
+    assert data.fingerprint == ModellingData.of(common.frame(spark, data_dir, attributes=ATTRIBUTES)).fingerprint
 
 
 def test_training_selects_saves_and_reports(workspace, data, training):
@@ -69,6 +73,11 @@ def test_training_selects_saves_and_reports(workspace, data, training):
     candidates = metrics["candidates"]
     assert max(candidates, key=lambda family: family["cv_ap"])["algorithm"] == saved.model.algorithm
     assert len(candidates) == 3 and all(min(family["cv_auc"], family["holdout_auc"]) > 0.72 for family in candidates)
+    assert all(0.15 < family["flag_rate"] < 0.35 < family["recall"] < family["flag_precision"] for family in candidates)
+    winner = next(family for family in candidates if family["selected"])
+    assert winner["threshold"] == pytest.approx(saved.thresholds.single, abs=1e-6)
+    assert winner["recall"] == pytest.approx(holdout[holdout[TARGET] == 1]["flagged"].mean(), abs=1e-6)
+    assert [fit["seed"] for fit in metrics["sensitivity"]["seed_stability"]] == [1, 7, 2024]
     assert len(workspace.read_report("fairness")["comparison"]) == len(metrics["baselines"]) == 4
     assert len(workspace.read_report("explanations")["example_cases"]) == 3
 
@@ -87,6 +96,9 @@ def test_a_rebuilt_monitoring_report_is_the_same(workspace, training):
     assert reports[0] == reports[1] and "learner_key" not in json.dumps(reports[0])
     assert reports[0]["validation"]["out_of_time"]["roc_auc"] > 0.7
     assert [len(batch["input_drift"]) for batch in reports[0]["batches"]] == 4 * [20]
+    for batch in reports[0]["batches"]:
+        genders = [group for group in batch["groups"]["single"] if group["attribute"] == "gender"]
+        assert sum(group["learners"] for group in genders) == batch["learners"]
     judged = sum(batch["learners"] for batch in reports[0]["batches"])
     assert judged == reports[0]["validation"]["holdout"]["learners"]
 
@@ -98,7 +110,11 @@ def test_only_three_examples_leave_the_dashboard_job(workspace, training):
     assert "learner_key" not in json.dumps(files)
     assert len(examples) == 3 and not any(attribute in json.dumps(examples) for attribute in PROTECTED)
     assert len(files["summary"]["capacity_curve"]) == 56 and len(files["segments"]["summary"]) == 4
-    histograms = workspace.read_report("dashboard/fairness")["histograms"]
+    assert set(files["segments"]["descriptions"]) == set(files["segments"]["model"]["centres"])
+    assert list(files["segments"]["model"]["silhouettes"]) == ["3", "4", "5"]
+    fairness = workspace.read_report("dashboard/fairness")
+    assert fairness["report"]["after"]["gate"] == workspace.read_report("fairness")["after"]["gate"]
+    histograms = fairness["histograms"]
     counted = sum(sum(histogram["learners_by_bin"].values()) for histogram in histograms)
     assert counted == len(PROTECTED) * files["summary"]["headline"]["learners"]
 
@@ -112,9 +128,54 @@ def test_a_cohort_is_scored_ranked_and_looked_up(spark, workspace, training, tmp
     assert str(record.risk_score) in capsys.readouterr().out
 
 
+def test_a_coach_tries_values_of_their_own(workspace, training, tmp_path):
+    cohort = write_cohort(tmp_path, [SOUND_REQUEST | {"learner_ref": ref} for ref in ("coached", "left alone")])
+    (tmp_path / "changes.csv").write_text("learner_ref,mean_score_by_30\ncoached,100\n")
+    assert run(workspace, "whatif", "--cohort", cohort, "--changes", str(tmp_path / "changes.csv")) == 0
+    rows = {row.learner_ref: row for row in workspace.table("results/what_if").read().collect()}
+    assert rows["coached"].new_risk < rows["coached"].actual_risk == pytest.approx(rows["left alone"].new_risk)
+
+
 def test_retraining_on_the_same_data_registers_a_twin_and_keeps_the_champion(workspace, training):
     assert run(workspace, "retrain", "--reason", "yearly refresh") == 0
     report, registry = workspace.read_report("retraining_decision"), ModelRegistry(workspace)
     assert report["reason"] == "yearly refresh" and report["decision"]["registered"]
     assert report["challenger"]["roc_auc"] == pytest.approx(report["champion"]["roc_auc"], abs=1e-3)
     assert (registry.load(2).stage, registry.champion().version) == ("Staging", 1)
+
+
+def test_worked_examples_are_read_back_from_a_dashboard_of_the_published_tables(spark, data_dir, deployed, tmp_path):
+    rows = worked_examples(spark, data_dir, str(tmp_path)).toPandas()
+    published = ModellingData.from_release(Workspace(spark, tmp_path))
+    explained = materialize(with_contributions(published.frame, deployed.model))
+    flagged = illustrative_case(explained, deployed.model, deployed.thresholds.single).first()
+    picked = {row.case_name: row for row in example_cases(explained, deployed.thresholds.single).collect()}
+    assert len(rows) == 18
+    for name, reasons in rows.groupby("case_name"):
+        case, shown = flagged if name == "flagged" else picked[name], reasons.iloc[0]
+        own = explained.where(" AND ".join(f"{column} = '{case[column]}'" for column in LEARNER_RUN)).first()
+        strongest = sorted(own.contributions.asDict().items(), key=lambda part: -abs(part[1]))[:6]
+        assert list(zip(reasons["feature"], reasons["contribution"])) == [(n, round(part, 6)) for n, part in strongest]
+        assert (shown["learner_key"], shown["risk_score"]) == (case.learner_key, round(case.risk_score, 6))
+        assert shown["story"].endswith("; did not complete" if own[TARGET] else "; completed")
+    with_option = rows.dropna(subset="counterfactual_risk")
+    assert set(with_option["story"]) == {"Flagged; did not complete"} and len(with_option) == 6
+    assert set(with_option["counterfactual_risk"]) == {round(flagged.new_risk, 6)}
+
+
+def test_each_family_is_compared_at_its_own_threshold(spark, tmp_path):
+    rows = candidate_comparison(spark, data_folder("sf0.001"), str(tmp_path)).toPandas()
+    reported = {entry["algorithm"]: entry for entry in Workspace(spark, tmp_path).read_report("metrics")["comparison"]}
+    assert set(rows.groupby([*LEARNER_RUN, "is_holdout"]).size()) == {3}
+    for algorithm, own in rows.groupby("algorithm"):
+        holdout, cut = own[own["is_holdout"]], own[~own["is_holdout"]]["risk_score"].quantile(0.75)
+        expected = {
+            "threshold": cut,
+            "flag_rate": holdout["flagged"].mean(),
+            "recall": holdout[holdout[TARGET] == 1]["flagged"].mean(),
+            "flag_precision": holdout[holdout["flagged"]][TARGET].mean(),
+            "roc_auc": pairwise_auc(holdout["risk_score"], holdout[TARGET]),
+        }
+        assert own["flagged"].equals(own["risk_score"] >= own["threshold"])
+        for figures in (own.iloc[0], reported[algorithm]):
+            assert {name: figures[name] for name in expected} == pytest.approx(expected, abs=1e-6)

@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from staycourse.columns import WEEKS
+from staycourse.errors import BadData
+from staycourse.queries.segments import segmentation_run
 from staycourse.runtime import local_frame
 from staycourse.segments.clustering import activity_points, find_centres, fit_segments, silhouettes
 from staycourse.segments.model import SAVED_MODEL, Z_COLUMNS, SegmentModel
@@ -33,20 +35,43 @@ def distances(points, others):
 
 def test_four_shapes_are_named_saved_and_assigned_again(spark):
     workspace, rows = Workspace(spark), learners(spark, SHAPES)
-    clusters = fit_segments(workspace, rows)
+    clusters = fit_segments(workspace, rows).clusters
     assert [(cluster["learners"], cluster["accepted"]) for cluster in clusters] == 4 * [(40, True)]
     reloaded = SegmentModel.load(workspace.files, workspace.path(SAVED_MODEL))
     assert all(row.segment == row.shape for row in reloaded.assign(rows).collect())
+    assert max(reloaded.silhouettes, key=reloaded.silhouettes.get) == "4"
 
 
 def test_other_shapes_are_not_saved(spark):
-    workspace, rows = Workspace(spark), learners(spark, {"low": (0, 0, 0, 0), "high": (1, 1, 1, 1)})
-    clusters = fit_segments(workspace, rows.where("code_module = 'AAA'"))
-    assert not clusters[0]["accepted"] and not workspace.files.exists(workspace.path(SAVED_MODEL))
+    all_rising = {str(level): (level, 2 * level, 4 * level, 8 * level) for level in (1, 30, 1_000)}
+    workspace, rows = Workspace(spark), learners(spark, all_rising | {"falling": (10**9, 10**7, 10**5, 10**5)})
+    assert not fit_segments(workspace, rows).accepted and not workspace.files.exists(workspace.path(SAVED_MODEL))
 
 
-def test_centres_are_near_the_optimum_and_silhouettes_near_the_exact_ones(frame):
+def test_too_few_distinct_points_are_refused(spark):
+    rows = learners(spark, {"low": (0, 0, 0, 0), "high": (1, 1, 1, 1)}).where("code_module = 'AAA'")
+    with pytest.raises(BadData, match="among 2 distinct"):
+        fit_segments(Workspace(spark), rows)
+
+
+@pytest.mark.slow
+def test_the_run_assigns_every_learner_as_the_saved_model_does(spark, odd_dir, frame, tmp_path):
+    rows = segmentation_run(spark, odd_dir, str(tmp_path)).toPandas()
+    workspace, placed = Workspace(spark, tmp_path), rows.dropna()
+    saved = SegmentModel.load(workspace.files, workspace.path(SAVED_MODEL))
+    assert len(rows) == frame.count() and rows["accepted"].all() and rows["segment"].isna().equals(rows["z_wk1"].isna())
+    assert rows["is_training"].equals(rows["code_presentation"] < "2025J")
+    assert list(rows["silhouettes"][0]) == list(saved.silhouettes.values())
+    nearest = distances(placed[list(Z_COLUMNS)].to_numpy(), list(saved.centres.values())).argmin(axis=1)
+    assert (placed["cluster_no"] == nearest + 1).all()
+    assert np.array_equal(np.stack(placed["centre"]), np.array(list(saved.centres.values()))[nearest])
+    again = saved.assign(frame).select(*rows.columns[:3], "segment").toPandas()
+    assert len(rows.merge(again)) == len(rows)
+
+
+def test_centres_are_near_the_optimum_and_silhouettes_near_the_exact_ones(sliced_spark, frame):
     weighted = activity_points(frame, SegmentModel.from_training(frame))
+    assert weighted.rdd.getNumPartitions() > 1
     rows = weighted.toPandas()
     points = rows[list(Z_COLUMNS)].to_numpy().repeat(rows["learners"], axis=0)
     clusterings = find_centres(weighted, (3, 4), restarts=3)
