@@ -90,4 +90,5 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     cuts = summarise(spans, ["doc_id"], cuts="sort_array(flatten(collect_list(array(start, stop))))")
     packed = docs.select("doc_id", F.expr(TEXT_BYTES).alias("text"), F.struct("*").dropFields("text").alias("rest"))
-    return derive(packed.join(cuts, "doc_id", "left"), cuts="coalesce(cuts, array())")
+    # The spans grow with the corpus. Left to itself, Spark underestimates them tenfold and may broadcast them.
+    return derive(packed.join(cuts.hint("merge"), "doc_id", "left"), cuts="coalesce(cuts, array())")

@@ -6,36 +6,35 @@ a shard and travel as one piece of text, so the shuffle carries about a byte per
 occurs once has no neighbour to compare with and isn't sent. Each shard is sorted by the difference-cover
 algorithm, and adjacent prefixes are compared byte for byte.
 
-An anchor with too many suffixes is split over several shards. Each of these reports one suffix per distinct
-prefix with a 128-bit digest, and a count of the digests finds the repeats between them.
+An anchor with too many suffixes is split over several shards. Each of these passes on one suffix per distinct
+prefix, and the repeats between them are found by sorting those again, under longer and so rarer anchors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_spans
 from staycourse.llm.suffix_array import equal_to_next, suffix_array
 from staycourse.llm.texts import Texts, enumerate_groups, gram_hashes, offsets_of, run_starts, winnow
-from staycourse.operators.frames import summarise
+from staycourse.operators.frames import derive, summarise
 
 MIN_REPEAT_BYTES = 200
-ANCHOR_SUFFIXES_PER_SHARD = 1 << 16
+# An anchor whose pieces have more bytes than this is split.
+SHARD_BYTES = 1 << 18
 
 # Long documents are dealt out in blocks of this many suffixes, so that no shard depends on a document's size.
 _BLOCK = 2048
 _CHUNK_BYTES = 1 << 16
 
 
-def _anchor_runs(ids: np.ndarray, texts: Texts, length: int) -> list[np.ndarray]:
+def _anchor_runs(ids: np.ndarray, texts: Texts, length: int, gram: int) -> list[np.ndarray]:
     """Runs of suffixes with one anchor, and how many occurrences of its gram they chose."""
-    gram = max(1, length // 3)
     hashes = gram_hashes(texts.data, gram)
     chosen = winnow(hashes, length - gram + 1)
     limits = texts.offsets[1:] - length + 1
@@ -51,21 +50,22 @@ def _anchor_runs(ids: np.ndarray, texts: Texts, length: int) -> list[np.ndarray]
     return [anchors[first], ids[owner[first]], starts[first], stops[first + occurrences - 1], occurrences]
 
 
-def _pieces(texts: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
+def _pieces(texts: DataFrame, length: int, gram: int, shard_bytes: int) -> DataFrame:
     """The stretches of text that each shard needs; ``split`` marks shards that hold only part of an anchor."""
     schema = "anchor long, doc_id long, start int, stop int, occurrences int"
-    runs = stored(map_texts(texts, partial(_anchor_runs, length=length), schema, _CHUNK_BYTES))
+    runs = stored(map_texts(texts, partial(_anchor_runs, length=length, gram=gram), schema, _CHUNK_BYTES))
     anchors = summarise(
         runs,
         ["anchor"],
         occurrences="sum(occurrences)",
-        suffixes="sum(stop - start)",
+        size=f"sum(stop - start + {length})",
         # The anchors of one passage have the same home, which keeps the passage in one piece.
         home=f"min(xxhash64(doc_id, start div {_BLOCK}))",
     )
-    salts = f"shiftleft(1L, int(ceil(log2(greatest(suffixes / {shard_suffixes}, 1)))))"
+    # A gram as long as the prefix comes at most once from each split shard, so it needs no splitting.
+    salts = f"shiftleft(1L, int(ceil(log2(greatest(size / {shard_bytes}, 1)))))" if gram < length else "1L"
     shared = stored(anchors.where("occurrences > 1").selectExpr("anchor", "home", f"{salts} AS salts"))
-    shard = f"xxhash64(home, pmod(hash(doc_id, start div {_BLOCK}), salts), salts > 1)"
+    shard = f"xxhash64(home, pmod(hash(doc_id, start div {_BLOCK}), salts), salts)"
     routed = runs.join(shared, "anchor").selectExpr(
         "doc_id", "start", "stop", f"{shard} AS shard", "salts > 1 AS split"
     )
@@ -91,8 +91,13 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(waiting)
 
 
+def _marked_runs(marked: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = run_starts(marked, owner)
+    return edges[marked[edges]], np.diff(edges, append=len(marked))[marked[edges]]
+
+
 def _compare_neighbours(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Runs of suffixes whose prefix is repeated, and then the distinct prefixes of split shards with their digests."""
+    """The ranges that repeated prefixes cover, and then, with their ``text``, those that split shards pass on."""
     texts = Texts(pieces["text"])
     owner, place = enumerate_groups(np.diff(texts.offsets))
     whole = place + length <= np.diff(texts.offsets)[owner]
@@ -101,32 +106,27 @@ def _compare_neighbours(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     as_next = equal_to_next(texts.data, order, length)
     as_previous = np.roll(as_next, 1)
 
-    repeated = np.zeros(len(whole), dtype=bool)
+    repeated, passed_on = np.zeros((2, len(whole)), dtype=bool)
     repeated[order] = as_next | as_previous
-    edges = run_starts(repeated, owner)
-    sizes = np.diff(edges, append=len(repeated))[repeated[edges]]
-    distinct = order[~as_previous]
-    distinct = np.sort(distinct[pieces["split"].to_numpy(zero_copy_only=False)[owner[distinct]]])
-    raw = texts.data.tobytes()
-    digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in distinct.tolist()]
-
-    found = np.concatenate([edges[repeated[edges]], distinct])
+    if pieces["split"][0].as_py():
+        passed_on[np.minimum.reduceat(order, np.flatnonzero(~as_previous))] = True
+    repeats, distinct = _marked_runs(repeated, owner), _marked_runs(passed_on, owner)
+    excerpts = [texts.data[at : at + count + length - 1].tobytes() for at, count in zip(*distinct)]
+
+    found, counts = map(np.concatenate, zip(repeats, distinct))
     starts = pieces["start"].to_numpy()[owner[found]] + place[found]
     return pa.record_batch(
         {
             "doc_id": pieces["doc_id"].take(owner[found]),
             "start": pa.array(starts, pa.int32()),
-            "stop": pa.array(starts + np.concatenate([sizes, np.ones_like(distinct)]) + length - 1, pa.int32()),
-            "digest": pa.array([None] * len(sizes) + digests, pa.binary()),
+            "stop": pa.array(starts + counts + length - 1, pa.int32()),
+            "text": pa.array([None] * len(repeats[0]) + excerpts, pa.binary()),
         }
     )
 
 
-def _spans(docs: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
-    if length < 1:
-        raise ValueError("a repeat is at least one byte long")
-    texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{TEXT_BYTES} AS text")
-    pieces = _pieces(texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}"), length, shard_suffixes)
+def _covered(texts: DataFrame, length: int, grams: Sequence[int], shard_bytes: int) -> DataFrame:
+    """Ranges of repeated bytes, which may overlap. Each further gram serves what the one before had to split."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in _whole_shards(batches):
@@ -134,22 +134,34 @@ def _spans(docs: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
                 if len(part):
                     yield _compare_neighbours(part, length)
 
-    sharded = pieces.repartition("shard").sortWithinPartitions("shard")
-    found = stored(sharded.mapInArrow(compare, "doc_id long, start int, stop int, digest binary"))
-    reported = found.where("digest IS NOT NULL")
-    in_several = stored(summarise(reported, ["digest"], shards="count(*)").where("shards > 1"))
-    return merge_spans(found.where("digest IS NULL").unionByName(reported.join(in_several, "digest", "left_semi")))
+    sharded = _pieces(texts, length, grams[0], shard_bytes).repartition("shard").sortWithinPartitions("shard")
+    compared = sharded.mapInArrow(compare, "doc_id long, start int, stop int, text binary")
+    found = stored(derive(compared, piece_id="monotonically_increasing_id()"))
+    repeats, passed_on = found.where("text IS NULL").select("doc_id", "start", "stop"), found.where("text IS NOT NULL")
+    if passed_on.isEmpty():
+        return repeats
+    between = stored(_covered(passed_on.selectExpr("piece_id AS doc_id", "text"), length, grams[1:], shard_bytes))
+    located = passed_on.selectExpr("piece_id", "doc_id", "start AS base").join(
+        between.withColumnRenamed("doc_id", "piece_id"), "piece_id"
+    )
+    return repeats.union(located.selectExpr("doc_id", "base + start", "base + stop"))
+
+
+def _spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    if length < 1:
+        raise ValueError("a repeat is at least one byte long")
+    texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{TEXT_BYTES} AS text")
+    long_enough = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
+    return merge_spans(_covered(long_enough, length, (max(1, length // 3), length - length // 12, length), shard_bytes))
 
 
-def repeated_spans(
-    docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard_suffixes: int = ANCHOR_SUFFIXES_PER_SHARD
-) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of each maximal byte range that repeated strings of ``length`` bytes cover.
 
     A string is repeated if it also starts anywhere else, in the same document or not, overlapping or not. It never
-    crosses documents. ``shard_suffixes`` only sets when an anchor is split, and doesn't change the result.
+    crosses documents. ``shard_bytes`` only sets when an anchor is split, and doesn't change the result.
     """
-    return _spans(one_row_per_id(docs.select("doc_id", "text")), length, shard_suffixes)
+    return _spans(one_row_per_id(docs.select("doc_id", "text")), length, shard_bytes)
 
 
 def _kept_parts(texts: pa.Array, cuts: pa.Array) -> Iterator[list[bytes]]:
@@ -167,9 +179,7 @@ def _kept_text(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.array(joined, pa.string())
 
 
-def remove_repeated_bytes(
-    docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard_suffixes: int = ANCHOR_SUFFIXES_PER_SHARD
-) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut the `repeated_spans` out of every document. All occurrences go, the first one too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the remaining ``kept_bytes``, ``kept_text`` (the same
@@ -180,7 +190,7 @@ def remove_repeated_bytes(
     """
     docs = one_row_per_id(docs)
     removed = "aggregate(transform(cuts, (edge, i) -> if(i % 2 = 0, -edge, edge)), 0L, (total, edge) -> total + edge)"
-    return with_spans(docs, _spans(docs, length, shard_suffixes)).select(
+    return with_spans(docs, _spans(docs, length, shard_bytes)).select(
         "doc_id",
         F.expr("bigint(length(text)) AS n_bytes"),
         F.expr(f"{removed} AS n_removed"),
