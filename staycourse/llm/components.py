@@ -42,5 +42,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         pointers = stored(summarise(links.selectExpr("a AS node", "b"), ["node"], root="min(b)", moved="true"))
         while not pointers.where("moved").isEmpty():
             pointers = stored(_follow(pointers, "root", pointers))
-        labels = stored(_follow(labels, "root", pointers).unionByName(pointers).drop("moved"))
+        labels = stored(_follow(labels, "root", pointers).unionByName(pointers).select("node", "root"))
         links = _follow(_follow(links, "a", pointers), "b", pointers)
