@@ -4,7 +4,7 @@ Winnowing picks a *seed*, a short run of words, in every window. Each occurrence
 one only, so a passage in a million documents makes a million pairs. Neighbouring seeds on one diagonal form a chain,
 which is extended both ways on the words themselves.
 
-Two later documents may agree beyond the point where the earliest one turns away. So the windows around a chain that
+Two later documents may agree beyond the point where the earliest one turns away. So the windows of a chain that
 its matches leave uncovered become seeds of full length, compared by a 128-bit digest. With that no repeat is missed.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_spans
 from staycourse.llm.texts import Texts, chunk_ranges, gram_hashes, run_starts, winnow
-from staycourse.operators.frames import summarise
+from staycourse.operators.frames import derive, summarise
 
 MIN_REPEAT_WORDS = 13
 
@@ -29,22 +29,17 @@ _FINDINGS = pa.schema(
 )
 
 
-def _margin(length: int) -> int:
-    """How far a window can reach beyond its seed, which has the window's other words."""
-    return length // 2
-
-
 def _seeds(ids: np.ndarray, texts: Texts, length: int) -> list[np.ndarray]:
-    """Each seed's hash, document and word number, and the byte range of all windows that hold it."""
-    words, margin = texts.words(), _margin(length)
-    hashes = gram_hashes(words.hashes(), length - margin)
-    chosen = winnow(hashes, margin + 1)[words.window_starts(length)]
-    at = chosen[run_starts(chosen)]
+    """Each seed's hash, document and word number, and the range and the bytes of the windows that chose it."""
+    words, choices = texts.words(), length // 2 + 1
+    hashes, windows = gram_hashes(words.hashes(), length - choices + 1), words.window_starts(length)
+    chosen = winnow(hashes, choices)[windows]
+    runs = run_starts(chosen)
+    at, first, count = chosen[runs], windows[runs], np.diff(runs, append=len(chosen))
     owner = words.owner[at]
-    first, base = words.offsets[owner], texts.offsets[owner]
-    low = words.starts[np.maximum(at - margin, first)] - base
-    high = words.stops[np.minimum(at + length, words.offsets[owner + 1]) - 1] - base
-    return [hashes[at].view(np.int64), ids[owner], at - first, low, high]
+    places = np.array([at, first, first + count]) - words.offsets[owner]
+    byte_range = np.array([words.starts[first], words.stops[first + count + length - 2]]) - texts.offsets[owner]
+    return [hashes[at].view(np.int64), ids[owner], *places, *byte_range]
 
 
 def _chains(texts: DataFrame, length: int) -> DataFrame:
@@ -53,24 +48,23 @@ def _chains(texts: DataFrame, length: int) -> DataFrame:
     # Most seeds occur once. Counting bare hashes and winnowing again is cheaper than storing them all.
     anchors = map_texts(texts, lambda ids, chunk: seeds(ids, chunk)[:1], "anchor long", _CHUNK_BYTES)
     shared = stored(summarise(anchors, ["anchor"], n="count(*)").where("n > 1").select("anchor"))
-    located = map_texts(texts, seeds, "anchor long, doc_id long, start int, low int, high int", _CHUNK_BYTES)
-    hits = stored(located.join(shared, "anchor", "left_semi"))
+    schema = "anchor long, doc_id long, at int, start int, stop int, low int, high int"
+    hits = stored(map_texts(texts, seeds, schema, _CHUNK_BYTES).join(shared, "anchor", "left_semi"))
 
-    earliest = summarise(hits, ["anchor"], source="min(struct(doc_id, start, low, high))", last_id="max(doc_id)")
+    earliest = summarise(hits, ["anchor"], source="min(struct(doc_id, at, start, low, high))", last_id="max(doc_id)")
     pairs = hits.join(stored(earliest.where("last_id > source.doc_id").drop("last_id")), "anchor")
-    aligned = pairs.where("doc_id != source.doc_id OR start != source.start").selectExpr(
-        "doc_id",
-        "start",
-        f"start + {_margin(length) + 1} AS stop",
-        "low",
-        "high",
-        "source.doc_id AS source_id",
-        "source.start - start AS shift",
-        "source.low AS source_low",
-        "source.high AS source_high",
+    others = pairs.where("doc_id != source.doc_id OR at != source.at")
+    chains = merge_spans(
+        derive(others, source_id="source.doc_id", shift="source.at - at"),
+        ["source_id", "shift"],
+        seeds="sort_array(collect_list(at))",
+        low="min(low)",
+        high="max(high)",
+        source_start="min(source.start)",
+        source_low="min(source.low)",
+        source_high="max(source.high)",
     )
-    reach = {"low": "min(low)", "high": "max(high)", "source_low": "min(source_low)", "source_high": "max(source_high)"}
-    return stored(merge_spans(aligned, ["source_id", "shift"], seeds="sort_array(collect_list(start))", **reach))
+    return stored(chains)
 
 
 def extend(own: list[bytes], other: list[bytes], seeds: list[int], shift: int) -> Iterator[tuple[int, int]]:
@@ -88,9 +82,8 @@ def extend(own: list[bytes], other: list[bytes], seeds: list[int], shift: int) -
 
 
 def _findings(chain: dict, length: int) -> Iterator[tuple]:
-    """A chain's matches that are long enough, and the digest of each window around it that they don't hold."""
-    own, first = chain["excerpt"].split(), chain["seeds"][0]
-    base, source_base = max(0, first - _margin(length)), max(0, first + chain["shift"] - _margin(length))
+    """A chain's matches that are long enough, and the digest of each of its windows that they don't hold."""
+    own, base, source_base = chain["excerpt"].split(), chain["start"], chain["source_start"]
     seeds = [seed - base for seed in chain["seeds"]]
     unsettled, settled_to = [], 0
     for left, right in extend(own, chain["source_excerpt"].split(), seeds, chain["shift"] + base - source_base):
@@ -118,7 +111,8 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
     sources = texts.withColumnRenamed("doc_id", "source_id").join(_chains(texts, length), "source_id")
     quoted = sources.withColumn("source_excerpt", F.expr("substring(text, source_low + 1, source_high - source_low)"))
     paired = texts.join(quoted.drop("text"), "doc_id").selectExpr(
-        "doc_id", "source_id", "seeds", "shift", "source_excerpt", "substring(text, low + 1, high - low) AS excerpt"
+        *("doc_id", "start", "seeds", "substring(text, low + 1, high - low) AS excerpt"),
+        *("source_id", "source_start", "shift", "source_excerpt"),
     )
     schema = "doc_id long, start int, stop int, source_id long, digest binary"
     found = stored(paired.mapInArrow(partial(_extend_chains, length=length), schema))
