@@ -2,8 +2,9 @@
 
 import base64
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse.llm.corpus import VALID_TEXT_BYTES, text_function
-from staycourse.llm.texts import Texts, offsets_of
+from staycourse.llm.corpus import VALID_TEXT_BYTES
+from staycourse.llm.texts import chunk_ranges, offsets_of
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser that belongs to the 50k byte-level vocabularies.
@@ -22,6 +23,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_RANKS = 64**3
 _MAX_CACHED = 1 << 19
 _MAX_CACHED_CHARS = 64
+_MERGED_AT_ONCE = 2048
+
+
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1
 
 
 class RankQueue:
@@ -32,58 +38,66 @@ class RankQueue:
     """
 
     def __init__(self):
-        self._top = 0
-        self._middle = [0] * 64
-        self._leaves = [0] * 64**2
+        self._top, self._middle, self._leaves = 0, [0] * 64, [0] * 64**2
         self._buckets: dict[int, list[int]] = {}
-        self._unordered: set[int] = set()
+        self._serving = -1
 
     def push(self, rank: int, position: int) -> None:
         if rank in self._buckets:
+            self._buckets[rank].append(position)
+            return
+        self._buckets[rank] = [position]
+        self._leaves[rank >> 6] |= 1 << (rank & 63)
+        self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self._top |= 1 << (rank >> 12)
+        self._serving = min(self._serving, rank)
+
+    def _lowest(self) -> int:
+        branch = _first_set(self._top)
+        leaf = branch << 6 | _first_set(self._middle[branch])
+        return leaf << 6 | _first_set(self._leaves[leaf])
+
+    def _release(self, rank: int) -> None:
+        del self._buckets[rank]
+        self._leaves[rank >> 6] ^= 1 << (rank & 63)
+        if not self._leaves[rank >> 6]:
+            self._middle[rank >> 12] ^= 1 << (rank >> 6 & 63)
+            if not self._middle[rank >> 12]:
+                self._top ^= 1 << (rank >> 12)
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Pop ranks and positions until none is left. A lower rank that is pushed meanwhile goes first.
+
+        A merge only opens merges into longer tokens, so a bucket gains nothing once begun and is sorted just once.
+        """
+        begun = set()
+        while self._top:
+            self._serving = rank = self._lowest()
             bucket = self._buckets[rank]
-            if position > bucket[-1]:
-                self._unordered.add(rank)
-            bucket.append(position)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._top |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterable[tuple[int, int]]:
-        """Pop ranks and positions until none is left. More may be pushed meanwhile."""
-        middle, leaves, buckets, unordered = self._middle, self._leaves, self._buckets, self._unordered
-        while top := self._top:
-            high = (top & -top).bit_length() - 1
-            branch = middle[high]
-            low = high << 6 | (branch & -branch).bit_length() - 1
-            leaf = leaves[low]
-            rank = low << 6 | (leaf & -leaf).bit_length() - 1
-            bucket = buckets[rank]
-            if unordered and rank in unordered:
-                unordered.remove(rank)
+            if rank not in begun:
                 bucket.sort(reverse=True)
-            position = bucket.pop()
-            if not bucket:
-                del buckets[rank]
-                leaves[low] = leaf = leaf & leaf - 1
-                if not leaf:
-                    middle[high] = branch = branch & branch - 1
-                    if not branch:
-                        self._top = top & top - 1
-            yield rank, position
-
-
-def merge(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. Its parts are a linked list of start positions, so a merge takes constant time."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+            while bucket and self._serving == rank:
+                yield rank, bucket.pop()
+            if bucket:
+                begun.add(rank)
+            else:
+                begun.discard(rank)
+                self._release(rank)
+
+
+def merge(pieces: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[bytes]:
+    """The ids of each pre-token, packed as 32-bit integers.
+
+    The parts of all pre-tokens are one linked list of start positions, so a merge takes constant time. They share a
+    queue, which leaves the order of merges within each as it is.
+    """
+    data, edges, queue = b"".join(pieces), offsets_of(list(map(len, pieces))), RankQueue()
+    rank_of, push, is_edge = ranks.get, queue.push, set(edges.tolist())
+    after, before = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(data, np.uint8)].tolist()
     # The rank of merging each part with the next. A queue entry that disagrees with it is stale.
-    pending = [None] * size
-    for at in range(size - 1):
-        pending[at] = rank = rank_of(piece[at : at + 2])
+    pending = [None if stop in is_edge else rank_of(data[stop - 1 : stop + 1]) for stop in after]
+    for at, rank in enumerate(pending):
         if rank is not None:
             push(rank, at)
 
@@ -92,42 +106,32 @@ def merge(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[in
             continue
         absorbed = after[at]
         after[at] = stop = after[absorbed]
+        ids[at], ids[absorbed] = rank, -1
         pending[absorbed] = pending[at] = None
-        if stop < size:
+        if stop not in is_edge:
             before[stop] = at
-            pending[at] = rank = rank_of(piece[at : after[stop]])
+            pending[at] = rank = rank_of(data[at : after[stop]])
             if rank is not None:
                 push(rank, at)
-        if at:
+        if at not in is_edge:
             at = before[at]
-            pending[at] = rank = rank_of(piece[at:stop])
+            pending[at] = rank = rank_of(data[at:stop])
             if rank is not None:
                 push(rank, at)
 
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : (at := after[at])]])
-    return ids
-
-
-class _Encodings(dict):
-    """Pre-tokens with their ids as packed 32-bit integers. It forgets everything when it is full."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks, self._queue = ranks, RankQueue()
-        self._packed = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = b"".join(map(self._packed.__getitem__, merge(piece.encode(), self._ranks, self._queue)))
-        if len(piece) <= _MAX_CACHED_CHARS:
-            if len(self) >= _MAX_CACHED:
-                self.clear()
-            self[piece] = packed
-        return packed
+    remaining = np.array(ids, "<i4")
+    starts = np.flatnonzero(remaining >= 0)
+    packed = remaining[starts].tobytes()
+    merged = (packed[start:stop] for start, stop in pairwise((4 * starts.searchsorted(edges)).tolist()))
+    # A pre-token that is a token itself is taken whole, whether or not merges would lead to it.
+    return [ranks[piece].to_bytes(4, "little") if piece in ranks else own for piece, own in zip(pieces, merged)]
 
 
 class Vocabulary:
-    """Tokens with their ranks, which are also their ids, and the pattern that cuts a text into pre-tokens."""
+    """Tokens with their ranks, which are also their ids, and the pattern that cuts a text into pre-tokens.
+
+    Which characters are letters or digits follows the Unicode version of the installed ``regex`` package.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -135,6 +139,7 @@ class Vocabulary:
         if len(set(ranks.values())) < len(ranks) or not 0 <= min(ranks.values()) <= max(ranks.values()) < MAX_RANKS:
             raise ValueError(f"ranks must be distinct and lie from 0 to below {MAX_RANKS}")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        self._known: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -143,19 +148,23 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    @cached_property
-    def _encodings(self) -> _Encodings:
-        return _Encodings(self.ranks)
-
     @cached_property
     def _tokens(self) -> pa.Array:
         by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     def encode(self, texts: Iterable[bytes]) -> pa.Array:
-        """A list of ids for each UTF-8 text."""
-        lookup = self._encodings.__getitem__
-        packed = [b"".join(map(lookup, self.pattern.findall(text.decode()))) for text in texts]
+        """A list of ids for each UTF-8 text. Short pre-tokens are remembered, up to a bound."""
+        split, known = [self.pattern.findall(text.decode()) for text in texts], self._known
+        if len(known) > _MAX_CACHED:
+            known.clear()
+        unknown = set().union(*split).difference(known)
+        for pieces in batched(unknown, _MERGED_AT_ONCE):
+            known.update(zip(pieces, merge(list(map(str.encode, pieces)), self.ranks)))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece in unknown:
+            if len(piece) > _MAX_CACHED_CHARS:
+                del known[piece]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), "<i4"))
 
@@ -167,26 +176,44 @@ class Vocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
 
+def _packed(ids: pa.Array) -> pa.Array:
+    """Lists of ids as little-endian 32-bit integers, the form in which trainers read tokens."""
+    offsets = (4 * offsets_of(pc.list_value_length(ids).to_numpy())).astype(np.int32)
+    data = ids.flatten().to_numpy().astype("<i4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class Tokenizer:
-    """Column functions for one vocabulary. It is broadcast, so a worker's cache of pre-tokens outlives its tasks."""
+    """One vocabulary on Spark. It is broadcast, so a worker's memory of pre-tokens outlives its tasks."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
         self._shared = spark.sparkContext.broadcast(vocabulary)
 
-    def encode(self, docs: DataFrame, **carried: str) -> DataFrame:
+    def encode(self, docs: DataFrame, *, round_trip: bool = False, **carried: str) -> DataFrame:
         """``doc_id``, any ``carried`` SQL expressions, ``ids`` and ``n_tokens`` for every row.
 
+        With ``round_trip`` the same task also gives the ``packed_ids`` and the bytes that they are ``decoded`` to.
+
         A null or empty text has no ids, and no string is a special token. Texts and pre-tokens of any length are
         encoded whole. Of equal ranks the leftmost merges first. Repeated rows and those without an id are encoded like
         any other. No rows give no rows.
         """
         shared = self._shared
 
-        def kernel(texts: Texts) -> pa.Array:
-            return shared.value.encode(texts)
-
-        others = (F.expr(sql).alias(name) for name, sql in carried.items())
-        encoded = docs.select("doc_id", *others, text_function(kernel, "array<int>", VALID_TEXT_BYTES).alias("ids"))
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, stop in chunk_ranges(batch["text"]):
+                    ids = shared.value.encode(batch["text"][start:stop].to_pylist())
+                    rows = batch[start:stop].drop_columns("text").append_column("ids", ids)
+                    if round_trip:
+                        rows = rows.append_column("packed_ids", _packed(ids))
+                        rows = rows.append_column("decoded", shared.value.decode(ids))
+                    yield rows
+
+        kept = ["doc_id", *(f"{sql} AS {name}" for name, sql in carried.items())]
+        added = "ids array<int>, packed_ids binary, decoded binary" if round_trip else "ids array<int>"
+        schema = f"{docs.selectExpr(*kept).schema.toDDL()}, {added}"
+        encoded = docs.selectExpr(*kept, f"{VALID_TEXT_BYTES} AS text").mapInArrow(apply, schema)
         return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
     def decode(self, ids: Column | str) -> Column:
@@ -198,14 +225,3 @@ class Tokenizer:
             return pa.concat_arrays(parts)
 
         return F.arrow_udf(kernel, "binary")(ids)
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian 32-bit integers, the form in which trainers read tokens. Null gives no bytes."""
-
-    def kernel(lists: pa.Array) -> pa.Array:
-        offsets = (4 * offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())).astype(np.int32)
-        data = lists.flatten().to_numpy().astype("<i4", copy=False)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-    return F.arrow_udf(kernel, "binary")(ids)

@@ -1,7 +1,6 @@
 """Each corpus operator applied to the whole ``documents`` table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycourse.llm import bpe, decontamination, language, licenses, quality, sharding, simhash, toxicity
 from staycourse.llm.substring_dedup import remove_repeated_words
@@ -61,11 +60,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.Vocabulary.load(ranks_path))
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    return tokenizer.encode(read_table(spark, data_dir, "documents"), round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
