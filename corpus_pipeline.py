@@ -42,9 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``, which says that the ids decode to the text."""
     tokenizer = bpe.Tokenizer(spark, bpe.Vocabulary.load())
-    encoded = tokenizer.encode(docs, text_sha256=f"sha2({VALID_TEXT_BYTES}, 256)")
-    round_trip = F.sha2(tokenizer.decode("ids"), 256) == F.col("text_sha256")
-    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    encoded = tokenizer.encode(docs, round_trip=True, text_sha256=f"sha2({VALID_TEXT_BYTES}, 256)")
+    return encoded.selectExpr("doc_id", "ids", "n_tokens", "sha2(decoded, 256) = text_sha256 AS round_trip")
 
 
 STAGES = [
