@@ -26,6 +26,7 @@ THRESHOLD = 0.5
 _WORD_FEATURES, _CHARACTER_FEATURES, _HIDDEN = 8, 8, 12
 _TRIGRAM_BITS = 13
 _MIN_DOCUMENTS_PER_WORD = 2
+_SUSPECTS_PER_DOCUMENT = 16
 _PASSES, _STEPS_PER_PASS, _BATCH = 3, 150, 64
 _WINDOWS_AT_ONCE = 512
 
@@ -116,21 +117,23 @@ def _word_evidence(windows: Windows, toxic: np.ndarray) -> tuple[np.ndarray, np.
     """For each word, its number of documents and how surely it marks toxic ones, from 0 to 1.
 
     The second is a lower confidence bound on the word's share of toxic documents, above that of an average word. A
-    document doesn't count for a word if it holds a much stronger one, which keeps bystanders out.
+    document doesn't count for a word if it holds a much stronger one, which keeps bystanders out. One with many equally
+    strong words counts less for each: so near copies of a toxic text don't taint all its rare words.
     """
     held = [np.unique(words) for words in np.split(windows.words, windows.offsets[1:-1])]
     word, document = np.concatenate(held), np.repeat(np.arange(len(held), dtype=np.int32), list(map(len, held)))
     seen, in_toxic = np.bincount(word), toxic[document]
     usual, word, document = in_toxic.mean(), word[in_toxic], document[in_toxic]
 
-    def evidence(credited: np.ndarray, z: float = 2.5) -> np.ndarray:
-        hits = np.bincount(credited, minlength=len(seen))
+    def evidence(credit: np.ndarray | None, z: float = 2.5) -> np.ndarray:
+        hits = np.bincount(word, credit, len(seen))
         lower = (hits + z * z / 2 - z * np.sqrt(hits * (seen - hits) / seen + z * z / 4)) / (seen + z * z)
         return np.maximum(lower - usual, 0) / (1 - usual)
 
-    first, strongest = evidence(word)[word], np.zeros(len(held))
+    first, strongest = evidence(None)[word], np.zeros(len(held))
     np.maximum.at(strongest, document, first)
-    return seen, evidence(word[first >= 0.6 * strongest[document]])
+    suspect = first >= 0.6 * strongest[document]
+    return seen, evidence(suspect * np.minimum(_SUSPECTS_PER_DOCUMENT / np.bincount(document, suspect)[document], 1))
 
 
 def batch_gradients(

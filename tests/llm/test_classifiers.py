@@ -8,6 +8,7 @@ import pytest
 
 from staycourse.llm import language, toxicity
 from staycourse.llm.queries import language_predictions, toxicity_scores
+from staycourse.llm.texts import Texts
 from staycourse.llm.training import training_sample
 from staycourse.operators.frames import derive
 from staycourse.runtime import local_frame
@@ -85,6 +86,15 @@ def test_one_insult_is_found_wherever_it_stands(spark, toxicity_model):
     assert sorted(row.text for row in kept) == sorted(clean) and kept[0].score == "own score"
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic():
+    harmless_part = prose(7, 200, vocabulary=10**9)
+    texts = [insulting(n) if n % 4 == 0 else prose(n, 120) for n in range(400)]
+    texts += [f"{harmless_part} grobnik {n}" for n in range(30)]
+    model = toxicity.train(pa.array(map(str.encode, texts)), np.array([n % 4 == 0 or n >= 400 for n in range(430)]))
+    without, with_insult = model.score(Texts(pa.array([harmless_part, texts[-1]]))).to_pylist()
+    assert without < 0.5 < with_insult
+
+
 def test_toxicity_of_odd_rows_and_no_rows(odd_docs, no_docs, toxicity_model):
     scores = toxicity.score_toxicity(odd_docs, toxicity_model).collect()
     assert [row.doc_id for row in scores] == [doc_id for doc_id, _ in ODD_ROWS]
