@@ -108,9 +108,11 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
     if length < 1:
         raise ValueError("a repeat is at least one word long")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{TEXT_BYTES} AS text")
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(_chains(texts, length), "source_id")
-    quoted = sources.withColumn("source_excerpt", F.expr("substring(text, source_low + 1, source_high - source_low)"))
-    paired = texts.join(quoted.drop("text"), "doc_id").selectExpr(
+    # Both joins take the texts as they are, so that one shuffle of them serves the two.
+    chains = _chains(texts, length).withColumnRenamed("doc_id", "own_id")
+    sources = texts.join(chains, F.expr("doc_id = source_id"))
+    quoted = derive(sources, source_excerpt="substring(text, source_low + 1, source_high - source_low)")
+    paired = texts.join(quoted.drop("doc_id", "text"), F.expr("doc_id = own_id")).selectExpr(
         *("doc_id", "start", "seeds", "substring(text, low + 1, high - low) AS excerpt"),
         *("source_id", "source_start", "shift", "source_excerpt"),
     )
