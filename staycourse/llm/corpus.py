@@ -15,6 +15,7 @@ from staycourse.runtime import materialize
 
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 VALID_TEXT_BYTES = "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY)"
+MAX_BROADCAST_IDS = 2_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,12 +23,26 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(df: DataFrame) -> DataFrame:
     """Write a step to shared scratch space, and let Spark free the shuffle files that led to it."""
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    # Only the caller that turns the setting on turns it off again, so concurrent ones can't leave it on.
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(df)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(df)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
+
+
+def id_list(ids: DataFrame) -> DataFrame:
+    """Ids to join to the documents. If their count allows it they are broadcast, and the texts stay where they are."""
+    distinct = stored(ids.distinct())
+    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_IDS else distinct
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``doc_id`` isn't among those of ``dropped``."""
+    ids = id_list(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

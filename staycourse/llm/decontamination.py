@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycourse.functions.sql import literal
-from staycourse.llm.corpus import one_row_per_id, stored
+from staycourse.llm.corpus import id_list, one_row_per_id, stored, without
 from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import collect_bounded
 
@@ -108,7 +108,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshold
     # Verify: a document is shingled once for all its candidates, and meets their shingles in a join.
     shingled = items.select("item_key", "item_id", "width", "n_shingles", "shingles")
     pairs = candidates.join(broadcast_if_small(shingled, "shingle_bytes"), "item_key")
-    suspects = texts.join(pairs.select("doc_id", "width").distinct(), "doc_id")
+    suspects = texts.join(id_list(pairs.select("doc_id", "width")), "doc_id")
     held = derive(suspects, words=_WORDS).selectExpr("doc_id", f"explode_outer(array_distinct({_SHINGLES})) AS shingle")
     sought = pairs.selectExpr("doc_id", "item_key", "item_id", "n_shingles", "explode(shingles) AS shingle")
     shared = sought.join(held.hint("merge"), ["doc_id", "shingle"], "left_semi")
@@ -149,5 +149,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **search: float)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search: float) -> DataFrame:
     """The rows, unchanged, of the documents in which `find_leaks` finds no item."""
-    leaked = stored(find_leaks(docs, benchmark, **search).select("doc_id").distinct())
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")
+    return without(docs, find_leaks(docs, benchmark, **search))

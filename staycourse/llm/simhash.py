@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from staycourse.functions.sql import over
 from staycourse.llm.components import connected_components, stars
-from staycourse.llm.corpus import one_row_per_id, stored, text_function
+from staycourse.llm.corpus import one_row_per_id, stored, text_function, without
 from staycourse.llm.texts import Texts
 from staycourse.operators.frames import derive, summarise
 
@@ -133,5 +133,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep the document with the least id of each group. Rows that share an id are one; rows without an id stay."""
     docs = one_row_per_id(docs)
-    copies = stored(near_duplicate_groups(docs, shingle_words, radius).where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without(docs, near_duplicate_groups(docs, shingle_words, radius).where("doc_id != component_id"))
