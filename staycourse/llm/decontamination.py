@@ -21,8 +21,10 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Sketch values beyond those that may be missing: a candidate shares this many, so one stock phrase doesn't make one.
+# Sketch values beyond those that may be missing: a candidate shares this many, so one chance phrase doesn't make one.
 _WITNESSES = 3
+# A shingle of more items than this is sketched last. Else every document that has it would be paired with them all.
+_STOCK_ITEMS = 16
 _SKETCH_ROW_BYTES = 64
 _WORDS = rf"regexp_extract_all(lower(coalesce(text, '')), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 
@@ -42,6 +44,14 @@ def _per_shingle(value: str) -> str:
 _SHINGLES = _per_shingle("concat_ws(' ', slice(words, at + 1, width))")
 
 
+def _with_stock_phrases(items: DataFrame) -> DataFrame:
+    """Add ``stock``, those of an item's ``hashes`` that many items have."""
+    held = items.selectExpr("item_key", "explode(hashes) AS minhash")
+    common = summarise(held, ["minhash"], n="count(*)").where(f"n > {_STOCK_ITEMS}")
+    stock = summarise(held.join(common, "minhash"), ["item_key"], stock="sort_array(collect_list(minhash))")
+    return derive(items.join(stock, "item_key", "left"), stock="coalesce(stock, array())")
+
+
 def _items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The distinct items with their shingles, size partition, sketch and the matches that a candidate ``needs``."""
     worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
@@ -52,14 +62,15 @@ def _items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFr
     )
     shingle_hash = _by_width({width: _shingle_hash(width, "at") for width in range(1, shingle_words + 1)})
     items = derive(items, shingles=f"array_distinct({_SHINGLES})", hashes=_per_shingle(shingle_hash))
+    items = _with_stock_phrases(derive(items, hashes="sort_array(array_distinct(hashes))"))
     items = derive(items, n_shingles="size(shingles)", size_class="int(ceil(log2(size(shingles))))")
 
     def may_lack(size: str) -> str:
         return f"int(floor({size} * {literal(1.0 - threshold)} + 1E-6))"
 
     sketch_size = f"{may_lack('pow(2, size_class)')} + {_WITNESSES}"
-    items = derive(items, sketch=f"slice(sort_array(array_distinct(hashes)), 1, {sketch_size})")
-    return derive(items, needs=f"size(sketch) - {may_lack('n_shingles')}").drop("words", "hashes")
+    items = derive(items, sketch=f"slice(concat(array_except(hashes, stock), stock), 1, {sketch_size})")
+    return derive(items, needs=f"size(sketch) - {may_lack('n_shingles')}").drop("words", "hashes", "stock")
 
 
 def _partitions(items: DataFrame) -> list[Row]:

@@ -41,6 +41,16 @@ def test_exactly_four_fifths_of_the_shingles_are_enough(spark):
     assert_same_rows(find_leaks(docs, as_benchmark(spark, [(0, " ".join(words))])).collect(), [(12, 0, 0.8)])
 
 
+def test_a_preamble_of_many_items_makes_no_candidates(spark, monkeypatch):
+    preamble, sizes = prose(8, 30), []
+    items = {number: f"{preamble} {prose(100 + number, 30)}" for number in range(40)}
+    corpus = {number: f"{preamble} {prose(200 + number, 30)}" for number in range(50)} | {50: items[7]}
+    monkeypatch.setattr(shared, "materialize", lambda step: sizes.append(step.count()) or materialize(step))
+    found = find_leaks(as_documents(spark, corpus.items()), as_benchmark(spark, items.items()))
+    assert_same_rows(found.collect(), [(50, 7, 1.0)])
+    assert max(sizes) == len(items)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     near_the_end = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, None), (2, ""), (3, "?!"), (4, near_the_end), (5, near_the_end), (None, prose(3, 15))]
