@@ -85,6 +85,16 @@ def map_texts(texts: DataFrame, kernel: Callable[..., Sequence], schema: str, ch
     return texts.select("doc_id", "text").mapInArrow(apply, schema)
 
 
+def with_excerpts(texts: DataFrame, requests: DataFrame, owner: str, name: str, start: str, stop: str) -> DataFrame:
+    """Add ``name`` to each request: the bytes from ``start`` to before ``stop`` of the text whose id is in ``owner``.
+
+    In a merge join a text is unpacked once, however many excerpts it gives. A broadcast would copy it for each.
+    """
+    asked = requests.select(F.col(owner).alias("wanted_id"), F.struct("*").alias("request")).hint("merge")
+    joined = texts.join(asked, F.expr("doc_id = wanted_id")).select("request.*", "text")
+    return derive(joined, **{name: f"substring(text, {start} + 1, {stop} - {start})"}).drop("text")
+
+
 def merge_spans(spans: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
     """Unite the ranges from ``start`` to before ``stop`` that touch or overlap within a document and ``by``.
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_spans
+from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_excerpts, with_spans
 from staycourse.llm.texts import Texts, chunk_ranges, gram_hashes, run_starts, winnow
 from staycourse.operators.frames import derive, summarise
 
@@ -108,13 +108,10 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
     if length < 1:
         raise ValueError("a repeat is at least one word long")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{TEXT_BYTES} AS text")
-    # Both joins take the texts as they are, so that one shuffle of them serves the two.
-    chains = _chains(texts, length).withColumnRenamed("doc_id", "own_id")
-    sources = texts.join(chains, F.expr("doc_id = source_id"))
-    quoted = derive(sources, source_excerpt="substring(text, source_low + 1, source_high - source_low)")
-    paired = texts.join(quoted.drop("doc_id", "text"), F.expr("doc_id = own_id")).selectExpr(
-        *("doc_id", "start", "seeds", "substring(text, low + 1, high - low) AS excerpt"),
-        *("source_id", "source_start", "shift", "source_excerpt"),
+    # One shuffle of the texts serves both joins.
+    quoted = with_excerpts(texts, _chains(texts, length), "source_id", "source_excerpt", "source_low", "source_high")
+    paired = with_excerpts(texts, quoted, "doc_id", "excerpt", "low", "high").select(
+        "doc_id", "start", "seeds", "excerpt", "source_id", "source_start", "shift", "source_excerpt"
     )
     schema = "doc_id long, start int, stop int, source_id long, digest binary"
     found = stored(paired.mapInArrow(partial(_extend_chains, length=length), schema))

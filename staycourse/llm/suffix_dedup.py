@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_spans
+from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_excerpts, with_spans
 from staycourse.llm.suffix_array import equal_to_next, suffix_array
 from staycourse.llm.texts import Texts, enumerate_groups, gram_hashes, offsets_of, run_starts, winnow
 from staycourse.operators.frames import derive, summarise
@@ -69,9 +69,9 @@ def _pieces(texts: DataFrame, length: int, gram: int, shard_bytes: int) -> DataF
     routed = runs.join(shared, "anchor").selectExpr(
         "doc_id", "start", "stop", f"{shard} AS shard", "salts > 1 AS split"
     )
-    return texts.join(stored(merge_spans(routed, ["shard", "split"])), "doc_id").selectExpr(
-        "shard", "split", "doc_id", "start", f"substring(text, start + 1, stop - start + {length - 1}) AS text"
-    )
+    stretches = stored(merge_spans(routed, ["shard", "split"]))
+    pieces = with_excerpts(texts, stretches, "doc_id", "piece", "start", f"stop + {length - 1}")
+    return pieces.selectExpr("shard", "split", "doc_id", "start", "piece AS text")
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

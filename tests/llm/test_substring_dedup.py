@@ -34,6 +34,12 @@ def test_words_that_differ_only_in_the_middle_are_not_a_repeat(spark):
     assert_same_rows(repeated_passages(as_documents(spark, rows)).collect(), [(2, 0, 20, 1)])
 
 
+def test_a_long_text_with_a_seed_at_every_word_is_not_copied_for_each(spark):
+    run = "la " * 150_000
+    found = remove_repeated_words(as_documents(spark, [(1, run[:60]), (2, f"own {run}{' ' * 4_000_000}end")]))
+    assert_same_rows(found.drop("rest").collect(), [(1, 20, 0, run[:59]), (2, 150_002, 150_000, "own end")])
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = remove_repeated_words(odd_docs).collect()
     expected = [(doc_id, *rest) for doc_id, rest in without_repeated_words(ODD_CORPUS, 13).items()]
