@@ -37,9 +37,7 @@ class Lineage:
         return early_window(self.raw(CLICKS))
 
     def enrolments(self) -> DataFrame:
-        """Computing them fails if joining the demographics would change the number of registrations."""
-        info = unique_by(self.cleaned(STUDENT_INFO), STUDENT_INFO.key, STUDENT_INFO.name)
-        return integration.enrolments(self.cleaned(REGISTRATIONS), info)
+        return integration.enrolments(self.cleaned(REGISTRATIONS), self.cleaned(STUDENT_INFO))
 
     def early_work(self) -> tuple[DataFrame, DataFrame]:
         """Cleaned assessments, and the cleaned submissions for the early ones.
@@ -60,8 +58,12 @@ class Lineage:
     def modelling_frame(
         self, salt: str, *, clicks: bool = True, assessments: bool = True, attributes: Sequence[str] = PROTECTED
     ) -> DataFrame:
-        """The population's inputs, labels and audit attributes; either family of features can be left out."""
-        rows = integration.population(self.enrolments())
+        """The population's inputs, labels and audit attributes; either family of features can be left out.
+
+        Computing it fails if joining the attributes would change the number of rows.
+        """
+        info = unique_by(self.cleaned(STUDENT_INFO), STUDENT_INFO.key, STUDENT_INFO.name)
+        rows = integration.population(integration.enrolments(self.cleaned(REGISTRATIONS), info))
         if clicks:
             rows = integration.with_click_features(rows, self.early_window())
         if assessments:

@@ -13,9 +13,9 @@ from staycourse.runtime import concurrently, materialize
 from staycourse.segments.model import SegmentModel
 from staycourse.serving import requests
 from staycourse.serving.caseload import ALLOWED_COLUMNS, CaseloadLists, prepare_caseloads
-from staycourse.serving.store import STORE_FOLDER, ExplanationStore, rescore, store_integrity
+from staycourse.serving.store import STORE_FOLDER, ExplanationStore, rescore, store_integrity, triage_restored
 from staycourse.sources.readers import read_source
-from staycourse.sources.schemas import EXPLANATION_LOG, UPLOADS
+from staycourse.sources.schemas import EXPLANATION_LOG, RESTORED_LOG, UPLOADS
 from staycourse.sources.workspace import Workspace
 
 
@@ -61,6 +61,11 @@ def explanation_store_integrity(spark: SparkSession, data_dir: str) -> DataFrame
     return store_integrity(read_source(spark, data_dir, EXPLANATION_LOG))
 
 
+def restored_store_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which records of a store restored from backups can be served again, and what is wrong with the others."""
+    return triage_restored(read_source(spark, data_dir, RESTORED_LOG))
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs of the uploaded requests are distributed differently from those of the population."""
     return drift_between(frame(spark, data_dir), request_features(spark, data_dir))

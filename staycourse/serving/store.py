@@ -117,13 +117,21 @@ def look_up(records: DataFrame, ids: Iterable[str]) -> DataFrame:
     return answers.withColumn("store_records", records.select(F.count("*")).scalar())
 
 
+def _fault_rules() -> dict[str, str]:
+    """Conditions under which a record, with its inputs as columns, contradicts itself."""
+    # A score that was stored rounded can sit on the wrong side of a threshold that it all but equals.
+    return {
+        "wrong_hash": f"NOT request_sha256 <=> {request_hash()}",
+        "wrong_flag": "flagged != (risk_score >= threshold) AND abs(risk_score - threshold) > 5e-7",
+    }
+
+
 def store_integrity(records: DataFrame) -> DataFrame:
     """Per model version, the records that were appended twice or whose hash or flag doesn't fit their content."""
-    flat = records.selectExpr("*", "inputs.*", "model_info.version AS model_version")
-    # A score that was stored rounded can sit on the wrong side of a threshold that it all but equals.
+    flat, rules = records.selectExpr("*", "inputs.*", "model_info.version AS model_version"), _fault_rules()
     faults = {
-        "wrong_hashes": f"NOT request_sha256 <=> {request_hash()}",
-        "wrong_flags": "flagged != (risk_score >= threshold) AND abs(risk_score - threshold) > 5e-7",
+        "wrong_hashes": rules["wrong_hash"],
+        "wrong_flags": rules["wrong_flag"],
         "unexplained": "contributions IS NULL",
     }
     found = {name: f"bool_or({fault})" for name, fault in faults.items()}
@@ -132,6 +140,35 @@ def store_integrity(records: DataFrame) -> DataFrame:
     return summarise(per_id, ["model_version"], n_records="count(*)", surplus_copies="sum(copies - 1)", **counts)
 
 
+def triage_restored(records: DataFrame) -> DataFrame:
+    """For each id in a store that was pieced together from backups, whether it can be served again.
+
+    Rows have their place in ``record_no``. A record is sound if it is complete and its hash and flag fit its content.
+    An id is 'sound' if all its rows are copies of one such record, and 'recovered' if it has damaged ones beside it;
+    ``record_no`` then says which row to keep. With several sound records it is 'ambiguous', and with none 'lost'.
+    """
+    needed = [name for name in EXPLANATION_LOG.columns if name != "contributions"]
+    rules = {"incomplete": " OR ".join(f"{name} IS NULL" for name in needed), **_fault_rules()}
+    judged = derive(
+        records.selectExpr("*", "inputs.*"),
+        **{fault: f"coalesce({holds}, false)" for fault, holds in rules.items()},
+        content=f"if({' OR '.join(rules)}, NULL, xxhash64(to_json(struct({', '.join(EXPLANATION_LOG.columns)}))))",
+    )
+    verdict = (
+        "CASE WHEN count(content) = 0 THEN 'lost' WHEN min(content) != max(content) THEN 'ambiguous'"
+        " WHEN count(content) < count(*) THEN 'recovered' ELSE 'sound' END"
+    )
+    faults = ", ".join(f"if(bool_or({fault}), {literal(fault)}, NULL)" for fault in sorted(rules))
+    return summarise(
+        judged,
+        ["explanation_id"],
+        n_rows="count(*)",
+        verdict=verdict,
+        record_no="if(min(content) = max(content), min(if(content IS NULL, NULL, record_no)), NULL)",
+        faults=f"array_compact(array({faults}))",
+    )
+
+
 def as_explained(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each stored record once, as an explained row with its ``model_version`` and all 20 inputs."""
     effects = {name: f"effect_{name}" for name in MODEL_INPUTS}

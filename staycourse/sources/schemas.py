@@ -170,3 +170,4 @@ EXPLANATION_LOG = Source(
         "contributions": _struct(dict.fromkeys(MODEL_INPUTS, "double")),
     },
 )
+RESTORED_LOG = Source("explanation_restored", {"record_no": "bigint", **EXPLANATION_LOG.columns})

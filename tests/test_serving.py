@@ -8,7 +8,7 @@ from staycourse.errors import SchemaMismatch
 from staycourse.evaluation.capacity import with_caseload
 from staycourse.modelling.trees import TreeEnsemble
 from staycourse.queries.serving import explanation_store_integrity, score_requests
-from staycourse.runtime import local_frame
+from staycourse.runtime import frame_of_records, local_frame
 from staycourse.segments.model import SegmentModel
 from staycourse.serving.caseload import CaseloadLists, prepare_caseloads
 from staycourse.serving.requests import OPTIONAL_FIELDS, check_requests, read_cohort_csv, valid_requests
@@ -20,9 +20,10 @@ from staycourse.serving.store import (
     read_json_records,
     rescore,
     store_integrity,
+    triage_restored,
 )
 from staycourse.sources.readers import read_source
-from staycourse.sources.schemas import UPLOADS
+from staycourse.sources.schemas import EXPLANATION_LOG, RESTORED_LOG, UPLOADS
 from staycourse.sources.workspace import Workspace
 from tests.odd_rows import SOUND_REQUEST
 from tests.support import assert_matches_sql, assert_same_rows, write_cohort
@@ -107,6 +108,31 @@ def test_stored_contributions_state_their_unit_and_are_compared_only_within_it(s
     assert [rescore(rows, deployed).first().moved_by for rows in (boosted_record, forest_record)] == [0, None]
 
 
+def test_restored_records_are_sound_recovered_ambiguous_or_lost(spark, data_dir):
+    record = read_source(spark, data_dir, EXPLANATION_LOG).where("flagged").first().asDict(recursive=True)
+    # Damaged on purpose.
+    edits = [
+        ("copied", {}),
+        ("copied", {}),
+        ("on the line", {"risk_score": record["threshold"]}),
+        ("mixed", {"inputs": record["inputs"] | {"studied_credits": 1}}),
+        ("mixed", {}),
+        ("twins", {}),
+        ("twins", {"risk_score": 1.0}),
+        ("gone", {"flagged": False}),
+        ("gone", {"model_info": None}),
+    ]
+    rows = (record | {"record_no": n, "explanation_id": name} | edit for n, (name, edit) in enumerate(edits))
+    expected = [
+        ("copied", 2, "sound", 0, []),
+        ("on the line", 1, "sound", 2, []),
+        ("mixed", 2, "recovered", 4, ["wrong_hash"]),
+        ("twins", 2, "ambiguous", None, []),
+        ("gone", 2, "lost", None, ["incomplete", "wrong_flag"]),
+    ]
+    assert_same_rows(triage_restored(frame_of_records(spark, rows, RESTORED_LOG.ddl)).collect(), expected)
+
+
 def test_only_required_columns_must_be_in_a_cohort_file(spark, tmp_path):
     required = {name: value for name, value in SOUND_REQUEST.items() if name not in OPTIONAL_FIELDS}
     assert check_requests(read_cohort_csv(spark, write_cohort(tmp_path, [required]))).first().problem is None
