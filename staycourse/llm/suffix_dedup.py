@@ -26,7 +26,7 @@ from staycourse.operators.frames import derive, summarise
 
 MIN_REPEAT_BYTES = 200
 # An anchor whose pieces have more bytes than this is split.
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 15
 
 # Long documents are dealt out in blocks of this many suffixes, so that no shard depends on a document's size.
 _BLOCK = 2048
