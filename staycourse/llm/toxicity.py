@@ -28,7 +28,7 @@ _TRIGRAM_BITS = 13
 _MIN_DOCUMENTS_PER_WORD = 2
 _SUSPECTS_PER_DOCUMENT = 16
 _PASSES, _STEPS_PER_PASS, _BATCH = 3, 150, 64
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 8192
 
 
 class Windows:
@@ -99,7 +99,9 @@ class ToxicityModel:
         return pc.index_in(spellings, value_set=self.vocabulary).fill_null(-1).to_numpy() + 1
 
     def window_logits(self, windows: Windows) -> np.ndarray:
-        embedded = _Spellings(windows.spellings, self.rows_of(windows.spellings)).embed(self.weights)
+        rows = self.rows_of(windows.spellings)
+        blocks = (slice(at, at + _WORDS_AT_ONCE) for at in range(0, len(rows), _WORDS_AT_ONCE))
+        embedded = np.vstack([_Spellings(windows.spellings[some], rows[some]).embed(self.weights) for some in blocks])
         runs = (
             Pass(self.weights, embedded.take(words, axis=0).mT, present)
             for words, present in map(windows.read, windows.batches())
