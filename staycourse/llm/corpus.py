@@ -111,9 +111,10 @@ def merge_spans(spans: DataFrame, by: Sequence[str] = (), **measures: str) -> Da
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document as ``doc_id``, binary ``text``, its other columns in the struct ``rest``, and ``cuts``.
 
-    ``cuts`` lists the starts and stops of the document's disjoint spans in turn.
+    ``cuts`` lists the starts and stops of the document's disjoint spans in turn. ``has_text`` tells empty from null.
     """
     cuts = summarise(spans, ["doc_id"], cuts="sort_array(flatten(collect_list(array(start, stop))))")
-    packed = docs.select("doc_id", F.expr(TEXT_BYTES).alias("text"), F.struct("*").dropFields("text").alias("rest"))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    packed = docs.select("doc_id", F.expr(f"{TEXT_BYTES} AS text"), F.expr("text IS NOT NULL AS has_text"), rest)
     # The spans grow with the corpus. Left to itself, Spark underestimates them tenfold and may broadcast them.
     return derive(packed.join(cuts.hint("merge"), "doc_id", "left"), cuts="coalesce(cuts, array())")

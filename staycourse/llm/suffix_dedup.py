@@ -185,8 +185,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the remaining ``kept_bytes``, ``kept_text`` (the same
     without characters that a cut went through) and the document's other columns in the struct ``rest``.
 
-    A null text is empty, and a text of any length is searched whole. Rows that share an id are one document, with the
-    greatest of their texts. A row without an id is returned uncut and matches nothing. No rows give no rows.
+    A null text has no bytes and stays null, and a text of any length is searched whole. Rows that share an id are one
+    document, with the greatest of their texts. A row without an id is returned uncut and matches nothing. No rows give
+    no rows.
     """
     docs = one_row_per_id(docs)
     removed = "aggregate(transform(cuts, (edge, i) -> if(i % 2 = 0, -edge, edge)), 0L, (total, edge) -> total + edge)"
@@ -196,6 +197,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_REPEAT_BYTES, shard
         F.expr(f"{removed} AS n_removed"),
         F.expr("size(cuts) div 2 AS n_spans"),
         F.arrow_udf(_kept_bytes, "binary")("text", "cuts").alias("kept_bytes"),
-        F.arrow_udf(_kept_text, "string")("text", "cuts").alias("kept_text"),
+        F.when(F.col("has_text"), F.arrow_udf(_kept_text, "string")("text", "cuts")).alias("kept_text"),
         "rest",
     )

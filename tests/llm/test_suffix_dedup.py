@@ -47,6 +47,7 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     expected = [(doc_id, *rest) for doc_id, rest in without_repeated_bytes(ODD_CORPUS, 200).items()]
     expected += [(None, len(text.encode()), 0, 0, text.encode()) for text in NAMELESS]
     assert Counter(figures(found)) == Counter(expected) and found.first().rest.cuts == "own cuts"
+    assert_same_rows(found.where("kept_text IS NULL").select("doc_id").collect(), [(1,), (None,)])
     assert remove_repeated_bytes(no_docs).isEmpty()
 
 
