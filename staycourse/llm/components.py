@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from staycourse.llm.corpus import stored
+from staycourse.llm.skew import key_counts, salted_join
 from staycourse.operators.frames import derive, summarise
 
 
@@ -21,18 +22,22 @@ def stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
 
 
-def _follow(df: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those that they point to; ``moved`` marks the rows that changed."""
-    step = pointers.selectExpr(f"node AS {column}", "root AS target")
-    joined = derive(df.drop("moved").join(step, column, "left"), moved="target IS NOT NULL")
-    return derive(joined, **{column: f"coalesce(target, {column})"}).drop("target")
+def _follow(df: DataFrame, pointers: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by those that they point to; ``moved`` marks the rows that changed."""
+    followed = derive(df, moved="false")
+    for column in columns:
+        step = pointers.selectExpr(f"node AS {column}", "root AS target")
+        joined = salted_join(followed, step, [column], key_counts(df, [column]), "left")
+        moves = {column: f"coalesce(target, {column})", "moved": "moved OR target IS NOT NULL"}
+        followed = derive(joined, **moves).drop("target")
+    return followed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``: every ``node`` but the least of its component, with that least as ``root``.
 
     Each pass hooks every node to its least neighbour, shortens the chains by pointer jumping and contracts the trees.
-    Two passes at least halve the nodes. All joins are between stored tables, so Spark can split a huge component.
+    Two passes at least halve the nodes. The rows that point to the root of a huge component are spread over tasks.
     """
     labels = links.selectExpr("a AS node", "b AS root").limit(0)
     while True:
@@ -41,6 +46,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
         pointers = stored(summarise(links.selectExpr("a AS node", "b"), ["node"], root="min(b)", moved="true"))
         while not pointers.where("moved").isEmpty():
-            pointers = stored(_follow(pointers, "root", pointers))
-        labels = stored(_follow(labels, "root", pointers).unionByName(pointers).select("node", "root"))
-        links = _follow(_follow(links, "a", pointers), "b", pointers)
+            pointers = stored(_follow(pointers, pointers, "root"))
+        labels = stored(_follow(labels, pointers, "root").unionByName(pointers).select("node", "root"))
+        links = _follow(links, pointers, "a", "b")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from staycourse.functions.sql import over
 from staycourse.llm.components import connected_components, stars
 from staycourse.llm.corpus import one_row_per_id, stored, text_function, without
+from staycourse.llm.skew import salted_join
 from staycourse.llm.texts import Texts
 from staycourse.operators.frames import derive, summarise
 
@@ -80,14 +81,14 @@ def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     )
     bucket = ["mask_no", "bucket"]
     in_reach = f"PARTITION BY mask_no, bucket ORDER BY ones RANGE BETWEEN UNBOUNDED PRECEDING AND {radius} FOLLOWING"
-    layers = derive(
+    counted = derive(
         summarise(dealt, [*bucket, "ones"], n="count(*)"),
         before=f"sum(n) {over(bucket, ['ones'])} - n",
         reach=f"(sum(n) OVER ({in_reach}) - 1) div {tile_size}",
     )
-    placed = derive(
-        dealt.join(stored(layers), [*bucket, "ones"]), tile=f"(before + pmod(xxhash64(fingerprint), n)) div {tile_size}"
-    )
+    layers = stored(counted)
+    layered = salted_join(dealt, layers, [*bucket, "ones"], counts=layers)
+    placed = derive(layered, tile=f"(before + pmod(xxhash64(fingerprint), n)) div {tile_size}")
     return summarise(placed, [*bucket, "tile"], members="collect_list(fingerprint)", reach="max(reach)")
 
 
@@ -114,11 +115,12 @@ def _links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
 def group_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add ``component_id``, the least ``doc_id`` reachable by steps of at most ``radius`` differing bits."""
     prints = stored(prints.select("doc_id", "fingerprint"))
-    distinct = stored(summarise(prints, ["fingerprint"], first_id="min(doc_id)"))
+    distinct = stored(summarise(prints, ["fingerprint"], first_id="min(doc_id)", n="count(*)"))
     roots = connected_components(_links(distinct, radius, tile_size)).withColumnRenamed("node", "fingerprint")
-    rooted = stored(derive(distinct.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)"))
-    named = rooted.join(stored(summarise(rooted, ["root"], component_id="min(first_id)")), "root")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = stored(derive(distinct.drop("n").join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)"))
+    groups = stored(summarise(rooted, ["root"], component_id="min(first_id)", n="count(*)"))
+    named = salted_join(rooted.drop("first_id"), groups, ["root"], counts=groups)
+    return salted_join(prints, named, ["fingerprint"], counts=distinct).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
