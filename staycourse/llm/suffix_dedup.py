@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_excerpts, with_spans
+from staycourse.llm.skew import salted_join
 from staycourse.llm.suffix_array import equal_to_next, suffix_array
 from staycourse.llm.texts import Texts, enumerate_groups, gram_hashes, offsets_of, run_starts, winnow
 from staycourse.operators.frames import derive, summarise
@@ -57,16 +58,16 @@ def _pieces(texts: DataFrame, length: int, gram: int, shard_bytes: int) -> DataF
     anchors = summarise(
         runs,
         ["anchor"],
-        occurrences="sum(occurrences)",
+        n="sum(occurrences)",
         size=f"sum(stop - start + {length})",
         # The anchors of one passage have the same home, which keeps the passage in one piece.
         home=f"min(xxhash64(doc_id, start div {_BLOCK}))",
     )
     # A gram as long as the prefix comes at most once from each split shard, so it needs no splitting.
     salts = f"shiftleft(1L, int(ceil(log2(greatest(size / {shard_bytes}, 1)))))" if gram < length else "1L"
-    shared = stored(anchors.where("occurrences > 1").selectExpr("anchor", "home", f"{salts} AS salts"))
+    shared = stored(anchors.where("n > 1").selectExpr("anchor", "n", "home", f"{salts} AS salts"))
     shard = f"xxhash64(home, pmod(hash(doc_id, start div {_BLOCK}), salts), salts)"
-    routed = runs.join(shared, "anchor").selectExpr(
+    routed = salted_join(runs.drop("occurrences"), shared, ["anchor"], counts=shared).selectExpr(
         "doc_id", "start", "stop", f"{shard} AS shard", "salts > 1 AS split"
     )
     stretches = stored(merge_spans(routed, ["shard", "split"]))
