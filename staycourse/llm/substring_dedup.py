@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.llm.corpus import TEXT_BYTES, map_texts, merge_spans, one_row_per_id, stored, with_excerpts, with_spans
+from staycourse.llm.skew import key_counts, salted_join
 from staycourse.llm.texts import Texts, chunk_ranges, gram_hashes, run_starts, winnow
 from staycourse.operators.frames import derive, summarise
 
@@ -47,12 +48,12 @@ def _chains(texts: DataFrame, length: int) -> DataFrame:
     seeds = partial(_seeds, length=length)
     # Most seeds occur once. Counting bare hashes and winnowing again is cheaper than storing them all.
     anchors = map_texts(texts, lambda ids, chunk: seeds(ids, chunk)[:1], "anchor long", _CHUNK_BYTES)
-    shared = stored(summarise(anchors, ["anchor"], n="count(*)").where("n > 1").select("anchor"))
+    shared = stored(key_counts(anchors, ["anchor"]).where("n > 1"))
     schema = "anchor long, doc_id long, at int, start int, stop int, low int, high int"
-    hits = stored(map_texts(texts, seeds, schema, _CHUNK_BYTES).join(shared, "anchor", "left_semi"))
+    hits = stored(salted_join(map_texts(texts, seeds, schema, _CHUNK_BYTES), shared, ["anchor"], shared, "left_semi"))
 
     earliest = summarise(hits, ["anchor"], source="min(struct(doc_id, at, start, low, high))", last_id="max(doc_id)")
-    pairs = hits.join(stored(earliest.where("last_id > source.doc_id").drop("last_id")), "anchor")
+    pairs = salted_join(hits, stored(earliest.where("last_id > source.doc_id").drop("last_id")), ["anchor"], shared)
     others = pairs.where("doc_id != source.doc_id OR at != source.at")
     chains = merge_spans(
         derive(others, source_id="source.doc_id", shift="source.at - at"),
@@ -104,21 +105,32 @@ def _extend_chains(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
                 yield pa.record_batch(list(zip(*rows)), schema=_FINDINGS)
 
 
+def _with_both_sides(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each chain's own ``excerpt`` and its ``source_excerpt``. One shuffle of the texts serves both.
+
+    A source is asked once for a passage, however many documents copy it.
+    """
+    passage = ["source_id", "source_low", "source_high"]
+    asked = stored(key_counts(chains, passage))
+    quotes = with_excerpts(texts, asked.drop("n"), "source_id", "source_excerpt", "source_low", "source_high")
+    quoted = salted_join(chains, quotes, passage, counts=asked)
+    return with_excerpts(texts, quoted, "doc_id", "excerpt", "low", "high")
+
+
 def _passages(docs: DataFrame, length: int) -> DataFrame:
     if length < 1:
         raise ValueError("a repeat is at least one word long")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{TEXT_BYTES} AS text")
-    # One shuffle of the texts serves both joins.
-    quoted = with_excerpts(texts, _chains(texts, length), "source_id", "source_excerpt", "source_low", "source_high")
-    paired = with_excerpts(texts, quoted, "doc_id", "excerpt", "low", "high").select(
+    paired = _with_both_sides(_chains(texts, length), texts).select(
         "doc_id", "start", "seeds", "excerpt", "source_id", "source_start", "shift", "source_excerpt"
     )
     schema = "doc_id long, start int, stop int, source_id long, digest binary"
     found = stored(paired.mapInArrow(partial(_extend_chains, length=length), schema))
 
     windows = found.where("digest IS NOT NULL").drop("source_id")
-    earliest = summarise(windows, ["digest"], source_id="min(doc_id)", last_id="max(doc_id)")
-    later = windows.join(stored(earliest.where("last_id > source_id").drop("last_id")), "digest")
+    earliest = summarise(windows, ["digest"], source_id="min(doc_id)", last_id="max(doc_id)", n="count(*)")
+    copied = stored(earliest.where("last_id > source_id").drop("last_id"))
+    later = salted_join(windows, copied.drop("n"), ["digest"], counts=copied)
     repeats = found.where("digest IS NULL").unionByName(later.where("doc_id > source_id"))
     return merge_spans(repeats, source_id="min(source_id)")
 

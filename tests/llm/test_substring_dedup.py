@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from staycourse.llm.queries import substring_dedup
+from staycourse.llm.skew import ROWS_PER_SALT
 from staycourse.llm.substring_dedup import extend, remove_repeated_words, repeated_passages
 from tests.llm.brute_force import without_repeated_words, words_of
 from tests.llm.corpora import NAMELESS, ODD_CORPUS, as_documents, example_texts, patchwork, prose
@@ -40,6 +41,14 @@ def test_a_long_text_with_a_seed_at_every_word_is_not_copied_for_each(spark):
     assert_same_rows(found.drop("rest").collect(), [(1, 20, 0, run[:59]), (2, 150_002, 150_000, "own end")])
 
 
+def test_a_passage_that_thousands_of_documents_copy(sliced_spark):
+    passage = prose(7, 40)
+    opening = " ".join(passage.split()[:20])
+    corpus = {0: opening} | {key: f"own{key} {passage} end{key}" for key in range(1, 3 * ROWS_PER_SALT)}
+    found = remove_repeated_words(as_documents(sliced_spark, corpus.items())).drop("rest")
+    assert_same_rows(found.collect(), [(key, *rest) for key, rest in without_repeated_words(corpus, 13).items()])
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = remove_repeated_words(odd_docs).collect()
     expected = [(doc_id, *rest) for doc_id, rest in without_repeated_words(ODD_CORPUS, 13).items()]
