@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.sql import literal
 from staycourse.llm.corpus import id_list, one_row_per_id, stored, without
+from staycourse.llm.skew import key_counts, salted_join
 from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import collect_bounded
 
@@ -108,17 +109,19 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshold
     items = stored(_items(benchmark, shingle_words, threshold))
     partitions = _partitions(items)
 
-    def broadcast_if_small(side: DataFrame, size: str) -> DataFrame:
-        return F.broadcast(side) if sum(partition[size] for partition in partitions) <= limit else side.hint("merge")
+    def with_benchmark(rows: DataFrame, side: DataFrame, key: str, size: str) -> DataFrame:
+        if sum(partition[size] for partition in partitions) <= limit:
+            return rows.join(F.broadcast(side), key)
+        return salted_join(rows, side, [key], key_counts(rows, [key]))
 
-    index = broadcast_if_small(items.selectExpr("item_key", "needs", "explode(sketch) AS minhash"), "sketch_bytes")
-    matches = _document_sketches(texts, partitions, threshold).join(index, "minhash")
+    index = items.selectExpr("item_key", "needs", "explode(sketch) AS minhash")
+    matches = with_benchmark(_document_sketches(texts, partitions, threshold), index, "minhash", "sketch_bytes")
     counted = summarise(matches, ["doc_id", "item_key", "needs"], n="count(DISTINCT minhash)")
     candidates = stored(counted.where("n >= needs").select("doc_id", "item_key"))
 
     # Verify: a document is shingled once for all its candidates, and meets their shingles in a join.
     shingled = items.select("item_key", "item_id", "width", "n_shingles", "shingles")
-    pairs = candidates.join(broadcast_if_small(shingled, "shingle_bytes"), "item_key")
+    pairs = with_benchmark(candidates, shingled, "item_key", "shingle_bytes")
     suspects = texts.join(id_list(pairs.select("doc_id", "width")), "doc_id")
     held = derive(suspects, words=_WORDS).selectExpr("doc_id", f"explode_outer(array_distinct({_SHINGLES})) AS shingle")
     sought = pairs.selectExpr("doc_id", "item_key", "item_id", "n_shingles", "explode(shingles) AS shingle")
@@ -140,7 +143,7 @@ def find_leaks(
     length are searched whole. An item with too few words is one shingle, and items with the same words count once,
     under their least id. Null and wordless texts match nothing, on either side, and so do documents without an id. Rows
     that share a ``doc_id`` are one document, with the greatest of their texts. A benchmark too large to broadcast is
-    shuffled.
+    shuffled, with its frequent shingles and items salted.
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).where("doc_id IS NOT NULL")
     return _leaks(texts, benchmark, shingle_words, threshold, max_broadcast_bytes)
