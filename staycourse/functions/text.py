@@ -20,8 +20,19 @@ def cell_text(text: str) -> str:
     return f"if({text} = '?', NULL, trim({text}))"
 
 
+def csv_records(text: str) -> str:
+    """The non-empty records of a CSV text as an array. LF or CRLF ends a record, except inside a quoted field.
+
+    Only quotes that enclose a whole field count, so one that is never closed doesn't swallow the lines after it.
+    """
+    end = r"\r?\n|\z"
+    field = rf"(?>{_QUOTED_FIELD}(?=,|{end})|(?:[^,\r\n]++|\r(?!\n))*+)"
+    quoted = f"regexp_extract_all({text}, {literal(f'({field}(?:,{field})*+)(?:{end})')})"
+    return rf"""array_remove(if(contains({text}, '"'), {quoted}, split({text}, '\r?\n')), '')"""
+
+
 def csv_fields(line: str) -> str:
-    """The fields of one CSV line as an array, so that surplus, absent and empty ones can be told apart."""
+    """The fields of one CSV record as an array, so that surplus, absent and empty ones can be told apart."""
     field = literal(f"({_QUOTED_FIELD}|[^,]*+),")
     inner = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
     enclosed = """startswith(f, '"') AND endswith(f, '"') AND length(f) > 1"""

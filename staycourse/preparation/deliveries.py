@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from staycourse.columns import REGISTRATION, REGISTRATION_JOIN
 from staycourse.functions.sql import literal, literals
-from staycourse.functions.text import LONG_INTEGER, cell_text, csv_fields, matches
+from staycourse.functions.text import LONG_INTEGER, cell_text, csv_fields, csv_records, matches
 from staycourse.operators.fingerprint import fingerprint_sql
 from staycourse.operators.frames import derive, summarise
 from staycourse.runtime import concurrently, materialize
@@ -35,12 +35,12 @@ def _line_verdict(source: Source) -> str:
 
 
 def parse_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per non-empty line, with its ``fields`` and a ``verdict`` that indexes `STATUSES`."""
-    lines = deliveries.selectExpr(
-        "file_id",
-        "delivered_at",
-        "source_table",
-        r"posexplode_outer(array_remove(split(decode(file_bytes, 'ISO-8859-1'), '\r?\n'), '')) AS (place, line)",
+    """One row per non-empty line, with its ``fields`` and a ``verdict`` that indexes `STATUSES`.
+
+    A line break inside a quoted field belongs to the field, and doesn't start a new line.
+    """
+    lines = derive(deliveries, text="decode(file_bytes, 'ISO-8859-1')").selectExpr(
+        "file_id", "delivered_at", "source_table", f"posexplode_outer({csv_records('text')}) AS (place, line)"
     )
     verdicts = " ".join(f"WHEN {literal(source.name)} THEN {_line_verdict(source)}" for source in DELIVERABLE)
     return derive(
