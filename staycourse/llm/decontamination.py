@@ -49,7 +49,8 @@ def _with_stock_phrases(items: DataFrame) -> DataFrame:
     """Add ``stock``, those of an item's ``hashes`` that many items have."""
     held = items.selectExpr("item_key", "explode(hashes) AS minhash")
     common = summarise(held, ["minhash"], n="count(*)").where(f"n > {_STOCK_ITEMS}")
-    stock = summarise(held.join(common, "minhash"), ["item_key"], stock="sort_array(collect_list(minhash))")
+    shared = salted_join(held, common.select("minhash"), ["minhash"], counts=common)
+    stock = summarise(shared, ["item_key"], stock="sort_array(collect_list(minhash))")
     return derive(items.join(stock, "item_key", "left"), stock="coalesce(stock, array())")
 
 
