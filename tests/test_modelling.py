@@ -4,10 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staycourse.columns import LEARNER_RUN, MODEL_INPUTS, PROTECTED, TARGET, WITHDRAWAL
 from staycourse.errors import BadData, PrivacyViolation, ReleaseBlocked
-from staycourse.modelling import validation
+from staycourse.modelling import fitting, validation
 from staycourse.modelling.baselines import baseline_scores
 from staycourse.modelling.fair_training import reweighted_scores
 from staycourse.modelling.fitting import Recipe, Trainer
@@ -170,6 +171,26 @@ def test_a_bounded_fit_learns_from_about_so_many_rows_and_scores_all(spark, spli
     assert model.score(split, []).count() == split.count()
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch):
+    """For every fit, how many rows each of its tasks gets."""
+    seen, fit = [], fitting._fit
+
+    def watched(assembled, recipe):
+        seen.append([row["count"] for row in assembled.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(assembled, recipe)
+
+    monkeypatch.setattr(fitting, "_fit", watched)
+    return seen
+
+
+def test_boosting_learns_from_all_rows_in_as_few_tasks_as_these_need(spark, split, rows_per_task):
+    trainer = Trainer(materialize(split.repartition(4)))
+    recipe = Recipe("boosted_trees", {"maxIter": 2, "maxDepth": 2, "subsamplingRate": 0.6})
+    first, second = (trainer.fit(recipe, TRAINING_ROWS).portable(spark).nodes for _ in range(2))
+    assert rows_per_task == 2 * [[split.where(TRAINING_ROWS).count()]] and first == second
+
+
 def test_every_seed_is_reported_for_a_regression_too(trainer):
     runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
     assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
