@@ -1,5 +1,6 @@
 import math
 import re
+import threading
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +16,7 @@ from staycourse.modelling.fitting import Recipe, Trainer
 from staycourse.modelling.preprocessing import Preprocessing
 from staycourse.modelling.registry import ModelRegistry
 from staycourse.modelling.scoring import with_contributions
-from staycourse.modelling.search import FEW_DRAWS, FULL_DRAWS, draw_recipes
+from staycourse.modelling.search import FEW_DRAWS, FULL_DRAWS, draw_recipes, search
 from staycourse.modelling.sensitivity import LOGGED_COUNTS, noise_sensitivity
 from staycourse.modelling.splits import TRAINING_ROWS, require_disjoint, with_folds, with_time_roles
 from staycourse.modelling.trees import Node, TreeEnsemble
@@ -191,6 +192,21 @@ def test_boosting_learns_from_all_rows_in_as_few_tasks_as_these_need(spark, spli
     assert rows_per_task == 2 * [[split.where(TRAINING_ROWS).count()]] and first == second
 
 
+def test_a_setting_is_cross_validated_while_another_still_seeks_its_length(spark, split):
+    draws, folds_begun = {"logistic_regression": 2}, threading.Event()
+
+    class Staggered(Trainer):
+        def stopped_early(self, recipe, rows):
+            assert recipe != draw_recipes(draws)[0] or folds_begun.wait(20)
+            return recipe
+
+        def out_of_fold(self, *arguments):
+            folds_begun.set()
+            return super().out_of_fold(*arguments)
+
+    assert search(Workspace(spark), Staggered.for_tuning(split), draws).scores.count() == split.count()
+
+
 def test_every_seed_is_reported_for_a_regression_too(trainer):
     runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
     assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
