@@ -207,6 +207,27 @@ def test_a_setting_is_cross_validated_while_another_still_seeks_its_length(spark
     assert search(Workspace(spark), Staggered.for_tuning(split), draws).scores.count() == split.count()
 
 
+@pytest.mark.parametrize(
+    "flat_from, most, length, fits",
+    [(20, 300, 20, [50]), (70, 300, 70, [50, 200]), (300, 300, 176, [50, 200]), (300, 120, 120, [50, 120])],
+)
+def test_trials_too_short_to_converge_are_judged_without_a_fit_of_their_own(flat_from, most, length, fits):
+    losses, asked = [1 + 0.5 * math.exp(-min(n, flat_from) / 31.4) for n in range(1, 301)], []
+
+    def losses_of(count):
+        asked.append(count)
+        return losses[:count]
+
+    assert (fitting.converged_length(losses_of, most), asked) == (length, fits)
+
+
+def test_a_boosted_fit_begins_with_the_trees_of_a_shorter_one(spark, trainer):
+    settings = {"maxDepth": 2, "subsamplingRate": 0.6, "featureSubsetStrategy": "0.7"}
+    fits = {count: (Recipe("boosted_trees", {**settings, "maxIter": count}), TRAINING_ROWS) for count in (3, 6)}
+    short, long = (model.portable(spark).nodes for model in trainer.fit_many(fits).values())
+    assert short == long[: len(short)] != long
+
+
 def test_every_seed_is_reported_for_a_regression_too(trainer):
     runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
     assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
