@@ -1,6 +1,7 @@
 import math
 import re
 import threading
+import time
 from itertools import combinations
 
 import numpy as np
@@ -228,6 +229,20 @@ def test_a_boosted_fit_begins_with_the_trees_of_a_shorter_one(spark, trainer):
     assert short == long[: len(short)] != long
 
 
+def test_only_a_few_forests_grow_at_once(trainer, monkeypatch):
+    growing, at_once = set(), []
+
+    def fit(estimator, _):
+        growing.add(estimator.uid)
+        at_once.append(len(growing))
+        time.sleep(1)
+        growing.remove(estimator.uid)
+
+    monkeypatch.setattr(fitting.RandomForestClassifier, "fit", fit)
+    trainer.fit_many({seed: (Recipe("random_forest", seed=seed), TRAINING_ROWS) for seed in range(6)})
+    assert len(at_once) == 6 and max(at_once) <= 3
+
+
 def test_every_seed_is_reported_for_a_regression_too(trainer):
     runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
     assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
