@@ -243,6 +243,14 @@ def test_only_a_few_forests_grow_at_once(trainer, monkeypatch):
     assert len(at_once) == 6 and max(at_once) <= 3
 
 
+def test_a_bounded_forest_learns_from_no_more_rows_of_a_larger_table(split, rows_per_task):
+    for copies in (1, 6):
+        repeated = derive(split, copy=f"explode(sequence(1, {copies}))")
+        grown = materialize(derive(repeated, learner_key="concat(learner_key, copy)").repartition(4))
+        Trainer(grown, max_rows=1000).fit(Recipe("random_forest", {"numTrees": 2, "maxDepth": 2}), TRAINING_ROWS)
+    assert list(map(sum, rows_per_task)) == pytest.approx([1000, 1000], rel=0.15)
+
+
 def test_every_seed_is_reported_for_a_regression_too(trainer):
     runs = validation.seed_stability(trainer, validation.PLAIN_REGRESSION)
     assert [run["seed"] for run in runs] == [1, 7, 2024] and runs[0]["auc_spread"] == pytest.approx(0)
