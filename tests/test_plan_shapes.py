@@ -5,6 +5,7 @@ import re
 import pytest
 
 from staycourse.modelling.scoring import with_scores
+from staycourse.operators.keys import join_cardinality
 from staycourse.preparation.lineage import Lineage
 from staycourse.preparation.privacy import configured_salt
 from staycourse.queries import common, explanations, fairness, modelling
@@ -59,3 +60,11 @@ def test_counterfactuals_are_cut_down_before_their_shuffle(spark, data_dir, plan
 def test_the_modelling_frame_reads_each_learner_table_once(spark, data_dir, plan):
     text = plan(modelling.modelling_frame(spark, data_dir), "formatted")
     assert [text.count(f"/student_{name}.parquet") for name in ("info", "registration", "vle")] == [1, 1, 1]
+
+
+def test_key_counts_meet_in_more_tasks_the_more_keys_there_are(spark, plan):
+    base = spark.range(600).selectExpr("nullif(id, 0) AS id")
+    other = spark.range(5000).selectExpr("if(id < 300, id + 500, NULL) AS id")
+    report = join_cardinality(base, {"other": other}, ["id"], keys_per_task=100)
+    assert re.search(r"hashpartitioning\(id#\w+, 10\), REPARTITION_BY_NUM", plan(report))
+    assert report.collect() == [("other", 600, 5299, 499, 200, 1, False)]
