@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staycourse.modelling.scoring import with_scores
 from staycourse.operators.keys import join_cardinality
 from staycourse.preparation.lineage import Lineage
 from staycourse.preparation.privacy import configured_salt
-from staycourse.queries import common, explanations, fairness, modelling
+from staycourse.queries import common, explanations, fairness, governance, modelling
 from staycourse.serving.store import look_up
 from staycourse.sources.readers import read_source
 from staycourse.sources.schemas import EXPLANATION_LOG
@@ -68,3 +69,16 @@ def test_key_counts_meet_in_more_tasks_the_more_keys_there_are(spark, plan):
     report = join_cardinality(base, {"other": other}, ["id"], keys_per_task=100)
     assert re.search(r"hashpartitioning\(id#\w+, 10\), REPARTITION_BY_NUM", plan(report))
     assert report.collect() == [("other", 600, 5299, 499, 200, 1, False)]
+
+
+def test_the_purge_stores_all_clicks_without_the_sort_of_a_partitioned_write(spark, data_dir, tmp_path, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        if "/student_vle" in path:
+            stored.append((options.get("partitionBy"), spark.read.parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    clicks = governance.retention_purge(spark, data_dir, str(tmp_path)).where("table_name = 'student_vle'").first()
+    assert stored == [(None, clicks.rows_kept), (None, clicks.rows_deleted)] and clicks.rows_deleted > 0
